@@ -14,6 +14,11 @@ def exact(setting: float) -> str:
     return f"{Decimal(str(setting)):f}BD"
 
 
+def denoised(value: str) -> Column:
+    """The value, or 0 if only noise separates it from that."""
+    return F.expr(f"IF(abs({value}) < {NOISE}, 0D, {value})")
+
+
 def share(part: str, whole: str) -> Column:
     """``part / whole``, or 0 where the whole is 0."""
     return F.expr(f"IF({whole} = 0, 0D, ({part}) / ({whole}))")

@@ -11,9 +11,9 @@ from tillwatch.functions.clock import epoch_seconds
 from tillwatch.functions.numbers import unit_scale
 from tillwatch.models.autoencoder import Autoencoder
 from tillwatch.models.forest import IsolationForest
-from tillwatch.models.lof import LocalOutlierFactor
+from tillwatch.models.lof import CELL_ROWS, LocalOutlierFactor
 from tillwatch.models.neighbours import Level, NeighbourIndex
-from tillwatch.models.scaling import fit_scaling, training_rows, with_vector
+from tillwatch.models.scaling import fit_scaling, standardized, training_rows
 from tillwatch.models.storage import (
     NotFittedError,
     load_manifest,
@@ -47,15 +47,15 @@ SNAPSHOT = (
 )
 
 
-def _as_points(features: DataFrame, scaling: Lookup, min_samples: int = 1) -> DataFrame:
+def _as_points(with_scaling: DataFrame, unseen: bool) -> DataFrame:
     """Standardized minutes, each a point in the group of its merchant."""
     return checkpoint(
-        with_vector(features, ENSEMBLE_FEATURES, scaling, min_samples).select(
+        with_scaling.select(
             *MINUTE,
             *SNAPSHOT,
             F.col("merchant_id").alias("group"),
             epoch_seconds("minute_ts").alias("id"),
-            "features",
+            standardized(ENSEMBLE_FEATURES, unseen).alias("features"),
         )
     )
 
@@ -78,7 +78,7 @@ class TrainingSet:
         self.settings = settings
         self.scaling = fit_scaling(features, ENSEMBLE_FEATURES)
         self.size = training_rows(self.scaling)
-        self.points = _as_points(features, self.scaling)
+        self.points = _as_points(self.scaling.attach(features), unseen=False)
 
     def shards(self) -> Shards:
         return Shards(self.points, MINUTE, self.size, len(ENSEMBLE_FEATURES), self.settings.seed)
@@ -96,7 +96,7 @@ class TrainingSet:
     def fit_autoencoder(self, shards: Shards) -> Autoencoder:
         return Autoencoder.fit(shards, self.settings.max_passes, self.settings.seed)
 
-    def platform_lof(self, cell_rows: int = 4096, visits: int = 10) -> DataFrame:
+    def platform_lof(self, cell_rows: int = CELL_ROWS, visits: int = 8) -> DataFrame:
         """Each minute's approximate ``lof`` among the minutes of all merchants."""
         everyone = numbered(self.points.select(*MINUTE, "features"), "id", MINUTE)
         pooled = everyone.withColumn("group", F.lit(0).cast("bigint"))
@@ -184,9 +184,13 @@ class EnsembleModel:
             .withColumn("is_anomaly", F.expr("alert_level != 'NORMAL'"))
         )
 
+    def judgeable(self, rows: DataFrame) -> DataFrame:
+        """The rows of merchants with at least two minutes in training, with their scaling."""
+        return self.scaling.attach(rows, "inner").where("samples >= 2")
+
     def score(self, features: DataFrame) -> DataFrame:
-        """Verdicts on further minutes, for merchants with at least two minutes in training."""
-        points = _as_points(features, self.scaling, min_samples=2)
+        """Verdicts on those further minutes that are ``judgeable``."""
+        points = _as_points(self.judgeable(features), unseen=True)
         raw_scores = self.members.raw_scores(self.members.lof.with_scores(points))
         return self._graded(checkpoint(raw_scores))
 

@@ -1,16 +1,19 @@
 """Isolation forest (Liu, Ting and Zhou, 2008): odd rows are cut off by few random splits."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.models.vectors import as_matrix, drawn, lottery, scores_by_tile
+from tillwatch.models.vectors import as_matrix, drawn, lottery, scores
 
 DRAW_SIZE = 256
 
@@ -60,23 +63,50 @@ def _grow_tree(names: Sequence[str], seed: int, candidates: pa.Table) -> pa.Tabl
     return pa.table(list(map(list, zip(*nodes))), schema=NODE_SCHEMA)
 
 
-def _mean_paths(
-    columns: np.ndarray, thresholds: np.ndarray, paths: np.ndarray, rows: np.ndarray
-) -> np.ndarray:
-    """Send all rows down each tree together, one level per step."""
-    values = rows.ravel()
-    row_starts = np.arange(len(rows)) * rows.shape[1]
-    levels = paths.shape[1].bit_length() - 2
+class _Split(NamedTuple):
+    column: int
+    threshold: float
+    left: "_Split | int"
+    right: "_Split | int"
+
+
+def _link(nodes: Iterable[dict], names: Sequence[str]) -> tuple[_Split | int, np.ndarray]:
+    """A tree as nested splits, with leaves numbered from the left, and each leaf's path length."""
+    by_number = {node["node_no"]: node for node in nodes}
+    leaves = []
+
+    def subtree(node_no: int) -> _Split | int:
+        node = by_number[node_no]
+        if node["feature"] is None:
+            leaves.append((node["depth"], node["sample_count"]))
+            return len(leaves) - 1
+        column = names.index(node["feature"])
+        return _Split(column, node["threshold"], subtree(2 * node_no), subtree(2 * node_no + 1))
+
+    root = subtree(1)
+    depths, sizes = np.array(leaves).T
+    return root, depths + expected_path(sizes)
+
+
+def _mean_paths(trees: Sequence[tuple[_Split | int, np.ndarray]], rows: np.ndarray) -> np.ndarray:
+    """Test every split on all rows at once, which beats following each row down its own path."""
+    columns = list(np.ascontiguousarray(rows.T))
+    most_leaves = max(len(path_lengths) for _, path_lengths in trees)
+    all_at_leaf = [np.full(len(rows), leaf, np.uint8) for leaf in range(most_leaves)]
+
+    def leaves_reached(node: _Split | int) -> np.ndarray:
+        if isinstance(node, int):
+            return all_at_leaf[node]
+        column, threshold, left, right = node
+        goes_right = (columns[column] > threshold).view(np.uint8)
+        # Leaves on the right have the higher numbers, so a maximum picks the side.
+        goes_right *= leaves_reached(right)
+        return np.maximum(goes_right, leaves_reached(left), out=goes_right)
+
     total = np.zeros(len(rows))
-    for column, threshold, path in zip(columns, thresholds, paths):
-        node = np.ones(len(rows), dtype=np.intp)
-        for _ in range(levels):
-            value = values.take(column.take(node, mode="wrap") + row_starts, mode="wrap")
-            right = value > threshold.take(node, mode="wrap")
-            node += node
-            node += right
-        total += path.take(node, mode="wrap")
-    return total / len(paths)
+    for root, path_lengths in trees:
+        total += path_lengths.take(leaves_reached(root))
+    return total / len(trees)
 
 
 @dataclass(frozen=True)
@@ -124,21 +154,8 @@ class IsolationForest:
         """The number of splits that isolates each row's ``features``, averaged over the trees."""
         if self.draw_size < 2:
             return F.lit(0.0)
-        tree, node, depth, count = (
-            self.nodes[name].to_numpy() for name in ("tree_no", "node_no", "depth", "sample_count")
-        )
-        feature = self.nodes["feature"].to_pylist()
-        leaf = np.array([name is None for name in feature])
-        bottom = depth.max()
-        shape = (tree.max() + 1, 2 ** (bottom + 1))
-        # From a leaf, rows keep to the left down to the bottom level, which holds its path length.
-        columns, thresholds, paths = np.zeros(shape, np.intp), np.full(shape, np.inf), np.zeros(shape)
-        columns[tree, node] = [self.names.index(name) if name else 0 for name in feature]
-        thresholds[tree[~leaf], node[~leaf]] = self.nodes["threshold"].to_numpy()[~leaf]
-        paths[tree[leaf], (node << bottom - depth)[leaf]] = (depth + expected_path(count))[leaf]
-        inner = slice(2**bottom)
-        walk = partial(_mean_paths, columns[:, inner].copy(), thresholds[:, inner].copy(), paths)
-        return scores_by_tile(walk, tile_rows=5000)
+        by_tree = groupby(self.nodes.sort_by("tree_no").to_pylist(), itemgetter("tree_no"))
+        return scores(partial(_mean_paths, [_link(nodes, self.names) for _, nodes in by_tree]))
 
     def score(self, mean_path: Column | None = None) -> Column:
         """The anomaly score between 0 and 1; higher is odder."""

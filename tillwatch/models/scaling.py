@@ -10,22 +10,26 @@ from tillwatch.operators.lookup import Lookup
 from tillwatch.vocabulary import SERIES
 
 
-def fit_scaling(rows: DataFrame, names: Sequence[str], also: Sequence[Column] = ()) -> Lookup:
+def fit_scaling(rows: DataFrame, names: Sequence[str]) -> Lookup:
     """Per merchant: ``samples``, and the ``means`` and population ``deviations`` of its features.
 
-    A constant feature has deviation 0. Aggregates in ``also`` ride along in the same pass.
+    Features are aggregated one per row. Side by side they would need more buffers than Spark
+    compiles code for.
     """
-
-    def each(aggregate: str) -> str:
-        return f"array({', '.join(f'{aggregate}({name})' for name in names)})"
-
-    deviations = f"""zip_with({each("stddev_pop")}, {each("avg")},
-        (spread, mean) -> IF(spread < greatest({NOISE}, 1E-14 * abs(mean)), 0D, spread))"""
-    learned = rows.groupBy(*SERIES).agg(
-        F.count("*").alias("samples"),
-        F.expr(each("avg")).alias("means"),
-        F.expr(deviations).alias("deviations"),
-        *also,
+    per_feature = (
+        rows.selectExpr(*SERIES, f"posexplode(array({', '.join(names)})) AS (position, value)")
+        .groupBy(*SERIES, "position")
+        .agg(
+            F.count("*").alias("samples"),
+            F.expr("IF(min(value) = max(value), min(value), avg(value)) AS mean"),
+            F.expr("IF(min(value) = max(value), 0D, stddev_pop(value)) AS deviation"),
+        )
+    )
+    in_order = F.expr("sort_array(collect_list(struct(position, mean, deviation)))")
+    learned = per_feature.groupBy(*SERIES).agg(
+        F.max("samples").alias("samples"),
+        in_order["mean"].alias("means"),
+        in_order["deviation"].alias("deviations"),
     )
     return Lookup(learned, SERIES)
 
@@ -35,23 +39,16 @@ def training_rows(scaling: Lookup) -> int:
     return scaling.table.select(F.sum("samples")).first()[0] or 0
 
 
-def with_vector(
-    rows: DataFrame, names: Sequence[str], scaling: Lookup, min_samples: int = 1
-) -> DataFrame:
-    """Add the standardized ``features`` array to the rows of merchants with enough history.
+def standardized(names: Sequence[str], unseen: bool = False) -> Column:
+    """The array of standardized features, for rows that have their scaling attached.
 
-    A feature that was constant in training is only centred, so a later change still shows.
+    A feature that is constant in training is 0. In ``unseen`` rows it is only centred, so that a
+    later change still shows.
     """
-    vector = f"""transform(
-        zip_with(array({", ".join(names)}), means, (value, mean) -> value - mean),
-        (distance, i) -> IF(
-            deviations[i] = 0,
-            IF(abs(distance) <= sqrt(samples) * greatest({NOISE}, 1E-14 * abs(means[i])),
-               0D, distance),
-            IF(abs(distance) <= {NOISE} * deviations[i], 0D, distance / deviations[i])))"""
-    return (
-        scaling.attach(rows, "inner")
-        .where(F.col("samples") >= min_samples)
-        .withColumn("features", F.expr(vector))
-        .drop("samples", "means", "deviations")
-    )
+
+    def scaled(position: int, name: str) -> str:
+        distance, deviation = f"{name} - get(means, {position})", f"get(deviations, {position})"
+        if_constant = 1 if unseen else 0
+        return f"({distance}) * IF({deviation} < {NOISE}, {if_constant}, 1 / {deviation}) + 0D"
+
+    return F.expr(f"array({', '.join(scaled(*feature) for feature in enumerate(names))})")

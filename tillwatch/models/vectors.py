@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.session import checkpoint
 
 SHARD_ROWS = 8192
+TILE_ROWS = 96
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -34,18 +35,22 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(squares, 0, out=squares)
 
 
-def scores_by_tile(score: Callable[[np.ndarray], np.ndarray], tile_rows: int) -> Column:
-    """Apply a function of a matrix to the ``features`` column, giving a double per row.
+def in_tiles(score: Callable[[np.ndarray], np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """Apply a function that gives a number per row to ``TILE_ROWS`` rows at a time.
 
-    Tiles fit the processor's cache. All have one shape, so that a row is rounded the same way
-    whichever batch it arrives in.
+    Tiles fit the processor's cache. All have one shape, so that a matrix product rounds a row the
+    same way whichever batch it arrives in.
     """
+    tiles = np.resize(rows, (math.ceil(len(rows) / TILE_ROWS), TILE_ROWS, rows.shape[1]))
+    return np.concatenate([score(tile) for tile in tiles])[: len(rows)]
+
+
+def scores(score: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """Apply a function of a matrix to the ``features`` column, giving a double per row."""
 
     @F.arrow_udf("double")
     def score_batch(vectors: pa.Array) -> pa.Array:
-        matrix = as_matrix(vectors)
-        tiles = np.resize(matrix, (math.ceil(len(matrix) / tile_rows), tile_rows, matrix.shape[1]))
-        return pa.array(np.concatenate([score(tile) for tile in tiles])[: len(matrix)])
+        return pa.array(score(as_matrix(vectors)))
 
     return score_batch("features")
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import sample_deviation
 from tillwatch.operators.lookup import Lookup
-from tillwatch.operators.pivots import status_means
-from tillwatch.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
+from tillwatch.operators.pivots import timestamp_means
+from tillwatch.operators.quantiles import exact_quantiles
 from tillwatch.session import checkpoint
-from tillwatch.vocabulary import SCORED_STATUSES, SERIES
+from tillwatch.vocabulary import SCORED_STATUSES, SERIES, STATUSES
 
 BASELINE_KEY = (*SERIES, "status")
 
@@ -24,18 +24,16 @@ def value_histogram(counts: DataFrame) -> DataFrame:
 
     The result is checkpointed. Counts repeat a lot, so it is far smaller than the history.
     """
-    means = status_means(counts)
-    # The same rows, grouped by a null status, count the merchant's timestamps.
-    timestamps = (
-        means.groupBy(*SERIES, "ts")
-        .agg(F.max("mean_count").alias("value"))
-        .groupBy(*SERIES)
-        .agg(F.count("value").alias("weight"))
+    # A timestamp's own row has a null other status, under which the timestamps get counted.
+    cells = {**{f"'{status}'": status for status in STATUSES}, "other_status": "nvl(other_mean, 0D)"}
+    entries = ", ".join(f"({name} AS status, {mean} AS value)" for name, mean in cells.items())
+    tallies = checkpoint(
+        timestamp_means(counts)
+        .selectExpr(*SERIES, f"inline(array({entries}))")
+        .where("value IS NOT NULL")
+        .groupBy(*BASELINE_KEY, "value")
+        .agg(F.count("*").alias("weight"))
     )
-    reported = means.groupBy(*BASELINE_KEY, F.col("mean_count").alias("value")).agg(
-        F.count("*").alias("weight")
-    )
-    tallies = checkpoint(reported.unionByName(timestamps, allowMissingColumns=True))
     samples = tallies.where("status IS NULL").selectExpr(*SERIES, "weight AS samples")
     zeros = (
         tallies.where("status IS NOT NULL")
@@ -77,20 +75,13 @@ def status_baselines(counts: DataFrame) -> DataFrame:
     return moments.join(extremes, list(BASELINE_KEY))
 
 
-def sketched_percentiles(counts: DataFrame) -> DataFrame:
-    """Median and 99th percentile of the same values, from mergeable sketches of bounded size."""
-    # A heavy value is unrolled in pieces, which go to different tasks.
-    piece = 100_000
-    values = (
-        value_histogram(counts)
-        .withColumn("start", F.expr(f"explode(sequence(0, weight - 1, {piece}))"))
-        .repartition(*BASELINE_KEY, "value", "start")
-        .withColumn("copy", F.expr(f"explode(sequence(1, least(weight - start, {piece})))"))
-    )
-    sketch = F.percentile_approx("value", [0.5, 0.99], SKETCH_ACCURACY)
-    return values.groupBy(*BASELINE_KEY).agg(
-        F.count("*").alias("samples"), sketch[0].alias("q50"), sketch[1].alias("q99")
-    )
+def typical_and_extreme(counts: DataFrame) -> DataFrame:
+    """The observed values nearest the median and the 99th percentile, read off the histogram."""
+    histogram = value_histogram(counts)
+    fractions = {"q50": 0.5, "q99": 0.99}
+    found = exact_quantiles(histogram, BASELINE_KEY, "value", fractions, "weight", interpolate=False)
+    samples = histogram.groupBy(*BASELINE_KEY).agg(F.sum("weight").alias("samples"))
+    return samples.join(found, list(BASELINE_KEY))
 
 
 def baseline_columns() -> list[Column]:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.frames import trailing_length, trailing_sum
 from tillwatch.functions.numbers import exact
 from tillwatch.operators.ordered import merge_runs
 from tillwatch.settings import CheckoutSettings
@@ -142,9 +143,9 @@ def _hourly_baselines(sales: DataFrame) -> DataFrame:
     same_hour = Window.partitionBy("terminal_id", "hour").orderBy("business_day")
 
     def mean_of_last(days: int) -> Column:
-        frame = same_hour.rowsBetween(-days, -1)
-        total = F.sum("today").over(frame).cast("decimal(20, 0)")
-        return F.try_divide(total, F.count("*").over(frame).cast("int")).cast("decimal(20, 2)")
+        total = trailing_sum("today", same_hour, days + 1) - F.col("today")
+        earlier_days = trailing_length(same_hour, days + 1) - 1
+        return F.try_divide(total.cast("decimal(20, 0)"), earlier_days).cast("decimal(20, 2)")
 
     return hours.withColumns(
         {

@@ -1,9 +1,12 @@
 """The feature tables that the two detectors learn from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import NOISE, share
+from tillwatch.functions.frames import trailing_mean
+from tillwatch.functions.numbers import NOISE, denoised, share
 from tillwatch.operators.ordered import measured_slices, with_trailing
 from tillwatch.operators.pivots import auth_profile, minute_pivot
 from tillwatch.vocabulary import MINUTE_COUNTS, RISK_STATUSES, SERIES, STATUSES
@@ -47,7 +50,9 @@ def _deviation(column: str, frame: WindowSpec) -> Column:
     return F.coalesce(F.stddev_samp(column).over(frame), F.lit(0.0))
 
 
-def hybrid_features(means: DataFrame, frame_rows: int = FEATURE_ROWS) -> DataFrame:
+def hybrid_features(
+    means: DataFrame, frame_rows: int = FEATURE_ROWS, keys: Sequence[str] = SERIES
+) -> DataFrame:
     """The 21 hybrid features for each row of a checkpointed ``mean_pivot_with_total``."""
 
     def ratio(part: str, whole: str) -> Column:
@@ -61,22 +66,21 @@ def hybrid_features(means: DataFrame, frame_rows: int = FEATURE_ROWS) -> DataFra
         }
 
     ratios = {f"{status}_ratio": ratio(status, "total_mean") for status in STATUSES}
-    slices = measured_slices(means, SERIES, "ts")
+    slices = measured_slices(means, keys, "ts")
     return (
-        with_trailing(means, SERIES, "ts", frame_rows, trailing, slices)
+        with_trailing(means, keys, "ts", frame_rows, trailing, slices)
         .withColumns({**ratios, "approval_rate": ratio("approved", "approved + denied")})
-        .select(*SERIES, "ts", *HYBRID_FEATURES)
+        .select(*keys, "ts", *HYBRID_FEATURES)
     )
 
 
 def _time_of_week() -> dict[str, Column]:
     """Hour and weekday as points on circles, so that 23h lies next to 0h."""
-    waves = {
-        f"{cycle}_{wave}": f"{wave}(2 * pi() * {turn})"
+    return {
+        f"{cycle}_{wave}": denoised(f"{wave}(2 * pi() * {turn})")
         for cycle, turn in CYCLES.items()
         for wave in ("sin", "cos")
     }
-    return {name: F.expr(f"IF(abs({at}) < {NOISE}, 0D, {at})") for name, at in waves.items()}
 
 
 def ensemble_features(counts: DataFrame, auth_counts: DataFrame) -> DataFrame:
@@ -85,7 +89,10 @@ def ensemble_features(counts: DataFrame, auth_counts: DataFrame) -> DataFrame:
     def trailing(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(1 - FEATURE_ROWS, 0)
         return {
-            **{name: F.avg(count).over(frame) for name, count in TRAILING_MEANS.items()},
+            **{
+                name: trailing_mean(count, window, FEATURE_ROWS)
+                for name, count in TRAILING_MEANS.items()
+            },
             **{name: _deviation(count, frame) for name, count in TRAILING_DEVIATIONS.items()},
         }
 

@@ -126,7 +126,7 @@ def merge_runs(
             .select(*keys, first, last, *combine)
         )
 
-    daily = merge(spans.withColumn("_day", F.to_date(first)), [*keys, "_day"])
+    daily = checkpoint(merge(spans.withColumn("_day", F.to_date(first)), [*keys, "_day"]))
     at_midnight = F.expr(
         f"to_date({first} - INTERVAL {max_gap}) < to_date({last} + INTERVAL {max_gap})"
     )

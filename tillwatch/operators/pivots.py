@@ -66,44 +66,53 @@ def complete_rows(counts: DataFrame) -> DataFrame:
     return counts.where("ts IS NOT NULL AND status IS NOT NULL AND tx_count IS NOT NULL")
 
 
-def status_means(counts: DataFrame) -> DataFrame:
-    """``mean_count`` per merchant, exact timestamp and reported status."""
-    cells = complete_rows(counts).groupBy(*SERIES, "ts", "status")
-    return cells.agg(F.avg("tx_count").alias("mean_count"))
-
-
-def filled_status_means(counts: DataFrame) -> DataFrame:
-    """``status_means``, with 0 wherever a merchant left out a status that it reports elsewhere."""
-    means = checkpoint(status_means(counts))
-    reported = Lookup(means.select(*SERIES, "status").distinct(), SERIES)
-    cells = reported.attach(means.select(*SERIES, "ts").distinct(), "inner")
-    return cells.join(means, [*SERIES, "ts", "status"], "left").fillna(0.0, "mean_count")
-
-
 def _known_means() -> list[Column]:
     return [
-        F.expr(f"coalesce(avg(IF(status = '{status}', tx_count, NULL)), 0D) AS {status}")
-        for status in STATUSES
+        F.expr(f"avg(IF(status = '{status}', tx_count, NULL)) AS {status}") for status in STATUSES
     ]
 
 
 def mean_pivot(counts: DataFrame) -> DataFrame:
     """Per merchant and exact timestamp, the mean count of each known status, 0 if absent."""
-    return complete_rows(counts).groupBy(*SERIES, "ts").agg(*_known_means())
+    means = complete_rows(counts).groupBy(*SERIES, "ts").agg(*_known_means())
+    return means.fillna(0.0, list(STATUSES))
 
 
-def mean_pivot_with_total(counts: DataFrame) -> DataFrame:
-    """``mean_pivot`` and ``total_mean``, the sum of the means of all statuses, known or not."""
-    unknown_status = F.when(~F.col("status").isin(*STATUSES), F.col("status"))
+def timestamp_means(counts: DataFrame) -> DataFrame:
+    """The mean count of every status, known or not, in little more than a row per timestamp.
+
+    Each timestamp has a row with a null ``other_status`` and a column per known status, null if
+    absent. Any other status adds a row of its own, with its mean in ``other_mean``.
+    """
+    rows_joined = f"IF(status IN {STATUSES}, array(string(NULL)), array(NULL, status))"
     return (
         complete_rows(counts)
-        .groupBy(*SERIES, "ts", unknown_status.alias("unknown_status"))
-        .agg(*_known_means(), F.avg("tx_count").alias("mean_count"))
+        .withColumn("other_status", F.expr(f"explode({rows_joined})"))
+        .groupBy(*SERIES, "ts", "other_status")
+        .agg(*_known_means(), F.expr("avg(IF(status = other_status, tx_count, NULL)) other_mean"))
+    )
+
+
+def filled_status_means(counts: DataFrame) -> DataFrame:
+    """``mean_count`` of each status that a merchant ever reported, at each of its timestamps."""
+    means = checkpoint(timestamp_means(counts))
+    named = ", ".join(f"IF({status} IS NULL, NULL, '{status}')" for status in STATUSES)
+    reported = means.selectExpr(*SERIES, f"explode(array(other_status, {named})) AS status")
+    others = (
+        means.where("other_status IS NOT NULL")
         .groupBy(*SERIES, "ts")
-        .agg(
-            *(F.sum(status).alias(status) for status in STATUSES),
-            F.expr(
-                f"sum(IF(unknown_status IS NULL, {' + '.join(STATUSES)}, mean_count)) AS total_mean"
-            ),
-        )
+        .agg(F.expr("map_from_entries(collect_list((other_status, other_mean))) AS others"))
     )
+    timestamps = means.where("other_status IS NULL").join(others, [*SERIES, "ts"], "left")
+    known = " ".join(f"WHEN '{status}' THEN {status}" for status in STATUSES)
+    mean_count = f"coalesce(CASE status {known} ELSE others[status] END, 0D) AS mean_count"
+    cells = Lookup(reported.dropna().distinct(), SERIES).attach(timestamps, "inner")
+    return cells.selectExpr(*SERIES, "ts", "status", mean_count)
+
+
+def mean_pivot_with_total(counts: DataFrame) -> DataFrame:
+    """``mean_pivot`` and ``total_mean``, the sum of the means of all statuses, known or not."""
+    filled = (F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in (*STATUSES, "other_mean"))
+    total = f"{' + '.join(STATUSES)} + other_mean AS total_mean"
+    means = timestamp_means(counts).groupBy(*SERIES, "ts").agg(*filled)
+    return means.selectExpr(*SERIES, "ts", *STATUSES, total)

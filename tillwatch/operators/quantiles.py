@@ -6,7 +6,7 @@ values are counted in narrow bands, and only the bands that hold a wanted rank a
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BANDS_PER_UNIT = 65_536
@@ -26,17 +26,21 @@ def exact_quantiles(
     value: str,
     fractions: Mapping[str, float],
     weight: str = "1",
+    interpolate: bool = True,
 ) -> DataFrame:
     """One row per group, with a linearly interpolated quantile under each name in ``fractions``.
 
     A row stands for ``weight`` equal values. Null values are skipped; keys must not be null.
+    Without ``interpolate``, each quantile is the value of the nearest rank.
     """
-    positions = {name: f"{fraction}D * (_total - 1)" for name, fraction in fractions.items()}
+    position = "{}D * (_total - 1)" if interpolate else "rint({}D * (_total - 1))"
+    positions = {name: position.format(fraction) for name, fraction in fractions.items()}
+    wanted = (f"{at} > _below - 1 AND {at} < _below + _size" for at in positions.values())
 
     def holds(rank: str) -> str:
         return f"{rank} BETWEEN _below AND _below + _size - 1"
 
-    def size_before(*within: str, order: str):
+    def size_before(*within: str, order: str) -> Column:
         return F.sum("_size").over(Window.partitionBy(*within).orderBy(order)) - F.col("_size")
 
     values = (
@@ -54,14 +58,14 @@ def exact_quantiles(
                 "_total": F.sum("_size").over(Window.partitionBy(*keys)),
             }
         )
-        .where(" OR ".join(f"{at} > _below - 1 AND {at} < _below + _size" for at in positions.values()))
+        .where(" OR ".join(wanted))
         .drop("_size")
     )
     ranked = values.join(wanted_bands, [*keys, "_band"]).withColumn(
         "_below", F.col("_below") + size_before(*keys, "_band", order="_value")
     )
 
-    def interpolated(at: str):
+    def interpolated(at: str) -> Column:
         low = f"max(IF({holds(f'floor({at})')}, _value, NULL))"
         high = f"max(IF({holds(f'ceil({at})')}, _value, NULL))"
         return F.expr(f"{low} + ({high} - {low}) * max({at} - floor({at}))")

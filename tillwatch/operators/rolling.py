@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import epoch_seconds
+from tillwatch.functions.frames import trailing_mean
 from tillwatch.operators.ordered import day_slices, with_trailing
 from tillwatch.vocabulary import RISK_STATUSES, SERIES, TREND_STATUSES
 
@@ -22,8 +23,9 @@ def with_trends(
     """
 
     def averages(window: WindowSpec) -> dict[str, Column]:
-        frame = window.rowsBetween(1 - frame_rows, 0)
-        return {name: F.avg(status).over(frame) for status, name in TREND_COLUMNS.items()}
+        return {
+            name: trailing_mean(status, window, frame_rows) for status, name in TREND_COLUMNS.items()
+        }
 
     return with_trailing(minutes, keys, "minute_ts", frame_rows, averages)
 
@@ -57,14 +59,19 @@ def clock_averages(minutes: DataFrame, frame_minutes: int = 60) -> DataFrame:
     """
 
     def averages(window: WindowSpec) -> dict[str, Column]:
-        by_clock = window.rangeBetween(-60 * (frame_minutes - 1), 0)
-        # A full frame of rows spans a full frame of minutes; a shorter one starts the series.
-        earliest = F.min("_second").over(window.rowsBetween(1 - frame_minutes, 0))
-        length = F.least((F.col("_second") - earliest) / 60 + 1, F.lit(frame_minutes)).cast("int")
+        so_far = window.rangeBetween(Window.unboundedPreceding, 0)
+        dropped = window.rangeBetween(Window.unboundedPreceding, -60 * frame_minutes)
+
+        def total(count: Column | str) -> Column:
+            return F.sum(count).over(so_far) - F.coalesce(F.sum(count).over(dropped), F.lit(0))
+
+        # The window starts with the series, or else at least a full frame of minutes back.
+        elapsed = (F.col("_second") - F.min("_second").over(so_far)) / 60
+        length = F.least(elapsed + 1, F.lit(frame_minutes)).cast("int")
         return {
             "frame_minutes": length,
-            "silent_minutes": (length - F.count("*").over(by_clock)).cast("int"),
-            **{f"{status}_avg": F.sum(status).over(by_clock) / length for status in TREND_STATUSES},
+            "silent_minutes": (length - total(F.lit(1))).cast("int"),
+            **{f"{status}_avg": total(status) / length for status in TREND_STATUSES},
         }
 
     timed = minutes.select(

@@ -111,7 +111,7 @@ _LAST_RECEIPTS = """(
 SELECT anomaly_id, lower(channel) AS medium, if(delivered, 'sent', 'error') AS result,
        error_message AS reply
 FROM delivery_receipts
-QUALIFY row_number() OVER (PARTITION BY anomaly_id, medium
+QUALIFY row_number() OVER (PARTITION BY anomaly_id, lower(channel)
                            ORDER BY received_at DESC, receipt_id DESC) = 1)"""
 ALERT_DISPATCH_CYCLE_SQL = f"""
 SELECT anomaly_id, medium AS channel, alert_level,

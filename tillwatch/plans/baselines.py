@@ -21,8 +21,8 @@ FROM ({STATUS_MEAN_PIVOT_SQL}) GROUP BY 1, 2"""
 
 
 def approx_status_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's typical and extreme count per status, estimated by sketches."""
-    return baselines.sketched_percentiles(read_table(spark, data_dir, "status_counts"))
+    """Each merchant's typical and extreme count per status, without sorting its history."""
+    return baselines.typical_and_extreme(read_table(spark, data_dir, "status_counts"))
 
 
 def trimmed_status_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

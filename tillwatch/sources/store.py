@@ -64,6 +64,11 @@ class Table:
         retired = [batch.supersedes for batch in batches if batch.supersedes]
         return [batch for batch in batches if not any(batch.number in span for span in retired)]
 
+    def superseded(self) -> list[Batch]:
+        """The written batches that no read uses any more. Their Parquet files can be archived."""
+        in_use = {batch.number for batch in self.current()}
+        return [batch for batch in self.history() if batch.number not in in_use]
+
     def labels(self) -> set[str]:
         return {batch.label for batch in self.history()}
 
@@ -191,7 +196,8 @@ class Store:
         others catch up, so that a stop between two writes neither loses nor repeats any.
         """
         target, origin = self.table(name), self.table(source)
-        done = target.labels()
-        for batch in origin.history():
-            if batch.label not in done and not batch.supersedes:
+        done, history = target.labels(), origin.history()
+        restarted = max((batch.number for batch in history if 0 in batch.supersedes), default=0)
+        for batch in history:
+            if batch.number > restarted and not batch.supersedes and batch.label not in done:
                 target.append(derive(origin.read([batch])), batch.label)
