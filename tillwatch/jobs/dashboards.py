@@ -16,8 +16,12 @@ VOLUME_STATUSES = ("approved", "denied")
 
 
 def publish_views(counts: DataFrame) -> None:
-    """Name the platform-wide minute pivot and its trailing averages for ad-hoc SQL."""
-    minutes = minute_pivot(counts, keys=())
+    """Name the platform-wide minute pivot and its trailing averages for ad-hoc SQL.
+
+    The views show the counts as of this call. A query on them reads one row per minute, and
+    never the counts themselves.
+    """
+    minutes = checkpoint(minute_pivot(counts, keys=()))
     minutes.createOrReplaceTempView(PIVOT_VIEW)
     rolling.risk_trends(minutes, keys=()).createOrReplaceTempView(ROLLUPS_VIEW)
 

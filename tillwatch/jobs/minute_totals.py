@@ -36,7 +36,10 @@ def merge_batch(store: Store, counts: DataFrame, label: str) -> None:
         .agg(*status_sums(), F.max("received_at").alias("last_received_at"))
         .withColumn("batches", F.lit(1))
     )
-    stored = _latest_versions(table.read().join(arrivals, _KEY, "left_semi"))
+    # Batches from before the earliest touched minute are skipped by their Parquet statistics.
+    earliest = arrivals.agg(F.min("minute_ts")).scalar()
+    within_reach = table.read().where(F.col("minute_ts") >= earliest)
+    stored = _latest_versions(within_reach.join(arrivals, _KEY, "left_semi"))
     merged = arrivals.alias("new").join(stored.alias("old"), _KEY, "left")
     table.append(
         merged.selectExpr(

@@ -30,7 +30,8 @@ NODE_SCHEMA = pa.schema(
         "sample_count": pa.int32(),
     }
 )
-_NODE_DDL = "tree_no int, node_no int, depth int, feature string, threshold double, sample_count int"
+_NODE_DDL = """tree_no INT, node_no INT, depth INT, feature STRING, threshold DOUBLE,
+    sample_count INT"""
 
 
 def expected_path(rows: np.ndarray | int) -> np.ndarray:

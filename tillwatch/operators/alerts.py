@@ -181,7 +181,9 @@ def next_steps(steps: DataFrame, receipts: DataFrame, settings: AlertSettings) -
     if settings.retry_failed:
         again = {"outcome": F.lit("queued"), "error_message": F.lit(None)}
         changed = changed.unionByName(standing("error").withColumns(again))
-    return changed.withColumns({"step": F.col("step") + 1, "enqueued": F.expr("outcome = 'queued'")})
+    return changed.withColumns(
+        {"step": F.col("step") + 1, "enqueued": F.col("outcome") == "queued"}
+    )
 
 
 def log_entries(steps: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def value_histogram(counts: DataFrame) -> DataFrame:
     The result is checkpointed. Counts repeat a lot, so it is far smaller than the history.
     """
     # A timestamp's own row has a null other status, under which the timestamps get counted.
-    cells = {**{f"'{status}'": status for status in STATUSES}, "other_status": "nvl(other_mean, 0D)"}
+    cells = {f"'{status}'": status for status in STATUSES} | {"other_status": "nvl(other_mean, 0D)"}
     entries = ", ".join(f"({name} AS status, {mean} AS value)" for name, mean in cells.items())
     tallies = checkpoint(
         timestamp_means(counts)
@@ -79,7 +79,9 @@ def typical_and_extreme(counts: DataFrame) -> DataFrame:
     """The observed values nearest the median and the 99th percentile, read off the histogram."""
     histogram = value_histogram(counts)
     fractions = {"q50": 0.5, "q99": 0.99}
-    found = exact_quantiles(histogram, BASELINE_KEY, "value", fractions, "weight", interpolate=False)
+    found = exact_quantiles(
+        histogram, BASELINE_KEY, "value", fractions, weight="weight", interpolate=False
+    )
     samples = histogram.groupBy(*BASELINE_KEY).agg(F.sum("weight").alias("samples"))
     return samples.join(found, list(BASELINE_KEY))
 
@@ -102,9 +104,9 @@ def scoring_baselines(means: DataFrame) -> Lookup:
 
 
 def for_scoring(stored_baselines: DataFrame) -> Lookup:
-    """Stored ``status_baselines`` in the shape of ``scoring_baselines``."""
+    """Stored ``status_baselines`` in the shape of ``scoring_baselines``, absent statuses as 0."""
     columns = [
-        F.expr(f"max(IF(status = '{status}', {figure}, NULL)) AS {figure}_{status}")
+        F.expr(f"sum(IF(status = '{status}', {figure}, 0)) AS {figure}_{status}")
         for status in SCORED_STATUSES
         for figure in ("mean", "std")
     ]

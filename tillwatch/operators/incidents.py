@@ -1,15 +1,17 @@
 """Making sense of anomalies: how long they lasted, what caused them and how far they spread."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import scoring
 from tillwatch.functions.clock import period_start
-from tillwatch.operators.baselines import baseline_columns
+from tillwatch.operators.baselines import baseline_columns, scoring_baselines
 from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.ordered import merge_runs
-from tillwatch.operators.pivots import auth_profile, minute_pivot, with_minute
-from tillwatch.operators.rules import history_z_scores, rule_verdicts, with_z_scores
+from tillwatch.operators.pivots import auth_profile, means_and_sums
+from tillwatch.operators.rules import rule_verdicts, with_z_scores
 from tillwatch.session import checkpoint
 from tillwatch.settings import HybridSettings
 from tillwatch.vocabulary import SCORED_STATUSES, SERIES
@@ -40,11 +42,24 @@ def incidents(verdicts: DataFrame, max_gap: str = "5 minutes") -> DataFrame:
     )
 
 
+def _minutes_firing(counts: DataFrame, summed: Sequence[str], rule: Column) -> DataFrame:
+    """Per merchant and minute: some status sums, and whether a rule ``fired`` at any time in it."""
+    timestamps = checkpoint(means_and_sums(counts, summed))
+    baselines = scoring_baselines(timestamps.where("complete"))
+    return (
+        with_z_scores(baselines.attach(timestamps))
+        .groupBy(*SERIES, "minute_ts")
+        .agg(
+            *(F.sum(f"sum_{status}").alias(status) for status in summed),
+            F.bool_or(F.col("complete") & rule).alias("fired"),
+        )
+    )
+
+
 def denial_causes(counts: DataFrame, auth_counts: DataFrame, z_threshold: float = 2.5) -> DataFrame:
     """Each minute with a denial spike beside its authorisation codes, and the likelier cause."""
     key = [*SERIES, "minute_ts"]
-    spiking = with_minute(history_z_scores(counts).where(F.col("z_denied") > z_threshold))
-    spikes = minute_pivot(counts).join(spiking.select(key).distinct(), key)
+    spikes = _minutes_firing(counts, ["denied"], F.col("z_denied") > z_threshold).where("fired")
     profile = checkpoint(auth_profile(auth_counts).select(*key, "auth_51", "auth_59"))
     usual = profile.groupBy(*SERIES).agg(
         F.avg("auth_51").alias("usual_51"), F.avg("auth_59").alias("usual_59")
@@ -69,31 +84,23 @@ def denial_causes(counts: DataFrame, auth_counts: DataFrame, z_threshold: float
 
 def platform_verdicts(counts: DataFrame, settings: HybridSettings = HybridSettings()) -> DataFrame:
     """Rule verdicts on all merchants as one series, with how many of them alert on their own."""
+    any_rule = scoring.mandatory_count(f"{settings.z_threshold}D") > 0
     platform = checkpoint(
-        minute_pivot(counts)
+        _minutes_firing(counts, SCORED_STATUSES, any_rule)
         .groupBy("minute_ts")
         .agg(
             F.count("*").alias("merchants"),
+            F.count_if("fired").alias("merchants_alerting"),
             *(F.sum(status).alias(status) for status in SCORED_STATUSES),
         )
     )
     learned = platform.agg(*baseline_columns()).first().asDict()
     baselines = {name: F.lit(figure).cast("double") for name, figure in learned.items()}
-    firing = history_z_scores(counts).where(scoring.mandatory_count(f"{settings.z_threshold}D") > 0)
-    alerting = (
-        with_minute(firing)
-        .groupBy("minute_ts")
-        .agg(F.count_distinct(*SERIES).alias("merchants_alerting"))
-    )
-    return (
-        rule_verdicts(with_z_scores(platform.withColumns(baselines)), settings)
-        .join(alerting, "minute_ts", "left")
-        .selectExpr(
-            "minute_ts",
-            "merchants",
-            "coalesce(merchants_alerting, 0) AS merchants_alerting",
-            "triggered_rules",
-            "anomaly_score",
-            "alert_level",
-        )
+    return rule_verdicts(with_z_scores(platform.withColumns(baselines)), settings).select(
+        "minute_ts",
+        "merchants",
+        "merchants_alerting",
+        "triggered_rules",
+        "anomaly_score",
+        "alert_level",
     )

@@ -4,16 +4,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tillwatch.session import checkpoint
 
-# Lookup rows hold at most a few dozen numbers, so this many take some tens of megabytes.
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 SALTS = 32
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the memory that a value takes. Arrays must hold numbers."""
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return f"24 + 8 * coalesce(array_size({value}), 0)"
+    if isinstance(kind, StringType):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    return "8"
+
+
 class Lookup:
-    """A table of narrow rows that is computed and counted once, and then joined by its size.
+    """A table that is computed and measured once, and then joined by its size.
 
     A small table is broadcast. A larger one is copied under several salts, which spreads a hot
     key over as many tasks and leaves adaptive execution free to split those further.
@@ -22,11 +33,13 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = checkpoint(table)
         self.keys = list(keys)
-        self.size = self.table.count()
+        row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in table.schema)
+        measures = self.table.selectExpr("count(*)", f"coalesce(sum(16L + {row_bytes}), 0)")
+        [(self.size, self.bytes)] = measures.collect()
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table to ``rows``; ``how`` is ``inner`` or any left-sided join."""
-        if self.size <= MAX_BROADCAST_ROWS:
+        if self.bytes <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, how)
         # The partition number is the same when a task is retried, and it separates even copies.
         salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)

@@ -18,7 +18,7 @@ MAX_SLICE_ROWS = 1_000_000
 
 def day_slices(time: str) -> list[str]:
     """Slices for a series with at most one row per minute."""
-    return [f"to_date({time})"]
+    return [f"unix_date(to_date({time}))"]
 
 
 def measured_slices(rows: DataFrame, keys: Sequence[str], time: str) -> list[str]:
@@ -29,7 +29,7 @@ def measured_slices(rows: DataFrame, keys: Sequence[str], time: str) -> list[str
     [day] = day_slices(time)
     if rows.groupBy(*keys, F.expr(day)).count().where(f"count > {MAX_SLICE_ROWS}").isEmpty():
         return [day]
-    hour = f"unix_date({day}) * 24L + hour({time})"
+    hour = f"{day} * 24L + hour({time})"
     return [f"({hour}) * 3600 + minute({time}) * 60 + second({time})", hour, day]
 
 

@@ -15,6 +15,8 @@ from tillwatch.operators.lookup import Lookup
 from tillwatch.session import checkpoint
 from tillwatch.vocabulary import SERIES, STATUSES, WATCHED_AUTH_CODES
 
+_COMPLETE = "ts IS NOT NULL AND status IS NOT NULL AND tx_count IS NOT NULL"
+
 
 def count_sum(condition: str = "true") -> Column:
     """Aggregate: the sum of ``tx_count`` over the rows that meet a condition, 0 without any."""
@@ -63,7 +65,7 @@ def auth_profile(auth_counts: DataFrame) -> DataFrame:
 
 def complete_rows(counts: DataFrame) -> DataFrame:
     """The rows that the hybrid detector can use: those with a time, a status and a count."""
-    return counts.where("ts IS NOT NULL AND status IS NOT NULL AND tx_count IS NOT NULL")
+    return counts.where(_COMPLETE)
 
 
 def _known_means() -> list[Column]:
@@ -78,6 +80,23 @@ def mean_pivot(counts: DataFrame) -> DataFrame:
     return means.fillna(0.0, list(STATUSES))
 
 
+def means_and_sums(counts: DataFrame, summed: Sequence[str]) -> DataFrame:
+    """The makings of both pivots from one scan: a row for every timestamp, with its minute.
+
+    The ``complete`` rows are the ``mean_pivot``; each ``sum_<status>`` adds up to the minute's.
+    """
+    return (
+        with_minute(counts)
+        .groupBy(*SERIES, "ts", "minute_ts")
+        .agg(
+            *_known_means(),
+            *(count_sum(f"status = '{status}'").alias(f"sum_{status}") for status in summed),
+            F.expr(f"bool_or({_COMPLETE}) AS complete"),
+        )
+        .fillna(0.0, list(STATUSES))
+    )
+
+
 def timestamp_means(counts: DataFrame) -> DataFrame:
     """The mean count of every status, known or not, in little more than a row per timestamp.
 

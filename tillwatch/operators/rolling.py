@@ -24,7 +24,8 @@ def with_trends(
 
     def averages(window: WindowSpec) -> dict[str, Column]:
         return {
-            name: trailing_mean(status, window, frame_rows) for status, name in TREND_COLUMNS.items()
+            name: trailing_mean(status, window, frame_rows)
+            for status, name in TREND_COLUMNS.items()
         }
 
     return with_trailing(minutes, keys, "minute_ts", frame_rows, averages)

@@ -66,7 +66,8 @@ array_to_string(list_transform(advice, lambda code: MAP {{{_SENTENCES}}}[code]),
 AS recommendation"""
 OPERATOR_RECOMMENDATIONS_SQL = f"""
 SELECT *, {RECOMMENDATION}
-FROM (SELECT id, alert_level, {ADVICE} FROM (SELECT *, {_RULE_LIST} AS rules FROM hybrid_verdicts))"""
+FROM (SELECT id, alert_level, {ADVICE}
+      FROM (SELECT *, {_RULE_LIST} AS rules FROM hybrid_verdicts))"""
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +79,11 @@ def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 ALERT_MESSAGES_SQL = f"""
 SELECT id, '[' || alert_level || '] Transaction Alert - ' || {_TIME_TEXT} AS subject,
        concat_ws(chr(10), '[' || alert_level || '] Transaction Anomaly Detected',
-                 'Timestamp: ' || {_TIME_TEXT}, printf('Anomaly Score: %.3f', anomaly_score::DOUBLE),
+                 'Timestamp: ' || {_TIME_TEXT},
+                 printf('Anomaly Score: %.3f', anomaly_score::DOUBLE),
                  'Triggered Rules: ' || {_RULES_TEXT},
-                 if(len(json_keys({json_object("counts")})) > 0, 'Counts: ' || counts, NULL)) AS body
+                 if(len(json_keys({json_object("counts")})) > 0, 'Counts: ' || counts, NULL)
+       ) AS body
 FROM hybrid_verdicts WHERE is_anomaly"""
 
 
@@ -153,7 +156,8 @@ FROM (SELECT *, generate_subscripts(listed, 1) AS channel_no, unnest(listed) AS
       FROM asked WHERE alert_level IS NOT NULL)
 LEFT JOIN {_LAST_RECEIPTS} USING (anomaly_id, medium)
 UNION ALL
-SELECT command_id, 0, anomaly_id, NULL, NULL, 'not_found', NULL FROM asked WHERE alert_level IS NULL"""
+SELECT command_id, 0, anomaly_id, NULL, NULL, 'not_found', NULL
+FROM asked WHERE alert_level IS NULL"""
 
 
 def acknowledge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +192,8 @@ LEFT JOIN (SELECT anomaly_id AS id, count(DISTINCT command_id) AS commands,
 
 def notification_history(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The latest delivery attempts, with the verdict that each was about."""
-    return delivery_reports.latest_attempts(_log(spark, data_dir), _verdicts(spark, data_dir), limit)
+    log, verdicts = _log(spark, data_dir), _verdicts(spark, data_dir)
+    return delivery_reports.latest_attempts(log, verdicts, limit)
 
 
 NOTIFICATION_HISTORY_SQL = first_rows(

@@ -24,6 +24,15 @@ SELECT *, {exact_ratio(f"100 * (100 * today::BIGINT - {_CENTS})", _CENTS, 16, 1)
 FROM checkout_hours"""
 
 
+def checkout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sheet's sales beside its four baselines, in the order of the hour labels."""
+    return checkout.in_sheet_order(read_table(spark, data_dir, "checkout_hours"))
+
+
+CHECKOUT_COMPARISON_SQL = """
+SELECT * FROM checkout_hours ORDER BY terminal_id, business_day, hour_label NULLS FIRST"""
+
+
 def checkout_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged hours of every sheet with a signed percent label, written by day."""
     return dashboards.refresh_checkout_report(Store.fresh(spark, data_dir))
@@ -63,7 +72,8 @@ WITH kept AS (
     QUALIFY row_number() OVER (PARTITION BY terminal_id, business_day, h
                                ORDER BY today DESC, avg_last_month DESC) = 1),
 spiked AS (
-    SELECT terminal_id, business_day, min(h) AS first_spike_hour FROM kept WHERE spike GROUP BY ALL),
+    SELECT terminal_id, business_day, min(h) AS first_spike_hour
+    FROM kept WHERE spike GROUP BY ALL),
 stalled AS (
     SELECT terminal_id, business_day, first_spike_hour, min(h) AS first_dropout_hour
     FROM kept JOIN spiked USING (terminal_id, business_day)

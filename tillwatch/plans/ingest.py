@@ -101,7 +101,8 @@ named AS (
     SELECT merchant_id, trim(f[list_position(header, 'timestamp')], ' ') AS written_ts,
            f[list_position(header, 'status')] AS status,
            trim(f[list_position(header, 'count')], ' ') AS written_count
-    FROM records JOIN (SELECT file_id, f AS header FROM file_lines WHERE line_no = 1) USING (file_id)
+    FROM records
+    JOIN (SELECT file_id, f AS header FROM file_lines WHERE line_no = 1) USING (file_id)
     WHERE layout = 'status' AND len(f) = len(header)),
 status_counts AS (
     SELECT merchant_id, try_strptime(written_ts, '%Y-%m-%d %H:%M:%S') AS ts, status,

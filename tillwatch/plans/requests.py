@@ -25,8 +25,10 @@ VALIDATE_EVALUATION_REQUESTS_SQL = f"""
 SELECT request_id, merchant_id, reject_reason,
        {each("if(reject_reason IS NULL, #, NULL) AS #", ["ts_text", *STATUSES])}
 FROM (SELECT *, CASE WHEN j IS NULL THEN 'bad_body'
-                     WHEN json_type(j, '$.timestamp') NOT IN ('VARCHAR', 'NULL') THEN 'bad_timestamp'
-                     WHEN {each("# IS NULL", STATUSES, " OR ")} THEN 'bad_count' END AS reject_reason
+                     WHEN json_type(j, '$.timestamp') NOT IN ('VARCHAR', 'NULL')
+                     THEN 'bad_timestamp'
+                     WHEN {each("# IS NULL", STATUSES, " OR ")} THEN 'bad_count'
+                END AS reject_reason
       FROM (SELECT *, {each(_COUNT, STATUSES)},
                    coalesce(nullif(j ->> '$.timestamp', ''),
                             strftime(received_at, '%Y-%m-%dT%H:%M:%S')) AS ts_text

@@ -29,7 +29,8 @@ _FIRED = each("coalesce(z_# > 2.5 + 1e-9, false)::INT", RISK_STATUSES, " + ")
 
 SIGNALS = f"""
 list_filter([{each("if(z_# > 2.5, upper('ALERT_#_ABOVE_NORMAL'), NULL)", RISK_STATUSES)},
-             if(z_approved < -2.5, printf('approved_drop_zscore_%.1f', round(z_approved, 1)), NULL)],
+             if(z_approved < -2.5,
+                printf('approved_drop_zscore_%.1f', round(z_approved, 1)), NULL)],
             lambda rule: rule IS NOT NULL) AS triggered_rules,
 {_FIRED} AS mandatory_count,
 least(greatest({each("abs(round(z_#, 2))", SCORED_STATUSES)}, 0) / 10, 1)::DECIMAL(6, 3)
@@ -137,4 +138,5 @@ FROM (SELECT *, {SIGNALS}
       FROM (SELECT minute_ts, count(*) AS merchants, {each(_PLATFORM_Z, SCORED_STATUSES)}
             FROM ({MINUTE_STATUS_PIVOT_SQL}) GROUP BY 1))
 LEFT JOIN (SELECT date_trunc('minute', ts) AS minute_ts, count(DISTINCT merchant_id) AS alerting
-           FROM ({STATUS_ZSCORE_RULES_SQL}) WHERE mandatory_count > 0 GROUP BY 1) USING (minute_ts)"""
+           FROM ({STATUS_ZSCORE_RULES_SQL}) WHERE mandatory_count > 0 GROUP BY 1)
+USING (minute_ts)"""

@@ -24,7 +24,8 @@ def json_object(text: str) -> str:
 def json_number(text: str, key: str) -> str:
     """The number under a key of a JSON object, else null."""
     value = f"json_extract({json_object(text)}, '$.{key}')"
-    return f"CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN {value}::DOUBLE END"
+    is_number = f"json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN {is_number} THEN {value}::DOUBLE END"
 
 
 def first_rows(columns: str, source: str, order: str, limit: int) -> str:

@@ -31,7 +31,8 @@ def search_anomalies(
     limit: int = 100,
 ) -> DataFrame:
     """The highest-scoring hybrid anomalies of one level within a range of time."""
-    return verdict_reports.search(_hybrid(spark, data_dir), level, start, end, only_anomalies, limit)
+    hybrid = _hybrid(spark, data_dir)
+    return verdict_reports.search(hybrid, level, start, end, only_anomalies, limit)
 
 
 SEARCH_ANOMALIES_SQL = first_rows(
@@ -43,6 +44,16 @@ SEARCH_ANOMALIES_SQL = first_rows(
 )
 
 
+def commanded_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hybrid verdicts that waiting commands refer to, to look over before they are applied."""
+    commands = read_table(spark, data_dir, "alert_commands")
+    return verdict_reports.by_id(_hybrid(spark, data_dir), commands)
+
+
+COMMANDED_VERDICTS_SQL = """
+SELECT * FROM hybrid_verdicts WHERE id IN (SELECT anomaly_id FROM alert_commands)"""
+
+
 def detection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hybrid verdicts in one row: volumes, levels, scores, time range and notifications."""
     return verdict_reports.detection_stats(_hybrid(spark, data_dir))
@@ -73,7 +84,8 @@ FROM hybrid_verdicts GROUP BY 1"""
 def score_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both detectors' complete score timelines, numbered from the oldest."""
     hybrid = verdict_reports.score_timeline(_hybrid(spark, data_dir), "hybrid")
-    return hybrid.unionByName(verdict_reports.score_timeline(_ensemble(spark, data_dir), "ensemble"))
+    ensemble = verdict_reports.score_timeline(_ensemble(spark, data_dir), "ensemble")
+    return hybrid.unionByName(ensemble)
 
 
 SCORE_TIMELINES_SQL = f"""
@@ -82,6 +94,19 @@ SELECT detector, row_number() OVER (PARTITION BY detector ORDER BY ts, id) AS pl
 FROM {_BOTH_DETECTORS}"""
 
 
+def newest_hybrid_scores(spark: SparkSession, data_dir: str, limit: int = 3000) -> DataFrame:
+    """The live end of the hybrid score timeline, for a chart that follows the present."""
+    return verdict_reports.timeline_end(_hybrid(spark, data_dir), limit, newest=True)
+
+
+NEWEST_HYBRID_SCORES_SQL = first_rows(
+    "id, merchant_id, ts, anomaly_score::DOUBLE AS score",
+    "hybrid_verdicts",
+    "ts DESC, id DESC",
+    3000,
+)
+
+
 def top_critical_hybrid(spark: SparkSession, data_dir: str, limit: int = 40) -> DataFrame:
     """The highest-scoring critical hybrid verdicts, and whether each was notified."""
     return verdict_reports.top_hybrid_criticals(_hybrid(spark, data_dir), limit)

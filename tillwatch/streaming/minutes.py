@@ -70,7 +70,9 @@ def _extend_frames(
     )
 
 
-def track_rolling_features(counts: DataFrame, store: Store, lateness: str = LATENESS) -> list[Stage]:
+def track_rolling_features(
+    counts: DataFrame, store: Store, lateness: str = LATENESS
+) -> list[Stage]:
     """Append trailing means and deviations to ``rolling_features`` as minutes close.
 
     Python sees only closed minutes: at most one row per merchant and minute that a batch spans.
@@ -87,7 +89,8 @@ def track_rolling_features(counts: DataFrame, store: Store, lateness: str = LATE
             GroupStateTimeout.NoTimeout,
         )
     )
-    return [_closing_stage(counts, store, lateness), into_table(features, store, "rolling_features")]
+    closing = _closing_stage(counts, store, lateness)
+    return [closing, into_table(features, store, "rolling_features")]
 
 
 def match_auth_rates(
@@ -96,7 +99,8 @@ def match_auth_rates(
     """Write each minute's denial rate beside its authorisation rates to ``minute_rates``.
 
     Both feeds add to one open row per minute, which takes one state store instead of a join's
-    six. The slower feed's clock decides when that row closes.
+    six. The slower feed's clock decides when that row closes. Spark saves only that clock, so
+    after a restart each feed has to deliver a row, or a heartbeat come, before more minutes close.
     """
     status_rows, auth_rows = (
         on_time(feed, store, "minute_ts", "1 minute", lateness) for feed in (counts, auth_counts)
