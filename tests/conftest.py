@@ -9,14 +9,28 @@ from tillwatch.session import build_session
 from tillwatch.sources.store import Store
 
 
+# The tables are tiny, so what takes time is compiling code and creating files.
+LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **LOW_OVERHEAD,
             "spark.driver.memory": "4g",
-            # The tables are tiny, so quick compilation matters more than quick code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -9,6 +9,7 @@ from tests import brute_force
 from tests.support import (
     DAY,
     add_rows,
+    assert_same,
     at,
     count,
     pandas_of,
@@ -22,7 +23,7 @@ from tests.support import (
 from tillwatch.jobs import hybrid, model_versions, monitor
 from tillwatch.models.hybrid import HybridModel
 from tillwatch.models.storage import NotFittedError
-from tillwatch.operators.features import HYBRID_FEATURES
+from tillwatch.operators.features import HYBRID_FEATURES, with_fresh_frames
 from tillwatch.plans import detection, features, streams
 from tillwatch.plans.counts import HYBRID_MARKS
 from tillwatch.plans.rules import STATUS_ZSCORE_RULES_SQL
@@ -128,6 +129,15 @@ def test_a_cycle_scores_only_new_rows_with_fresh_frames(spark, sample_dir):
     assert rank_correlation(verdicts.iso_score, independent_iso_scores(history, fresh)) >= 0.9
 
 
+def test_fresh_frames_equal_the_features_of_the_later_rows_alone(spark, odd_dir):
+    later = f"ts > '{at(DAY - 20)}'"
+    alone = f"(FROM status_counts WHERE {later})"
+    assert_same(
+        with_fresh_frames(features.hybrid_features(spark, odd_dir).where(later)).toArrow(),
+        run_sql(features.HYBRID_FEATURES_SQL.replace("status_counts", alone), odd_dir),
+    )
+
+
 def test_a_spike_is_stored_once_with_its_details_despite_a_stop(store_of):
     stored = verdict(41, minute=199, notified_at=at(200))
     reported_twice = [count(1, 200, "approved", 2), count(1, 200, "approved", 5)]

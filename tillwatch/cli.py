@@ -87,11 +87,6 @@ def _load(store: Store, options: Options) -> DataFrame | None:
     return ingest.reload_inputs(store) if options.replace else ingest.load_new_files(store)
 
 
-def _apply_commands(store: Store, _: Options, settings: AlertSettings) -> None:
-    alerts.acknowledge(store)
-    alerts.send_requested(store, settings)
-
-
 def _evaluate(store: Store, options: Options, settings: HybridSettings) -> DataFrame:
     store.table("request_answers").replace(requests.evaluate(store, settings))
     if options.alert_on:
@@ -123,7 +118,7 @@ def _stream(store: Store, options: Options, *_: object) -> None:
 
 
 def _run_workers(store: Store, options: Options, *settings: object) -> None:
-    every = workers.build(store, *settings)
+    every = workers.build(store, *settings, with_commands=options.with_commands)
     intervals = {name: getattr(options, f"{name}_interval") for name in every}
     workers.start({name: every[name] for name in options.only}, intervals)
     store.spark.streams.awaitAnyTermination()
@@ -165,7 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--alert-on", nargs="+", metavar="CHANNEL", help="alert on anomalies at once")
 
     job("alert-cycle", "log receipts and dispatch pending alerts", alerts.run_cycle, AlertSettings)
-    command("apply-commands", "carry out operators' commands", _apply_commands, AlertSettings)
+    job("apply-commands", "carry out operators' commands", alerts.apply_commands, AlertSettings)
     job("monitor", "go from landed files to alerts", monitor.run, HybridSettings, AlertSettings)
     sub = command("dashboards", "refresh the card tables", _refresh)
     sub.add_argument("--only", nargs="+", choices=DASHBOARDS, default=list(DASHBOARDS))
@@ -175,6 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("workers", "keep the three workers running", _run_workers, *detectors_and_alerts)
     names = list(workers.INTERVAL_SECONDS)
     sub.add_argument("--only", nargs="+", choices=names, default=names)
+    sub.add_argument("--with-commands", action="store_true", help="also apply operators' commands")
     for name, seconds in workers.INTERVAL_SECONDS.items():
         sub.add_argument(f"--{name}-interval", type=float, default=seconds, metavar="SECONDS")
 

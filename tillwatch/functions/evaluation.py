@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def once(costly: Column) -> Column:
-    """The same value, but never copied into a later filter.
+    """The same value, but computed in a step of its own and never copied into a later one.
 
     The optimizer pushes a filter down by repeating a column's expression wherever the filter
     names it, which would parse a text again for each of its fields. It stops at a generator.

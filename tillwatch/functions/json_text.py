@@ -28,9 +28,8 @@ def object_fields(text: str, keys: Iterable[str]) -> Column:
 
 
 def number_in(variant: str) -> Column:
-    """The double in a variant; null for strings, booleans and anything else."""
-    kind = f"substring_index(schema_of_variant({variant}), '(', 1)"
-    return F.expr(f"IF({kind} IN ('BIGINT', 'DECIMAL', 'DOUBLE'), double({variant}), NULL)")
+    """The double in a variant; null for anything else, even a string of digits."""
+    return F.expr(f"try_cast(to_json({variant}) AS DOUBLE)")
 
 
 def string_in(variant: str) -> Column:

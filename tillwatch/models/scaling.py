@@ -11,7 +11,7 @@ from tillwatch.vocabulary import SERIES
 
 
 def fit_scaling(rows: DataFrame, names: Sequence[str]) -> Lookup:
-    """Per merchant: ``samples``, and the ``means`` and population ``deviations`` of its features.
+    """Per merchant: ``samples``, and each feature's ``mean_`` and population ``deviation_``.
 
     Features are aggregated one per row. Side by side they would need more buffers than Spark
     compiles code for.
@@ -26,10 +26,15 @@ def fit_scaling(rows: DataFrame, names: Sequence[str]) -> Lookup:
         )
     )
     in_order = F.expr("sort_array(collect_list(struct(position, mean, deviation)))")
-    learned = per_feature.groupBy(*SERIES).agg(
-        F.max("samples").alias("samples"),
-        in_order["mean"].alias("means"),
-        in_order["deviation"].alias("deviations"),
+    columns = [
+        f"get(figures, {position}).{figure} AS {figure}_{name}"
+        for position, name in enumerate(names)
+        for figure in ("mean", "deviation")
+    ]
+    learned = (
+        per_feature.groupBy(*SERIES)
+        .agg(F.max("samples").alias("samples"), in_order.alias("figures"))
+        .selectExpr(*SERIES, "samples", *columns)
     )
     return Lookup(learned, SERIES)
 
@@ -46,9 +51,9 @@ def standardized(names: Sequence[str], unseen: bool = False) -> Column:
     later change still shows.
     """
 
-    def scaled(position: int, name: str) -> str:
-        distance, deviation = f"{name} - get(means, {position})", f"get(deviations, {position})"
-        if_constant = 1 if unseen else 0
-        return f"({distance}) * IF({deviation} < {NOISE}, {if_constant}, 1 / {deviation}) + 0D"
+    def scaled(name: str) -> str:
+        distance = f"{name} - mean_{name}"
+        if_constant = distance if unseen else "0D"
+        return f"IF(deviation_{name} < {NOISE}, {if_constant}, ({distance}) / deviation_{name})"
 
-    return F.expr(f"array({', '.join(scaled(*feature) for feature in enumerate(names))})")
+    return F.expr(f"array({', '.join(map(scaled, names))})")

@@ -1,15 +1,16 @@
 """The feature tables that the two detectors learn from."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.functions.frames import trailing_mean
+from tillwatch.functions.frames import trailing_length, trailing_mean
 from tillwatch.functions.numbers import NOISE, denoised, share
 from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.ordered import measured_slices, with_trailing
 from tillwatch.operators.pivots import auth_profile, minute_pivot
+from tillwatch.session import checkpoint
 from tillwatch.vocabulary import MINUTE_COUNTS, RISK_STATUSES, SERIES, STATUSES
 
 FEATURE_ROWS = 30
@@ -51,28 +52,43 @@ def _deviation(column: str, frame: WindowSpec) -> Column:
     return F.coalesce(F.stddev_samp(column).over(frame), F.lit(0.0))
 
 
-def hybrid_features(
-    means: DataFrame, frame_rows: int = FEATURE_ROWS, keys: Sequence[str] = SERIES
-) -> DataFrame:
+def _risk_frames(frame_rows: int, window: WindowSpec) -> dict[str, Column]:
+    frame, length = window.rowsBetween(1 - frame_rows, 0), trailing_length(window, frame_rows)
+    columns = {}
+    for status in RISK_STATUSES:
+        columns[f"{status}_rolling_mean"] = F.sum(status).over(frame) / length
+        columns[f"{status}_rolling_std"] = _deviation(status, frame)
+    return columns
+
+
+def hybrid_features(means: DataFrame, frame_rows: int = FEATURE_ROWS) -> DataFrame:
     """The 21 hybrid features for each row of a checkpointed ``mean_pivot_with_total``."""
 
     def ratio(part: str, whole: str) -> Column:
         return F.expr(f"{part} / IF(abs({whole}) < {NOISE}, 1, {whole})")
 
-    def trailing(window: WindowSpec) -> dict[str, Column]:
-        frame = window.rowsBetween(1 - frame_rows, 0)
-        return {
-            **{f"{status}_rolling_mean": F.avg(status).over(frame) for status in RISK_STATUSES},
-            **{f"{status}_rolling_std": _deviation(status, frame) for status in RISK_STATUSES},
-        }
-
     ratios = {f"{status}_ratio": ratio(status, "total_mean") for status in STATUSES}
-    slices = measured_slices(means, keys, "ts")
+    slices = measured_slices(means, SERIES, "ts")
     return (
-        with_trailing(means, keys, "ts", frame_rows, trailing, slices)
+        with_trailing(means, SERIES, "ts", frame_rows, partial(_risk_frames, frame_rows), slices)
         .withColumns({**ratios, "approval_rate": ratio("approved", "approved + denied")})
-        .select(*keys, "ts", *HYBRID_FEATURES)
+        .selectExpr(*SERIES, "ts", *HYBRID_FEATURES)
+    )
+
+
+def with_fresh_frames(features: DataFrame, frame_rows: int = FEATURE_ROWS) -> DataFrame:
+    """The latest rows of ``hybrid_features``, as they would be had nothing come before them.
+
+    Only a merchant's first rows can tell the difference, so only those are computed again.
+    """
+    window = Window.partitionBy(*SERIES).orderBy("ts")
+    placed = features.withColumn("place", F.row_number().over(window))
+    leading = checkpoint(
+        placed.where(F.col("place") <= frame_rows).withColumns(_risk_frames(frame_rows, window))
     )
+    last_leading = Lookup(leading.groupBy(*SERIES).agg(F.max("ts").alias("last_leading")), SERIES)
+    following = last_leading.attach(features).where("ts > last_leading").drop("last_leading")
+    return leading.drop("place").unionByName(following)
 
 
 def _time_of_week() -> dict[str, Column]:

@@ -4,21 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillwatch.session import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-SALTS = 32
 
 
 def _bytes_of(value: str, kind: DataType) -> str:
-    """SQL for the memory that a value takes. Arrays must hold numbers."""
+    """SQL for the memory that a number, a text or a struct of them takes."""
     if isinstance(kind, StructType):
         return " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)
-    if isinstance(kind, ArrayType):
-        return f"24 + 8 * coalesce(array_size({value}), 0)"
-    if isinstance(kind, StringType):
+    if isinstance(kind, ArrayType | MapType):
+        raise TypeError(f"a lookup cannot hold the collection {value}")
+    if isinstance(kind, StringType | BinaryType):
         return f"16 + coalesce(octet_length({value}), 0)"
     return "8"
 
@@ -27,12 +26,14 @@ class Lookup:
     """A table that is computed and measured once, and then joined by its size.
 
     A small table is broadcast. A larger one is copied under several salts, which spreads a hot
-    key over as many tasks and leaves adaptive execution free to split those further.
+    key over as many tasks and leaves adaptive execution free to split those further. For a
+    table nearly as long as the rows, pass ``salts=1`` and leave all splitting to that.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], salts: int = 32):
         self.table = checkpoint(table)
         self.keys = list(keys)
+        self.salts = salts
         row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in table.schema)
         measures = self.table.selectExpr("count(*)", f"coalesce(sum(16L + {row_bytes}), 0)")
         [(self.size, self.bytes)] = measures.collect()
@@ -42,6 +43,6 @@ class Lookup:
         if self.bytes <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, how)
         # The partition number is the same when a task is retried, and it separates even copies.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        copies = self.table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+        salted = rows.withColumn("_salt", F.spark_partition_id() % self.salts)
+        copies = self.table.withColumn("_salt", F.expr(f"explode(sequence(0, {self.salts - 1}))"))
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")

@@ -5,6 +5,7 @@ operators cut each series into slices, usually days, work on the slices in paral
 what crosses their borders from a few rows per slice.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -143,15 +144,14 @@ def numbered(rows: DataFrame, name: str, order: Sequence[str] = (), start: int =
     placed = checkpoint(
         rows.withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
     )
-    # One row per partition, which bounds both the window and the broadcast.
-    parts = placed.groupBy("_part").agg(F.count("*").alias("size"), F.min("_at").alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy("_part")) - F.col("size")
-    shifts = parts.select("_part", (rows_before - F.col("first")).alias("_shift"))
-    return (
-        placed.join(F.broadcast(shifts), "_part")
-        .withColumn(name, F.col("_at") + F.col("_shift") + start)
-        .drop("_part", "_at", "_shift")
-    )
+    # One row per partition is all that leaves the executors.
+    parts = placed.groupBy("_part").agg(F.count("*"), F.min("_at")).collect()
+    shifts = [0] * (max((part for part, *_ in parts), default=0) + 1)
+    for part, size, first in sorted(parts):
+        shifts[part] = start - first
+        start += size
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_part")]
+    return placed.withColumn(name, F.col("_at") + shift).drop("_part", "_at")
 
 
 def top(

@@ -47,17 +47,29 @@ def with_auth_rates(profile: DataFrame) -> DataFrame:
 
 
 def auth_profile(auth_counts: DataFrame) -> DataFrame:
-    """Per merchant and minute: how many codes occur, their total, and the watched codes."""
+    """Per merchant and minute: how many codes occur, their total, and the watched codes.
+
+    Nearly all codes have two digits. Those are ticked off as bits, so that only the rare others
+    need a row of their own in the shuffle to be counted as distinct.
+    """
+    two_digits = F.expr(f"auth_code IN {tuple(f'{number:02}' for number in range(100))}")
+    sums = {
+        "total_auth": count_sum(),
+        **{f"auth_{code}": count_sum(f"auth_code = '{code}'") for code in WATCHED_AUTH_CODES},
+    }
+    ticked = " + ".join(
+        f"bit_count(bit_or(IF(number DIV 50 = {half}, shiftleft(1L, number % 50), 0)))"
+        for half in (0, 1)
+    )
     profile = (
         with_minute(auth_counts)
+        .withColumn("number", F.when(two_digits, F.col("auth_code").try_cast("int")))
+        .groupBy(*SERIES, "minute_ts", F.expr("IF(number IS NULL, auth_code, NULL) AS other_code"))
+        .agg(F.expr(ticked).alias("ticked"), *(total.alias(name) for name, total in sums.items()))
         .groupBy(*SERIES, "minute_ts")
         .agg(
-            F.count_distinct("auth_code").alias("distinct_auth_codes"),
-            count_sum().alias("total_auth"),
-            *(
-                count_sum(f"auth_code = '{code}'").alias(f"auth_{code}")
-                for code in WATCHED_AUTH_CODES
-            ),
+            F.expr("sum(ticked) + count(other_code) AS distinct_auth_codes"),
+            *(F.sum(name).alias(name) for name in sums),
         )
     )
     return with_auth_rates(profile)

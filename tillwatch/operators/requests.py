@@ -29,35 +29,34 @@ ANSWER_COLUMNS = (
 )
 
 
-def _count_in(variant: str) -> Column:
-    """0 for a missing count, and null unless it is a whole number that fits 31 bits."""
-    number = f"try_cast({variant} AS DECIMAL(38, 28))"
-    digits = f"string({variant})"
+def _counts_in(fields: str) -> Column:
+    """The six counts: 0 if missing, and null unless a whole number that fits 31 bits."""
+    number = "try_cast(value AS DECIMAL(38, 28))"
     return F.expr(
-        rf"""CASE WHEN {variant} IS NULL THEN 0
-                  WHEN schema_of_variant({variant}) IN ('STRING', 'BOOLEAN', 'BIGINT')
-                  THEN IF({digits} RLIKE r'\A[0-9]+\z', try_cast({digits} AS INT), NULL)
-                  WHEN {number} >= 0 AND {number} = floor({number})
-                  THEN try_cast({number} AS INT) END"""
+        rf"""transform(array({", ".join(f"{fields}.{status}" for status in STATUSES)}), value ->
+            CASE WHEN value IS NULL THEN 0
+                 WHEN string(value) RLIKE r'\A[0-9]+\z' THEN try_cast(value AS INT)
+                 WHEN schema_of_variant(value) IN ('STRING', 'BOOLEAN') THEN NULL
+                 WHEN {number} >= 0 AND {number} = floor({number}) THEN try_cast({number} AS INT)
+            END)"""
     )
 
 
 def validated(requests: DataFrame) -> DataFrame:
     """Add ``reject_reason`` and, where there is none, ``ts_text`` and the six counts."""
-    any_count_invalid = " OR ".join(f"{status} IS NULL" for status in STATUSES)
-    reason = f"""CASE
+    reason = """CASE
         WHEN sent IS NULL THEN 'bad_body'
         WHEN schema_of_variant(sent.timestamp) NOT IN ('STRING', 'VOID') THEN 'bad_timestamp'
-        WHEN {any_count_invalid} THEN 'bad_count' END"""
+        WHEN exists(counted, value -> value IS NULL) THEN 'bad_count' END"""
     stated_time = F.nullif(string_in("sent.timestamp"), F.lit(""))
     values = {
         "ts_text": F.coalesce(stated_time, time_text("received_at", "T")),
-        **{status: _count_in(f"sent.{status}") for status in STATUSES},
+        **{status: F.get("counted", position) for position, status in enumerate(STATUSES)},
     }
     return (
         requests.withColumn("sent", once(object_fields("body", ["timestamp", *STATUSES])))
-        .withColumn("read", once(F.struct(*(value.alias(name) for name, value in values.items()))))
-        .select("*", "read.*")
+        .withColumn("counted", once(_counts_in("sent")))
+        .withColumns(values)
         .withColumn("reject_reason", F.expr(reason))
         .selectExpr(
             *requests.columns,
@@ -88,9 +87,10 @@ def answered(
 
 def fanned_out(answers: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """An alert on every channel for each anomalous answer, whatever its level."""
-    return answers.where("is_anomaly").select(
+    every_channel = F.array(*map(F.lit, channels)).cast("array<string>")
+    return answers.select(
         "request_id",
-        F.explode(F.array(*map(F.lit, channels)).cast("array<string>")).alias("channel"),
+        F.explode(F.when(F.col("is_anomaly"), every_channel)).alias("channel"),
         "merchant_id",
         "ts_text",
         "anomaly_score",

@@ -8,20 +8,26 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path_type(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._java = spark._jvm
+        self._new_path = self._java.org.apache.hadoop.fs.Path
+        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
-        return self._path_type(f"{self.path}/{name}")
+        return self._new_path(f"{self.path}/{name}")
 
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def children(self, holding: str = "") -> list[str]:
-        """The names in this folder, or only those of subfolders that hold a given file."""
-        found = self._files.globStatus(self._at(f"*/{holding}")) or []
-        paths = (status.getPath() for status in found)
-        return sorted((path.getParent() if holding else path).getName() for path in paths)
+    def children(self, name: str = "") -> list[str]:
+        """The names in a subfolder, if it exists."""
+        found = self._files.globStatus(self._at(f"{name}/*"))
+        if not found:
+            return []
+        # Fetched as one text, "{first,second}", since each path would take calls of its own.
+        paths = self._java.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        listing = self._java.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        _, *names = listing.split(f"{paths[0].getParent().toString()}/")
+        return sorted(name_and_separator[:-1] for name_and_separator in names)
 
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._at(name))

@@ -1,9 +1,9 @@
 """The store: the Parquet tables that jobs write.
 
-Each write goes to a new ``batch=`` folder, which counts once it holds a marker file. So readers
-never see half a write, and a write with a label that was used before is skipped, which is what
-makes restarts safe. Nothing is overwritten or deleted; a batch instead names the batches that it
-supersedes. A table has one writer at a time.
+Each write goes to a new ``batch=`` folder, which counts once its name is listed in the table's
+``_commits``. So readers never see half a write, and a write with a label that was used before is
+skipped, which is what makes restarts safe. Nothing is overwritten or deleted; a batch instead
+names the batches that it supersedes. A table has one writer at a time.
 """
 
 import re
@@ -23,9 +23,10 @@ from tillwatch.sources.folders import Folder
 from tillwatch.sources.schemas import INPUT_SCHEMAS, STORE_SCHEMAS
 from tillwatch.sources.tables import table_path
 
-_MARKER = "_COMMITTED"
+_COMMITS = "_commits"
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _LABEL = re.compile(r"[A-Za-z0-9-]+")
-_BATCH = re.compile(r"batch=(\d+)_([A-Za-z0-9-]+)_over(\d+)-(\d+)_[0-9a-f]+")
+_BATCH = re.compile(r"batch=(?P<number>\d+)_(?P<label>.+)_over(?P<start>\d+)-(?P<stop>\d+)_\w+")
 
 
 class Batch(NamedTuple):
@@ -50,10 +51,15 @@ class Table:
 
     def history(self) -> list[Batch]:
         """Every committed write, oldest first."""
-        names = filter(None, map(_BATCH.fullmatch, self.folder.children(holding=_MARKER)))
+        names = filter(None, map(_BATCH.fullmatch, self.folder.children(_COMMITS)))
         return [
-            Batch(int(n[1]), n[2], range(int(n[3]), int(n[4])), f"{self.folder.path}/{n[0]}")
-            for n in names
+            Batch(
+                int(name["number"]),
+                name["label"],
+                range(int(name["start"]), int(name["stop"])),
+                f"{self.folder.path}/{name.string}",
+            )
+            for name in names
         ]
 
     def current(self) -> list[Batch]:
@@ -65,7 +71,7 @@ class Table:
         return [batch for batch in batches if not any(batch.number in span for span in retired)]
 
     def superseded(self) -> list[Batch]:
-        """The written batches that no read uses any more. Their Parquet files can be archived."""
+        """The written batches that no read uses any more. Their folders can be archived."""
         in_use = {batch.number for batch in self.current()}
         return [batch for batch in self.history() if batch.number not in in_use]
 
@@ -122,7 +128,7 @@ class Table:
             f"_over{supersedes.start}-{supersedes.stop}_{token}"
         )
         yield f"{self.folder.path}/{name}"
-        self.folder.touch(f"{name}/{_MARKER}")
+        self.folder.touch(f"{_COMMITS}/{name}")
 
     def append(
         self,
@@ -136,7 +142,8 @@ class Table:
             return
         with self.new_batch(label, supersedes) as path:
             conformed = self._conform(rows) if self.schema else rows
-            conformed.write.parquet(path, partitionBy=list(partition_by))
+            writer = conformed.write.options(**_NO_SUCCESS_FILE)
+            writer.parquet(path, partitionBy=list(partition_by))
 
     def replace(
         self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
