@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tillwatch.operators import rolling
-from tillwatch.plans import counts, features, rules, verdicts
+from tests.support import assert_same, run_sql
+from tillwatch.operators import lookup, rolling
+from tillwatch.plans import counts, features, ingest, rules, verdicts
 
 
 def final_plan(rows) -> str:
@@ -46,3 +47,17 @@ def test_stored_scores_are_parsed_once_per_row(spark, sample_dir):
 def test_rules_need_neither_python_nor_a_product_of_tables(spark, sample_dir, query):
     plan = final_plan(query(spark, sample_dir))
     assert not re.search("Python|InArrow|CartesianProduct|NestedLoopJoin", plan)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (rules.rule_score_minutes, rules.RULE_SCORE_MINUTES_SQL),
+        (counts.late_status_rows, counts.LATE_STATUS_ROWS_SQL),
+        (ingest.stack_checkout_files, ingest.STACK_CHECKOUT_FILES_SQL),
+    ],
+    ids=["rules", "late rows", "files"],
+)
+def test_results_stay_the_same_with_salted_lookups(spark, odd_dir, monkeypatch, query, statement):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    assert_same(query(spark, odd_dir).toArrow(), run_sql(statement, odd_dir))

@@ -5,16 +5,18 @@ import pyarrow as pa
 import pytest
 
 from tests import brute_force
-from tests.support import pandas_of, rank_correlation, rows_of, run_sql
+from tests.support import assert_same, pandas_of, rank_correlation, rows_of, run_sql
 from tillwatch.models import autoencoder, vectors
 from tillwatch.models.autoencoder import Autoencoder
 from tillwatch.models.ensemble import MINUTE
 from tillwatch.models.forest import IsolationForest
+from tillwatch.models.scaling import standardized
+from tillwatch.models.storage import load_part, load_scaling
 from tillwatch.models.svm import OneClassSvm
 from tillwatch.models.vectors import Shards, as_vectors
 from tillwatch.operators.features import ENSEMBLE_FEATURES
 from tillwatch.plans import outliers
-from tillwatch.plans.features import STANDARDIZED_FEATURES_SQL
+from tillwatch.plans.features import STANDARDIZED_FEATURES_SQL, ensemble_features
 
 
 def standardized_minutes(data_dir: str) -> np.ndarray:
@@ -140,6 +142,21 @@ def test_the_autoencoder_generalises_to_rows_that_it_never_saw(spark, minutes):
     assert errors.mean() <= 1.05 * brute_force.linear_reconstruction_error(unseen)
 
 
+def test_saved_scaling_and_weights_score_some_minutes_as_the_fit_did(spark, odd_dir, tmp_path):
+    path, some = str(tmp_path / "model"), "hour(minute_ts) = 0"
+    fitted = outliers.autoencoder_errors(spark, odd_dir, model_dir=path).where(some)
+
+    model = Autoencoder.from_table(load_part(spark, path, "autoencoder").toArrow())
+    rescored = (
+        load_scaling(spark, path)
+        .attach(ensemble_features(spark, odd_dir).where(some))
+        .withColumn("features", standardized(ENSEMBLE_FEATURES))
+        .select(*MINUTE, model.score().alias("score"))
+    )
+
+    assert_same(rescored.toArrow(), fitted.toArrow())
+
+
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     rows, parameters = random.normal(size=(9, 8)), random.normal(size=98)

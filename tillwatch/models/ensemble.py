@@ -18,6 +18,7 @@ from tillwatch.models.storage import (
     NotFittedError,
     load_manifest,
     load_part,
+    load_scaling,
     new_version,
     save_parts,
 )
@@ -228,7 +229,7 @@ class EnsembleModel:
         scaling, *members = run_together(
             spark,
             [
-                lambda: Lookup(part("scaling"), SERIES),
+                lambda: load_scaling(spark, path),
                 lambda: IsolationForest(ENSEMBLE_FEATURES, part("forest").toArrow()),
                 load_lof,
                 lambda: OneClassSvm.from_table(part("svm").toArrow()),

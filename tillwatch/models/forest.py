@@ -110,6 +110,15 @@ def _mean_paths(trees: Sequence[tuple[_Split | int, np.ndarray]], rows: np.ndarr
     return total / len(trees)
 
 
+def _pool_size(size: int, trees: int) -> int:
+    return min(size, max(trees, 8) * DRAW_SIZE)
+
+
+def in_pool(keys: Sequence[str], size: int, trees: int, seed: int) -> Column:
+    """Whether a row may be drawn for any tree. A fit needs no features for the others."""
+    return drawn(lottery(keys, seed), _pool_size(size, trees) / max(size, 1))
+
+
 @dataclass(frozen=True)
 class IsolationForest:
     """A table of at most 511 ``nodes`` per tree, over the features called ``names``."""
@@ -134,12 +143,11 @@ class IsolationForest:
         """
         if size == 0:
             return cls(tuple(names), NODE_SCHEMA.empty_table())
-        pool_size = min(size, max(trees, 8) * DRAW_SIZE)
         candidates = (
-            rows.where(drawn(lottery(keys, seed), pool_size / size))
+            rows.where(in_pool(keys, size, trees, seed))
             .select(*keys, "features", F.expr(f"explode(sequence(0, {trees - 1})) AS tree_no"))
             .select("tree_no", lottery([*keys, "tree_no"], seed).alias("ticket"), "features")
-            .where(drawn(F.col("ticket"), 2 * DRAW_SIZE / pool_size))
+            .where(drawn(F.col("ticket"), 2 * DRAW_SIZE / _pool_size(size, trees)))
         )
         nodes = candidates.groupBy("tree_no").applyInArrow(
             lambda tree_rows: _grow_tree(names, seed, tree_rows), _NODE_DDL

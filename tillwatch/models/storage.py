@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.clock import utc_now
+from tillwatch.operators.lookup import Lookup
 from tillwatch.session import run_together
 from tillwatch.sources.folders import Folder
+from tillwatch.vocabulary import SERIES
 
 
 class NotFittedError(RuntimeError):
@@ -42,6 +44,17 @@ def load_manifest(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.schema("json STRING").parquet(f"{path}/manifest").first().json)
 
 
+def save_with_scaling(path: str, scaling: Lookup, **models: pa.Table) -> None:
+    """Save feature scaling, and any single models that were fitted to features scaled by it."""
+    parts = {"scaling": scaling.table, **models}
+    save_parts(scaling.table.sparkSession, path, parts, {"version": new_version()})
+
+
+def load_scaling(spark: SparkSession, path: str) -> Lookup:
+    """The feature scaling saved with a model."""
+    return Lookup(load_part(spark, path, "scaling"), SERIES)
+
+
 def load_part(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One table of a saved model."""
     return spark.read.parquet(f"{path}/{name}")

@@ -86,8 +86,8 @@ def with_fresh_frames(features: DataFrame, frame_rows: int = FEATURE_ROWS) -> Da
     leading = checkpoint(
         placed.where(F.col("place") <= frame_rows).withColumns(_risk_frames(frame_rows, window))
     )
-    last_leading = Lookup(leading.groupBy(*SERIES).agg(F.max("ts").alias("last_leading")), SERIES)
-    following = last_leading.attach(features).where("ts > last_leading").drop("last_leading")
+    full = leading.where(F.col("place") == frame_rows).selectExpr(*SERIES, "ts AS full_from")
+    following = Lookup(full, SERIES).attach(features).where("ts > full_from").drop("full_from")
     return leading.drop("place").unionByName(following)
 
 

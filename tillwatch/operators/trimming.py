@@ -81,7 +81,8 @@ def trimmed_baselines(counts: DataFrame, z_threshold: float = 2.5) -> DataFrame:
     """
     key = list(BASELINE_KEY)
     histogram = value_histogram(counts).where(F.col("status").isin(*RISK_STATUSES))
-    remaining = checkpoint(_possible_cuts(histogram)).withColumn("walk", F.lit(None))
+    cuts = checkpoint(_possible_cuts(histogram))
+    remaining = cuts.withColumn("walk", F.lit(None))
     place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("cut.top")))
     finished = []
     while True:
@@ -100,8 +101,7 @@ def trimmed_baselines(counts: DataFrame, z_threshold: float = 2.5) -> DataFrame:
         unfinished = walked.where("NOT walk.done")
         if unfinished.isEmpty():
             break
-        continued = Lookup(unfinished, key).attach(remaining.select(*key, "cut"), "inner")
-        remaining = checkpoint(continued.where("cut.top < reached"))
+        remaining = Lookup(unfinished, key).attach(cuts, "inner").where("cut.top < reached")
     return reduce(DataFrame.unionByName, finished).select(
         *key,
         F.col("walk.trims").alias("rounds"),
