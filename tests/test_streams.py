@@ -197,6 +197,17 @@ def test_the_workers_leave_nothing_waiting(spark, odd_dir):
     assert busiest.outbox_rows > 0
 
 
+def test_the_alert_worker_can_apply_commands_before_each_turn(store_of):
+    acknowledged = [(1, at(5), "acknowledge", 1, None)]
+    store = store_of(hybrid_verdicts=[verdict(1)], alert_commands=acknowledged)
+    job = [workers.build(store, with_commands=True)["alerts"]]
+
+    drain(job)
+    assert store.read("outbox").isEmpty()
+    deliver(store, job, alert_commands=[(2, at(6), "send", 1, ["email"])])
+    assert rows_of(store.read("outbox"), "delivery_key") == [("command/2/1",)]
+
+
 def test_one_worker_keeps_running_on_its_own_and_can_be_restarted(store_of):
     store = store_of(hybrid_verdicts=[verdict(1)])
     alone = {"alerts": workers.build(store)["alerts"]}

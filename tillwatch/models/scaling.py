@@ -25,6 +25,7 @@ def fit_scaling(rows: DataFrame, names: Sequence[str]) -> Lookup:
             F.expr("IF(min(value) = max(value), 0D, stddev_pop(value)) AS deviation"),
         )
     )
+    # One item per feature.
     in_order = F.expr("sort_array(collect_list(struct(position, mean, deviation)))")
     columns = [
         f"get(figures, {position}).{figure} AS {figure}_{name}"

@@ -81,6 +81,7 @@ def with_fresh_frames(features: DataFrame, frame_rows: int = FEATURE_ROWS) -> Da
 
     Only a merchant's first rows can tell the difference, so only those are computed again.
     """
+    # Spark applies the limit on the rank within each partition, before the shuffle.
     window = Window.partitionBy(*SERIES).orderBy("ts")
     placed = features.withColumn("place", F.row_number().over(window))
     leading = checkpoint(
@@ -131,6 +132,7 @@ def recent_features(counts: DataFrame, auth_counts: DataFrame, finished: DataFra
 
     Rows from before the frames of those minutes are dropped ahead of the first shuffle.
     """
+    # Each partition sends on only its latest rows of a merchant, as the rank is limited.
     age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("minute_ts")))
     oldest_needed = finished.withColumn("age", age).where(F.col("age") == FEATURE_ROWS - 1)
     horizon = Lookup(oldest_needed.selectExpr(*SERIES, "minute_ts AS horizon"), SERIES)
