@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillwatch.session import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+SLOTS_PER_PARTITION = 64
+MIN_ROWS_PER_SALT = 50
 
 
 def _bytes_of(value: str, kind: DataType) -> str:
@@ -22,18 +24,47 @@ def _bytes_of(value: str, kind: DataType) -> str:
     return "8"
 
 
+def skew_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str | Column | None = None,
+) -> DataFrame:
+    """Join ``facts`` to ``rows``, salting only the keys that are measured to be hot in ``rows``.
+
+    One pass over ``rows`` counts them in a fixed number of hash slots. A slot with more than half
+    a partition's share is split by the hash of ``spread_by``, or else by input partition, and its
+    facts are copied to each part. ``how`` is ``inner`` or any left-sided join.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+    slot = F.pmod(F.xxhash64(*typed_keys), F.lit(partitions * SLOTS_PER_PARTITION))
+    counts = rows.select(slot.alias("slot")).rollup("slot").count()
+    fullest = dict(counts.orderBy(F.desc("count"), "slot").limit(2 * partitions + 1).collect())
+    share = max(fullest.pop(None, 0) // (2 * partitions), MIN_ROWS_PER_SALT)
+    hot = [f"{at}L, {-(-count // share)}L" for at, count in fullest.items() if count > share]
+    if not hot:
+        return rows.join(facts, list(keys), how)
+    salts = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), slot), F.lit(1))
+    # The partition number is the same when a task is retried, and it separates even copies.
+    spread = F.spark_partition_id() if spread_by is None else F.xxhash64(spread_by)
+    salted = rows.withColumn("_salt", F.pmod(spread, salts))
+    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 class Lookup:
     """A table that is computed and measured once, and then joined by its size.
 
-    A small table is broadcast. A larger one is copied under several salts, which spreads a hot
-    key over as many tasks and leaves adaptive execution free to split those further. For a
-    table nearly as long as the rows, pass ``salts=1`` and leave all splitting to that.
+    A small table is broadcast, and a larger one goes through ``skew_join``. Pass ``skewed=False``
+    where no key can be hot, which saves the pass that looks for one.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], salts: int = 32):
+    def __init__(self, table: DataFrame, keys: Sequence[str], skewed: bool = True):
         self.table = checkpoint(table)
         self.keys = list(keys)
-        self.salts = salts
+        self.skewed = skewed
         row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in table.schema)
         measures = self.table.selectExpr("count(*)", f"coalesce(sum(16L + {row_bytes}), 0)")
         [(self.size, self.bytes)] = measures.collect()
@@ -42,7 +73,7 @@ class Lookup:
         """Join the table to ``rows``; ``how`` is ``inner`` or any left-sided join."""
         if self.bytes <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        # The partition number is the same when a task is retried, and it separates even copies.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % self.salts)
-        copies = self.table.withColumn("_salt", F.expr(f"explode(sequence(0, {self.salts - 1}))"))
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        table = self.table.hint("merge")
+        if self.skewed and not rows.isStreaming:
+            return skew_join(rows, table, self.keys, how)
+        return rows.join(table, self.keys, how)
