@@ -107,7 +107,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     ``catalogue`` has the columns of ``known_licences`` and may be of any size. Returns ``doc_id``,
     the ``digest`` of the canonical text, the ``licence`` that the text as a whole is (else null),
-    the sorted ``licences`` of the whole and its parts, and the strictest of their ``terms``.
+    the sorted ``licences`` of the whole or else of its parts, and the strictest of their ``terms``.
 
     Rows with the same id, null included, and the same canonical text give one row. A null or empty
     text matches nothing, and catalogue rows without a licence or without words are ignored. If two
@@ -130,10 +130,16 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         .select("doc_id", "digest", F.explode(F.array_union(F.array("digest"), "parts")).alias("part"))
     )
     ranking = F.lit(list(TERMS))
-    strictness = F.max(F.array_position(ranking, F.col("terms"))).cast("int")
+
+    def findings(counted: Column) -> Column:
+        strictness = F.max(F.when(counted, F.array_position(ranking, F.col("terms")))).cast("int")
+        names = F.sort_array(F.collect_set(F.when(counted, F.col("licence"))))
+        return F.struct(names.alias("licences"), F.get(ranking, strictness - 1).alias("terms"))
+
     matched = Lookup(known, ["part"]).attach(digests)
-    return matched.groupBy("doc_id", "digest").agg(
-        F.min(F.when(F.col("part") == F.col("digest"), F.col("licence"))).alias("licence"),
-        F.sort_array(F.collect_set("licence")).alias("licences"),
-        F.get(ranking, strictness - 1).alias("terms"),
+    found = matched.groupBy("doc_id", "digest").agg(
+        findings(F.col("part") == F.col("digest")).alias("whole"), findings(F.lit(True)).alias("any")
     )
+    licence = F.get("whole.licences", 0)
+    deciding = F.when(licence.isNull(), F.col("any")).otherwise(F.col("whole"))
+    return found.select("doc_id", "digest", licence.alias("licence"), F.inline(F.array(deciding)))

@@ -3,7 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import extraction, licences, mixing, pii, urls
+from tillwatch.llm import (
+    decontamination,
+    extraction,
+    jaccard,
+    licences,
+    mixing,
+    nearest,
+    pii,
+    quality,
+    substrings,
+    urls,
+)
+from tillwatch.llm.chain_field import ChainField
+from tillwatch.llm.shingles import Similarity
+from tillwatch.llm.texts import total_length
 from tillwatch.sources.tables import table_path
 
 SITE_RULES = (
@@ -26,12 +40,29 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in repeated 400-byte strings, and a digest of the rest."""
+    return substrings.remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document is or carries, joined by commas, and their terms."""
     found = licences.scan_licences(read_corpus_table(spark, data_dir, "documents"))
     return found.withColumn("licences", F.array_join("licences", ","))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where a link is a Jaccard index of 0.85 on four-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard.jaccard_components(docs, Similarity(shingle_words=4, threshold=0.85))
+
+
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training mix as long as the corpus, in which no source dominates."""
     return mixing.mix_sources(read_corpus_table(spark, data_dir, "documents"))
@@ -50,6 +81,33 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.drop("url")
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> ChainField:
+    """The model learned from the labelled ``docs``, of which a fifth is held out for testing."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return quality.fit_quality_model(docs, labels.where(~_held_out()))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, and whether its label was held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return quality.score_quality(docs, quality_model(docs, data_dir)).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= quality.MIN_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors.where("vec_id % 50 = 0"), vectors)
+
+
 def _listed(spans: Column) -> Column:
     named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(named, ",")
@@ -68,3 +126,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_listed(of_kinds(*kinds)), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
     )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in ten-word passages of the benchmark, and whose."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, of) for of in ("documents", "benchmark"))
+    names = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return decontamination.find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        total_length("spans").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )

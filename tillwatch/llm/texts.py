@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2**18
@@ -22,9 +22,29 @@ def text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary").alias("text")
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``text`` as bytes, under a ``key`` that still joins where ``doc_id`` is null or reused."""
-    return docs.select(F.struct("doc_id", F.hash("text").alias("version")).alias("key"), text_bytes())
+def text_key() -> Column:
+    """A ``key`` for a document that still joins where ``doc_id`` is null or reused."""
+    return F.struct("doc_id", F.hash("text").alias("version")).alias("key")
+
+
+def merged_spans(found: DataFrame) -> DataFrame:
+    """Each ``key``'s rows of ``start`` and exclusive ``end`` as an array of maximal ``spans``."""
+    ordered = Window.partitionBy("key").orderBy("start", "end")
+    reach = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(reach.isNull() | (F.col("start") > reach), F.col("start"))
+    return (
+        found.withColumn("opening", opening)
+        .withColumn("start", F.max("opening").over(ordered))
+        .groupBy("key", "start")
+        .agg(F.max("end").alias("end"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    )
+
+
+def total_length(spans: str) -> Column:
+    """How many positions an array of separate spans covers."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
 
 
 def type_of(rows: DataFrame, column: str) -> str:
@@ -104,7 +124,8 @@ class Words:
     """
 
     def __init__(self, texts: Sequence[bytes], word_bytes: bytes = NOT_SPACE):
-        self.data = b"\n".join([b"", *texts, b"\n" * 8]).lower()
+        self.original = b"\n".join([b"", *texts, b"\n" * 8])
+        self.data = self.original.lower()
         inside = np.frombuffer(self.data.translate(word_bytes), dtype=bool)
         self._edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.starts = self._edges[0::2]
