@@ -1,5 +1,7 @@
 """The forest, the support vector machine and the autoencoder against independent fits."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,7 +11,7 @@ from tests.support import assert_same, pandas_of, rank_correlation, rows_of, run
 from tillwatch.models import autoencoder, vectors
 from tillwatch.models.autoencoder import Autoencoder
 from tillwatch.models.ensemble import MINUTE
-from tillwatch.models.forest import IsolationForest
+from tillwatch.models.forest import IsolationForest, is_offered
 from tillwatch.models.scaling import standardized
 from tillwatch.models.storage import load_part, load_scaling
 from tillwatch.models.svm import OneClassSvm
@@ -82,7 +84,7 @@ def test_forest_scores_agree_with_an_independent_forest(spark, sample_dir, minut
     assert np.abs(scores - independent).mean() <= 0.02
 
 
-def test_a_forest_drawn_through_a_pool_ignores_the_order_of_its_input(spark):
+def test_a_forest_of_many_rows_ignores_the_order_of_its_input(spark):
     rows = spark.range(20_000).selectExpr("id", "array(double(id), sin(id)) AS features")
     forests = [
         IsolationForest.fit(layout, ["id"], ["ramp", "wave"], size=20_000, trees=10)
@@ -95,6 +97,12 @@ def test_a_forest_drawn_through_a_pool_ignores_the_order_of_its_input(spark):
     assert nodes[nodes.feature == "ramp"].threshold.mean() == pytest.approx(10_000, rel=0.2)
 
 
+@pytest.mark.parametrize("size", [20_000, 2_000_000])
+def test_every_tree_draws_from_all_rows_on_its_own(spark, size):
+    offered = spark.range(size).where(is_offered(["id"], size, trees=200, seed=42)).count()
+    assert offered == pytest.approx(size * (1 - (1 - 512 / size) ** 200), rel=0.01)
+
+
 def test_a_forest_of_one_row_calls_everything_undecided(spark):
     rows = as_rows(spark, np.ones((1, 2)))
     forest = IsolationForest.fit(rows, ["id"], ["a", "b"], size=1, trees=3)
@@ -110,6 +118,27 @@ def test_the_boundary_matches_the_exact_solution(spark, sample_dir, minutes, exa
     assert_outermost_rank_high(minutes, scored.score.to_numpy())
 
 
+def test_many_rows_are_bounded_by_the_same_method_with_the_landmarks_asked_for(
+    spark, minutes, exact_svm_scores
+):
+    repeated = np.tile(minutes, (15, 1))
+    shards = Shards(as_rows(spark, repeated), ["id"], *repeated.shape, seed=42)
+    model = OneClassSvm.fit(shards, landmark_count=300)
+    scores = scores_of(as_rows(spark, minutes), model.score())
+    assert len(model.landmarks) == 300
+    assert 0.04 <= (scores > 0).mean() <= 0.06
+    assert rank_correlation(scores, exact_svm_scores) >= 0.95
+
+
+@pytest.mark.parametrize(("errors", "kept"), [([9, 8.999, 8.998, 8.998], 2), (range(99, 0, -1), 30)])
+def test_the_autoencoder_trains_while_the_held_out_error_falls_at_all(errors, kept):
+    averages = (np.array([error, number]) for number, error in enumerate(errors, 1))
+    shards = SimpleNamespace(
+        width=8, centre=np.zeros(8), covariance=np.eye(8), mean=lambda _: next(averages)
+    )
+    assert Autoencoder.fit(shards).parameters.tolist() == [kept]
+
+
 def test_the_autoencoder_beats_a_linear_reconstruction(spark, sample_dir, minutes):
     scores = pandas_of(outliers.autoencoder_errors(spark, sample_dir), *MINUTE).score.to_numpy()
     assert 0 <= scores.min() and scores.mean() < brute_force.linear_reconstruction_error(minutes)
@@ -119,12 +148,12 @@ def test_the_autoencoder_beats_a_linear_reconstruction(spark, sample_dir, minute
 def test_models_averaged_over_shards_stay_good_and_ignore_the_order_of_their_input(
     spark, minutes, exact_svm_scores, monkeypatch
 ):
-    monkeypatch.setattr(vectors, "SHARD_ROWS", 1000)
+    monkeypatch.setattr(vectors, "SHARD_ROWS", 600)
     rows, twice = as_rows(spark, minutes), as_rows(spark, np.vstack([minutes, minutes]))
     outcomes = []
     for layout in (rows, rows.repartition(5)):
         shards = Shards(layout, ["id"], *minutes.shape, seed=42)
-        assert shards.packed.count() == 3
+        assert shards.packed.count() == 5
         models = (OneClassSvm.fit(shards), Autoencoder.fit(shards))
         outcomes.append([scores_of(twice, model.score()).reshape(2, -1) for model in models])
 

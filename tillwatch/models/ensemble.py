@@ -11,7 +11,7 @@ from tillwatch.functions.clock import epoch_seconds
 from tillwatch.functions.numbers import unit_scale
 from tillwatch.models.autoencoder import Autoencoder
 from tillwatch.models.forest import IsolationForest
-from tillwatch.models.lof import CELL_ROWS, LocalOutlierFactor
+from tillwatch.models.lof import CELL_ROWS, LocalOutlierFactor, approximate_factors
 from tillwatch.models.neighbours import Level, NeighbourIndex
 from tillwatch.models.scaling import fit_scaling, standardized, training_rows
 from tillwatch.models.storage import (
@@ -92,16 +92,18 @@ class TrainingSet:
         return LocalOutlierFactor.fit(self.points, self.settings.neighbours)
 
     def fit_svm(self, shards: Shards) -> OneClassSvm:
-        return OneClassSvm.fit(shards, self.settings.contamination)
+        settings = self.settings
+        return OneClassSvm.fit(shards, settings.contamination, settings.landmarks, settings.seed)
 
     def fit_autoencoder(self, shards: Shards) -> Autoencoder:
         return Autoencoder.fit(shards, self.settings.max_passes, self.settings.seed)
 
-    def platform_lof(self, cell_rows: int = CELL_ROWS, visits: int = 8) -> DataFrame:
+    def platform_lof(self, cell_rows: int = CELL_ROWS) -> DataFrame:
         """Each minute's approximate ``lof`` among the minutes of all merchants."""
         everyone = numbered(self.points.select(*MINUTE, "features"), "id", MINUTE)
         pooled = everyone.withColumn("group", F.lit(0).cast("bigint"))
-        return LocalOutlierFactor.fit(pooled, self.settings.neighbours, cell_rows, visits)[1]
+        settings = self.settings
+        return approximate_factors(pooled, settings.neighbours, settings.cell_visits, cell_rows)
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.models.vectors import as_matrix, drawn, lottery, scores
+from tillwatch.models.vectors import as_matrix, drawn, lottery, scores, uniform
 
 DRAW_SIZE = 256
 
@@ -110,13 +110,21 @@ def _mean_paths(trees: Sequence[tuple[_Split | int, np.ndarray]], rows: np.ndarr
     return total / len(trees)
 
 
-def _pool_size(size: int, trees: int) -> int:
-    return min(size, max(trees, 8) * DRAW_SIZE)
+def _candidate_chance(size: int) -> float:
+    """How likely a row is to be offered to a tree. Twice the draw is certain to be enough."""
+    return min(2 * DRAW_SIZE / max(size, 1), 1.0)
 
 
-def in_pool(keys: Sequence[str], size: int, trees: int, seed: int) -> Column:
-    """Whether a row may be drawn for any tree. A fit needs no features for the others."""
-    return drawn(lottery(keys, seed), _pool_size(size, trees) / max(size, 1))
+def _first_tree(keys: Sequence[str], size: int, seed: int) -> Column:
+    """The first tree that a row is offered to: a geometric skip over those that pass it by."""
+    if (chance := _candidate_chance(size)) == 1:
+        return F.lit(0)
+    return F.floor(F.log(uniform(lottery(keys, seed))) / math.log1p(-chance))
+
+
+def is_offered(keys: Sequence[str], size: int, trees: int, seed: int) -> Column:
+    """Whether any tree's own draw falls on a row. A fit needs no features for the others."""
+    return _first_tree(keys, size, seed) < trees
 
 
 @dataclass(frozen=True)
@@ -138,16 +146,18 @@ class IsolationForest:
     ) -> "IsolationForest":
         """Grow the trees in parallel, each on its own draw from the ``size`` rows.
 
-        One pass thins the rows to a pool as large as all draws together. Each tree gets about
-        twice its draw from there and takes the lowest tickets, so every row is equally likely.
+        Every row is offered to every tree independently, with a chance that gives a tree about
+        twice its draw, and the tree takes the lowest tickets.
         """
         if size == 0:
             return cls(tuple(names), NODE_SCHEMA.empty_table())
+        first, pair = F.col("first_tree"), [*keys, "tree_no"]
         candidates = (
-            rows.where(in_pool(keys, size, trees, seed))
-            .select(*keys, "features", F.expr(f"explode(sequence(0, {trees - 1})) AS tree_no"))
-            .select("tree_no", lottery([*keys, "tree_no"], seed).alias("ticket"), "features")
-            .where(drawn(F.col("ticket"), 2 * DRAW_SIZE / _pool_size(size, trees)))
+            rows.where(is_offered(keys, size, trees, seed))
+            .select(*keys, "features", _first_tree(keys, size, seed).cast("int").alias("first_tree"))
+            .withColumn("tree_no", F.explode(F.sequence(first, F.lit(trees - 1))))
+            .where((F.col("tree_no") == first) | drawn(lottery(pair, seed), _candidate_chance(size)))
+            .select("tree_no", lottery(pair, seed + 1).alias("ticket"), "features")
         )
         nodes = candidates.groupBy("tree_no").applyInArrow(
             lambda tree_rows: _grow_tree(names, seed, tree_rows), _NODE_DDL

@@ -5,13 +5,17 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.session import checkpoint
 
 SHARD_ROWS = 8192
+MIN_SHARDS = 4
 TILE_ROWS = 96
+SUMMED_TOGETHER = 2**14
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -60,6 +64,11 @@ def lottery(keys: Sequence[str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *keys)
 
 
+def uniform(ticket: Column) -> Column:
+    """A ``lottery`` number as a fraction above 0 and up to 1."""
+    return (F.shiftrightunsigned(ticket, 11) + 1) / float(2**53)
+
+
 def drawn(ticket: Column, chance: Column | float) -> Column:
     """True for about that share of ``lottery`` numbers."""
     return F.shiftrightunsigned(ticket, 11) < F.lit(chance) * float(2**53)
@@ -69,16 +78,21 @@ def sum_over(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]) -> n
     """Add up one vector of fixed length per Arrow batch. Only the total leaves the cluster."""
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.atleast_1d(sum(term(batch) for batch in batches)).astype(float)
-        yield pa.record_batch({"position": np.arange(len(total)), "value": total})
+        total = None
+        for values in map(term, batches):
+            total = values if total is None else total + values
+        if total is not None:
+            parts = np.array_split(total.astype(float), len(total) // SUMMED_TOGETHER + 1)
+            yield pa.record_batch({"part": np.arange(len(parts)), "values": parts})
 
-    partial_sums = rows.mapInArrow(partial_sum, "position long, value double")
-    totals = partial_sums.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
-    return totals.sort_by("position")["value"].to_numpy()
+    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("values")))).alias("values")
+    partial_sums = rows.mapInArrow(partial_sum, "part long, values array<double>")
+    totals = partial_sums.groupBy("part").agg(summed).toArrow()
+    return totals.sort_by("part")["values"].combine_chunks().flatten().to_numpy()
 
 
 class Shards:
-    """All training rows, dealt at random into matrices of about ``SHARD_ROWS`` rows each.
+    """All training rows, dealt at random into several matrices of up to about ``SHARD_ROWS``.
 
     Which rows meet in a shard, and in what order, depends only on their keys. Values and sums are
     kept at single precision, which absorbs the rounding noise of distributed addition. So a fit
@@ -90,11 +104,12 @@ class Shards:
             matrix = as_matrix(shard.sort_by("ticket")["features"])
             return pa.table({"matrix": [matrix.astype(np.float32).tobytes()]})
 
+        count = max(math.ceil(size / SHARD_ROWS), MIN_SHARDS)
         self.size = size
         self.width = width
         self.packed = checkpoint(
             rows.select(lottery(keys, seed).alias("ticket"), "features")
-            .withColumn("shard", F.pmod("ticket", F.lit(math.ceil(size / SHARD_ROWS))))
+            .withColumn("shard", F.pmod("ticket", F.lit(count)))
             .groupBy("shard")
             .applyInArrow(pack, "matrix binary")
         )

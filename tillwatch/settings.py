@@ -37,11 +37,18 @@ class HybridSettings:
 
 @dataclass(frozen=True)
 class EnsembleSettings:
-    """Sizes of the four models, and the training quantiles that become alert thresholds."""
+    """Sizes of the four models, and the training quantiles that become alert thresholds.
+
+    ``landmarks`` is the width of the support vector machine's kernel feature map. ``cell_visits``
+    is how many cells the approximate neighbour search across merchants looks into for each minute.
+    More of either is slower and closer to the exact result.
+    """
 
     trees: int = 200
     neighbours: int = 20
     contamination: float = 0.05
+    landmarks: int = 512
+    cell_visits: int = 8
     max_passes: int = 300
     warning_quantile: float = 0.75
     critical_quantile: float = 0.9
@@ -58,6 +65,7 @@ class EnsembleSettings:
             min(self.trees, self.neighbours, self.max_passes, self.refit_every) >= 1,
             "trees, neighbours, max_passes and refit_every must be positive",
         )
+        _require(min(self.landmarks, self.cell_visits) >= 1, "too few landmarks or cell_visits")
 
 
 @dataclass(frozen=True)
@@ -90,3 +98,21 @@ class AlertSettings:
             set(self.configured_channels) <= set(CHANNELS),
             f"configured_channels must be among {', '.join(CHANNELS)}",
         )
+
+
+@dataclass(frozen=True)
+class StreamSettings:
+    """How long streams wait and remember.
+
+    A row counts if it is received within ``lateness_seconds`` after its minute or hour ends. That
+    period is closed once every feed has delivered a row received ``disorder_seconds`` after this
+    deadline. Request ids are remembered for the interval ``remember_for``, such as ``"1 day"``, or
+    for good if that is empty.
+    """
+
+    lateness_seconds: int = 600
+    disorder_seconds: int = 60
+    remember_for: str = ""
+
+    def __post_init__(self) -> None:
+        _require(min(self.lateness_seconds, self.disorder_seconds) >= 0, "a wait is negative")
