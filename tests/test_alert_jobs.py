@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import add_rows, at, rows_of, stop_while_writing, traffic, verdict
 from tillwatch.jobs import alerts, requests
+from tillwatch.plans.alerts import serve_live_lookups, settle_queued_deliveries
 from tillwatch.settings import AlertSettings
 
 VERDICTS = [
@@ -19,7 +20,7 @@ RECEIPTS = [(1, 1, "console", at(2), True, None), (2, 1, "EMAIL", at(2), False,
 
 
 def notified(store) -> list:
-    return [time for _, time in rows_of(alerts.current_verdicts(store), "id", "notified_at")]
+    return [time for _, time in rows_of(store.read("hybrid_verdicts"), "id", "notified_at")]
 
 
 def logged(store) -> list:
@@ -134,6 +135,66 @@ def test_acknowledgements_apply_once_and_keep_alerts_from_going_out(store_of):
     assert alerts.dispatch(store)["critical"] == 0
 
 
+def test_the_later_write_of_the_notified_time_wins(store_of):
+    store = store_of(hybrid_verdicts=[verdict(1)], alert_commands=[(1, at(5), "acknowledge", 1, None)])
+    alerts.dispatch(store, now=at(10))
+    alerts.acknowledge(store)
+    assert notified(store) == [at(5)]
+
+    add_rows(store.data_dir, "alert_commands", [(2, at(0), "send", 1, [])])
+    alerts.send_requested(store, now=at(3))
+    assert notified(store) == [at(3)]
+
+
+def test_queued_messages_are_settled_once_by_their_last_receipt(spark, store_of):
+    messages = [
+        *[(1, 1, "Console", at(2), "queued")] * 2,
+        (2, 1, "console", at(3), "queued"),
+        (3, 1, "email", at(0), "queued"),
+        (4, 1, " email", at(0), "queued"),
+        (5, 1, "email", at(0), "withdrawn"),
+    ]
+    store = store_of(
+        alert_outbox=messages,
+        delivery_receipts=[(0, 1, "email", at(2), True, None), *RECEIPTS],
+        notification_log=[(70, 4, "email", "sent", at(1), None)],
+    )
+    settled = settle_queued_deliveries(spark, store.data_dir, str(at(9)))
+    assert rows_of(settled.drop("log_id", "anomaly_id")) == [
+        (1, "Console", "sent", 1, None, at(9)),
+        (2, "console", "queued", None, None, None),
+        (3, "email", "error", 2, "mailbox full", at(9)),
+        (4, " email", "queued", None, None, None),
+    ]
+    assert rows_of(settled, "log_id") == [(None,), (None,), (71,), (72,)]
+
+    with stop_while_writing("notification_log"):
+        alerts.settle_outbox(store)
+    add_rows(store.data_dir, "delivery_receipts", [(3, 1, "console", at(4), False, "gone")])
+    for _ in range(2):
+        alerts.settle_outbox(store)
+    outcomes = [(1, "sent"), (2, "error"), (3, "error")]
+    assert rows_of(store.table("notification_log").added(), "message_id", "status") == outcomes
+    states = rows_of(store.read("alert_outbox").distinct(), "message_id", "state")
+    assert states == [*outcomes, (4, "queued"), (5, "withdrawn")]
+
+
+def test_look_ups_follow_each_stage(spark, store_of):
+    commands = [(1, at(9), "acknowledge", 2, None), (2, at(5), "send", 3, ["slack", "console"])]
+    store = store_of(
+        hybrid_verdicts=VERDICTS,
+        alert_commands=commands,
+        delivery_receipts=RECEIPTS,
+        notification_log=[(70, 4, "email", "sent", at(1), None), (71, 404, "x", "error", None, None)],
+    )
+    assert rows_of(serve_live_lookups(spark, store.data_dir)) == [
+        ("acknowledged", 2, 2, [1, 3], [3], 0, 1, 0),
+        ("dispatched", 4, 0, [], [], 3, 4, 2),
+        ("sent", 3, 1, [1], [], 1, 2, 1),
+        ("start", 1, 3, [1, 2, 3], [2, 3], 0, 1, 0),
+    ]
+
+
 def test_requests_alert_once_and_leave_no_verdict_or_log_entry(store_of):
     # Made-up request bodies.
     asked = [(1, 1, at(0), '{"denied": 500}'), (2, 1, at(0), '{"denied": -1}')]

@@ -1,6 +1,7 @@
 """The hybrid detector: over a history, cycle by cycle, and from files to alerts."""
 
 import json
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -24,11 +25,14 @@ from tillwatch.jobs import hybrid, model_versions, monitor
 from tillwatch.models.hybrid import HybridModel
 from tillwatch.models.storage import NotFittedError
 from tillwatch.operators.features import HYBRID_FEATURES, with_fresh_frames
-from tillwatch.plans import detection, features, streams
+from tillwatch.plans import detection, features
 from tillwatch.plans.counts import HYBRID_MARKS
 from tillwatch.plans.rules import STATUS_ZSCORE_RULES_SQL
 from tillwatch.settings import HybridSettings
 from tillwatch.sources.store import Store
+from tillwatch.sources.tables import stream_table
+from tillwatch.streaming.detection import detect_hybrid
+from tillwatch.streaming.stages import drain
 from tillwatch.vocabulary import MANDATORY_RULES, RISK_STATUSES
 
 KEY = ("merchant_id", "ts")
@@ -109,7 +113,14 @@ def test_a_later_period_is_judged_against_the_earlier_one_only(spark, store_of):
 
     later = detection.hybrid_score_new_period(spark, data_dir, str(at(DAY)))
 
-    assert rows_of(later, "merchant_id", "alert_level") == [(1, "CRITICAL")] * 50
+    outcomes = rows_of(later, "merchant_id", "outcome", "alert_level")
+    assert outcomes == [(1, "scored", "CRITICAL")] * 50 + [(2, "no_model", None)]
+
+
+def test_a_calm_later_period_has_no_oddest_minute(spark, store_of):
+    data_dir = store_of(status_counts=[*spike(1, 0), *traffic(1, range(1, 120))]).data_dir
+    later = pandas_of(detection.hybrid_score_new_period(spark, data_dir, str(at(100))), *KEY)
+    assert len(later) == 20 and later.iso_score.max() < 0.5
 
 
 def test_a_cycle_scores_only_new_rows_with_fresh_frames(spark, sample_dir):
@@ -141,7 +152,7 @@ def test_fresh_frames_equal_the_features_of_the_later_rows_alone(spark, odd_dir)
 def test_a_spike_is_stored_once_with_its_details_despite_a_stop(store_of):
     stored = verdict(41, minute=199, notified_at=at(200))
     reported_twice = [count(1, 200, "approved", 2), count(1, 200, "approved", 5)]
-    rows = [*traffic(1, range(200)), *spike(1, 200), *reported_twice]
+    rows = [*traffic(1, range(200)), *spike(1, 200), *reported_twice, count(1, 200, "held", 4)]
     store = store_of(status_counts=rows, hybrid_verdicts=[stored])
 
     with stop_while_writing("hybrid_verdicts"):
@@ -159,7 +170,7 @@ def test_a_spike_is_stored_once_with_its_details_despite_a_stop(store_of):
     assert new.triggered_rules.startswith(", ".join([*MANDATORY_RULES.values(), "approved_drop"]))
     assert json.loads(new.z_scores)["denied"] == 14.11
     spiked = dict.fromkeys(RISK_STATUSES, 50_000)
-    assert json.loads(new.counts) == {"approved": 3, "refunded": 0, **spiked}
+    assert json.loads(new.counts) == {"approved": 3, "refunded": 0, "held": 4, **spiked}
 
 
 def test_in_context_a_lone_ordinary_minute_is_not_the_oddest(store_of):
@@ -172,27 +183,44 @@ def test_in_context_a_lone_ordinary_minute_is_not_the_oddest(store_of):
     assert judged == at(99) and iso_score < 0.5
 
 
-def test_a_stream_judges_each_timestamp_with_what_had_arrived_by_then(spark, store_of):
-    too_late = count(1, 30.5, "denied", 300, delay=DAY)
-    rows = [
-        *traffic(1, range(40)),
-        too_late,
-        *traffic(1, range(DAY, DAY + 20), 2),
-        *traffic(2, [DAY]),
-        count(2, 0, "denied", 1, delay=3 * DAY),
-    ]
-    data_dir = store_of(status_counts=rows).data_dir
+def test_a_stream_runs_a_cycle_for_each_batch(spark, store_of):
+    given = store_of(status_counts=traffic(1, range(3)))
+    store = Store(spark, given.root)
+    job = detect_hybrid(stream_table(spark, given.data_dir, "status_counts"), store)
+
+    drain(job)
+    add_rows(given.data_dir, "status_counts", traffic(1, [1.5, 3]))
+    drain(job)
+
+    judged = rows_of(store.read("hybrid_verdicts"), "ts", "evaluated_at")
+    assert judged == [(at(0), at(3)), (at(1), at(3)), (at(2), at(3)), (at(3), at(4))]
+
 
-    streamed = streams.stream_hybrid_detection(spark, data_dir)
+def test_history_files_give_the_model_of_the_same_counts(store_of, tmp_path):
+    rows = [*traffic(1, range(40)), *spike(1, 40)]
+    # A made-up upload, with its columns in another order.
+    lines = ["count,timestamp,status", *(f"{n},{ts},{status}" for _, ts, status, n, _ in rows[::-1])]
+    upload = (1, 1, "history.csv", "status", at(50), "\n".join([*lines, "?"]))
+    store = store_of(landing_files=[upload], status_counts=rows)
 
-    expected = []
-    for day in (at(0).date(), at(DAY).date()):
-        arrived = f"(FROM status_counts WHERE received_at::DATE <= '{day}')"
-        rules = STATUS_ZSCORE_RULES_SQL.replace("status_counts", arrived)
-        of_day = run_sql(f"FROM ({rules}) WHERE ts::DATE = '{day}'", data_dir).select(SIGNALS)
-        expected += [(day, *row) for row in rows_of(of_day)]
-    assert rows_of(streamed, "cycle_day", *SIGNALS) == expected
-    assert_graded_by_the_formula(pandas_of(streamed, *KEY), ["merchant_id", "cycle_day"])
+    from_files = hybrid.fit_from_files(store, store.read("landing_files"), str(tmp_path / "model"))
+    rescored = hybrid.score_with_saved_model(store, str(tmp_path / "model"))
+
+    assert rows_of(store.read("history_summary"), "verdicts", "critical") == [(41, 1)]
+    assert not store.table("status_counts").history() and store.read("status_baselines").isEmpty()
+    assert rows_of(from_files) == rows_of(hybrid.detect_history(store))
+    assert rows_of(from_files) == rows_of(rescored.drop("outcome"))
+
+
+def test_a_drill_alerts_only_where_there_is_a_history(spark, store_of):
+    store = store_of(status_counts=traffic(1, range(200)), hybrid_verdicts=[verdict(1, 2, 7.5)])
+
+    report = detection.spike_alert_drill(spark, store.data_dir).drop("triggered_rules")
+
+    assert rows_of(report) == [
+        (1, at(200), 1, 1, "CRITICAL", 1, 2),
+        (2, at(8.5), 0, Decimal("0.4"), "NORMAL", 1, 0),
+    ]
 
 
 def test_a_run_from_files_to_alerts_survives_a_stop_after_any_stage(store_of):
@@ -234,7 +262,8 @@ def test_the_summary_of_a_run_adds_up_on_odd_tables(spark, odd_dir):
         detection.hybrid_score_new_period,
         detection.hybrid_detection_cycle,
         detection.monitor_end_to_end,
-        streams.stream_hybrid_detection,
+        detection.fit_hybrid_from_csv,
+        detection.spike_alert_drill,
     ],
 )
 def test_no_counts_give_no_verdicts(spark, empty_dir, query):

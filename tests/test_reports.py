@@ -4,8 +4,8 @@ import json
 
 import pytest
 
-from tests.support import add_rows, at, count, frame, rows_of, verdict
-from tillwatch.jobs import dashboards
+from tests.support import add_rows, at, count, frame, rows_of, stop_while_writing, verdict
+from tillwatch.jobs import dashboards, views
 from tillwatch.operators import alerts, delivery_reports, requests, verdict_reports, volume_reports
 from tillwatch.plans.alerts import alert_chat_payloads
 from tillwatch.sources.store import Store
@@ -74,7 +74,7 @@ def test_each_look_up_has_its_largest_limit(spark, counts, verdicts):
         (5000, lambda limit: volume_reports.newest_counts(counts, limit=limit)),
         (2000, lambda limit: verdict_reports.search(verdicts, limit=limit)),
         (500, lambda limit: alerts.most_urgent(verdicts, limit=limit)),
-        (500, lambda limit: delivery_reports.latest_attempts(log, verdicts, limit)),
+        (500, lambda limit: delivery_reports.latest(log, limit)),
     ]
     for largest, look_up in look_ups:
         look_up(largest)
@@ -127,6 +127,14 @@ def test_request_counts_are_read_exactly_and_the_last_of_a_repeated_key_wins(spa
         '{"denied": 1, "denied": 2}': (None, 2),
         '{"denied": 7.0000000000000000000001}': ("bad_count", None),
         '{"denied": -0.0}': (None, 0),
+        '{"denied": 1e-40}': ("bad_count", None),
+        '{"denied": 1e-400}': ("bad_count", None),
+        '{"denied": 7.00000000000000000000000000000001}': ("bad_count", None),
+        '{"denied": 7.%s1}' % ("0" * 60): ("bad_count", None),
+        '{"denied": 0.5, "denied": 1.250E+2}': (None, 125),
+        '{"denied": 700e-2}': (None, 7),
+        '{"denied": 1},null] junk': ("bad_body", None),
+        '{"denied": 1},{"_end_of_text":"0"}]': ("bad_body", None),
         '{"denied": 1e400}': ("bad_count", None),
         '{"denied": "7\\n"}': ("bad_count", None),
         '{"denied": NaN}': ("bad_body", None),
@@ -169,9 +177,25 @@ def test_a_refresh_replaces_the_former_cards(store_of):
     assert rows_of(store.read("cards/hybrid/timeline"), "place", "id") == [(1, 1), (2, 2)]
 
 
-def test_publishing_again_replaces_both_views(spark, counts):
-    dashboards.publish_views(counts)
-    dashboards.publish_views(counts.where("status = 'failed'"))
-
-    assert rows_of(spark.table(dashboards.PIVOT_VIEW), "total_count") == [(2,)]
-    assert rows_of(spark.table(dashboards.ROLLUPS_VIEW), "failed_rolling_avg_60m") == [(2.0,)]
+def test_views_follow_every_finished_write_until_others_are_published(spark, store_of):
+    store = store_of(status_counts=[count(1, 0, "failed", 1)])
+    table = Store(spark.newSession(), store.root, store.data_dir).table("status_counts")
+
+    def failed(minute: int, tx_count: int):
+        return frame(table.spark, "status_counts", [count(2, minute, "failed", tx_count)])
+
+    def shown() -> list:
+        return rows_of(views.side_by_side(spark), "total_count", "failed_rolling_avg_60m")
+
+    views.publish(store)
+    assert shown() == [(1, 1.0)]
+    with stop_while_writing("status_counts"):
+        table.append(failed(0, 100))
+    table.append(failed(0, 1))
+    table.append(failed(5000, 4))
+    table.compact()
+    assert shown() == [(2, 2.0), (4, 3.0)]
+    table.replace(failed(9, 7))
+    assert shown() == [(7, 7.0)]
+    views.publish(Store.fresh(spark))
+    assert shown() == []

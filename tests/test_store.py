@@ -1,5 +1,6 @@
 """The store, and the jobs that load into it. All file contents are made up for the tests."""
 
+import os
 from decimal import Decimal
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ import pytest
 
 from tests.support import DAY, add_rows, at, count, frame, rows_of, stop_while_writing, verdict
 from tillwatch import session
-from tillwatch.jobs import ingest, minute_totals, requests
+from tillwatch.jobs import checkout, ingest, minute_totals, requests
 from tillwatch.sources import landing
 from tillwatch.sources.store import Store
 
@@ -86,12 +87,15 @@ def test_each_file_is_appended_once(store_of):
     assert outcomes == [(1, "loaded", None), (2, "loaded", None), (3, "rejected", 4)]
 
 
-def test_baselines_learned_from_files_score_later_requests(store_of):
+def test_baselines_learned_from_files_score_requests_only_when_asked_for(store_of):
     asked = [(1, 7, at(0), '{"denied": 5}'), (2, 7, at(0), '{"denied": 50}'), (3, 8, at(0), "{}")]
-    store = store_of(landing_files=[upload(1)], evaluation_requests=asked)
+    history = [count(8, 0, "denied", 1)]
+    store = store_of(landing_files=[upload(1)], evaluation_requests=asked, status_counts=history)
     ingest.learn_baselines_from_files(store)
 
-    assert rows_of(requests.evaluate(store), "request_id", "outcome", "alert_level") == [
+    assert rows_of(requests.evaluate(store), "outcome") == [("no_model",)] * 2 + [("scored",)]
+    answers = requests.evaluate(store, saved_baselines=True)
+    assert rows_of(answers, "request_id", "outcome", "alert_level") == [
         (1, "scored", "NORMAL"),
         (2, "scored", "CRITICAL"),
         (3, "no_model", None),
@@ -109,6 +113,71 @@ def test_trusted_csv_files_bind_by_position_and_fail_on_a_bad_line(spark, tmp_pa
         landing.read_csv(spark, str(tmp_path / "bad.csv"), "checkout").collect()
 
 
+def test_a_file_of_many_splits_loads_in_order_or_is_rejected_whole(spark, store_of, tmp_path):
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    given = store_of(status_counts=[count(1, 0, "approved", 9)])
+    store = Store(splitting, given.root, given.data_dir)
+    lines = ["timestamp,status,count", *(f'{at(n)},"de,nied",{n}' for n in range(2, 3000))]
+    good, bad = tmp_path / "good.csv", tmp_path / "bad.csv"
+    good.write_bytes("\r\n".join([*lines, ""]).encode())
+    bad.write_text("\n".join([*lines[:2500], "", *lines]))
+
+    report = ingest.reload_from_paths(store, {"status": [str(good), str(bad)]}, merchant_id=7)
+
+    outcomes = rows_of(report, "file_name", "outcome", "first_bad_line")
+    assert outcomes == [("bad.csv", "rejected", 2501), ("good.csv", "loaded", None)]
+    loaded = store.read("status_counts")
+    assert len(loaded.inputFiles()) > 4
+    assert rows_of(loaded, "merchant_id", "status", "line_no", "tx_count") == [
+        (7, "de,nied", n, n) for n in range(2, 3000)
+    ]
+    good.write_text(STATUS_FILE)
+    ingest.reload_from_paths(store, {"status": [str(good)]})
+    assert rows_of(store.read("status_counts"), "tx_count") == [(4,), (6,)]
+
+
+def test_checkout_files_are_concluded_once_despite_a_stop_at_any_stage(store_of):
+    hours = [(9, 20), (8, 20), (10, 0), (12, 0), (13, 0), (15, 4), (20, 0), (21, 0)]
+    sheet = "\n".join(["header", *(f"{hour:02}h,{today},1,1,1,10" for hour, today in hours)])
+    files = [(no, 7, "a.csv", "checkout", at(0), text) for no, text in enumerate([sheet, "a\nb", ""])]
+    store = store_of(landing_files=[*files, upload(9)])
+
+    for table in ("checkout_hours", "flagged_hours", "sheet_outages", "sheet_conclusions"):
+        with stop_while_writing(table):
+            checkout.review_files(store)
+    checkout.review_files(store)
+
+    nothing = (0, 0, 0, 0, None, None, 0, 0, None, None)
+    assert rows_of(checkout.review_files(store)) == [
+        (0, 7, "loaded", 8, 2, 5, 1, "09h", 100, 3, 50, 12, 2),
+        (1, 7, "rejected", *nothing),
+        (2, 7, "loaded", *nothing),
+    ]
+    assert store.read("sheet_anomalies").count() == 8
+
+
+def test_changes_are_new_batches_and_files_or_else_the_whole_table(spark, store_of):
+    store = store_of(status_counts=[count(1, 0, "denied", 1)])
+    table = store.table("status_counts")
+
+    def unread() -> list | None:
+        with store.unread("status_counts", "tester") as rows:
+            return rows and [tx_count for (tx_count,) in rows_of(rows, "tx_count")]
+
+    assert [unread(), unread()] == [[1], None]
+    table.append(frame(spark, "status_counts", [count(1, 0, "denied", 2)]))
+    add_rows(store.data_dir, "status_counts", [count(1, 0, "denied", 3)])
+    with stop_while_writing("status_counts"):
+        unread()
+    assert unread() == [2, 3]
+    add_rows(store.data_dir, "status_counts", [count(1, 0, "denied", 4)])
+    os.utime(f"{table.base}/part-3.parquet", (0, 0))
+    assert unread() == [1, 2, 3, 4]
+    table.replace(frame(spark, "status_counts", [count(1, 0, "denied", 5)]))
+    assert [unread(), unread()] == [[5], None]
+
+
 def test_a_batch_rewrites_only_the_minutes_that_it_touches(store_of):
     rows = [count(1, 0, "denied", 2), count(1, 1, "denied", 3), count(1, 0, "denied", 5, delay=DAY)]
     store = store_of(status_counts=rows)

@@ -1,5 +1,6 @@
 """What streams emit and when, across batch boundaries, stops and restarts."""
 
+import time
 from decimal import Decimal
 from itertools import permutations
 
@@ -8,19 +9,18 @@ import pytest
 from tests.support import (
     DAY,
     add_rows,
-    assert_same,
     at,
     count,
     pandas_of,
     rows_of,
-    run_sql,
     stop_while_writing,
     traffic,
     verdict,
 )
+from tillwatch.jobs.drill import Drill
 from tillwatch.jobs.requests import baselines_of
 from tillwatch.plans import streams
-from tillwatch.settings import AlertSettings
+from tillwatch.settings import AlertSettings, EnsembleSettings, HybridSettings, StreamSettings
 from tillwatch.sources.tables import stream_table
 from tillwatch.streaming import baselines, dropouts, intake, minutes, workers
 from tillwatch.streaming.arrival_clock import declare_complete
@@ -92,21 +92,42 @@ def test_a_minute_waits_for_the_slower_of_two_streams(store_of, ahead, behind):
     assert rows_of(store.read("minute_rates")) == [MATCHED_MINUTE]
 
 
-def test_after_a_restart_a_minute_closes_once_both_streams_have_spoken_again(store_of):
+@pytest.mark.parametrize(("ahead", "behind"), list(permutations(TWO_FEEDS)))
+def test_either_stream_may_run_ahead_across_a_restart(store_of, ahead, behind):
     store = store_of()
-    job = minutes.match_auth_rates(*(feed(store, name) for name in TWO_FEEDS), store)
-
-    deliver(store, job, status_counts=TWO_FEEDS["status_counts"])
-    deliver(store, job, **TWO_FEEDS | {"status_counts": [count(1, 91, "denied", 1)]})
+    for name in (ahead, behind):
+        job = minutes.match_auth_rates(*(feed(store, table) for table in TWO_FEEDS), store)
+        deliver(store, job, **{name: TWO_FEEDS[name]})
 
     assert rows_of(store.read("minute_rates")) == [MATCHED_MINUTE]
 
 
-def test_trailing_frames_survive_a_restart_after_every_day(spark, odd_dir):
-    assert_same(
-        streams.stream_rolling_features(spark, odd_dir, deliveries=7).toArrow(),
-        run_sql(streams.STREAM_ROLLING_FEATURES_SQL, odd_dir),
-    )
+@pytest.mark.parametrize(
+    ("disorder", "total", "set_aside"), [(60, 1, [(100, "out_of_order")]), (300, 101, [])]
+)
+def test_a_row_delivered_out_of_order_is_counted_or_set_aside(store_of, disorder, total, set_aside):
+    store, waits = store_of(), StreamSettings(disorder_seconds=disorder)
+    job = minutes.close_minutes(feed(store, "status_counts"), store, waits)
+
+    deliver(store, job, status_counts=[count(1, 0, "denied", 1), count(2, 12, "denied", 7)])
+    declare_complete(store, at(60))
+    with stop_while_writing("closed_minutes_sums"):
+        deliver(store, job, status_counts=[count(1, 0, "denied", 100, delay=10.5)])
+    drain(job)
+
+    assert rows_of(store.read("closed_minutes"), "merchant_id", "denied") == [(1, total), (2, 7)]
+    assert rows_of(store.read("late_counts"), "tx_count", "reason") == set_aside
+
+
+def test_trailing_frames_survive_a_restart(store_of):
+    store = store_of()
+    job = minutes.track_rolling_features(feed(store, "status_counts"), store)
+
+    deliver(store, job, status_counts=[count(1, 0, "denied", 2), count(1, DAY, "denied", 6)])
+    deliver(store, job, status_counts=[count(1, 2 * DAY, "denied", 1)])
+
+    averages = rows_of(store.read("rolling_features"), "minute_ts", "denied_rolling_avg_60m")
+    assert averages == [(at(0), 2.0), (at(DAY), 4.0)]
 
 
 def test_a_terminal_that_fell_silent_alarms_as_soon_as_its_busy_hour_has_closed(store_of):
@@ -200,7 +221,7 @@ def test_the_workers_leave_nothing_waiting(spark, odd_dir):
 def test_the_alert_worker_can_apply_commands_before_each_turn(store_of):
     acknowledged = [(1, at(5), "acknowledge", 1, None)]
     store = store_of(hybrid_verdicts=[verdict(1)], alert_commands=acknowledged)
-    job = [workers.build(store, with_commands=True)["alerts"]]
+    job = [workers.build(store, with_commands=True)["alerts"].stage]
 
     drain(job)
     assert store.read("outbox").isEmpty()
@@ -225,3 +246,39 @@ def test_one_worker_keeps_running_on_its_own_and_can_be_restarted(store_of):
 
     emailed = store.read("outbox").where("channel = 'email' AND anomaly_id < 5")
     assert rows_of(emailed, "anomaly_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_three_running_workers_alert_once_despite_a_failed_cycle_and_a_restart(store_of):
+    store = store_of(status_counts=traffic(1, range(40)), hybrid_verdicts=[verdict(1, minute=39)])
+    team = workers.build(store, HybridSettings(trees=10), EnsembleSettings(trees=10, max_passes=1))
+    intervals, faults = dict.fromkeys(team, 1), []
+    hybrid_cycle = team["hybrid"].cycle
+
+    def failing_on_demand(turn: int) -> None:
+        if faults:
+            raise faults.pop()
+        hybrid_cycle(turn)
+
+    team["hybrid"].cycle = failing_on_demand
+    running = workers.start(team, intervals)
+    try:
+        running["alerts"].stop()
+        faults.append(OSError("made-up fault"))
+        drill = Drill(store)
+        injected = time.monotonic()
+        assert not drill.wait(0)
+        running |= workers.start({"alerts": team["alerts"]}, intervals)
+        assert drill.wait()
+        team["ensemble"].await_cycle(running["ensemble"], injected)
+        team["alerts"].await_cycle(running["alerts"], time.monotonic())
+        assert not faults and all(query.isActive for query in running.values())
+    finally:
+        for query in running.values():
+            query.stop()
+
+    def at_spike(table: str, column: str) -> list:
+        return rows_of(store.read(table).where(f"ts = '{at(40)}'"), column)
+
+    assert at_spike("hybrid_verdicts", "alert_level") == [("CRITICAL",)]
+    assert at_spike("ensemble_verdicts", "alert_level") == [("CRITICAL",)]
+    assert at_spike("outbox", "channel") == [("console",), ("email",)]

@@ -1,25 +1,38 @@
 """The command line: one subcommand per job, each on a folder of input tables and a store."""
 
 import argparse
+import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillwatch.jobs import (
     alerts,
+    checkout,
     dashboards,
+    drill,
     ensemble,
     hybrid,
     ingest,
+    lookups,
     minute_totals,
     monitor,
     requests,
+    views,
 )
-from tillwatch.session import build_session
-from tillwatch.settings import AlertSettings, CheckoutSettings, EnsembleSettings, HybridSettings
+from tillwatch.session import build_session, run_together
+from tillwatch.settings import (
+    AlertSettings,
+    CheckoutSettings,
+    EnsembleSettings,
+    HybridSettings,
+    StreamSettings,
+)
+from tillwatch.sources import landing
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import stream_table
 from tillwatch.streaming import baselines, detection, dropouts, intake, minutes, stages, workers
@@ -34,20 +47,28 @@ DASHBOARDS = {
     "ensemble": dashboards.refresh_ensemble,
     "checkout": dashboards.refresh_checkout_report,
 }
+LOOKUPS = (lookups.search, lookups.queue, lookups.stats, lookups.history, lookups.counts, lookups.statuses)
 
 
-def _answer_requests(feed: DataFrame, store: Store, settings: HybridSettings) -> list[stages.Stage]:
-    return intake.answer_requests(feed, store, requests.baselines_of(store), settings)
+def _answer_requests(
+    feed: DataFrame, store: Store, settings: HybridSettings, waits: StreamSettings
+) -> list[stages.Stage]:
+    fixed = requests.baselines_of(store)
+    return intake.answer_requests(feed, store, fixed, settings, waits.remember_for)
 
 
 # Each streaming job with the input tables that it follows and the settings that it takes.
 STREAMS = {
     "files": (intake.load_files, ["landing_files"], []),
-    "minutes": (minutes.close_minutes, ["status_counts"], []),
-    "rolling-features": (minutes.track_rolling_features, ["status_counts"], []),
-    "auth-rates": (minutes.match_auth_rates, ["status_counts", "auth_code_counts"], []),
+    "minutes": (minutes.close_minutes, ["status_counts"], [StreamSettings]),
+    "rolling-features": (minutes.track_rolling_features, ["status_counts"], [StreamSettings]),
+    "auth-rates": (
+        minutes.match_auth_rates,
+        ["status_counts", "auth_code_counts"],
+        [StreamSettings],
+    ),
     "baselines": (baselines.track_baselines, ["status_counts"], []),
-    "requests": (_answer_requests, ["evaluation_requests"], [HybridSettings]),
+    "requests": (_answer_requests, ["evaluation_requests"], [HybridSettings, StreamSettings]),
     "hybrid": (detection.detect_hybrid, ["status_counts"], [HybridSettings]),
     "ensemble": (
         detection.detect_ensemble,
@@ -55,23 +76,22 @@ STREAMS = {
         [EnsembleSettings],
     ),
     "alerts": (intake.dispatch_alerts, ["hybrid_verdicts"], [AlertSettings]),
-    "dropouts": (dropouts.watch_terminals, ["terminal_sales"], [CheckoutSettings]),
+    "dropouts": (dropouts.watch_terminals, ["terminal_sales"], [CheckoutSettings, StreamSettings]),
 }
 
 # These keep what they receive as their history, which would repeat the input tables' rows.
 _KEEP_OWN_HISTORY = ("hybrid", "ensemble")
 
 
-def _add_settings(parser: argparse.ArgumentParser, kinds: Sequence[type]) -> None:
-    """Add an option for each field of the settings classes. A shared name sets all of them."""
-    defaults = {field.name: field.default for kind in kinds for field in fields(kind)}
+def _add_options(parser: argparse.ArgumentParser, defaults: Mapping[str, object]) -> None:
+    """Add an option for each name, which is read as the type of its default."""
     for name, default in defaults.items():
         if isinstance(default, bool):
-            reading = {"action": "store_true"}
+            reading = {"action": argparse.BooleanOptionalAction}
         elif isinstance(default, tuple):
             reading = {"type": lambda names: tuple(map(str.strip, names.split(",")))}
         else:
-            reading = {"type": type(default)}
+            reading = {"type": str if default is None else type(default)}
         flag = f"--{name.replace('_', '-')}"
         parser.add_argument(flag, default=default, help="default: %(default)s", **reading)
 
@@ -87,10 +107,47 @@ def _load(store: Store, options: Options) -> DataFrame | None:
     return ingest.reload_inputs(store) if options.replace else ingest.load_new_files(store)
 
 
+def _load_paths(store: Store, options: Options) -> DataFrame:
+    paths = {name: given for name in landing.LAYOUTS if (given := getattr(options, name))}
+    if not paths:
+        raise ValueError(f"give files of at least one layout: {', '.join(landing.LAYOUTS)}")
+    return ingest.reload_from_paths(store, paths, options.merchant_id)
+
+
+def _fit_from_files(store: Store, options: Options, settings: HybridSettings) -> DataFrame:
+    dropped = options.drop_folder and landing.read_drop_folder(store.spark, options.drop_folder)
+    hybrid.fit_from_files(store, dropped or store.read("landing_files"), options.model, settings)
+    store.read("history_summary").show()
+    return store.read("history_top_criticals").orderBy("place")
+
+
+def _defaults(lookup: Callable) -> dict[str, object]:
+    _, *parameters = inspect.signature(lookup).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters}
+
+
+def _look_up(lookup: Callable, store: Store, options: Options) -> DataFrame:
+    return lookup(store, **{name: getattr(options, name) for name in _defaults(lookup)})
+
+
+def _query_views(store: Store, options: Options) -> DataFrame:
+    views.publish(store)
+    return store.spark.sql(options.statement)
+
+
+def _drill(store: Store, options: Options) -> DataFrame:
+    injected = drill.Drill(store)
+    if options.wait and not injected.wait(options.wait):
+        injected.report().show(options.rows, truncate=False)
+        raise TimeoutError(f"not every spike was judged and alerted within {options.wait} seconds")
+    return injected.report()
+
+
 def _evaluate(store: Store, options: Options, settings: HybridSettings) -> DataFrame:
-    store.table("request_answers").replace(requests.evaluate(store, settings))
+    saved = options.saved_baselines
+    store.table("request_answers").replace(requests.evaluate(store, settings, saved))
     if options.alert_on:
-        requests.alert_at_once(store, options.alert_on, settings)
+        requests.alert_at_once(store, options.alert_on, settings, saved)
     return store.read("request_answers")
 
 
@@ -120,8 +177,8 @@ def _stream(store: Store, options: Options, *_: object) -> None:
 def _run_workers(store: Store, options: Options, *settings: object) -> None:
     every = workers.build(store, *settings, with_commands=options.with_commands)
     intervals = {name: getattr(options, f"{name}_interval") for name in every}
-    workers.start({name: every[name] for name in options.only}, intervals)
-    store.spark.streams.awaitAnyTermination()
+    running = workers.start({name: every[name] for name in options.only}, intervals)
+    run_together(store.spark, (query.awaitTermination for query in running.values()))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -133,7 +190,8 @@ def build_parser() -> argparse.ArgumentParser:
         sub = subcommands.add_parser(name, help=purpose, description=purpose)
         sub.add_argument("--data", required=True, help="folder of input tables; only read")
         sub.add_argument("--store", required=True, help="folder of the tables that jobs write")
-        _add_settings(sub, kinds)
+        sub.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
+        _add_options(sub, {field.name: field.default for kind in kinds for field in fields(kind)})
         sub.set_defaults(run=run, kinds=kinds)
         return sub
 
@@ -143,6 +201,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("load", "load the waiting CSV files and quarantine their bad lines", _load)
     sub.add_argument("--replace", action="store_true", help="replace the input tables' contents")
     sub.add_argument("--drop-folder", help="first take in layout=*/merchant_id=*/*.csv from here")
+    sub = command("load-paths", "replace input tables by plain CSV files of any size", _load_paths)
+    for layout in landing.LAYOUTS:
+        sub.add_argument(f"--{layout}", nargs="+", metavar="PATH", help=f"{layout} files")
+    sub.add_argument("--merchant-id", type=int, required=True, help="whose files these are")
     job("learn-baselines", "save baselines from history files", ingest.learn_baselines_from_files)
     sub = command(
         "merge-counts",
@@ -152,20 +214,39 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--before", required=True, help="the first day that is not complete yet")
 
     job("hybrid-history", "fit the hybrid detector", hybrid.detect_history, HybridSettings)
+    sub = command("hybrid-fit", "fit and save it from history files", _fit_from_files, HybridSettings)
+    sub.add_argument("--model", required=True, help="an unused folder for the model")
+    sub.add_argument("--drop-folder", help="read layout=status/merchant_id=*/*.csv from here")
+    sub = command(
+        "hybrid-score",
+        "judge the counts with a saved model",
+        lambda store, options: hybrid.score_with_saved_model(store, options.model),
+    )
+    sub.add_argument("--model", required=True, help="the folder of the model")
     job("hybrid-cycle", "refit, and judge new timestamps", hybrid.run_cycle, HybridSettings)
     job("ensemble-history", "fit the ensemble", ensemble.detect_history, EnsembleSettings)
     job("ensemble-cycle", "judge new minutes and close gaps", ensemble.run_cycle, EnsembleSettings)
     job("migrate", "bring stored ensemble verdicts to the current layout", ensemble.migrate)
     sub = command("evaluate", "answer the scoring requests", _evaluate, HybridSettings)
     sub.add_argument("--alert-on", nargs="+", metavar="CHANNEL", help="alert on anomalies at once")
+    sub.add_argument("--saved-baselines", action="store_true", help="use those of learn-baselines")
 
     job("alert-cycle", "log receipts and dispatch pending alerts", alerts.run_cycle, AlertSettings)
     job("apply-commands", "carry out operators' commands", alerts.apply_commands, AlertSettings)
+    job("settle", "log the answered messages of alert_outbox", alerts.settle_outbox)
+    job("checkout", "go from checkout files to conclusions", checkout.review_files, CheckoutSettings)
     job("monitor", "go from landed files to alerts", monitor.run, HybridSettings, AlertSettings)
     sub = command("dashboards", "refresh the card tables", _refresh)
     sub.add_argument("--only", nargs="+", choices=DASHBOARDS, default=list(DASHBOARDS))
     command("compact", "fold a table's batches into one", _compact).add_argument("table")
 
+    for lookup in LOOKUPS:
+        sub = command(lookup.__name__, lookup.__doc__.lower().rstrip("."), partial(_look_up, lookup))
+        _add_options(sub, _defaults(lookup))
+    command("sql", "query the monitoring views", _query_views).add_argument("statement")
+    sub = command("drill", "inject a spike per merchant and wait for the workers' alerts", _drill)
+    sub.add_argument("--wait", type=float, default=drill.WAIT_SECONDS, metavar="SECONDS")
+
     detectors_and_alerts = (HybridSettings, EnsembleSettings, AlertSettings)
     sub = command("workers", "keep the three workers running", _run_workers, *detectors_and_alerts)
     names = list(workers.INTERVAL_SECONDS)
@@ -174,7 +255,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, seconds in workers.INTERVAL_SECONDS.items():
         sub.add_argument(f"--{name}-interval", type=float, default=seconds, metavar="SECONDS")
 
-    sub = command("stream", "run a streaming job", _stream, *detectors_and_alerts, CheckoutSettings)
+    of_streams = (*detectors_and_alerts, CheckoutSettings, StreamSettings)
+    sub = command("stream", "run a streaming job", _stream, *of_streams)
     sub.add_argument("job", choices=STREAMS)
     sub.add_argument("--interval", type=float, metavar="SECONDS", help="pause between batches")
     sub.add_argument("--once", action="store_true", help="catch up and stop")
@@ -195,6 +277,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillwatch").setLevel(logging.INFO)
     result = options.run(Store(build_session(), options.store, options.data), options, *settings)
     if isinstance(result, DataFrame):
-        result.show(truncate=False)
+        result.show(options.rows, truncate=False)
     elif result is not None:
         print(json.dumps(result, default=str))

@@ -10,12 +10,24 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Everything up to the next number that is outside a string, and then that number.
 _UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([-+.0-9eE]++)'
 
+# The key of the item that closes a text. A struct that is parsed must have it as a field.
+_END = "_end_of_text"
+
 
 def _parse_object(text: Column, shape: str) -> Column:
-    # Spark's parser ignores whatever follows the first value. Parsing the text as the first of
-    # two list items makes it read to the end.
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{shape}>", _STRICT)
-    return F.transform(F.array(items), lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]
+    # Spark's parser ignores whatever follows the first value. Parsing the text as the first of two
+    # list items makes it read to the end, as the text cannot supply the second: its own hash.
+    seal = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), seal, F.lit('"}]'))
+
+    def first(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & (F.get(pair, 1)[_END] == seal), pair[0])
+
+    return F.transform(F.array(F.from_json(listed, f"array<{shape}>", _STRICT)), first)[0]
+
+
+def _with_numbers_quoted(text: str) -> Column:
+    return F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
 
 
 def object_fields(text: str, keys: Iterable[str]) -> Column:
@@ -24,7 +36,22 @@ def object_fields(text: str, keys: Iterable[str]) -> Column:
     A missing key gives a null field, whereas a JSON null gives a variant null.
     """
     fields = ", ".join(f"`{key}`: variant" for key in keys)
-    return _parse_object(F.col(text), f"struct<{fields}>")
+    return _parse_object(F.col(text), f"struct<{fields}, {_END}: string>")
+
+
+def written_values(text: str) -> Column:
+    """An object's values as texts by key, with numbers exactly as they are written."""
+    return _parse_object(_with_numbers_quoted(text), "map<string, string>")
+
+
+def is_whole(number: Column) -> Column:
+    """Whether a JSON number as written has no fraction, judged on its digits without rounding."""
+    integer, fraction, exponent = (
+        F.regexp_extract(number, r"([0-9]++)\.?([0-9]*+)[eE]?(.*)", group) for group in (1, 2, 3)
+    )
+    significant = F.length(F.rtrim(F.concat(integer, fraction), F.lit("0")))
+    shift = F.coalesce(exponent.try_cast("double"), F.lit(0))
+    return (significant == 0) | (significant <= F.length(integer) + shift)
 
 
 def number_in(variant: str) -> Column:
@@ -44,9 +71,7 @@ def has_entries(text: str) -> Column:
 
 def entry_texts(text: str) -> Column:
     """An object's entries as ``key: value``, in stored order and with numbers as written."""
-    shape = "map<string, string>"
-    parsed = _parse_object(F.col(text), shape)
-    quoted = _parse_object(F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"'), shape)
+    parsed, quoted = _parse_object(F.col(text), "map<string, string>"), written_values(text)
 
     def entry_text(entry: Column, as_written: Column) -> Column:
         value = F.when(entry.value.rlike(r"^[\[{]"), entry.value).otherwise(as_written)

@@ -1,6 +1,6 @@
 """A stored minute pivot that late rows keep correcting."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import moment
 from tillwatch.operators.pivots import status_sums, with_minute
 from tillwatch.session import checkpoint
-from tillwatch.sources.store import Store
+from tillwatch.sources.store import Store, Table
 from tillwatch.vocabulary import MINUTE_COUNTS, SERIES
 
 _KEY = [*SERIES, "minute_ts"]
@@ -25,20 +25,11 @@ def current_totals(store: Store) -> DataFrame:
     return _latest_versions(store.read("minute_totals"))
 
 
-def merge_batch(store: Store, counts: DataFrame, label: str) -> None:
-    """Add a batch of counts to the minutes that it touches, once per ``label``."""
-    table = store.table("minute_totals")
-    if label in table.labels():
-        return
-    arrivals = checkpoint(
-        with_minute(counts)
-        .groupBy(_KEY)
-        .agg(*status_sums(), F.max("received_at").alias("last_received_at"))
-        .withColumn("batches", F.lit(1))
-    )
-    # Batches from before the earliest touched minute are skipped by their Parquet statistics.
-    earliest = arrivals.agg(F.min("minute_ts")).scalar()
-    within_reach = table.read().where(F.col("minute_ts") >= earliest)
+def _merge(table: Table, arrivals: DataFrame, label: str) -> None:
+    """Add one day's sums to the minutes that they touch."""
+    # Spark skips files by the Parquet statistics of a date, but not of a time without a zone.
+    earliest = arrivals.agg(F.min(F.to_date("minute_ts"))).scalar()
+    within_reach = table.read().where(F.col("minute_day") >= earliest)
     stored = _latest_versions(within_reach.join(arrivals, _KEY, "left_semi"))
     merged = arrivals.alias("new").join(stored.alias("old"), _KEY, "left")
     table.append(
@@ -46,6 +37,7 @@ def merge_batch(store: Store, counts: DataFrame, label: str) -> None:
             *_KEY,
             *(f"new.{name} + coalesce(old.{name}, 0) AS {name}" for name in _ADDITIVE),
             "greatest(new.last_received_at, old.last_received_at) AS last_received_at",
+            "to_date(minute_ts) AS minute_day",
         ),
         label,
     )
@@ -59,8 +51,14 @@ def merge_daily_arrivals(store: Store, before: date | str | None = None) -> Data
     counts, arrival = store.read("status_counts"), F.col("received_at")
     if before:
         counts = counts.where(arrival < moment(before))
-    days = counts.select(F.to_date(arrival)).distinct().collect()
-    for [day] in sorted(days):
-        arrived = (arrival >= moment(day)) & (arrival < moment(day + timedelta(days=1)))
-        merge_batch(store, counts.where(arrived), label=str(day))
+    table = store.table("minute_totals")
+    day = F.to_date(arrival).cast("string").alias("day")
+    sums = checkpoint(
+        with_minute(counts.where(~day.isin(*table.labels())))
+        .groupBy(*_KEY, day)
+        .agg(*status_sums(), F.max("received_at").alias("last_received_at"))
+        .withColumn("batches", F.lit(1))
+    )
+    for [label] in sorted(sums.select("day").distinct().collect()):
+        _merge(table, sums.where(F.col("day") == label), label)
     return current_totals(store)

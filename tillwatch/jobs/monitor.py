@@ -32,7 +32,7 @@ def summary(store: Store) -> DataFrame:
     """Per merchant, the verdicts that runs have added and what became of them."""
     messages = store.read("outbox").groupBy(F.col("anomaly_id").alias("id")).count()
     return (
-        alerts.current_verdicts(store, store.table("hybrid_verdicts").added())
+        store.with_notified(store.table("hybrid_verdicts").added())
         .join(messages, "id", "left")
         .groupBy(*SERIES)
         .agg(

@@ -1,0 +1,72 @@
+"""Small tables that let a detector's cycle cost what is new, however long the history."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillwatch.operators.features import FEATURE_ROWS, ensemble_features
+from tillwatch.operators.lookup import Lookup
+from tillwatch.operators.pivots import with_minute
+from tillwatch.operators.progress import after_mark
+from tillwatch.operators.reconcile import JUDGED, gaps
+from tillwatch.session import checkpoint
+from tillwatch.sources.store import Store
+from tillwatch.vocabulary import SERIES
+
+# So many of each merchant's latest ensemble verdicts are kept at hand to look for gaps.
+TIMES_AT_HAND = 60
+
+
+def stored_marks(store: Store, verdicts: str, time: str = "ts") -> Lookup:
+    """The ``mark`` of each merchant in a table of verdicts."""
+    name = f"recent/{verdicts}/{'marks' if time == 'ts' else 'minute_marks'}"
+    latest = F.max(time).alias(time)
+    marks = store.summary(name, verdicts, lambda rows: rows.groupBy(*SERIES).agg(latest))
+    return Lookup(marks.withColumnRenamed(time, "mark"), SERIES)
+
+
+def reader_for(store: Store, verdicts: str) -> str:
+    """The name under which a detector keeps its place. Replacing its verdicts starts it afresh."""
+    return f"{verdicts}-{store.table(verdicts).generation()}"
+
+
+def _horizons(counts: DataFrame, reached: Lookup) -> Lookup:
+    """Each merchant's oldest minute that lies in the frame of a minute after its mark."""
+    minutes = with_minute(counts).select(*SERIES, "minute_ts").distinct()
+    judged = reached.attach(minutes, "inner").where("minute_ts <= mark")
+    # Each partition sends on only its latest rows of a merchant, as the rank is limited.
+    age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("minute_ts")))
+    oldest_needed = judged.withColumn("age", age).where(F.col("age") == FEATURE_ROWS - 1)
+    return Lookup(oldest_needed.selectExpr(*SERIES, "minute_ts AS horizon"), SERIES)
+
+
+def new_features(store: Store, verdicts: str, reached: Lookup) -> DataFrame:
+    """The ``ensemble_features`` of the minutes after the marks of a table of verdicts.
+
+    They are built from a copy of each count table that holds only the rows from the horizon on.
+    """
+    folder = f"recent/{reader_for(store, verdicts)}"
+
+    def needed(rows: DataFrame, counts: DataFrame) -> DataFrame:
+        return _horizons(counts, reached).attach(rows).where("ts >= coalesce(horizon, ts)")
+
+    def recent(name: str, counts: DataFrame | None = None) -> DataFrame:
+        return store.summary(f"{folder}/{name}", name, lambda rows: needed(rows, counts or rows))
+
+    counts = recent("status_counts")
+    features = ensemble_features(counts, recent("auth_code_counts", counts))
+    return after_mark(features, reached, "minute_ts")
+
+
+def gaps_among(store: Store, hybrid: DataFrame) -> DataFrame:
+    """The ``gaps`` of new hybrid verdicts. Only one on a time long past costs a whole scan."""
+    age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("ts")))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.select(JUDGED).withColumn("age", age).where(F.col("age") <= TIMES_AT_HAND)
+
+    at_hand = store.summary("recent/ensemble_verdicts/times", "ensemble_verdicts", newest)
+    missing = checkpoint(gaps(hybrid, at_hand))
+    oldest = newest(at_hand).where(F.col("age") == TIMES_AT_HAND).selectExpr(*SERIES, "ts AS oldest")
+    if Lookup(oldest, SERIES).attach(missing, "inner").where("ts < oldest").isEmpty():
+        return missing
+    return gaps(missing, store.read("ensemble_verdicts"))

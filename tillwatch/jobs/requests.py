@@ -14,9 +14,9 @@ from tillwatch.sources.store import Store
 from tillwatch.vocabulary import CHANNELS
 
 
-def baselines_of(store: Store) -> Lookup:
-    """The store's saved baselines or, if there are none, those of its whole history."""
-    if store.table("status_baselines").history():
+def baselines_of(store: Store, saved: bool = False) -> Lookup:
+    """The baselines of the store's whole history, or those ``saved`` in ``status_baselines``."""
+    if saved:
         return for_scoring(store.read("status_baselines"))
     return scoring_baselines(mean_pivot(store.read("status_counts")))
 
@@ -40,20 +40,26 @@ def validate(store: Store) -> DataFrame:
     return _set_rejected_aside(store, requests.validated(_distinct_requests(store)))
 
 
-def evaluate(store: Store, settings: HybridSettings = HybridSettings()) -> DataFrame:
+def evaluate(
+    store: Store, settings: HybridSettings = HybridSettings(), saved_baselines: bool = False
+) -> DataFrame:
     """The answer to each request. Bad ones are also written to ``rejected_requests``."""
-    answers = requests.answered(_distinct_requests(store), baselines_of(store), settings)
+    baselines = baselines_of(store, saved_baselines)
+    answers = requests.answered(_distinct_requests(store), baselines, settings)
     return _set_rejected_aside(store, answers).drop("reject_reason")
 
 
 def alert_at_once(
-    store: Store, channels: Sequence[str] = CHANNELS, settings: HybridSettings = HybridSettings()
+    store: Store,
+    channels: Sequence[str] = CHANNELS,
+    settings: HybridSettings = HybridSettings(),
+    saved_baselines: bool = False,
 ) -> DataFrame:
     """Put each anomalous request in ``request_outbox`` once per channel, and return that table."""
     outbox = store.table("request_outbox")
     waiting = _distinct_requests(store)
     if outbox.history():
         waiting = waiting.join(outbox.read(), "request_id", "left_anti")
-    answers = requests.answered(waiting, baselines_of(store), settings)
+    answers = requests.answered(waiting, baselines_of(store, saved_baselines), settings)
     outbox.append(requests.fanned_out(answers, channels))
     return outbox.read()

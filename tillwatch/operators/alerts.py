@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions import messages
 from tillwatch.functions.clock import time_text
 from tillwatch.functions.json_text import entry_texts
+from tillwatch.operators.lookup import skew_join
 from tillwatch.operators.ordered import top
 from tillwatch.settings import AlertSettings
 from tillwatch.vocabulary import CHANNELS
@@ -22,12 +23,32 @@ _ALERT_FACTS = ("merchant_id", "ts", "alert_level", "anomaly_score", "triggered_
 
 
 def with_handled(verdicts: DataFrame, handled: DataFrame) -> DataFrame:
-    """Overwrite ``notified_at`` with the latest time at which a verdict was handled, if any."""
-    latest = handled.groupBy(F.col("anomaly_id").alias("id")).agg(F.max("handled_at").alias("at"))
+    """Overwrite ``notified_at`` with the time that was written last, if any.
+
+    An acknowledgement carries the number of the last write of deliveries before it. Of those with
+    the same number, the one requested last wins.
+    """
+    last = "max(struct(write_no, command_id IS NOT NULL, handled_at)).handled_at AS at"
+    latest = handled.groupBy(F.col("anomaly_id").alias("id")).agg(F.expr(last))
     merged = verdicts.join(latest, "id", "left")
     return merged.withColumn("notified_at", F.coalesce("at", "notified_at")).drop("at")
 
 
+def with_settled(outbox: DataFrame, settled: DataFrame) -> DataFrame:
+    """Overwrite each message's ``state`` with the outcome that it was settled with, if any."""
+    merged = outbox.join(settled.select("message_id", "outcome"), "message_id", "left")
+    return merged.withColumn("state", F.coalesce("outcome", "state")).drop("outcome")
+
+
+def settlements(queued: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The messages with a receipt from the time of queueing or later, each decided by its last."""
+    return (
+        _with_last_receipt(queued, receipts, "message_id")
+        .where("receipt.received_at >= queued_at")
+        .withColumns(_receipt_columns())
+    )
+
+
 def pending(verdicts: DataFrame, min_level: str = "WARNING") -> DataFrame:
     """Anomalies that nobody was told about. Any ``min_level`` but WARNING means criticals only."""
     levels = ["CRITICAL", "WARNING"] if min_level.upper() == "WARNING" else ["CRITICAL"]
@@ -114,7 +135,7 @@ def requested(send_commands: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The deliveries that operators asked for, whatever the verdict's level or score."""
     facts = verdicts.select(F.col("id").alias("anomaly_id"), *_ALERT_FACTS)
     found = F.isnotnull("alert_level")
-    addressed = send_commands.join(facts, "anomaly_id", "left").withColumns(
+    addressed = skew_join(send_commands, facts, ["anomaly_id"], "left", "command_id").withColumns(
         {
             "channels": F.when(found, F.coalesce("channels", F.array(F.lit(DEFAULT_CHANNEL)))),
             "outcome": F.when(~found, "not_found"),
@@ -123,14 +144,20 @@ def requested(send_commands: DataFrame, verdicts: DataFrame) -> DataFrame:
     return _per_channel(addressed, "command", "command_id")
 
 
-def _with_last_receipt(deliveries: DataFrame, receipts: DataFrame) -> DataFrame:
+def _with_last_receipt(deliveries: DataFrame, receipts: DataFrame, key: str) -> DataFrame:
     last = receipts.groupBy("anomaly_id", F.lower("channel").alias("medium")).agg(
         F.expr("max(struct(received_at, receipt_id, delivered, error_message)) AS receipt")
     )
-    # With a shuffle of its own on both sides, the join can be split around a much-sent alert.
-    return deliveries.withColumn("medium", F.lower("channel")).join(
-        last.hint("rebalance"), ["anomaly_id", "medium"], "left"
-    )
+    addressed = deliveries.withColumn("medium", F.lower("channel"))
+    return skew_join(addressed, last, ["anomaly_id", "medium"], "left", spread_by=key)
+
+
+def _receipt_columns() -> dict[str, Column]:
+    return {
+        "outcome": _receipt_outcome(),
+        "receipt_id": F.col("receipt.receipt_id"),
+        "error_message": F.expr("IF(receipt.delivered, NULL, receipt.error_message)"),
+    }
 
 
 def _receipt_outcome() -> Column:
@@ -144,7 +171,8 @@ def attempted(deliveries: DataFrame, receipts: DataFrame, settings: AlertSetting
         "unknown_channel"
     )
     outcome = F.coalesce("outcome", refusal, _receipt_outcome(), F.lit("queued"))
-    steps = with_texts(_with_last_receipt(deliveries, receipts)).withColumn("outcome", outcome)
+    answered = _with_last_receipt(deliveries, receipts, "delivery_key")
+    steps = with_texts(answered).withColumn("outcome", outcome)
     if "slack" in settings.configured_channels:
         steps = with_chat_message(steps).withColumn(
             "body", F.expr("IF(medium = 'slack', payload, body)")
@@ -158,29 +186,25 @@ def attempted(deliveries: DataFrame, receipts: DataFrame, settings: AlertSetting
     )
 
 
-def next_steps(steps: DataFrame, receipts: DataFrame, settings: AlertSettings) -> DataFrame:
-    """Settle the queued deliveries that have a new receipt; optionally queue failed ones again."""
+def unfinished(steps: DataFrame, settings: AlertSettings) -> DataFrame:
+    """The last step of each delivery that is queued, or that failed and is to be tried again."""
     followed = steps.where("step > 0").selectExpr("delivery_key", "step - 1 AS step")
+    outcomes = ["queued", "error"] if settings.retry_failed else ["queued"]
+    waiting = steps.where(F.col("outcome").isin(outcomes))
+    return waiting.join(followed, ["delivery_key", "step"], "left_anti")
 
-    def standing(outcome: str) -> DataFrame:
-        rows = steps.where(F.col("outcome") == outcome)
-        return rows.join(followed, ["delivery_key", "step"], "left_anti")
 
+def next_steps(steps: DataFrame, receipts: DataFrame, settings: AlertSettings) -> DataFrame:
+    """Settle the ``unfinished`` steps that have a new receipt; optionally queue failed ones again."""
     changed = (
-        _with_last_receipt(standing("queued"), receipts)
+        _with_last_receipt(steps.where("outcome = 'queued'"), receipts, "delivery_key")
         .where("receipt IS NOT NULL AND NOT receipt.receipt_id <=> receipt_id")
-        .withColumns(
-            {
-                "outcome": _receipt_outcome(),
-                "receipt_id": F.col("receipt.receipt_id"),
-                "error_message": F.expr("IF(receipt.delivered, NULL, receipt.error_message)"),
-            }
-        )
+        .withColumns(_receipt_columns())
         .select(steps.columns)
     )
     if settings.retry_failed:
         again = {"outcome": F.lit("queued"), "error_message": F.lit(None)}
-        changed = changed.unionByName(standing("error").withColumns(again))
+        changed = changed.unionByName(steps.where("outcome = 'error'").withColumns(again))
     return changed.withColumns(
         {"step": F.col("step") + 1, "enqueued": F.col("outcome") == "queued"}
     )

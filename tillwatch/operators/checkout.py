@@ -1,5 +1,7 @@
 """Hourly checkout sales against their seasonal baselines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def _clock_hours(sheets: DataFrame) -> DataFrame:
 def with_flags(sheets: DataFrame, settings: CheckoutSettings = CheckoutSettings()) -> DataFrame:
     """Add each hour's ``deviation_pct`` from its monthly average, and its ``anomaly_flag``."""
     is_weak = f"today < {exact(settings.weak_ratio)} * avg_last_month AND {_is_busy(settings)}"
-    return sheets.selectExpr(
+    return sheets.drop("deviation_pct", "anomaly_flag").selectExpr(
         "*",
         """CAST(try_divide(100 * (today - avg_last_month), avg_last_month) AS DECIMAL(16, 1))
            AS deviation_pct""",
@@ -46,14 +48,14 @@ def with_flags(sheets: DataFrame, settings: CheckoutSettings = CheckoutSettings(
 
 
 def anomalous_hours(
-    sheets: DataFrame, settings: CheckoutSettings = CheckoutSettings()
+    sheets: DataFrame, settings: CheckoutSettings = CheckoutSettings(), sheet: Sequence[str] = SHEET
 ) -> DataFrame:
     """The flagged hours, each with its deviation written like ``+62.5%``."""
     return (
         with_flags(sheets, settings)
         .where("anomaly_flag != 'NORMAL'")
         .selectExpr(
-            *SHEET,
+            *sheet,
             "hour_label",
             "today",
             "avg_last_month",
@@ -69,16 +71,18 @@ def in_sheet_order(sheets: DataFrame) -> DataFrame:
     return sheets.orderBy(*SHEET, "hour_label")
 
 
-def dropout_runs(sheets: DataFrame, settings: CheckoutSettings = CheckoutSettings()) -> DataFrame:
+def dropout_runs(
+    sheets: DataFrame, settings: CheckoutSettings = CheckoutSettings(), sheet: Sequence[str] = SHEET
+) -> DataFrame:
     """Runs of consecutive dropout hours within each sheet, with the sales expected in them."""
     # A sheet is down to at most 24 rows by the time it is ordered.
-    position = F.row_number().over(Window.partitionBy(*SHEET).orderBy("hour"))
+    position = F.row_number().over(Window.partitionBy(*sheet).orderBy("hour"))
     return (
         _clock_hours(sheets.where(_is_dropout(settings)))
-        .groupBy(*SHEET, "hour")
+        .groupBy(*sheet, "hour")
         .agg(F.max("avg_last_month").alias("expected"))
         .withColumn("run", F.col("hour") - position)
-        .groupBy(*SHEET, "run")
+        .groupBy(*sheet, "run")
         .agg(
             F.min("hour").alias("first_hour"),
             F.max("hour").alias("last_hour"),

@@ -4,18 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import seconds_between
+from tillwatch.operators.lookup import skew_join
 from tillwatch.operators.ordered import top
 from tillwatch.operators.quantiles import exact_quantiles
 from tillwatch.session import checkpoint
 from tillwatch.vocabulary import SERIES
 
 
-def latest_attempts(log: DataFrame, verdicts: DataFrame, limit: int = 100) -> DataFrame:
-    """The latest delivery attempts, each with the verdict that it was about."""
+def with_verdicts(log: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The delivery attempts, each with the verdict that it was about."""
     about = verdicts.selectExpr(
         "id AS anomaly_id", "merchant_id", "alert_level", "anomaly_score", "ts AS anomaly_ts"
     )
-    attempts = log.join(about, "anomaly_id").select(*log.columns, *about.columns[1:])
+    joined = skew_join(log, about, ["anomaly_id"], spread_by="id")
+    return joined.select(*log.columns, *about.columns[1:])
+
+
+def latest(attempts: DataFrame, limit: int = 100) -> DataFrame:
+    """The latest attempts first, and those without a time last."""
     return top(attempts, [F.desc_nulls_last("sent_at"), F.desc("id")], limit, max_limit=500)
 
 

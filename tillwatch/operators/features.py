@@ -125,17 +125,3 @@ def ensemble_features(counts: DataFrame, auth_counts: DataFrame) -> DataFrame:
         .withColumns({**rates, **_time_of_week()})
         .selectExpr(*key, *(f"coalesce(double({name}), 0) AS {name}" for name in ENSEMBLE_FEATURES))
     )
-
-
-def recent_features(counts: DataFrame, auth_counts: DataFrame, finished: DataFrame) -> DataFrame:
-    """``ensemble_features`` that are right for the minutes after a merchant's ``finished`` ones.
-
-    Rows from before the frames of those minutes are dropped ahead of the first shuffle.
-    """
-    # Each partition sends on only its latest rows of a merchant, as the rank is limited.
-    age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("minute_ts")))
-    oldest_needed = finished.withColumn("age", age).where(F.col("age") == FEATURE_ROWS - 1)
-    horizon = Lookup(oldest_needed.selectExpr(*SERIES, "minute_ts AS horizon"), SERIES)
-    needed = "horizon IS NULL OR ts >= horizon"
-    recent = (horizon.attach(rows).where(needed) for rows in (counts, auth_counts))
-    return ensemble_features(*recent)

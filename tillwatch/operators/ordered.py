@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillwatch.session import checkpoint
 
 MAX_SLICE_ROWS = 1_000_000
+DAYS_PER_SEASON = 128
 
 
 def day_slices(time: str) -> list[str]:
@@ -46,11 +47,13 @@ def with_trailing(
 
     ``columns`` receives the ordered window and sets its own frames. A row deep enough in its
     slice is finished there. Only the first and last ``frame_rows - 1`` rows of each slice move on
-    to the next coarser one, where the first rows find their predecessors however far back.
+    to the next coarser one, where the first rows find their predecessors however far back. The
+    last ``slices`` must be numbers, and are gathered into seasons before the series is.
     """
     finished = []
     carried = rows.withColumn("_open", F.lit(True))
-    for slice_of in slices or day_slices(time):
+    slices = slices or day_slices(time)
+    for slice_of in [*slices, f"({slices[-1]}) DIV {DAYS_PER_SEASON}"]:
         window = Window.partitionBy(*keys, "_slice").orderBy(time)
         marked = carried.withColumn("_slice", F.expr(slice_of)).withColumns(
             {

@@ -129,16 +129,17 @@ def filled_status_means(counts: DataFrame) -> DataFrame:
     means = checkpoint(timestamp_means(counts))
     named = ", ".join(f"IF({status} IS NULL, NULL, '{status}')" for status in STATUSES)
     reported = means.selectExpr(*SERIES, f"explode(array(other_status, {named})) AS status")
-    others = (
-        means.where("other_status IS NOT NULL")
-        .groupBy(*SERIES, "ts")
-        .agg(F.expr("map_from_entries(collect_list((other_status, other_mean))) AS others"))
+    others = means.where("other_status IS NOT NULL").selectExpr(
+        *SERIES, "ts", "other_status AS status", "other_mean"
     )
-    timestamps = means.where("other_status IS NULL").join(others, [*SERIES, "ts"], "left")
     known = " ".join(f"WHEN '{status}' THEN {status}" for status in STATUSES)
-    mean_count = f"coalesce(CASE status {known} ELSE others[status] END, 0D) AS mean_count"
-    cells = Lookup(reported.dropna().distinct(), SERIES).attach(timestamps, "inner")
-    return cells.selectExpr(*SERIES, "ts", "status", mean_count)
+    cells = Lookup(reported.dropna().distinct(), SERIES).attach(
+        means.where("other_status IS NULL"), "inner"
+    )
+    key, is_known = [*SERIES, "ts", "status"], F.col("status").isin(*STATUSES)
+    of_known = cells.where(is_known).selectExpr(*key, f"CASE status {known} END AS mean_count")
+    of_others = cells.where(~is_known).select(key).join(others, key, "left")
+    return of_known.union(of_others).fillna(0.0, ["mean_count"])
 
 
 def mean_pivot_with_total(counts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import time_text
 from tillwatch.functions.evaluation import once
-from tillwatch.functions.json_text import object_fields, string_in
+from tillwatch.functions.json_text import is_whole, object_fields, string_in, written_values
 from tillwatch.operators.alerts import with_advice
 from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.rules import rule_verdicts, with_z_scores
@@ -31,15 +31,20 @@ ANSWER_COLUMNS = (
 
 def _counts_in(fields: str) -> Column:
     """The six counts: 0 if missing, and null unless a whole number that fits 31 bits."""
-    number = "try_cast(value AS DECIMAL(38, 28))"
-    return F.expr(
-        rf"""transform(array({", ".join(f"{fields}.{status}" for status in STATUSES)}), value ->
-            CASE WHEN value IS NULL THEN 0
-                 WHEN string(value) RLIKE r'\A[0-9]+\z' THEN try_cast(value AS INT)
-                 WHEN schema_of_variant(value) IN ('STRING', 'BOOLEAN') THEN NULL
-                 WHEN {number} >= 0 AND {number} = floor({number}) THEN try_cast({number} AS INT)
-            END)"""
-    )
+    names = F.lit(list(STATUSES))
+
+    def count(value: Column, position: Column) -> Column:
+        entries = F.map_entries(written_values("body"))
+        written = F.try_element_at(F.filter(entries, lambda it: it.key == names[position]), F.lit(-1))
+        number = value.try_cast("double")
+        return (
+            F.when(value.isNull(), 0)
+            .when(value.cast("string").rlike(r"\A[0-9]+\z"), value.try_cast("int"))
+            .when(F.schema_of_variant(value).isin("STRING", "BOOLEAN"), None)
+            .when((number >= 0) & is_whole(written.value), number.try_cast("int"))
+        )
+
+    return F.transform(F.array(*(f"{fields}.{status}" for status in STATUSES)), count)
 
 
 def validated(requests: DataFrame) -> DataFrame:

@@ -1,12 +1,17 @@
 """Alerts: their texts, their dispatch and what became of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.clock import moment
 from tillwatch.functions.messages import ADVICE_SENTENCES, rule_list
 from tillwatch.jobs import alerts as alert_jobs
+from tillwatch.jobs import lookups
 from tillwatch.operators import alerts, delivery_reports
 from tillwatch.plans.sql_parts import first_rows, json_object
+from tillwatch.plans.verdicts import search_anomalies
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import read_table
 from tillwatch.vocabulary import MANDATORY_RULES
@@ -27,10 +32,14 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_alert_queue(
-    spark: SparkSession, data_dir: str, min_level: str = "WARNING", limit: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    min_level: str = "WARNING",
+    limit: int = 50,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """The most urgent anomalies that nobody has been told about."""
-    return alerts.most_urgent(_verdicts(spark, data_dir), min_level, limit)
+    return lookups.queue(Store.at(spark, store_dir, data_dir), min_level, limit)
 
 
 PENDING_ALERT_QUEUE_SQL = first_rows(
@@ -166,7 +175,7 @@ def acknowledge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     alert_jobs.acknowledge(store)
     applied = store.read("acknowledgements").groupBy(F.col("anomaly_id").alias("id")).count()
     return (
-        alert_jobs.current_verdicts(store)
+        store.read("hybrid_verdicts")
         .join(applied, "id", "left")
         .selectExpr(
             "id",
@@ -190,10 +199,11 @@ LEFT JOIN (SELECT anomaly_id AS id, count(DISTINCT command_id) AS commands,
            FROM alert_commands WHERE kind = 'acknowledge' GROUP BY 1) USING (id)"""
 
 
-def notification_history(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+def notification_history(
+    spark: SparkSession, data_dir: str, limit: int = 100, store_dir: str | None = None
+) -> DataFrame:
     """The latest delivery attempts, with the verdict that each was about."""
-    log, verdicts = _log(spark, data_dir), _verdicts(spark, data_dir)
-    return delivery_reports.latest_attempts(log, verdicts, limit)
+    return lookups.history(Store.at(spark, store_dir, data_dir), limit)
 
 
 NOTIFICATION_HISTORY_SQL = first_rows(
@@ -233,3 +243,60 @@ FROM (SELECT *, (epoch_us((SELECT min(sent_at) FROM notification_log
                 AS waited
       FROM hybrid_verdicts v WHERE is_anomaly)
 GROUP BY 1, 2"""
+
+
+def settle_queued_deliveries(
+    spark: SparkSession, data_dir: str, now: str = "2026-03-12 00:00:00"
+) -> DataFrame:
+    """What became of each message that an earlier cycle queued, once new receipts are logged."""
+    store = Store.fresh(spark, data_dir)
+    queued = alert_jobs.queued_messages(store.read("alert_outbox"))
+    alert_jobs.settle_outbox(store, now)
+    receipts = store.read("settled_messages").select("message_id", "receipt_id")
+    logged = store.table("notification_log").added().drop("anomaly_id", "channel")
+    return queued.join(receipts.join(logged, "message_id"), "message_id", "left").selectExpr(
+        "message_id",
+        "anomaly_id",
+        "channel",
+        "coalesce(status, 'queued') AS outcome",
+        "receipt_id",
+        "error_message",
+        "id AS log_id",
+        "sent_at",
+    )
+
+
+def _what_operators_see(store: Store, stage: str, now: str) -> DataFrame:
+    def ids(listed: DataFrame) -> Column:
+        return listed.selectExpr("sort_array(collect_list(struct(place, id))).id").scalar()
+
+    def count(rows: DataFrame) -> Column:
+        return rows.selectExpr("count(*)").scalar()
+
+    hits = search_anomalies(store.spark, store.data_dir, store_dir=store.root)
+    attempts = lookups.attempts(store)
+    return lookups.stats(store).select(
+        F.lit(stage).alias("stage"),
+        "notified_count",
+        "pending_notifications",
+        ids(lookups.queue(store)).alias("queue_ids"),
+        ids(hits.where("notified_at IS NULL")).alias("unnotified_hits"),
+        count(lookups.history(store).where(F.col("sent_at") == moment(now))).alias("history_new"),
+        count(attempts).alias("attempts"),
+        count(attempts.where("status = 'error'")).alias("failed_attempts"),
+    )
+
+
+def serve_live_lookups(
+    spark: SparkSession, data_dir: str, now: str = "2026-03-12 00:00:00"
+) -> DataFrame:
+    """The operators' look-ups on one store, as acknowledgements, sends and a cycle change it."""
+    store = Store.fresh(spark, data_dir)
+    seen = [_what_operators_see(store, "start", now)]
+    alert_jobs.acknowledge(store)
+    seen.append(_what_operators_see(store, "acknowledged", now))
+    alert_jobs.send_requested(store, now=now)
+    seen.append(_what_operators_see(store, "sent", now))
+    alert_jobs.run_cycle(store, now=now)
+    seen.append(_what_operators_see(store, "dispatched", now))
+    return reduce(DataFrame.union, seen)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs import dashboards
+from tillwatch.jobs.checkout import review_files
 from tillwatch.operators import checkout
+from tillwatch.plans.ingest import BULK_LOAD_INPUTS_SQL, STACK_CHECKOUT_FILES_SQL
 from tillwatch.plans.sql_parts import exact_ratio
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import read_table
@@ -126,3 +128,33 @@ FROM (SELECT *, hour_ts - to_hours(row_number() OVER (PARTITION BY terminal_id O
                 AS run
       FROM ({_HOURLY_BASELINES}) WHERE today = 0 AND avg_last_month > 3)
 GROUP BY terminal_id, run"""
+
+
+def checkout_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed checkout file with its flagged hours, strongest spike and missed sales."""
+    return review_files(Store.fresh(spark, data_dir))
+
+
+CHECKOUT_END_TO_END_SQL = f"""
+WITH checkout_hours AS MATERIALIZED (
+    SELECT *, file_id AS terminal_id, 0 AS business_day FROM ({STACK_CHECKOUT_FILES_SQL})),
+flags AS ({CHECKOUT_FLAGS_SQL}),
+runs AS ({CHECKOUT_DROPOUT_RUNS_SQL})
+SELECT file_id, merchant_id, outcome, rows_loaded, coalesce(spikes, 0) AS spikes,
+       coalesce(dropouts, 0) AS dropouts, coalesce(weak, 0) AS below_normal,
+       hour_label AS top_spike_label, deviation_pct AS top_spike_pct,
+       coalesce(outages, 0) AS outages, coalesce(missed, 0)::DECIMAL(20, 2) AS missed_sales,
+       first_hour AS longest_outage_start, longest AS longest_outage_hours
+FROM ({BULK_LOAD_INPUTS_SQL}) JOIN landing_files USING (file_id, layout)
+LEFT JOIN (SELECT file_id, count(*) FILTER (anomaly_flag = 'SPIKE') AS spikes,
+                  count(*) FILTER (anomaly_flag = 'DROPOUT') AS dropouts,
+                  count(*) FILTER (anomaly_flag = 'BELOW_NORMAL') AS weak
+           FROM flags GROUP BY 1) USING (file_id)
+LEFT JOIN (SELECT DISTINCT ON (file_id) file_id, hour_label, deviation_pct FROM flags
+           WHERE anomaly_flag = 'SPIKE' AND deviation_pct IS NOT NULL
+           ORDER BY deviation_pct DESC, line_no) USING (file_id)
+LEFT JOIN (SELECT terminal_id AS file_id, count(*) AS outages, sum(missed_sales) AS missed,
+                  first(first_hour ORDER BY hours DESC, first_hour) AS first_hour,
+                  max(hours) AS longest
+           FROM runs GROUP BY 1) USING (file_id)
+WHERE layout = 'checkout'"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.jobs import minute_totals
+from tillwatch.jobs import lookups, minute_totals
 from tillwatch.operators import pivots, progress, rolling, volume_reports
 from tillwatch.plans.sql_parts import each, exact_ratio, first_rows, trailing_rows
 from tillwatch.sources.store import Store
@@ -99,10 +99,10 @@ def filter_status_counts(
     start: str | None = "2026-03-03 00:00:00",
     end: str | None = "2026-03-06 14:00:00",
     limit: int = 500,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """The newest raw counts of one status within a range of time."""
-    counts = read_table(spark, data_dir, "status_counts")
-    return volume_reports.newest_counts(counts, status, start, end, limit)
+    return lookups.counts(Store.at(spark, store_dir, data_dir), status, start, end, limit)
 
 
 _NEWEST_FIRST = "ts DESC NULLS LAST, merchant_id, status, tx_count, received_at"
@@ -114,17 +114,19 @@ FILTER_STATUS_COUNTS_SQL = first_rows(
 )
 
 
-def latest_status_counts(spark: SparkSession, data_dir: str, limit: int = 200) -> DataFrame:
+def latest_status_counts(
+    spark: SparkSession, data_dir: str, limit: int = 200, store_dir: str | None = None
+) -> DataFrame:
     """The newest raw count rows."""
-    return volume_reports.newest_counts(read_table(spark, data_dir, "status_counts"), limit=limit)
+    return lookups.counts(Store.at(spark, store_dir, data_dir), limit=limit)
 
 
 LATEST_STATUS_COUNTS_SQL = first_rows("*", "status_counts", _NEWEST_FIRST, 200)
 
 
-def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rows, total, mean, peak and time range of each status."""
-    return volume_reports.status_summary(read_table(spark, data_dir, "status_counts"))
+    return lookups.statuses(Store.at(spark, store_dir, data_dir))
 
 
 STATUS_SUMMARY_SQL = f"""

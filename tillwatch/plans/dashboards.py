@@ -2,19 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.jobs import dashboards
+from tillwatch.jobs import dashboards, views
 from tillwatch.operators.rolling import TREND_COLUMNS
 from tillwatch.plans.counts import MINUTE_ROLLING_AVERAGES_SQL, STATUS_SUMS
 from tillwatch.plans.sql_parts import each, exact_ratio
 from tillwatch.sources.store import Store
-from tillwatch.sources.tables import read_table
 
 
 def publish_monitoring_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the platform-wide minute views, and return what the two show side by side."""
-    dashboards.publish_views(read_table(spark, data_dir, "status_counts"))
-    averages = spark.table(dashboards.ROLLUPS_VIEW).select("minute_ts", *TREND_COLUMNS.values())
-    return spark.table(dashboards.PIVOT_VIEW).join(averages, "minute_ts")
+    views.publish(Store.fresh(spark, data_dir))
+    return views.side_by_side(spark)
 
 
 _PLATFORM_AVERAGE = "avg(#) OVER (ORDER BY minute_ts ROWS 59 PRECEDING) AS #_rolling_avg_60m"

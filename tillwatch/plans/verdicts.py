@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.jobs import lookups
 from tillwatch.operators import incidents, tuning, verdict_reports
 from tillwatch.plans.sql_parts import each, exact_ratio, first_rows, json_number, json_object
 from tillwatch.settings import HybridSettings
+from tillwatch.sources.store import Store
 from tillwatch.sources.tables import read_table
 from tillwatch.vocabulary import MODEL_LABELS, MODELS, RISK_STATUSES, SCORED_STATUSES
 
@@ -29,10 +31,11 @@ def search_anomalies(
     end: str | None = "2026-03-03 14:00:00",
     only_anomalies: bool = True,
     limit: int = 100,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """The highest-scoring hybrid anomalies of one level within a range of time."""
-    hybrid = _hybrid(spark, data_dir)
-    return verdict_reports.search(hybrid, level, start, end, only_anomalies, limit)
+    store = Store.at(spark, store_dir, data_dir)
+    return lookups.search(store, level, start, end, only_anomalies, limit)
 
 
 SEARCH_ANOMALIES_SQL = first_rows(
@@ -54,9 +57,9 @@ COMMANDED_VERDICTS_SQL = """
 SELECT * FROM hybrid_verdicts WHERE id IN (SELECT anomaly_id FROM alert_commands)"""
 
 
-def detection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def detection_stats(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The hybrid verdicts in one row: volumes, levels, scores, time range and notifications."""
-    return verdict_reports.detection_stats(_hybrid(spark, data_dir))
+    return lookups.stats(Store.at(spark, store_dir, data_dir))
 
 
 DETECTION_STATS_SQL = f"""

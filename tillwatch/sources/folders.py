@@ -1,8 +1,17 @@
 """The few file operations that Spark has no Python API for, on any Hadoop file system."""
 
+from contextlib import closing
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    modified: int
+    path: str
+    size: int
+
+
 class Folder:
     """A folder, which need not exist yet. Methods take paths relative to it."""
 
@@ -20,20 +29,30 @@ class Folder:
 
     def children(self, name: str = "") -> list[str]:
         """The names in a subfolder, if it exists."""
-        found = self._files.globStatus(self._at(f"{name}/*"))
-        if not found:
-            return []
-        # Fetched as one text, "{first,second}", since each path would take calls of its own.
-        paths = self._java.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
-        listing = self._java.org.apache.commons.lang3.ArrayUtils.toString(paths)
-        _, *names = listing.split(f"{paths[0].getParent().toString()}/")
-        return sorted(name_and_separator[:-1] for name_and_separator in names)
+        listed = self._files.listStatus(self._at(name)) if self.exists(name) else []
+        return sorted(status.getPath().getName() for status in listed)
+
+    def data_files(self) -> list[DataFile]:
+        """The files that Spark would read here, oldest first."""
+        found, waiting = [], [self._at("")] if self.exists() else []
+        while waiting:
+            for status in self._files.listStatus(waiting.pop()):
+                path = status.getPath()
+                if path.getName().startswith((".", "_")):
+                    continue
+                if status.isDirectory():
+                    waiting.append(path)
+                else:
+                    found.append(DataFile(status.getModificationTime(), str(path), status.getLen()))
+        return sorted(found)
 
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._at(name))
 
-    def touch(self, name: str) -> None:
-        self._files.create(self._at(name), False).close()
+    def write(self, name: str, text: str) -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._files.create(self._at(name), False)) as file:
+            file.writeBytes(text)
 
     def move(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._at(name), self._at(new_name)):

@@ -10,7 +10,11 @@ _MESSAGE = """delivery_key STRING, anomaly_id BIGINT, channel STRING, merchant_i
     ts TIMESTAMP_NTZ, alert_level STRING, anomaly_score DECIMAL(6, 3), subject STRING,
     body STRING"""
 
-_FILE_ORIGIN = "file_id BIGINT, line_no INT, file_name STRING"
+_DELIVERY_STEP = f"""{_MESSAGE}, step INT, command_id BIGINT, channel_no INT, outcome STRING,
+    enqueued BOOLEAN, receipt_id BIGINT, error_message STRING, handled_at TIMESTAMP_NTZ,
+    write_no BIGINT"""
+
+_FILE_ORIGIN = "file_id BIGINT, line_no BIGINT, file_name STRING"
 
 # The tables that the platform provides.
 INPUT_SCHEMAS = {
@@ -36,6 +40,8 @@ INPUT_SCHEMAS = {
         anomaly_id BIGINT, channels ARRAY<STRING>""",
     "delivery_receipts": """receipt_id BIGINT, anomaly_id BIGINT, channel STRING,
         received_at TIMESTAMP_NTZ, delivered BOOLEAN, error_message STRING""",
+    "alert_outbox": """message_id BIGINT, anomaly_id BIGINT, channel STRING,
+        queued_at TIMESTAMP_NTZ, state STRING""",
     "evaluation_requests": """request_id BIGINT, merchant_id BIGINT, received_at TIMESTAMP_NTZ,
         body STRING""",
     "landing_files": """file_id BIGINT, merchant_id BIGINT, file_name STRING, layout STRING,
@@ -50,6 +56,7 @@ _ADDED_COLUMNS = {
     "daily_operations": f"merchant_id BIGINT, {_FILE_ORIGIN}",
     "hybrid_verdicts": "mandatory_count INT, z_component DECIMAL(6, 3)",
     "ensemble_verdicts": "origin STRING, hybrid_id BIGINT, from_old_layout BOOLEAN",
+    "notification_log": "message_id BIGINT",
 }
 
 # The tables of a store. Any other table, such as a dashboard card, takes the schema of its rows.
@@ -58,15 +65,21 @@ STORE_SCHEMAS = {
     **{name: f"{INPUT_SCHEMAS[name]}, {added}" for name, added in _ADDED_COLUMNS.items()},
     "loaded_files": """file_id BIGINT, merchant_id BIGINT, file_name STRING, layout STRING,
         outcome STRING, first_bad_line INT""",
-    "deliveries": f"""{_MESSAGE}, step INT, command_id BIGINT, channel_no INT, outcome STRING,
-        enqueued BOOLEAN, receipt_id BIGINT, error_message STRING, handled_at TIMESTAMP_NTZ""",
+    "deliveries": _DELIVERY_STEP,
+    "open_deliveries": _DELIVERY_STEP,
     "outbox": f"{_MESSAGE}, queued_at TIMESTAMP_NTZ",
-    "handled_alerts": "anomaly_id BIGINT, handled_at TIMESTAMP_NTZ",
-    "acknowledgements": "command_id BIGINT, anomaly_id BIGINT, handled_at TIMESTAMP_NTZ",
+    "settled_messages": """message_id BIGINT, anomaly_id BIGINT, channel STRING, outcome STRING,
+        receipt_id BIGINT, error_message STRING, sent_at TIMESTAMP_NTZ""",
+    "handled_alerts": "anomaly_id BIGINT, handled_at TIMESTAMP_NTZ, write_no BIGINT",
+    "acknowledgements": """command_id BIGINT, anomaly_id BIGINT, handled_at TIMESTAMP_NTZ,
+        write_no BIGINT""",
+    "marks": "merchant_id BIGINT, ts TIMESTAMP_NTZ",
+    "times": "merchant_id BIGINT, ts TIMESTAMP_NTZ",
+    "minute_marks": "merchant_id BIGINT, minute_ts TIMESTAMP_NTZ",
     "command_errors": """command_id BIGINT, requested_at TIMESTAMP_NTZ, anomaly_id BIGINT,
         reason STRING""",
     "minute_totals": f"""merchant_id BIGINT, minute_ts TIMESTAMP_NTZ, {_STATUS_SUMS},
-        batches INT, last_received_at TIMESTAMP_NTZ""",
+        batches INT, last_received_at TIMESTAMP_NTZ, minute_day DATE""",
     "closed_minutes": f"merchant_id BIGINT, minute_ts TIMESTAMP_NTZ, {_STATUS_SUMS}",
     "rolling_features": """merchant_id BIGINT, minute_ts TIMESTAMP_NTZ,
         denied_rolling_avg_60m DOUBLE, failed_rolling_avg_60m DOUBLE,
@@ -92,4 +105,15 @@ STORE_SCHEMAS = {
         alert_level STRING""",
     "checkout_report": """terminal_id BIGINT, business_day DATE, hour_label STRING, today INT,
         avg_last_month DECIMAL(10, 2), deviation_label STRING, anomaly_flag STRING""",
+    "flagged_hours": """file_id BIGINT, line_no INT, hour_label STRING, today INT, yesterday INT,
+        same_day_last_week INT, avg_last_week DECIMAL(10, 2), avg_last_month DECIMAL(10, 2),
+        deviation_pct DECIMAL(16, 1), anomaly_flag STRING""",
+    "sheet_anomalies": """file_id BIGINT, hour_label STRING, today INT,
+        avg_last_month DECIMAL(10, 2), deviation_label STRING, anomaly_flag STRING""",
+    "sheet_outages": """file_id BIGINT, first_hour INT, last_hour INT, hours INT,
+        missed_sales DECIMAL(20, 2)""",
+    "sheet_conclusions": """file_id BIGINT, merchant_id BIGINT, outcome STRING, rows_loaded BIGINT,
+        spikes BIGINT, dropouts BIGINT, below_normal BIGINT, top_spike_label STRING,
+        top_spike_pct DECIMAL(16, 1), outages BIGINT, missed_sales DECIMAL(20, 2),
+        longest_outage_start INT, longest_outage_hours INT""",
 }

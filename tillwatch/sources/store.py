@@ -11,19 +11,22 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.operators.alerts import with_handled, with_settled
 from tillwatch.operators.ordered import numbered
 from tillwatch.session import fresh_folder, run_together
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.schemas import INPUT_SCHEMAS, STORE_SCHEMAS
 from tillwatch.sources.tables import table_path
 
-_COMMITS = "_commits"
+COMMITS = "_commits"
+PUBLISHED = "published"
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _LABEL = re.compile(r"[A-Za-z0-9-]+")
 _BATCH = re.compile(r"batch=(?P<number>\d+)_(?P<label>.+)_over(?P<start>\d+)-(?P<stop>\d+)_\w+")
@@ -38,6 +41,17 @@ class Batch(NamedTuple):
     path: str
 
 
+class Changes(NamedTuple):
+    """The ``rows`` that a table gained, or None, and the ``position`` to ask from next time.
+
+    If the table was rewritten meanwhile, the rows are the ``whole`` of it.
+    """
+
+    rows: DataFrame | None
+    position: str
+    whole: bool
+
+
 class Table:
     """A table of the store."""
 
@@ -47,11 +61,11 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema and StructType.fromDDL(schema)
-        self._base = base
+        self.base = base
 
     def history(self) -> list[Batch]:
         """Every committed write, oldest first."""
-        names = filter(None, map(_BATCH.fullmatch, self.folder.children(_COMMITS)))
+        names = filter(None, map(_BATCH.fullmatch, self.folder.children(COMMITS)))
         return [
             Batch(
                 int(name["number"]),
@@ -65,8 +79,8 @@ class Table:
     def current(self) -> list[Batch]:
         """The batches that make up the table now."""
         batches = self.history()
-        if self._base and Folder(self.spark, self._base).exists():
-            batches.insert(0, Batch(0, "base", range(0), self._base))
+        if self.base and Folder(self.spark, self.base).exists():
+            batches.insert(0, Batch(0, "base", range(0), self.base))
         retired = [batch.supersedes for batch in batches if batch.supersedes]
         return [batch for batch in batches if not any(batch.number in span for span in retired)]
 
@@ -78,6 +92,35 @@ class Table:
     def labels(self) -> set[str]:
         return {batch.label for batch in self.history()}
 
+    def last_label(self) -> str:
+        return history[-1].label if (history := self.history()) else ""
+
+    def generation(self) -> int:
+        """The number of the last write that replaced the table, or 0."""
+        return max((batch.number for batch in self.history() if 0 in batch.supersedes), default=0)
+
+    def changes(self, since: str = "") -> Changes:
+        """The batches committed and the input files added after a position. No row is read."""
+        batches = self.current()
+        written = [batch for batch in batches if batch.number > 0]
+        files = Folder(self.spark, self.base).data_files() if written != batches else []
+
+        def digest(count: int) -> str:
+            return sha256(repr(files[:count]).encode()).hexdigest()[:12]
+
+        position = f"{written[-1].number if written else 0}-{len(files)}-{digest(len(files))}"
+        last_batch, file_count, seen = (since or "0-0-none").split("-")
+        later = [batch for batch in written if batch.number > int(last_batch)]
+        if seen != digest(int(file_count)) or any(batch.supersedes for batch in later):
+            later, file_count, whole = written, 0, True
+        else:
+            whole = False
+        new_files = [file.path for file in files[int(file_count) :]]
+        if not (whole or later or new_files):
+            return Changes(None, position, whole)
+        rows = self._scan(new_files).union(self.read(later)) if new_files else self.read(later)
+        return Changes(rows, position, whole)
+
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The table as it is now, or just some of its batches. Later writes do not show."""
         batches = self.current() if batches is None else batches
@@ -86,6 +129,8 @@ class Table:
             parts.append(self._scan(written, basePath=self.folder.path))
         if parts:
             return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if self.folder.exists(PUBLISHED):
+            return self._scan([f"{self.folder.path}/{PUBLISHED}"], recursiveFileLookup="true")
         if self.folder.exists("_spark_metadata"):
             # Written by Spark's streaming file sink, which keeps its own record of commits.
             return self._scan([self.folder.path])
@@ -114,7 +159,7 @@ class Table:
         """The rows that jobs wrote, without those that the table started with."""
         return self.read([batch for batch in self.current() if batch.number > 0])
 
-    def _next_number(self) -> int:
+    def next_number(self) -> int:
         return max((batch.number for batch in self.history()), default=0) + 1
 
     @contextmanager
@@ -124,11 +169,25 @@ class Table:
         if label and not _LABEL.fullmatch(label):
             raise ValueError(f"a label has only letters, digits and hyphens, unlike {label!r}")
         name = (
-            f"batch={self._next_number():09}_{label or token}"
+            f"batch={self.next_number():09}_{label or token}"
             f"_over{supersedes.start}-{supersedes.stop}_{token}"
         )
         yield f"{self.folder.path}/{name}"
-        self.folder.touch(f"{_COMMITS}/{name}")
+        self.folder.write(f"{COMMITS}/{name}", name)
+
+    def note(self, label: str) -> None:
+        """Commit nothing but a label, unless it is the last one already."""
+        if label != self.last_label():
+            with self.new_batch(label):
+                pass
+
+    def publish(self, rows: DataFrame, label: str) -> None:
+        """Add rows once per label, by one rename, so that a stream of the files sees all or none."""
+        if not self.folder.exists(f"{PUBLISHED}/{label}"):
+            staged = f"staged-{uuid.uuid4().hex}"
+            self._conform(rows).write.parquet(f"{self.folder.path}/{staged}")
+            self.folder.make(PUBLISHED)
+            self.folder.move(staged, f"{PUBLISHED}/{label}")
 
     def append(
         self,
@@ -149,7 +208,7 @@ class Table:
         self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Make ``rows`` the whole table, in one step."""
-        self.append(rows, label, range(self._next_number()), partition_by)
+        self.append(rows, label, range(self.next_number()), partition_by)
 
     def compact(self) -> None:
         """Fold the written batches into one, so that reads open fewer files."""
@@ -158,9 +217,14 @@ class Table:
             self.append(self.read(written), supersedes=range(1, written[-1].number + 1))
 
     def with_new_ids(self, rows: DataFrame) -> DataFrame:
-        """Give each row an ``id`` above any in the table."""
-        [highest] = self.read().select(F.max("id")).first()
-        return numbered(rows, "id", start=(highest or 0) + 1)
+        """Give each row an ``id`` above any in the table, reading only the ids that are new."""
+        counter = Table(self.spark, f"{self.folder.path}/_ids")
+        since, _, highest = counter.last_label().rpartition("-")
+        new, position, _ = self.changes(since)
+        latest = None if new is None else new.select(F.max("id")).first()[0]
+        highest = max(int(highest or 0), latest or 0)
+        counter.note(f"{position}-{highest}")
+        return numbered(rows, "id", start=highest + 1)
 
 
 class Store:
@@ -180,16 +244,64 @@ class Store:
         """A new store in the session's shared folder."""
         return cls(spark, fresh_folder(spark), data_dir)
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None, data_dir: str) -> "Store":
+        """The store under ``root``, or without one the input tables as no job has changed them."""
+        return cls(spark, root, data_dir) if root else cls.fresh(spark, data_dir)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> Table:
         starts_as_input = self.data_dir and name in INPUT_SCHEMAS
         base = table_path(self.data_dir, name) if starts_as_input else None
-        return Table(self.spark, self.path(name), STORE_SCHEMAS.get(name), base)
+        schema = STORE_SCHEMAS.get(name.rpartition("/")[2])
+        return Table(self.spark, self.path(name), schema, base)
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        """A table as it is now, with the updates that are recorded beside it applied."""
+        rows = self.table(name).read()
+        if name == "hybrid_verdicts":
+            return self.with_notified(rows)
+        if name == "alert_outbox":
+            return with_settled(rows, self.read("settled_messages"))
+        return rows
+
+    def handled(self) -> DataFrame:
+        """Every write of a verdict's ``notified_at``, by an alert or an acknowledgement."""
+        acknowledged = self.read("acknowledgements")
+        return self.read("handled_alerts").unionByName(acknowledged, allowMissingColumns=True)
+
+    def with_notified(self, verdicts: DataFrame) -> DataFrame:
+        """Hybrid verdicts with ``notified_at`` brought up to date."""
+        written = any(self.table(name).history() for name in ("handled_alerts", "acknowledgements"))
+        return with_handled(verdicts, self.handled()) if written else verdicts
+
+    @contextmanager
+    def unread(self, name: str, reader: str) -> Iterator[DataFrame | None]:
+        """The rows of a table that ``reader`` has not dealt with, or None if there are none.
+
+        They count as dealt with if the block succeeds. After a failure, or a rewrite of the table,
+        they come again, so the block must be safe to repeat.
+        """
+        bookmark = self.table(f"bookmarks/{reader}/{name}")
+        changes = self.table(name).changes(bookmark.last_label())
+        yield changes.rows
+        bookmark.note(changes.position)
+
+    def summary(
+        self, name: str, source: str, condense: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """``condense`` of a whole table, kept as the table ``name`` and updated from what is new.
+
+        Condensing the last result together with the new rows must give the same as starting afresh.
+        """
+        table = self.table(name)
+        new, position, whole = self.table(source).changes(table.last_label().partition("-")[2])
+        if new is not None:
+            rows = new if whole else table.read().union(new.select(table.schema.names))
+            table.replace(condense(rows), f"{table.next_number()}-{position}")
+        return table.read()
 
     def replace_all(self, contents: Mapping[str, DataFrame]) -> None:
         """Replace several tables, side by side."""
@@ -203,8 +315,7 @@ class Store:
         others catch up, so that a stop between two writes neither loses nor repeats any.
         """
         target, origin = self.table(name), self.table(source)
-        done, history = target.labels(), origin.history()
-        restarted = max((batch.number for batch in history if 0 in batch.supersedes), default=0)
-        for batch in history:
+        done, restarted = target.labels(), origin.generation()
+        for batch in origin.history():
             if batch.number > restarted and not batch.supersedes and batch.label not in done:
                 target.append(derive(origin.read([batch])), batch.label)

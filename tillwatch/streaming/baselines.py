@@ -2,7 +2,7 @@
 
 A late row changes the average of its timestamp, so the sums behind every average are kept in
 ``status_tallies``. A batch recomputes only the merchant days that it touches, as
-``daily_moments``; the baselines are then pooled from one row per merchant, day and status.
+``daily_moments``; those merchants' baselines are then pooled from one row per day and status.
 """
 
 from pyspark.sql import DataFrame
@@ -66,7 +66,11 @@ def absorb_batch(store: Store, counts: DataFrame, batch_no: int) -> None:
     days = [day for [day] in touched.table.select("day").distinct().collect()]
     revised = _daily_moments(touched.attach(tallies.read().where(F.col("day").isin(days)), "semi"))
     moments.append(revised.withColumn("revision", F.lit(batch_no)), label)
-    store.table("status_baselines").replace(_baselines(moments.read()), label)
+    merchants = Lookup(touched.table.select(*SERIES).distinct(), SERIES)
+    stored = store.table("status_baselines")
+    pooled = _baselines(merchants.attach(moments.read(), "left_semi"))
+    unchanged = merchants.attach(stored.read(), "left_anti")
+    stored.replace(pooled.union(unchanged.select(pooled.columns)) if batch_no else pooled, label)
 
 
 def track_baselines(counts: DataFrame, store: Store) -> list[Stage]:

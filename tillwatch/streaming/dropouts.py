@@ -11,9 +11,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tillwatch.functions.clock import EPOCH, as_instant
 from tillwatch.functions.numbers import exact
 from tillwatch.operators.checkout import MONTH_DAYS
-from tillwatch.settings import CheckoutSettings
+from tillwatch.settings import CheckoutSettings, StreamSettings
 from tillwatch.sources.store import Store
-from tillwatch.streaming.arrival_clock import LATENESS, on_time
+from tillwatch.streaming.arrival_clock import Periods
 from tillwatch.streaming.stages import Stage, follow_table, into_table
 
 _HOUR_MS = 3_600_000
@@ -64,19 +64,16 @@ def watch_terminals(
     sales: DataFrame,
     store: Store,
     settings: CheckoutSettings = CheckoutSettings(),
-    lateness: str = LATENESS,
+    waits: StreamSettings = StreamSettings(),
 ) -> list[Stage]:
     """Close hourly sales, and append to ``dropout_alarms`` as soon as a busy hour stayed empty.
 
     An hour is checked once any terminal has closed it or a later one, so a terminal that falls
-    silent for good keeps raising alarms until its past sales have faded.
+    silent for good keeps raising alarms until its past sales have faded. Uploads that are not
+    counted go to ``late_sales``.
     """
-    hourly = (
-        on_time(sales, store, "hour_ts", "1 hour", lateness)
-        .groupBy("terminal_id", "hour_ts", "deadline")
-        .agg(F.expr("coalesce(sum(sale_count), 0) AS sales"))
-        .drop("deadline")
-    )
+    sold = F.expr("coalesce(sum(sale_count), 0) AS sales")
+    hours = Periods("closed_hours", "late_sales", ["terminal_id"], "hour_ts", "1 hour", [sold])
     alarms = (
         follow_table(store, "closed_hours")
         .withColumn("started", as_instant("hour_ts"))
@@ -93,4 +90,4 @@ def watch_terminals(
         )
         .where(f"expected_sales > {exact(settings.busy_sales)}")
     )
-    return [into_table(hourly, store, "closed_hours"), into_table(alarms, store, "dropout_alarms")]
+    return [hours.stage({"sales": sales}, store, waits), into_table(alarms, store, "dropout_alarms")]

@@ -28,11 +28,7 @@ def load_files(
     """Append each good file to the table of its layout, and each bad one to ``rejected_files``."""
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        faulty = landing.faulty_files(batch, layouts)
-        tables = {
-            landing.LAYOUTS[layout].table: landing.accepted_rows(batch, layout, faulty)
-            for layout in layouts
-        }
+        tables, faulty = landing.sift({name: landing.checked_rows(batch, name) for name in layouts})
         tables["rejected_files"] = faulty.attach(batch, "inner")
         _append_all(store, tables, f"files-{batch_no}")
 

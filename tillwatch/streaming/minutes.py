@@ -10,35 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillwatch.functions.numbers import share
-from tillwatch.operators.features import (
-    AUTH_FEATURES,
-    FEATURE_ROWS,
-    TRAILING_DEVIATIONS,
-    TRAILING_MEANS,
-)
+from tillwatch.operators.features import FEATURE_ROWS, TRAILING_DEVIATIONS, TRAILING_MEANS
 from tillwatch.operators.pivots import count_sum, status_sums, with_auth_rates
 from tillwatch.operators.rolling import TREND_COLUMNS, TREND_ROWS
+from tillwatch.settings import StreamSettings
 from tillwatch.sources.schemas import STORE_SCHEMAS
 from tillwatch.sources.store import Store
-from tillwatch.streaming.arrival_clock import LATENESS, left_out, on_time
+from tillwatch.streaming.arrival_clock import Periods
 from tillwatch.streaming.stages import Stage, follow_table, into_table
 from tillwatch.vocabulary import SERIES, TREND_STATUSES, WATCHED_AUTH_CODES
 
-_OPEN_MINUTE = (*SERIES, "minute_ts", "deadline")
 _REMEMBERED = [*TREND_STATUSES, "total_count"]
 
 
-def _closing_stage(counts: DataFrame, store: Store, lateness: str) -> Stage:
-    minutes = on_time(counts, store, "minute_ts", "1 minute", lateness).groupBy(*_OPEN_MINUTE)
-    return into_table(minutes.agg(*status_sums()).drop("deadline"), store, "closed_minutes")
-
-
-def close_minutes(counts: DataFrame, store: Store, lateness: str = LATENESS) -> list[Stage]:
+def close_minutes(
+    counts: DataFrame, store: Store, settings: StreamSettings = StreamSettings()
+) -> list[Stage]:
     """Write each minute's totals to ``closed_minutes``, and other rows to ``late_counts``."""
-    return [
-        _closing_stage(counts, store, lateness),
-        into_table(left_out(counts, "1 minute", lateness), store, "late_counts"),
-    ]
+    minutes = Periods("closed_minutes", "late_counts", SERIES, "minute_ts", "1 minute", status_sums())
+    return [minutes.stage({"status": counts}, store, settings)]
 
 
 def _deviations(frames: np.ndarray) -> np.ndarray:
@@ -71,7 +61,7 @@ def _extend_frames(
 
 
 def track_rolling_features(
-    counts: DataFrame, store: Store, lateness: str = LATENESS
+    counts: DataFrame, store: Store, settings: StreamSettings = StreamSettings()
 ) -> list[Stage]:
     """Append trailing means and deviations to ``rolling_features`` as minutes close.
 
@@ -89,45 +79,35 @@ def track_rolling_features(
             GroupStateTimeout.NoTimeout,
         )
     )
-    closing = _closing_stage(counts, store, lateness)
-    return [closing, into_table(features, store, "rolling_features")]
+    return [*close_minutes(counts, store, settings), into_table(features, store, "rolling_features")]
+
+
+def _rates(per_code: DataFrame) -> DataFrame:
+    minutes = per_code.groupBy(*SERIES, "minute_ts").agg(
+        F.expr("bool_or(feed = 'status') AS has_status"),
+        F.expr("bool_or(feed = 'auth') AS has_auth"),
+        count_sum("feed = 'status'").alias("total_count"),
+        F.sum("denied").alias("denied"),
+        F.count("auth_code").alias("distinct_auth_codes"),
+        count_sum("feed = 'auth'").alias("total_auth"),
+        *(count_sum(f"auth_code = '{code}'").alias(f"auth_{code}") for code in WATCHED_AUTH_CODES),
+    )
+    rates = with_auth_rates(minutes.where("has_status"))
+    return rates.withColumn("denial_rate", share("denied", "total_count"))
 
 
 def match_auth_rates(
-    counts: DataFrame, auth_counts: DataFrame, store: Store, lateness: str = LATENESS
+    counts: DataFrame,
+    auth_counts: DataFrame,
+    store: Store,
+    settings: StreamSettings = StreamSettings(),
 ) -> list[Stage]:
     """Write each minute's denial rate beside its authorisation rates to ``minute_rates``.
 
-    Both feeds add to one open row per minute, which takes one state store instead of a join's
-    six. The slower feed's clock decides when that row closes. Spark saves only that clock, so
-    after a restart each feed has to deliver a row, or a heartbeat come, before more minutes close.
+    The slower feed's clock decides when a minute closes. Rows that are not counted go to
+    ``unmatched_counts``.
     """
-    status_rows, auth_rows = (
-        on_time(feed, store, "minute_ts", "1 minute", lateness) for feed in (counts, auth_counts)
-    )
-    minutes = (
-        status_rows.withColumn("is_auth", F.lit(False))
-        .unionByName(auth_rows.withColumn("is_auth", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*_OPEN_MINUTE)
-        .agg(
-            F.expr("bool_or(NOT is_auth) AS has_status"),
-            F.expr("bool_or(is_auth) AS has_auth"),
-            count_sum("NOT is_auth").alias("total_count"),
-            count_sum("status = 'denied'").alias("denied"),
-            F.expr("bigint(size(collect_set(auth_code))) AS distinct_auth_codes"),
-            count_sum("is_auth").alias("total_auth"),
-            *(
-                count_sum(f"auth_code = '{code}'").alias(f"auth_{code}")
-                for code in WATCHED_AUTH_CODES
-            ),
-        )
-    )
-    rates = with_auth_rates(minutes.where("has_status")).select(
-        *SERIES,
-        "minute_ts",
-        "total_count",
-        share("denied", "total_count").alias("denial_rate"),
-        "has_auth",
-        *AUTH_FEATURES,
-    )
-    return [into_table(rates, store, "minute_rates")]
+    sums = [count_sum().alias("tx_count"), count_sum("status = 'denied'").alias("denied")]
+    keys = [*SERIES, "feed", "auth_code"]
+    minutes = Periods("minute_rates", "unmatched_counts", keys, "minute_ts", "1 minute", sums, _rates)
+    return [minutes.stage({"status": counts, "auth": auth_counts}, store, settings)]
