@@ -33,6 +33,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Clocks there skip an hour on 2026-03-08, which must not move any stored time.
             "spark.sql.session.timeZone": "America/New_York",

@@ -136,7 +136,9 @@ def test_acknowledgements_apply_once_and_keep_alerts_from_going_out(store_of):
 
 
 def test_the_later_write_of_the_notified_time_wins(store_of):
-    store = store_of(hybrid_verdicts=[verdict(1)], alert_commands=[(1, at(5), "acknowledge", 1, None)])
+    store = store_of(
+        hybrid_verdicts=[verdict(1)], alert_commands=[(1, at(5), "acknowledge", 1, None)]
+    )
     alerts.dispatch(store, now=at(10))
     alerts.acknowledge(store)
     assert notified(store) == [at(5)]
@@ -185,7 +187,9 @@ def test_look_ups_follow_each_stage(spark, store_of):
         hybrid_verdicts=VERDICTS,
         alert_commands=commands,
         delivery_receipts=RECEIPTS,
-        notification_log=[(70, 4, "email", "sent", at(1), None), (71, 404, "x", "error", None, None)],
+        notification_log=[
+            (70, 4, "email", "sent", at(1), None), (71, 404, "x", "error", None, None)
+        ],
     )
     assert rows_of(serve_live_lookups(spark, store.data_dir)) == [
         ("acknowledged", 2, 2, [1, 3], [3], 0, 1, 0),

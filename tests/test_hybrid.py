@@ -199,7 +199,9 @@ def test_a_stream_runs_a_cycle_for_each_batch(spark, store_of):
 def test_history_files_give_the_model_of_the_same_counts(store_of, tmp_path):
     rows = [*traffic(1, range(40)), *spike(1, 40)]
     # A made-up upload, with its columns in another order.
-    lines = ["count,timestamp,status", *(f"{n},{ts},{status}" for _, ts, status, n, _ in rows[::-1])]
+    lines = [
+        "count,timestamp,status", *(f"{n},{ts},{status}" for _, ts, status, n, _ in rows[::-1])
+    ]
     upload = (1, 1, "history.csv", "status", at(50), "\n".join([*lines, "?"]))
     store = store_of(landing_files=[upload], status_counts=rows)
 

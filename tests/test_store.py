@@ -140,7 +140,9 @@ def test_a_file_of_many_splits_loads_in_order_or_is_rejected_whole(spark, store_
 def test_checkout_files_are_concluded_once_despite_a_stop_at_any_stage(store_of):
     hours = [(9, 20), (8, 20), (10, 0), (12, 0), (13, 0), (15, 4), (20, 0), (21, 0)]
     sheet = "\n".join(["header", *(f"{hour:02}h,{today},1,1,1,10" for hour, today in hours)])
-    files = [(no, 7, "a.csv", "checkout", at(0), text) for no, text in enumerate([sheet, "a\nb", ""])]
+    files = [
+        (no, 7, "a.csv", "checkout", at(0), text) for no, text in enumerate([sheet, "a\nb", ""])
+    ]
     store = store_of(landing_files=[*files, upload(9)])
 
     for table in ("checkout_hours", "flagged_hours", "sheet_outages", "sheet_conclusions"):

@@ -47,7 +47,9 @@ DASHBOARDS = {
     "ensemble": dashboards.refresh_ensemble,
     "checkout": dashboards.refresh_checkout_report,
 }
-LOOKUPS = (lookups.search, lookups.queue, lookups.stats, lookups.history, lookups.counts, lookups.statuses)
+LOOKUPS = (
+    lookups.search, lookups.queue, lookups.stats, lookups.history, lookups.counts, lookups.statuses
+)
 
 
 def _answer_requests(
@@ -214,7 +216,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--before", required=True, help="the first day that is not complete yet")
 
     job("hybrid-history", "fit the hybrid detector", hybrid.detect_history, HybridSettings)
-    sub = command("hybrid-fit", "fit and save it from history files", _fit_from_files, HybridSettings)
+    sub = command(
+        "hybrid-fit", "fit and save it from history files", _fit_from_files, HybridSettings
+    )
     sub.add_argument("--model", required=True, help="an unused folder for the model")
     sub.add_argument("--drop-folder", help="read layout=status/merchant_id=*/*.csv from here")
     sub = command(
@@ -234,14 +238,18 @@ def build_parser() -> argparse.ArgumentParser:
     job("alert-cycle", "log receipts and dispatch pending alerts", alerts.run_cycle, AlertSettings)
     job("apply-commands", "carry out operators' commands", alerts.apply_commands, AlertSettings)
     job("settle", "log the answered messages of alert_outbox", alerts.settle_outbox)
-    job("checkout", "go from checkout files to conclusions", checkout.review_files, CheckoutSettings)
+    job(
+        "checkout", "go from checkout files to conclusions", checkout.review_files, CheckoutSettings
+    )
     job("monitor", "go from landed files to alerts", monitor.run, HybridSettings, AlertSettings)
     sub = command("dashboards", "refresh the card tables", _refresh)
     sub.add_argument("--only", nargs="+", choices=DASHBOARDS, default=list(DASHBOARDS))
     command("compact", "fold a table's batches into one", _compact).add_argument("table")
 
     for lookup in LOOKUPS:
-        sub = command(lookup.__name__, lookup.__doc__.lower().rstrip("."), partial(_look_up, lookup))
+        sub = command(
+            lookup.__name__, lookup.__doc__.lower().rstrip("."), partial(_look_up, lookup)
+        )
         _add_options(sub, _defaults(lookup))
     command("sql", "query the monitoring views", _query_views).add_argument("statement")
     sub = command("drill", "inject a spike per merchant and wait for the workers' alerts", _drill)

@@ -50,11 +50,15 @@ def review_files(store: Store, settings: CheckoutSettings = CheckoutSettings())
 
     def concluded(listed: DataFrame) -> DataFrame:
         new = Lookup(sheets(listed).select(_FILE), _FILE)
-        found = (new.attach(store.read(of), "left_semi") for of in ("flagged_hours", "sheet_outages"))
+        found = (
+            new.attach(store.read(of), "left_semi") for of in ("flagged_hours", "sheet_outages")
+        )
         return _conclusions(sheets(listed), *found)
 
     def stage(name: str, source: str, derive, *arguments) -> None:
-        store.catch_up(name, source, lambda rows: derive(rows, *arguments).sortWithinPartitions(_FILE))
+        store.catch_up(
+            name, source, lambda rows: derive(rows, *arguments).sortWithinPartitions(_FILE)
+        )
 
     ingest.load_new_files(store, layouts=("checkout",))
     stage("flagged_hours", "loaded_files", flagged)

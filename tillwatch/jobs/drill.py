@@ -28,7 +28,7 @@ SPIKE = {
 
 
 class Drill:
-    """Appends a spike to ``status_counts``, a minute after each merchant's latest count or verdict."""
+    """Appends a spike to the counts, a minute after each merchant's latest count or verdict."""
 
     def __init__(self, store: Store):
         self.store = store

@@ -49,7 +49,11 @@ def history(store: Store, limit: int = 100) -> DataFrame:
 
 
 def counts(
-    store: Store, status: str | None = None, start: Bound = None, end: Bound = None, limit: int = 500
+    store: Store,
+    status: str | None = None,
+    start: Bound = None,
+    end: Bound = None,
+    limit: int = 500,
 ) -> DataFrame:
     """The newest raw counts, optionally of one status and range of time."""
     return volume_reports.newest_counts(_public(store, "status_counts"), status, start, end, limit)

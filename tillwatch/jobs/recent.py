@@ -66,7 +66,8 @@ def gaps_among(store: Store, hybrid: DataFrame) -> DataFrame:
 
     at_hand = store.summary("recent/ensemble_verdicts/times", "ensemble_verdicts", newest)
     missing = checkpoint(gaps(hybrid, at_hand))
-    oldest = newest(at_hand).where(F.col("age") == TIMES_AT_HAND).selectExpr(*SERIES, "ts AS oldest")
-    if Lookup(oldest, SERIES).attach(missing, "inner").where("ts < oldest").isEmpty():
+    oldest = newest(at_hand).where(F.col("age") == TIMES_AT_HAND)
+    reach = Lookup(oldest.selectExpr(*SERIES, "ts AS oldest"), SERIES)
+    if reach.attach(missing, "inner").where("ts < oldest").isEmpty():
         return missing
     return gaps(missing, store.read("ensemble_verdicts"))

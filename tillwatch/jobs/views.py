@@ -78,7 +78,8 @@ def publish(store: Store) -> None:
     # SQL cannot read folders that do not exist yet. This empty batch is never committed.
     table.folder.make(COMMITS)
     table.read([]).write.parquet(f"{table.folder.path}/batch=empty", mode="ignore")
-    for name, query in {PIVOT_VIEW: _pivot(_current_counts(table)), ROLLUPS_VIEW: _rollups()}.items():
+    queries = {PIVOT_VIEW: _pivot(_current_counts(table)), ROLLUPS_VIEW: _rollups()}
+    for name, query in queries.items():
         store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
 
 

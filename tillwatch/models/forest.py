@@ -154,9 +154,13 @@ class IsolationForest:
         first, pair = F.col("first_tree"), [*keys, "tree_no"]
         candidates = (
             rows.where(is_offered(keys, size, trees, seed))
-            .select(*keys, "features", _first_tree(keys, size, seed).cast("int").alias("first_tree"))
+            .select(
+                *keys, "features", _first_tree(keys, size, seed).cast("int").alias("first_tree")
+            )
             .withColumn("tree_no", F.explode(F.sequence(first, F.lit(trees - 1))))
-            .where((F.col("tree_no") == first) | drawn(lottery(pair, seed), _candidate_chance(size)))
+            .where(
+                (F.col("tree_no") == first) | drawn(lottery(pair, seed), _candidate_chance(size))
+            )
             .select("tree_no", lottery(pair, seed + 1).alias("ticket"), "features")
         )
         nodes = candidates.groupBy("tree_no").applyInArrow(

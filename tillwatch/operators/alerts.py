@@ -195,7 +195,7 @@ def unfinished(steps: DataFrame, settings: AlertSettings) -> DataFrame:
 
 
 def next_steps(steps: DataFrame, receipts: DataFrame, settings: AlertSettings) -> DataFrame:
-    """Settle the ``unfinished`` steps that have a new receipt; optionally queue failed ones again."""
+    """Settle the ``unfinished`` steps with a new receipt; optionally queue failed ones again."""
     changed = (
         _with_last_receipt(steps.where("outcome = 'queued'"), receipts, "delivery_key")
         .where("receipt IS NOT NULL AND NOT receipt.receipt_id <=> receipt_id")

@@ -35,7 +35,9 @@ def _counts_in(fields: str) -> Column:
 
     def count(value: Column, position: Column) -> Column:
         entries = F.map_entries(written_values("body"))
-        written = F.try_element_at(F.filter(entries, lambda it: it.key == names[position]), F.lit(-1))
+        written = F.try_element_at(
+            F.filter(entries, lambda it: it.key == names[position]), F.lit(-1)
+        )
         number = value.try_cast("double")
         return (
             F.when(value.isNull(), 0)

@@ -79,7 +79,9 @@ def stack_checkout_files(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.load_new_files(store, layouts=("checkout",))
     fields = (field.name for field in LAYOUTS["checkout"].fields)
     stacked = store.table("checkout_hours").added()
-    return stacked.selectExpr("file_id", "int(line_no) line_no", "merchant_id", "file_name", *fields)
+    return stacked.selectExpr(
+        "file_id", "int(line_no) line_no", "merchant_id", "file_name", *fields
+    )
 
 
 STACK_CHECKOUT_FILES_SQL = f"""

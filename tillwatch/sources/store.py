@@ -182,7 +182,7 @@ class Table:
                 pass
 
     def publish(self, rows: DataFrame, label: str) -> None:
-        """Add rows once per label, by one rename, so that a stream of the files sees all or none."""
+        """Add rows once per label, by one rename, so that a file stream sees all or none."""
         if not self.folder.exists(f"{PUBLISHED}/{label}"):
             staged = f"staged-{uuid.uuid4().hex}"
             self._conform(rows).write.parquet(f"{self.folder.path}/{staged}")

@@ -90,4 +90,6 @@ def watch_terminals(
         )
         .where(f"expected_sales > {exact(settings.busy_sales)}")
     )
-    return [hours.stage({"sales": sales}, store, waits), into_table(alarms, store, "dropout_alarms")]
+    return [
+        hours.stage({"sales": sales}, store, waits), into_table(alarms, store, "dropout_alarms")
+    ]

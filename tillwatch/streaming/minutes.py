@@ -27,7 +27,9 @@ def close_minutes(
     counts: DataFrame, store: Store, settings: StreamSettings = StreamSettings()
 ) -> list[Stage]:
     """Write each minute's totals to ``closed_minutes``, and other rows to ``late_counts``."""
-    minutes = Periods("closed_minutes", "late_counts", SERIES, "minute_ts", "1 minute", status_sums())
+    minutes = Periods(
+        "closed_minutes", "late_counts", SERIES, "minute_ts", "1 minute", status_sums()
+    )
     return [minutes.stage({"status": counts}, store, settings)]
 
 
@@ -79,7 +81,9 @@ def track_rolling_features(
             GroupStateTimeout.NoTimeout,
         )
     )
-    return [*close_minutes(counts, store, settings), into_table(features, store, "rolling_features")]
+    return [
+        *close_minutes(counts, store, settings), into_table(features, store, "rolling_features")
+    ]
 
 
 def _rates(per_code: DataFrame) -> DataFrame:
@@ -109,5 +113,7 @@ def match_auth_rates(
     """
     sums = [count_sum().alias("tx_count"), count_sum("status = 'denied'").alias("denied")]
     keys = [*SERIES, "feed", "auth_code"]
-    minutes = Periods("minute_rates", "unmatched_counts", keys, "minute_ts", "1 minute", sums, _rates)
+    minutes = Periods(
+        "minute_rates", "unmatched_counts", keys, "minute_ts", "1 minute", sums, _rates
+    )
     return [minutes.stage({"status": counts, "auth": auth_counts}, store, settings)]
