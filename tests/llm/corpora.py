@@ -2,7 +2,6 @@
 
 import random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu ñé".split()

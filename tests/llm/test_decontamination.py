@@ -48,7 +48,9 @@ def test_every_shared_window_is_found_in_repetitive_text(spark, monkeypatch, lar
     chance = random.Random(0)
 
     def text(count: int) -> str:
-        return " ".join(chance.choices(["a", "averylongword1", "averylongword2"], [5, 2, 1], k=count))
+        return " ".join(
+            chance.choices(["a", "averylongword1", "averylongword2"], [5, 2, 1], k=count)
+        )
 
     items = [(n, text(chance.randint(7, 25))) for n in range(30)] + [(30, "a " * 12)]
     rows = [(n, text(chance.randint(0, 60))) for n in range(300)] + [(300, "a " * 500)]
@@ -89,5 +91,7 @@ def test_sample_documents_match_brute_force(spark, sample_dir):
     expected = []
     for doc_id, count, spans, ids in brute_force(rows, items):
         digest = sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
-        expected.append((doc_id, count, sum(b - a for a, b in spans), len(ids), digest, bool(spans)))
+        expected.append(
+            (doc_id, count, sum(b - a for a, b in spans), len(ids), digest, bool(spans))
+        )
     assert in_any_order(queries.benchmark_overlap(spark, sample_dir).collect()) == expected

@@ -98,7 +98,9 @@ def test_linkable_sizes_meet_in_a_band_with_enough_slack(small, extra, threshold
 
 
 def test_allocation_prefers_a_free_neighbourhood_to_a_long_list():
-    depths = Similarity().allocate(Band(10, 4, 3), np.array([900, 0, 0, 2]), np.array([0, 0, 50, 1]))
+    depths = Similarity().allocate(
+        Band(10, 4, 3), np.array([900, 0, 0, 2]), np.array([0, 0, 50, 1])
+    )
     assert depths.tolist() == [0, 2, 1, 1]
 
 

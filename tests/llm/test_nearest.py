@@ -48,7 +48,9 @@ def test_probes_start_at_home_and_pass_over_most_rows():
 
 def test_ties_in_a_crowd_of_equal_vectors_go_to_the_smallest_ids(spark):
     vectors = table(spark, LAYOUT, [(n, [0.3, -0.7, 0.11]) for n in range(600)])
-    found = nearest_neighbours(vectors.where("vec_id = 2"), vectors, SearchSettings(shard_values=500))
+    found = nearest_neighbours(
+        vectors.where("vec_id = 2"), vectors, SearchSettings(shard_values=500)
+    )
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [0, 1, 3, 4, 5]
 
 

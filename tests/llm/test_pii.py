@@ -42,7 +42,9 @@ def spans_of(spark, texts, *recognizers) -> list[list]:
 
 
 def test_spans_equal_plain_patterns_on_jumbled_text(spark):
-    parts = [*"a@.-_+ (7\n😀é", "b.c", "1.2", ".256", "000000000009", "4111 1111 1111 1111", "+49 30"]
+    parts = [
+        *"a@.-_+ (7\n😀é", "b.c", "1.2", ".256", "000000000009", "4111 1111 1111 1111", "+49 30"
+    ]
     parts += ["x@y.z", "10.0.0.1", "555-0100"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=25)) for _ in range(1500)]
@@ -97,4 +99,6 @@ def test_sample_documents_match_brute_force(spark, sample_dir):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN]
         expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
-    assert in_any_order(queries.personal_data(spark, sample_dir).collect()) == in_any_order(expected)
+    assert in_any_order(
+        queries.personal_data(spark, sample_dir).collect()
+    ) == in_any_order(expected)

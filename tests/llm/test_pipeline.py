@@ -61,4 +61,6 @@ def test_an_empty_table_passes_through_with_its_columns(spark, data_dir):
 def test_expression_only_queries_plan_no_python_and_no_cross_join(spark, sample_dir, query, capsys):
     query(spark, sample_dir).explain()
     plan = capsys.readouterr().out
-    assert not any(step in plan for step in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not any(
+        step in plan for step in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop")
+    )

@@ -29,7 +29,9 @@ def _small_stars(edges: DataFrame) -> DataFrame:
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    ends = edges.selectExpr("inline(array(struct(node AS id, 1), struct(parent AS id, 0))) AS (id, up)")
+    ends = edges.selectExpr(
+        "inline(array(struct(node AS id, 1), struct(parent AS id, 0))) AS (id, up)"
+    )
     roles = ends.groupBy("id").agg(F.max("up").alias("has_parent"), F.count("*").alias("degree"))
     return roles.where("has_parent = 1 AND degree > 1").count() == 0
 

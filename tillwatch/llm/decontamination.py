@@ -95,7 +95,9 @@ def _fingerprinted(texts: DataFrame, spans: Sequence[int], sieve: np.ndarray) ->
             stretches = pa.concat_arrays([stretches for stretches, _ in found])
             counts = np.bincount(text, minlength=len(chunk))
             by_text = list_array(counts, stretches.take(np.argsort(text, kind="stable")))
-            yield pa.record_batch({"key": rows["key"], "n_words": words.counts, "stretches": by_text})
+            yield pa.record_batch(
+                {"key": rows["key"], "n_words": words.counts, "stretches": by_text}
+            )
 
     layout = f"key {type_of(texts, 'key')}, n_words long, stretches {_STRETCHES}"
     return texts.mapInArrow(winnowed, layout)

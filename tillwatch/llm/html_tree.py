@@ -54,7 +54,7 @@ _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Node:
-    """A block element, or a run of text if ``tag`` is empty. Counts leave out the node's own tag."""
+    """A block element, or a run of text if ``tag`` is empty. Counts leave out its own tag."""
 
     def __init__(self, tag: str, parent: "Node | None", names: str = "", text: str = ""):
         self.tag, self.parent, self.names, self.text = tag, parent, names, text

@@ -121,10 +121,14 @@ LICENCES = {
     "BSD-2-Clause": ("permissive", "", ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD")),
     "BSD-3-Clause": ("permissive", "", ("BSD 3-Clause", "3-Clause BSD", "New BSD")),
     "CC-BY-4.0": ("permissive", "4.0", ("CC BY", "Creative Commons Attribution")),
-    "CC-BY-NC-4.0": ("restricted", "4.0", ("CC BY-NC", "Creative Commons Attribution-NonCommercial")),
+    "CC-BY-NC-4.0": (
+        "restricted", "4.0", ("CC BY-NC", "Creative Commons Attribution-NonCommercial")
+    ),
     "CC-BY-NC-ND-4.0": ("restricted", "4.0", ("CC BY-NC-ND",)),
     "CC-BY-NC-SA-4.0": ("restricted", "4.0", ("CC BY-NC-SA",)),
-    "CC-BY-ND-4.0": ("restricted", "4.0", ("CC BY-ND", "Creative Commons Attribution-NoDerivatives")),
+    "CC-BY-ND-4.0": (
+        "restricted", "4.0", ("CC BY-ND", "Creative Commons Attribution-NoDerivatives")
+    ),
     "CC-BY-SA-4.0": ("copyleft", "4.0", ("CC BY-SA", "Creative Commons Attribution-ShareAlike")),
     "CC0-1.0": ("permissive", "1.0", ("CC0", "Creative Commons Zero")),
     "GPL-2.0": ("copyleft", "2.0", ("GPL", "GNU GPL", "GNU General Public")),

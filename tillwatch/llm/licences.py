@@ -75,10 +75,10 @@ def _wordings(spark: SparkSession, entries: list[tuple[str, list[str], list[str]
         {"licence": licence, "terms": LICENCES[licence][0], "openings": openings, "bodies": bodies}
         for licence, openings, bodies in entries
     ]
-    layout = "array<struct<licence:string,terms:string,openings:array<string>,bodies:array<string>>>"
+    fields = "licence: string, terms: string, openings: array<string>, bodies: array<string>"
     return (
         spark.range(0, 1, 1, 1)
-        .select(F.inline(F.from_json(F.lit(json.dumps(records)), layout)))
+        .select(F.inline(F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")))
         .select("licence", "terms", "bodies", F.explode("openings").alias("opening"))
         .select("licence", "terms", "opening", F.explode("bodies").alias("body"))
         .select("licence", "terms", F.concat_ws(" ", "opening", "body").alias("text"))
@@ -98,7 +98,9 @@ def known_licences(spark: SparkSession) -> DataFrame:
     for licence, text in TEXTS:
         forms = ("{0} License", "The {0} License", "The {0} License ({0})")
         titles = ["", *(form.format(name) for form in forms for name in LICENCES[licence][2])]
-        entries.append((licence, [*titles, *(f"{title} {RESERVATION}" for title in titles)], [text]))
+        entries.append(
+            (licence, [*titles, *(f"{title} {RESERVATION}" for title in titles)], [text])
+        )
     return _wordings(spark, entries)
 
 
@@ -127,7 +129,9 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     digests = (
         docs.select("doc_id", once(canonical_lines(F.col("text"))).alias("lines"))
         .select("doc_id", _digest(lines).alias("digest"), parts.alias("parts"))
-        .select("doc_id", "digest", F.explode(F.array_union(F.array("digest"), "parts")).alias("part"))
+        .select(
+            "doc_id", "digest", F.explode(F.array_union(F.array("digest"), "parts")).alias("part")
+        )
     )
     ranking = F.lit(list(TERMS))
 
@@ -138,7 +142,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     matched = Lookup(known, ["part"]).attach(digests)
     found = matched.groupBy("doc_id", "digest").agg(
-        findings(F.col("part") == F.col("digest")).alias("whole"), findings(F.lit(True)).alias("any")
+        findings(F.col("part") == F.col("digest")).alias("whole"),
+        findings(F.lit(True)).alias("any"),
     )
     licence = F.get("whole.licences", 0)
     deciding = F.when(licence.isNull(), F.col("any")).otherwise(F.col("whole"))

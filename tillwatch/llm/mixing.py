@@ -59,13 +59,15 @@ def _bisect_exponent(sources: DataFrame, entropy: float, budget: int, max_epochs
 
 
 def source_weights(sizes: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
-    """From rows of ``source`` and positive ``tokens``, each source's ``weight`` and token ``quota``.
+    """From rows of ``source`` and positive ``tokens``, each source's ``weight`` and ``quota``.
 
     Sources may be as many as web hosts: only sums over them reach the coordinating process. Raises
     ``ValueError`` if no exponent can fill the budget within ``max_epochs``.
     """
     sources = checkpoint(
-        sizes.groupBy("source").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("documents"))
+        sizes.groupBy("source").agg(
+            F.sum("tokens").alias("tokens"), F.count("*").alias("documents")
+        )
     )
     count, tokens = sources.agg(F.count("*"), F.sum("tokens")).first()
     budget = (tokens or 0) if settings.token_budget is None else settings.token_budget

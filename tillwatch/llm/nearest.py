@@ -71,7 +71,8 @@ def _extent(vectors: DataFrame) -> tuple[int, int]:
 def _best_in_shard(queries: _Vectors, shard: _Vectors, family: HashFamily | None, count: int):
     tables = family and HashTables(family, shard.units)
     found = {name: [] for name in _FOUND.names}
-    for query_id, values, norm, unit in zip(queries.ids, queries.values, queries.norms, queries.units):
+    each_query = zip(queries.ids, queries.values, queries.norms, queries.units)
+    for query_id, values, norm, unit in each_query:
         rows = tables.candidates(unit) if tables else np.arange(len(shard.ids))
         rows = rows[shard.ids[rows] != query_id]
         scores = np.einsum("ij,j->i", shard.values[rows], values) / (shard.norms[rows] * norm)
@@ -171,7 +172,7 @@ def nearest_neighbours(
     Both tables have a whole-number ``vec_id`` and an ``embedding``; other columns are ignored.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine of the original
     vectors in double precision. Ties go to the smaller id. No bucket is capped, and a query whose
-    buckets hold too few rows is answered by brute force, so it lacks ranks only if rows are lacking.
+    buckets hold too few rows is answered by brute force, so ranks lack only where rows do.
 
     A row takes no part if its id is null, or its vector is null, empty, zero or has a null or
     non-finite component. Shorter vectors are padded with zeros. A repeated query id is answered

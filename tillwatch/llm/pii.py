@@ -29,7 +29,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         back = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(
             so_far,
-            lambda own, at: F.when(at < back, own).otherwise(combine(own, F.get(so_far, at - back))),
+            lambda it, at: F.when(at < back, it).otherwise(combine(it, F.get(so_far, at - back))),
         )
 
     def scanned(array: Column) -> Column:
@@ -155,7 +155,8 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"(?<![0-9+(])(?<![0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+        r"(?<![0-9+(])(?<![0-9][ .-])"
+        r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
         cue="[0-9][ .-][0-9]{4}",
         score=0.3,
         supporting=_PHONE_WORDS,
@@ -233,7 +234,9 @@ def masked(text: Column, spans: Column) -> Column:
     def cut_out(ordered: Column) -> Column:
         ends = F.array_prepend(F.transform(ordered, lambda span: -span.minus_end), 0)
         return _let(
-            F.struct(text.cast("binary").alias("data"), _running(ends, F.greatest).alias("covered")),
+            F.struct(
+                text.cast("binary").alias("data"), _running(ends, F.greatest).alias("covered")
+            ),
             lambda known: rebuilt(known.data, ordered, known.covered),
         )
 

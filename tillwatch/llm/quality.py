@@ -46,13 +46,15 @@ def fit_quality_model(
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = checkpoint(
         texts.select(F.xxhash64("doc_id", "text").alias("draw"), "good", text_bytes())
-        .mapInArrow(_described, "draw long, good boolean, features array<float>, lengths array<long>")
+        .mapInArrow(
+            _described, "draw long, good boolean, features array<float>, lengths array<long>"
+        )
         .where(F.size("lengths") > 0)
         .dropDuplicates(["draw"])
     )
-    sizes = examples.select("draw", F.size("lengths")).orderBy("draw").limit(max_documents).collect()
+    sizes = examples.select("draw", F.size("lengths")).orderBy("draw").limit(max_documents)
     chosen, room = [], max_lines
-    for draw, line_count in sizes:
+    for draw, line_count in sizes.collect():
         if line_count <= room:
             chosen.append(draw)
             room -= line_count

@@ -114,7 +114,7 @@ def _listed(spans: Column) -> Column:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's spans of personal data, with counts and a digest of the self-evident kinds."""
+    """Every document's personal data, with counts and a digest of the self-evident kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))

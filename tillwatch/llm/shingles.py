@@ -77,7 +77,9 @@ class Similarity:
     def __post_init__(self):
         object.__setattr__(self, "threshold", Fraction(self.threshold).limit_denominator(10**6))
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
-            raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
+            raise ValueError(
+                "shingles need a word, and the threshold must be above 0 and at most 1"
+            )
 
     def links(self, shared, size, other_size):
         """Whether sets of these sizes that share so many shingles reach the threshold."""

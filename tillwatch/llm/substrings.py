@@ -111,7 +111,9 @@ def _pieces(texts: DataFrame, width: int, gram: int, with_digests: bool) -> Data
                 data, bounds = b"".join(chunk), offsets_of([len(text) for text in chunk])
                 for starts, ends, anchors, twice in _runs_of_windows(data, bounds, width, gram):
                     row = np.searchsorted(bounds, starts, "right") - 1
-                    found.append((first_row + row, starts - bounds[row], ends - starts, anchors, twice))
+                    found.append(
+                        (first_row + row, starts - bounds[row], ends - starts, anchors, twice)
+                    )
                     if with_digests:
                         pieces = map(slice, starts.tolist(), ends.tolist())
                         digests += [blake2b(data[at], digest_size=16).digest() for at in pieces]
@@ -233,7 +235,9 @@ def _repeated_ranges(texts: DataFrame, grams: Sequence[int], settings: RepeatSet
     if longer_grams and (hot := _hot_anchors(distinct, settings.shard_bytes)).size:
         pieces = checkpoint(pieces)
         crowded = hot.attach(pieces, "left_semi")
-        recut = _repeated_ranges(crowded.selectExpr("digest AS key", "text"), longer_grams, settings)
+        recut = _repeated_ranges(
+            crowded.selectExpr("digest AS key", "text"), longer_grams, settings
+        )
         copied = crowded.where("copied").selectExpr("digest", "0", "length")
         found = _sorted_for_repeats(hot.attach(pieces, "left_anti"), settings)
         found = found.union(recut).union(copied)
