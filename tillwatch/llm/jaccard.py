@@ -143,19 +143,27 @@ def _allocated(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _placed(texts: DataFrame, allocations: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text with its pivot's id as ``cell``, and whether the two link as ``settled``."""
+def _cells(allocations: DataFrame) -> DataFrame:
+    """Each id with its pivot's id as ``cell``, and how ``typical`` that pivot is."""
     standing = F.struct("typical", F.col("doc_id").alias("cell")).alias("pivot")
     members = allocations.select(F.explode("member_of").alias("list"), standing)
     leaders = members.groupBy("list").agg(F.max("pivot").alias("pivot"))
     looked_up = allocations.select("doc_id", F.explode("looks_up").alias("list"))
-    cells = checkpoint(
+    nearest = checkpoint(
         skew_join(looked_up, leaders, ["list"], spread_by="doc_id")
         .select("doc_id", "pivot")
         .union(allocations.select("doc_id", standing))
         .groupBy("doc_id")
-        .agg(F.max("pivot")["cell"].alias("cell"))
+        .agg(F.max("pivot").alias("pivot"))
     )
+    # Cheap look-ups avoid the middle of a crowd, so the pivot's own pivot keeps the crowd together.
+    steps = nearest.selectExpr("doc_id", "pivot.cell AS via")
+    onward = nearest.withColumnRenamed("doc_id", "via")
+    return checkpoint(skew_join(steps, onward, ["via"], spread_by="doc_id").select("doc_id", "pivot.*"))
+
+
+def _placed(texts: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text with its cell, and whether it links to the pivot as ``settled``."""
 
     def verify(batches: Batches) -> Batches:
         for rows, chunk in chunks(batches):
@@ -168,25 +176,25 @@ def _placed(texts: DataFrame, allocations: DataFrame, similarity: Similarity) ->
 
     pivots = texts.selectExpr("doc_id AS cell", "text AS pivot")
     pairs = skew_join(cells, pivots, ["cell"], spread_by="doc_id").join(texts, "doc_id")
-    return pairs.select("doc_id", "cell", "text", "pivot").mapInArrow(
-        verify, "doc_id long, cell long, text binary, settled boolean"
+    return pairs.select("doc_id", "cell", "typical", "text", "pivot").mapInArrow(
+        verify, "doc_id long, cell long, typical double, text binary, settled boolean"
     )
 
 
 def _visits(placed: DataFrame, allocations: DataFrame) -> DataFrame:
     """Each id with the cells that hold a candidate to which it may not be connected yet.
 
-    Either side of a link finds the other. So across cells only the lower one asks, and within a
-    cell only those ask who did not link to the pivot.
+    Either side of a link finds the other. So across cells only the less typical one asks, which
+    spares a crowd, and within a cell only those ask who did not link to the pivot.
     """
-    located = allocations.join(placed.select("doc_id", "cell", "settled"), "doc_id")
-    located = checkpoint(located.drop("typical"))
-    holders = located.select(F.explode("member_of").alias("list"), "cell").distinct()
-    asking = located.selectExpr("doc_id", "settled", "cell AS home", "explode(looks_up) AS list")
+    homes = placed.select("doc_id", "settled", F.struct("typical", "cell").alias("home"))
+    located = checkpoint(allocations.drop("typical").join(homes, "doc_id"))
+    holders = located.selectExpr("explode(member_of) AS list", "home AS holder").distinct()
+    asking = located.selectExpr("doc_id", "settled", "home", "explode(looks_up) AS list")
     return (
         skew_join(asking, holders, ["list"], spread_by="doc_id")
-        .where("cell > home OR cell = home AND NOT settled")
-        .select("doc_id", "cell")
+        .where("holder > home OR holder = home AND NOT settled")
+        .select("doc_id", "holder.cell")
         .distinct()
     )
 
@@ -247,7 +255,7 @@ def _tiled_links(placed: DataFrame, visits: DataFrame, similarity: Similarity) -
 def _links(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links among ``texts`` that connect exactly what all their links would."""
     allocations = checkpoint(_allocated(texts, similarity))
-    placed = checkpoint(_placed(texts, allocations, similarity))
+    placed = checkpoint(_placed(texts, _cells(allocations), similarity))
     remaining = _tiled_links(placed, checkpoint(_visits(placed, allocations)), similarity)
     return placed.where("settled").select("doc_id", "cell").union(remaining)
 
