@@ -47,7 +47,10 @@ def _measured(texts: DataFrame, similarity: Similarity) -> DataFrame:
         texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
         .mapInArrow(measure, f"doc_id long, digest binary, n_shingles long, bands {bands}")
         .groupBy("doc_id")
-        .agg(F.min(F.struct("digest", "n_shingles", "bands")).alias("set"), F.count("*").alias("rows"))
+        .agg(
+            F.min(F.struct("digest", "n_shingles", "bands")).alias("set"),
+            F.count("*").alias("rows"),
+        )
         .select("doc_id", "set.*", "rows")
     )
 
@@ -81,7 +84,9 @@ def _suspects(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
         _indexed(texts, subsets_only)
         .select("doc_id", "top", F.explode("signatures").alias("signature"))
         .groupBy("signature")
-        .agg(F.count("*").alias("owners"), F.min("doc_id").alias("doc_id"), F.min("top").alias("top"))
+        .agg(
+            F.count("*").alias("owners"), F.min("doc_id").alias("doc_id"), F.min("top").alias("top")
+        )
         .where("owners = 1")
         .groupBy("doc_id", "top")
         .count()
@@ -138,7 +143,9 @@ def _allocated(texts: DataFrame, similarity: Similarity) -> DataFrame:
         skew_join(entries, lengths, ["signature"], spread_by="doc_id")
         .groupBy("doc_id", *Band._fields)
         .agg(F.collect_list(F.struct(*facts)).alias("shared"))
-        .mapInArrow(allocate, "doc_id long, looks_up array<long>, member_of array<long>, typical double")
+        .mapInArrow(
+            allocate, "doc_id long, looks_up array<long>, member_of array<long>, typical double"
+        )
         .where(F.size("looks_up") > 0)
     )
 
@@ -159,7 +166,8 @@ def _cells(allocations: DataFrame) -> DataFrame:
     # Cheap look-ups avoid the middle of a crowd, so the pivot's own pivot keeps the crowd together.
     steps = nearest.selectExpr("doc_id", "pivot.cell AS via")
     onward = nearest.withColumnRenamed("doc_id", "via")
-    return checkpoint(skew_join(steps, onward, ["via"], spread_by="doc_id").select("doc_id", "pivot.*"))
+    followed = skew_join(steps, onward, ["via"], spread_by="doc_id")
+    return checkpoint(followed.select("doc_id", "pivot.*"))
 
 
 def _placed(texts: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
@@ -234,7 +242,9 @@ def _tiled_links(placed: DataFrame, visits: DataFrame, similarity: Similarity) -
     tile_bytes = min(max(total // partitions, MIN_TILE_BYTES), MAX_TILE_BYTES)
 
     def dealt(ids: DataFrame, own: str, other: str):
-        own_blocks, other_blocks = (F.ceil(F.col(f"{of}_bytes") / tile_bytes) for of in (own, other))
+        own_blocks, other_blocks = (
+            F.ceil(F.col(f"{of}_bytes") / tile_bytes) for of in (own, other)
+        )
         return (
             skew_join(ids, loads, ["cell"], spread_by="doc_id")
             .join(placed.drop("cell"), "doc_id")
@@ -276,9 +286,13 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     worded = sets.where("n_shingles > 0").select("doc_id", "digest")
     originals = worded.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
     copies = skew_join(worded, originals.where("n > 1"), ["digest"], spread_by="doc_id")
-    copies = Lookup(copies.where("doc_id != node").select("doc_id", "node"), ["doc_id"], skewed=False)
+    copies = Lookup(
+        copies.where("doc_id != node").select("doc_id", "node"), ["doc_id"], skewed=False
+    )
 
-    suspects = _suspects(copies.attach(texts, "left_anti"), copies.attach(sets, "left_anti"), similarity)
+    suspects = _suspects(
+        copies.attach(texts, "left_anti"), copies.attach(sets, "left_anti"), similarity
+    )
     suspect_texts = checkpoint(
         Lookup(suspects, ["doc_id"], skewed=False)
         .attach(texts, "left_semi")
