@@ -14,6 +14,7 @@ from tillwatch.llm.html_tree import Node
 STORY = [prose(seed, 60) for seed in range(4)]
 PARAGRAPHS = "".join(f"<p>{paragraph}</p>" for paragraph in STORY)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Topic {n}</a>' for n in range(9)) + "</ul>"
+COMMENT = f'<div><div><a href="/u">Ann</a> wrote:</div><p>{prose(8, 70)}</p></div>'
 ARTICLE = "\n".join(["Title", *STORY])
 
 
@@ -33,9 +34,12 @@ def test_composite_density_follows_its_formula():
         f"<div>{LINKS}</div><div><h1>Title</h1><div>{PARAGRAPHS}</div></div><p>Imprint</p>",
         f"{LINKS}<div><div><h1>Title</h1></div><div><div>{PARAGRAPHS}</div></div></div>",
         f"{LINKS}<h1>Title</h1>{PARAGRAPHS}{LINKS}",
+        f"<div><h1>Site</h1></div>{LINKS}<div><h2>Title</h2>{PARAGRAPHS}</div><h3>More</h3>",
+        f"{LINKS}<div class='post'><header><h1>Title</h1></header>{PARAGRAPHS}</div>",
+        f"{LINKS}<div><h1>Title</h1>{PARAGRAPHS}</div><div><h3>Replies</h3>{COMMENT * 12}</div>",
     ],
 )
-def test_density_alone_finds_an_article_in_unmarked_layouts(page):
+def test_an_article_is_found_in_unmarked_layouts(page):
     assert main_text(page) == ARTICLE
 
 

@@ -5,6 +5,9 @@ whose children's densities have the largest sum is the heart of the article, and
 on the path from the body to it is the threshold that any further content must reach.
 """
 
+from collections import defaultdict
+from collections.abc import Container, Iterator
+from itertools import takewhile
 from math import e, log
 
 import pyarrow as pa
@@ -13,11 +16,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.html_tree import HEADINGS, Node, parse
 
-PROSE = HEADINGS | frozenset("blockquote dl figure header hgroup ol p pre section table ul".split())
+PROSE = frozenset("blockquote dl figure header hgroup ol p pre section table ul".split())
 # A region away from the heart is content if its density sum has this share of the heart's.
 REGION_SHARE = 0.5
 # A block inside the article is a menu if it has several links that hold this share of its text.
 MENU_LINK_SHARE = 0.8
+BYLINE_CHARS = 60
 
 
 def composite_density(node: Node, page_link_share: float) -> float:
@@ -39,6 +43,20 @@ def _add_up(nodes: list[Node]) -> None:
         parent.link_tags += node.link_tags
 
 
+def _has_byline(node: Node) -> bool:
+    ends = node.children[0], node.children[-1]
+    return any(end.link_tags and end.chars <= BYLINE_CHARS for end in ends)
+
+
+def _records(parent: Node) -> list[Node]:
+    """Children of one repeated shape that open or close with a short link: comments or teasers."""
+    by_shape = defaultdict(list)
+    for node in parent.children:
+        if node.tag in ("article", "div", "li") and len(node.children) > 1 and _has_byline(node):
+            by_shape[node.tag, *((child.tag, child.names) for child in node.children)].append(node)
+    return [node for alike in by_shape.values() if len(alike) > 1 for node in alike]
+
+
 def _without_furniture(nodes: list[Node]) -> list[Node]:
     """The nodes outside furniture. A form or layout box around the whole article is none."""
     body, around_title = nodes[0], set()
@@ -47,8 +65,11 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
             around_title.add(node.parent)
             if 2 * (node.chars - node.link_chars) > body.chars - body.link_chars:
                 node.furniture &= node.tag not in ("article", "div", "form", "main", "section")
-    for node in nodes[1:]:
-        node.furniture |= node.parent.furniture
+    for node in nodes:
+        node.furniture |= bool(node.parent and node.parent.furniture)
+        if node.link_tags > 1 and not node.furniture:
+            for record in _records(node):
+                record.furniture |= record not in around_title
     return [node for node in nodes if not node.furniture]
 
 
@@ -68,11 +89,33 @@ class _Densities:
                 self.best[node] = max(rivals, key=self.sums.get)
 
 
+def _opens_with(node: Node, tags: Container[str]) -> bool:
+    while node.tag not in tags and node.children:
+        node = node.children[0]
+    return node.tag in tags
+
+
+def _companions(path: list[Node]) -> Iterator[Node]:
+    """The title and paragraphs beside the heart, which may be too brief to be dense."""
+    for node in path:
+        siblings, in_body = node.parent.children, node.parent.parent is None
+        for sibling in siblings:
+            twin = node.names and (sibling.tag, sibling.names) == (node.tag, node.names)
+            if sibling is not node and (twin or (sibling.tag in PROSE and not in_body)):
+                yield sibling
+        # Further up than a menu, a heading names the site and not the article.
+        if not _opens_with(node, ["h1"]):
+            before = takewhile(lambda it: not _is_menu(it), siblings[: siblings.index(node)][::-1])
+            yield from (it for it in before if it.tag in HEADINGS or _opens_with(it, ["h1"]))
+        if node.tag == "div" and len(siblings) > 1:
+            return
+
+
 def _content_roots(body: Node, densities: _Densities) -> set[Node]:
     path = [densities.best[body]]
     while path[-1].parent:
         path.append(path[-1].parent)
-    heart, on_path = path[0], set(path)
+    heart = path[0]
     # Where the page itself marks the article around the heart, nothing outside it is content.
     scope = next((node for node in path if node.tag in ("article", "main")), body)
     roots = {scope if scope.tag == "article" else heart}
@@ -85,17 +128,7 @@ def _content_roots(body: Node, densities: _Densities) -> set[Node]:
         if densities.sums[densities.best[node]] >= REGION_SHARE * densities.sums[heart]:
             roots.add(densities.best[node])
         waiting.extend(node.children)
-    # Titles and short paragraphs beside the heart are too brief to be dense, but belong to it.
-    for node in path[: path.index(scope)]:
-        for sibling in node.parent.children:
-            twin = node.names and (sibling.tag, sibling.names) == (node.tag, node.names)
-            titled = any(child.tag == "h1" for child in sibling.children)
-            prose = sibling.tag in (HEADINGS if node.parent is body else PROSE)
-            if sibling not in on_path and (twin or titled or prose):
-                roots.add(sibling)
-        if node.tag == "div" and len(node.parent.children) > 1:
-            break
-    return roots
+    return roots.union(_companions(path[: path.index(scope)]))
 
 
 def _is_menu(node: Node) -> bool:

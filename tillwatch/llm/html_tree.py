@@ -71,6 +71,10 @@ def _decoded(text: str) -> str:
     return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
 
 
+def _words_in(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
 def _names_and_hiding(attributes: str) -> tuple[str, bool]:
     found = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(found[name] for name in ("class", "id", "role") if name in found)
@@ -104,12 +108,14 @@ class _TreeBuilder:
         is_header = tag == "header"
         if not (tag in HEADINGS or self.open["pre"] or self.open["code"]):
             for name in names.split():
-                words = {word.lower() for word in _NAME_WORD.findall(name)}
+                words = _words_in(name)
                 if not words & QUALIFIERS:
                     if words & FURNITURE_WORDS:
                         return True
                     is_header = is_header or "header" in words
                     in_article = in_article or words & ARTICLE_WORDS
+        if is_header and not in_article:
+            in_article = _words_in(self.stack[-1][1].names) & ARTICLE_WORDS
         return tag in FURNITURE_TAGS or (is_header and not in_article)
 
     def start(self, tag: str, attributes: str) -> None:
