@@ -66,12 +66,21 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(*(words(place, part) for place, part in parts.items())))
 
 
+def _token_bits(tokens: Column) -> Column:
+    def with_bit(bits: Column, token: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(token)))
+
+    return F.aggregate(tokens, F.lit(0).cast("long"), with_bit)
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """``rows`` beside each rule that their ``tokens`` satisfy, looked up by its rarest token."""
-    postings = Lookup(rules, ["rarest"]).attach(
-        rows.withColumn("rarest", F.explode("tokens")), "inner"
-    )
-    return postings.where(F.size(F.array_except(F.split("pattern", " "), "tokens")) == 0)
+    index = Lookup(rules.withColumn("needed", _token_bits(F.split("pattern", " "))), ["rarest"])
+    probes = rows.withColumn("held", once(_token_bits(F.col("tokens"))))
+    postings = index.attach(probes.withColumn("rarest", F.explode("tokens")), "inner")
+    missing = F.size(F.array_except(F.split("pattern", " "), "tokens"))
+    # A bit per token turns most postings away before any token is compared.
+    return postings.where(F.when(F.expr("needed & held = needed"), missing == 0))
 
 
 def _frequent_patterns(examples: DataFrame, settings: MiningSettings) -> DataFrame:
@@ -117,7 +126,9 @@ def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSetting
         .agg(support.alias("support"), (support / F.count("*")).alias("confidence"))
         .where(F.col("confidence") >= settings.min_confidence)
     )
-    as_urls = rules.select(F.col("pattern").alias("longer"), F.split("pattern", " ").alias("tokens"))
+    as_urls = rules.select(
+        F.col("pattern").alias("longer"), F.split("pattern", " ").alias("tokens")
+    )
     redundant = _matches(as_urls, rules).where("longer != pattern")
     return rules.join(redundant.select(F.col("longer").alias("pattern")), "pattern", "left_anti")
 
@@ -155,5 +166,7 @@ def judge_urls(
         .withColumns({"host": url_host(url), "path": url_path(url)})
         .withColumn("site", _site_rule(F.col("host"), F.col("path"), site_rules))
         .withColumn("verdict", F.coalesce("site.verdict", mined_verdict))
-        .select("page.*", "host", "path", "site.rule", "verdict", "mined.pattern", "mined.confidence")
+        .select(
+            "page.*", "host", "path", "site.rule", "verdict", "mined.pattern", "mined.confidence"
+        )
     )
