@@ -131,7 +131,7 @@ def test_many_rows_are_bounded_by_the_same_method_with_the_landmarks_asked_for(
 
 
 @pytest.mark.parametrize(
-    ("errors", "kept"), [([9, 8.999, 8.998, 8.998], 2), (range(99, 0, -1), 30)]
+    ("errors", "kept"), [([9, 8.999, 8.998, 8.998], 2), (range(99, 0, -1), 12)]
 )
 def test_the_autoencoder_trains_while_the_held_out_error_falls_at_all(errors, kept):
     averages = (np.array([error, number]) for number, error in enumerate(errors, 1))

@@ -81,7 +81,7 @@ class Table:
         batches = self.history()
         if self.base and Folder(self.spark, self.base).exists():
             batches.insert(0, Batch(0, "base", range(0), self.base))
-        retired = [batch.supersedes for batch in batches if batch.supersedes]
+        retired = [batch.supersedes for batch in reversed(batches) if batch.supersedes]
         return [batch for batch in batches if not any(batch.number in span for span in retired)]
 
     def superseded(self) -> list[Batch]:
