@@ -240,7 +240,7 @@ def _repeated_ranges(texts: DataFrame, grams: Sequence[int], settings: RepeatSet
         )
         copied = crowded.where("copied").selectExpr("digest", "0", "length")
         found = _sorted_for_repeats(hot.attach(pieces, "left_anti"), settings)
-        found = found.union(recut).union(copied)
+        found = found.union(merged_spans(recut.union(copied)).select("key", F.inline("spans")))
     else:
         found = _sorted_for_repeats(pieces, settings)
     places = occurrences.selectExpr("digest", "key", "start AS offset")
