@@ -76,7 +76,7 @@ def test_the_threshold_itself_links_and_odd_rows_are_defined(spark):
 
 def test_one_document_of_a_crowd_of_copies_stays(spark):
     rows = [(n, prose(0, 30)) for n in range(5, 400)] + [(1, None), (2, "a"), (2, "b"), (None, "a")]
-    docs = documents(spark, rows)
+    docs = documents(spark, [*rows, rows[0]])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert in_any_order(kept.select("doc_id").collect()) == [(1,), (2,), (2,), (5,), (None,)]

@@ -309,9 +309,16 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs``, unchanged, that have the least id of their ``jaccard_components``.
 
-    Blank texts and rows without an id stay. Rows that share an id stay or go together.
+    Blank texts and rows without an id stay. Rows that share an id stay or go together, except that
+    only one stays of those that also share their text.
     """
     repeats = jaccard_components(docs, similarity).where("doc_id != component_id")
     repeats = Lookup(repeats.select("doc_id"), ["doc_id"], skewed=False)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return repeats.attach(rows, "left_anti").select("row.*")
+    kept = repeats.attach(rows, "left_anti")
+    reused = Lookup(rows.groupBy("doc_id").count().where("count > 1"), ["doc_id"])
+    if not reused.size:
+        return kept.select("row.*")
+    once = reused.attach(kept, "left_semi").withColumn("text", F.col("row.text"))
+    once = once.dropDuplicates(["doc_id", "text"]).drop("text")
+    return reused.attach(kept, "left_anti").union(once).select("row.*")
