@@ -21,7 +21,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of documents linked by a Jaccard index of 0.8 on five-word shingles.
 
-    Blank texts and rows without an id stay, and rows that share an id stay or go together.
+    Blank texts and rows without an id stay, and a row that is repeated stays once.
     """
     return jaccard.drop_near_duplicates(docs)
 
