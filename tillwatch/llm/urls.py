@@ -31,15 +31,16 @@ class SiteRule(NamedTuple):
 class MiningSettings:
     """Which token combinations become rules.
 
-    A rule must match ``min_support`` of the unwanted URLs, and at least ``min_count`` of them, and
-    ``min_confidence`` of the labelled URLs that it matches must be unwanted. FP-growth lists every
-    subset of a frequent URL, so a URL proposes combinations of its ``basket_tokens`` most telling
-    tokens. Support and confidence are then counted over all tokens of all labelled URLs.
+    A rule has up to ``rule_tokens`` tokens. It must match ``min_support`` of the unwanted URLs, and
+    at least ``min_count`` of them, and ``min_confidence`` of the labelled URLs that it matches must
+    be unwanted. FP-growth lists every subset of what is frequent, so a long URL reaches it as
+    overlapping baskets of up to ``basket_tokens`` tokens, a number that changes only the cost.
     """
 
     min_support: float = 0.002
     min_count: int = 10
     min_confidence: float = 0.8
+    rule_tokens: int = 3
     basket_tokens: int = 10
 
 
@@ -83,23 +84,55 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return postings.where(F.when(F.expr("needed & held = needed"), missing == 0))
 
 
-def _frequent_patterns(examples: DataFrame, settings: MiningSettings) -> DataFrame:
-    """The ``pattern`` and ``rarest`` token of each combination with enough support."""
-    unwanted = examples.where("unwanted")
-    least = max(settings.min_count, ceil(settings.min_support * unwanted.count()), 1)
-    frequent = (
-        examples.select(F.explode("tokens").alias("token"), "unwanted")
+def _frequent_tokens(examples: DataFrame, least: int, min_confidence: float) -> Lookup:
+    """Each ``token`` with enough support, how often it is ``seen``, and if it is a rule ``alone``.
+
+    Of the others, one stands for all that occur in exactly the same examples.
+    """
+    return Lookup(
+        examples.select(F.explode("tokens").alias("token"), "example", "unwanted")
         .groupBy("token")
-        .agg(F.count("*").alias("seen"), F.count_if("unwanted").alias("support"))
+        .agg(
+            F.count("*").alias("seen"),
+            F.count_if("unwanted").alias("support"),
+            F.bit_xor(F.xxhash64("example")).alias("holders"),
+        )
         .where(F.col("support") >= least)
+        .withColumn("alone", F.col("support") / F.col("seen") >= min_confidence)
+        .groupBy("seen", "holders", "alone", F.when(F.col("alone"), F.col("token")))
+        .agg(F.min("token").alias("token"))
+        .select("token", "seen", "alone"),
+        ["token"],
     )
-    frequent = Lookup(frequent, ["token"])
-    ranked = F.struct((-F.col("support") / F.col("seen")).alias("rank"), "token")
-    basket = F.slice(F.sort_array(F.collect_list(ranked))["token"], 1, settings.basket_tokens)
-    items = frequent.attach(unwanted.select("example", F.explode("tokens").alias("token")), "inner")
-    baskets = checkpoint(items.groupBy("example").agg(basket.alias("items")))
+
+
+def _covering_baskets(urls: DataFrame, settings: MiningSettings) -> DataFrame:
+    """Baskets of ``items``, such that any ``rule_tokens`` of a URL's ``tokens`` meet in one.
+
+    The tokens are cut into runs, and each choice of that many runs is a basket.
+    """
+    run_length = max(settings.basket_tokens // settings.rule_tokens, 1)
+    runs = F.greatest(F.ceil(F.size("tokens") / run_length), F.lit(settings.rule_tokens))
+    baskets = urls.withColumns({"run": F.lit(-1), "items": F.array().cast("array<string>")})
+    for to_choose in range(settings.rule_tokens, 0, -1):
+        later_runs = F.sequence(F.col("run") + 1, runs.cast("int") - to_choose)
+        chosen = F.slice("tokens", F.col("run") * run_length + 1, run_length)
+        baskets = baskets.withColumn("run", F.explode(later_runs))
+        baskets = baskets.withColumn("items", F.concat("items", chosen))
+    return baskets.select("items")
+
+
+def _candidate_patterns(examples: DataFrame, least: int, settings: MiningSettings) -> DataFrame:
+    """The ``pattern`` and ``rarest`` token of every combination that could be a shortest rule."""
+    frequent = _frequent_tokens(examples, least, settings.min_confidence)
+    unwanted = examples.where("unwanted").select("example", F.explode("tokens").alias("token"))
+    items = frequent.attach(unwanted, "inner")
+    tokens = F.sort_array(F.collect_list("token")).alias("tokens")
+    combined = _covering_baskets(items.where("NOT alone").groupBy("example").agg(tokens), settings)
+    baskets = checkpoint(combined.union(items.where("alone").select(F.array("token"))))
     miner = FPGrowth(minSupport=(least - 0.5) / max(baskets.count(), least))
-    members = miner.fit(baskets).freqItemsets.select(
+    itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= settings.rule_tokens)
+    members = itemsets.select(
         F.array_join(F.sort_array("items"), " ").alias("pattern"), F.explode("items").alias("token")
     )
     rarest = F.min(F.struct("seen", "token"))["token"].alias("rarest")
@@ -111,20 +144,25 @@ def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSetting
 
     Returns each rule's ``pattern`` (its sorted tokens, joined by spaces), the ``rarest`` of them,
     its ``support`` in rows and its ``confidence``. A rule that contains another blocks nothing new
-    and is pruned. Rows with a null label are ignored, and repeated rows count each time. Without
-    unwanted rows there are no rules.
+    and is pruned. Labels cannot tell apart tokens that occur in exactly the same rows, so only the
+    first of them by name enters a combination. Every other rule is found, however long the URLs.
+
+    Rows with a null label are ignored, and repeated rows count each time. Without unwanted rows
+    there are no rules.
     """
     examples = checkpoint(
         labelled.where(F.col("unwanted").isNotNull()).select(
             url_tokens(F.col("url")).alias("tokens"), "unwanted"
         )
     ).withColumn("example", F.monotonically_increasing_id())
+    unwanted = examples.where("unwanted").count()
+    least = max(settings.min_count, ceil(settings.min_support * unwanted), 1)
     support = F.count_if("unwanted")
     rules = checkpoint(
-        _matches(examples, _frequent_patterns(examples, settings))
+        _matches(examples, _candidate_patterns(examples, least, settings))
         .groupBy("pattern", "rarest")
         .agg(support.alias("support"), (support / F.count("*")).alias("confidence"))
-        .where(F.col("confidence") >= settings.min_confidence)
+        .where((F.col("support") >= least) & (F.col("confidence") >= settings.min_confidence))
     )
     as_urls = rules.select(
         F.col("pattern").alias("longer"), F.split("pattern", " ").alias("tokens")
