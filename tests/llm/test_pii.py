@@ -59,6 +59,10 @@ def test_checksums_confirm_and_context_scores(spark):
         "GB82 WEST 1234 5698 7654 32": [("iban", 0.65)],
         "my IBAN: DE89370400440532013000.": [("iban", 1.0)],
         "bank GB83 WEST 1234 5698 7654 32": [],
+        "BE68 5390 0754 7034 BIC GKCCBEBB": [("iban", 0.65)],
+        "ES9121000418450200051332 100 EUR": [("iban", 0.65)],
+        "AT61 1904 3002 3457 3201 BE68 5390 0754 7034": [("iban", 0.65)] * 2,
+        "SA03 8000 0000 6080 1016 7519": [("iban", 0.65)],
         "378282246310005": [],
         "Amex 378282246310005": [("short_card", 0.65)],
         "Amex 378282246310006": [],

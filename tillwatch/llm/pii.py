@@ -114,6 +114,33 @@ _PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono tél
 # Possessive repeats and look-behinds keep the time linear and the stack flat on very long runs.
 _DIGIT_RUN = r"[0-9](?:[ -]?[0-9])++"
 
+# The length of an international bank account number, and the European countries that use it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE ME RS VA",
+    23: "GI",
+    24: "AD CZ ES MD RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL BY CY HU PL",
+    29: "UA",
+    31: "MT",
+}
+# A known length ends the number before a following "BIC" or "EUR". Other countries go by groups.
+_IBAN_FORMS = [
+    *(
+        rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ),
+    r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+]
+
 # These stay above MIN_SCORE whatever stands around them.
 SELF_EVIDENT = (
     Recognizer(
@@ -138,7 +165,7 @@ RECOGNIZERS = (
     *SELF_EVIDENT,
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        rf"\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join(_IBAN_FORMS)})\b",
         cue="[A-Z]{2}[0-9]{2}",
         score=0.65,
         supporting="account bank compte cuenta iban konto transfer",
