@@ -130,6 +130,25 @@ def test_trailing_frames_survive_a_restart(store_of):
     assert averages == [(at(0), 2.0), (at(DAY), 4.0)]
 
 
+@pytest.mark.parametrize("stopped_at", ["rolling_features", "rolling_features_memory"])
+def test_a_backlog_of_days_leaves_one_frame_to_remember_despite_a_stop(store_of, stopped_at):
+    store = store_of()
+    job = minutes.track_rolling_features(feed(store, "status_counts"), store)
+    hourly = [count(1, 60 * hour, "denied", hour) for hour in range(101)]
+
+    deliver(store, job, status_counts=hourly[:80])
+    with stop_while_writing(stopped_at):
+        deliver(store, job, status_counts=hourly[80:])
+    drain(job)
+
+    columns = "minute_ts", "denied_rolling_avg_60m", "rolling_denied_30m"
+    assert rows_of(store.read("rolling_features"), *columns) == [
+        (at(60 * hour), (max(hour - 59, 0) + hour) / 2, (max(hour - 29, 0) + hour) / 2)
+        for hour in range(100)
+    ]
+    assert store.read("open/rolling_features_memory").count() == 59
+
+
 def test_a_terminal_that_fell_silent_alarms_as_soon_as_its_busy_hour_has_closed(store_of):
     def sale(terminal: int, minute: int, sales: int) -> tuple:
         return terminal, at(minute), sales, at(minute + 1)

@@ -101,19 +101,17 @@ def _time_of_week() -> dict[str, Column]:
     }
 
 
-def ensemble_features(counts: DataFrame, auth_counts: DataFrame) -> DataFrame:
-    """The 23 ensemble features for each minute in which a merchant has status counts."""
+def trailing_features(window: WindowSpec) -> dict[str, Column]:
+    """The ensemble's means and deviations over the last rows of an ordered window of minutes."""
+    frame = window.rowsBetween(1 - FEATURE_ROWS, 0)
+    return {
+        **{name: trailing_mean(of, window, FEATURE_ROWS) for name, of in TRAILING_MEANS.items()},
+        **{name: _deviation(of, frame) for name, of in TRAILING_DEVIATIONS.items()},
+    }
 
-    def trailing(window: WindowSpec) -> dict[str, Column]:
-        frame = window.rowsBetween(1 - FEATURE_ROWS, 0)
-        return {
-            **{
-                name: trailing_mean(count, window, FEATURE_ROWS)
-                for name, count in TRAILING_MEANS.items()
-            },
-            **{name: _deviation(count, frame) for name, count in TRAILING_DEVIATIONS.items()},
-        }
 
+def ensemble_features(counts: DataFrame, auth_counts: DataFrame) -> DataFrame:
+    """The 23 ensemble features for each minute in which a merchant has status counts."""
     key = [*SERIES, "minute_ts"]
     # Both sides leave their aggregation partitioned by this key, so the join needs no shuffle.
     minutes = minute_pivot(counts).join(
@@ -121,7 +119,7 @@ def ensemble_features(counts: DataFrame, auth_counts: DataFrame) -> DataFrame:
     )
     rates = {name: share(count, "total_count") for name, count in RATES.items()}
     return (
-        with_trailing(minutes, SERIES, "minute_ts", FEATURE_ROWS, trailing)
+        with_trailing(minutes, SERIES, "minute_ts", FEATURE_ROWS, trailing_features)
         .withColumns({**rates, **_time_of_week()})
         .selectExpr(*key, *(f"coalesce(double({name}), 0) AS {name}" for name in ENSEMBLE_FEATURES))
     )

@@ -1,6 +1,7 @@
 """Trailing averages of the minute pivot."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ TREND_ROWS = 60
 TREND_COLUMNS = {status: f"{status}_rolling_avg_60m" for status in TREND_STATUSES}
 
 
+def trend_averages(window: WindowSpec, frame_rows: int = TREND_ROWS) -> dict[str, Column]:
+    """The means of denied, failed and reversed over the last rows of an ordered window."""
+    return {name: trailing_mean(of, window, frame_rows) for of, name in TREND_COLUMNS.items()}
+
+
 def with_trends(
     minutes: DataFrame, keys: Sequence[str] = SERIES, frame_rows: int = TREND_ROWS
 ) -> DataFrame:
@@ -21,13 +27,7 @@ def with_trends(
 
     Frames count rows, so they skip silent minutes and reach across any pause.
     """
-
-    def averages(window: WindowSpec) -> dict[str, Column]:
-        return {
-            name: trailing_mean(status, window, frame_rows)
-            for status, name in TREND_COLUMNS.items()
-        }
-
+    averages = partial(trend_averages, frame_rows=frame_rows)
     return with_trailing(minutes, keys, "minute_ts", frame_rows, averages)
 
 

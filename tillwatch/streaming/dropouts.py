@@ -1,63 +1,51 @@
 """Alarms for terminals that pass a normally busy hour without a sale."""
 
-from collections.abc import Iterator
+from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillwatch.functions.clock import EPOCH, as_instant
+from tillwatch.functions.clock import EPOCH, epoch_seconds
 from tillwatch.functions.numbers import exact
 from tillwatch.operators.checkout import MONTH_DAYS
+from tillwatch.operators.lookup import Lookup
 from tillwatch.settings import CheckoutSettings, StreamSettings
 from tillwatch.sources.store import Store
 from tillwatch.streaming.arrival_clock import Periods
-from tillwatch.streaming.stages import Stage, follow_table, into_table
+from tillwatch.streaming.stages import Stage, fold_table
 
-_HOUR_MS = 3_600_000
-_SAME_HOUR_LATER = 24 * np.arange(1, MONTH_DAYS + 1)
 
-# Hours are numbered from 1970. The two arrays hold the last month's hours that had uploads.
-_STATE = "first_day BIGINT, checked_hour BIGINT, hours ARRAY<BIGINT>, sales ARRAY<BIGINT>"
-_SILENT_HOUR = "terminal_id BIGINT, hour_no BIGINT, past_sales BIGINT, past_days INT"
+def _check_hours(closed: DataFrame, settings: CheckoutSettings) -> tuple[DataFrame, DataFrame]:
+    """The alarms of the hours not checked yet, and each terminal's first hour and last month."""
+    hours = closed.withColumn("hour_no", F.floor(epoch_seconds("hour_ts") / 3600))
+    checked, horizon = hours.selectExpr(
+        "coalesce(max(hour_no) FILTER (WHERE NOT is_new), min(hour_no))", "max(hour_no)"
+    ).first()
+    starts = hours.groupBy("terminal_id").agg(F.min("hour_no").alias("first_hour"))
+    hours = Lookup(starts, ["terminal_id"]).attach(hours)
 
-
-def _silent_hours(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """A terminal's unchecked hours without sales, with the same hour's sales in the month before.
-
-    Runs when the terminal has newly closed hours, and by timeout when only others have.
-    """
-    closed = pd.concat(chunks).sort_values("hour_no")
-    new_hours, new_sales = (closed[name].to_numpy(np.int64) for name in ("hour_no", "sales"))
-    if state.exists:
-        first_day, checked, hours, sales = state.get
-    else:
-        first_day, checked, hours, sales = new_hours[0] // 24, new_hours[0], [], []
-    hours = np.append(np.array(hours, np.int64), new_hours)
-    sales = np.append(np.array(sales, np.int64), new_sales)
-    horizon = hours.max(initial=state.getCurrentWatermarkMs() // _HOUR_MS)
-
-    recent = hours > horizon - 24 * MONTH_DAYS
-    state.update((int(first_day), int(horizon), hours[recent].tolist(), sales[recent].tolist()))
-    if recent.any():
-        state.setTimeoutTimestamp(int(horizon) * _HOUR_MS + 1)
-
-    # Each upload raises expectations for the same hour of the following days.
-    later = hours[:, None] + _SAME_HOUR_LATER
-    due = (later > checked) & (later <= horizon) & ~np.isin(later, hours[sales != 0])
-    past_sales = pd.Series(sales[due.nonzero()[0]]).groupby(later[due]).sum()
-    yield pd.DataFrame(
-        {
-            "terminal_id": key[0],
-            "hour_no": past_sales.index,
-            "past_sales": past_sales.to_numpy(),
-            "past_days": np.minimum(past_sales.index // 24 - first_day, MONTH_DAYS),
-        }
+    # An hour's sales count for itself, and raise expectations for that hour of the following days.
+    soonest = F.expr(f"greatest(floor(({checked} - hour_no) / 24) + 1, 0)")
+    latest = F.expr(f"least(floor(({horizon} - hour_no) / 24), {MONTH_DAYS})")
+    past_days = f"nullif(least(floor(due_hour / 24) - floor(first_hour / 24), {MONTH_DAYS}), 0)"
+    mean = f"CAST(past_sales AS DECIMAL(20, 0)) / int({past_days})"
+    alarms = (
+        hours.where(soonest <= latest)
+        .withColumn("days_on", F.explode(F.sequence(soonest, latest)))
+        .groupBy("terminal_id", "first_hour", F.expr("hour_no + 24 * days_on AS due_hour"))
+        .agg(
+            F.expr("sum(IF(days_on = 0, sales, 0)) AS sales"),
+            F.expr("sum(sales) FILTER (WHERE days_on > 0) AS past_sales"),
+        )
+        .where("sales = 0")
+        .selectExpr(
+            "terminal_id",
+            f"{EPOCH} + due_hour * INTERVAL 1 HOUR AS hour_ts",
+            f"CAST({mean} AS DECIMAL(20, 2)) AS expected_sales",
+        )
+        .where(f"expected_sales > {exact(settings.busy_sales)}")
     )
+    return alarms, hours.where(f"hour_no = first_hour OR hour_no > {horizon - 24 * MONTH_DAYS}")
 
 
 def watch_terminals(
@@ -74,22 +62,8 @@ def watch_terminals(
     """
     sold = F.expr("coalesce(sum(sale_count), 0) AS sales")
     hours = Periods("closed_hours", "late_sales", ["terminal_id"], "hour_ts", "1 hour", [sold])
-    alarms = (
-        follow_table(store, "closed_hours")
-        .withColumn("started", as_instant("hour_ts"))
-        .withWatermark("started", "0 seconds")
-        .selectExpr("terminal_id", "started", "unix_seconds(started) DIV 3600 AS hour_no", "sales")
-        .groupBy("terminal_id")
-        .applyInPandasWithState(
-            _silent_hours, _SILENT_HOUR, _STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-        .selectExpr(
-            "terminal_id",
-            f"{EPOCH} + hour_no * INTERVAL 1 HOUR AS hour_ts",
-            "CAST(CAST(past_sales AS DECIMAL(20, 0)) / past_days AS DECIMAL(20, 2)) expected_sales",
-        )
-        .where(f"expected_sales > {exact(settings.busy_sales)}")
-    )
+    check = partial(_check_hours, settings=settings)
     return [
-        hours.stage({"sales": sales}, store, waits), into_table(alarms, store, "dropout_alarms")
+        hours.stage({"sales": sales}, store, waits),
+        fold_table(store, "closed_hours", "dropout_alarms", check),
     ]

@@ -1,26 +1,18 @@
 """Live minute totals, their trailing statistics and their authorisation rates."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillwatch.functions.numbers import share
-from tillwatch.operators.features import FEATURE_ROWS, TRAILING_DEVIATIONS, TRAILING_MEANS
+from tillwatch.operators.features import TRAILING_DEVIATIONS, trailing_features
+from tillwatch.operators.ordered import with_trailing
 from tillwatch.operators.pivots import count_sum, status_sums, with_auth_rates
-from tillwatch.operators.rolling import TREND_COLUMNS, TREND_ROWS
+from tillwatch.operators.rolling import TREND_ROWS, latest_minutes, trend_averages
 from tillwatch.settings import StreamSettings
-from tillwatch.sources.schemas import STORE_SCHEMAS
 from tillwatch.sources.store import Store
 from tillwatch.streaming.arrival_clock import Periods
-from tillwatch.streaming.stages import Stage, follow_table, into_table
-from tillwatch.vocabulary import SERIES, TREND_STATUSES, WATCHED_AUTH_CODES
-
-_REMEMBERED = [*TREND_STATUSES, "total_count"]
+from tillwatch.streaming.stages import Stage, fold_table
+from tillwatch.vocabulary import SERIES, WATCHED_AUTH_CODES
 
 
 def close_minutes(
@@ -33,33 +25,14 @@ def close_minutes(
     return [minutes.stage({"status": counts}, store, settings)]
 
 
-def _deviations(frames: np.ndarray) -> np.ndarray:
-    """The sample deviation of each frame, 0 for a single value. NaN pads the short frames."""
-    sizes = np.isfinite(frames).sum(axis=1)
-    return np.sqrt(np.nanvar(frames, axis=1) * sizes / np.maximum(sizes - 1, 1))
-
-
-def _extend_frames(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Trailing statistics of a merchant's newly closed minutes; the state is the rows before."""
-    minutes = pd.concat(chunks).sort_values("minute_ts")
-    shape = (len(_REMEMBERED), TREND_ROWS - 1)
-    earlier = np.reshape(state.get[0], shape) if state.exists else np.full(shape, np.nan)
-    series = np.hstack([earlier, minutes[_REMEMBERED].to_numpy(float).T])
-    state.update((series[:, -shape[1] :].ravel().tolist(),))
-
-    long_frames = dict(zip(_REMEMBERED, sliding_window_view(series, TREND_ROWS, axis=1)))
-    frames = {count: rows[:, -FEATURE_ROWS:] for count, rows in long_frames.items()}
-    yield pd.DataFrame(
-        {
-            "merchant_id": key[0],
-            "minute_ts": minutes["minute_ts"].to_numpy(),
-            **{name: np.nanmean(long_frames[count], 1) for count, name in TREND_COLUMNS.items()},
-            **{name: np.nanmean(frames[count], 1) for name, count in TRAILING_MEANS.items()},
-            **{name: _deviations(frames[count]) for name, count in TRAILING_DEVIATIONS.items()},
-        }
-    )
+def _extend_frames(minutes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Trailing statistics of the newly closed minutes, and the rows that later frames reach."""
+
+    def statistics(window: WindowSpec) -> dict[str, Column]:
+        return trend_averages(window) | trailing_features(window)
+
+    features = with_trailing(minutes, SERIES, "minute_ts", TREND_ROWS, statistics).where("is_new")
+    return features.fillna(0.0, list(TRAILING_DEVIATIONS)), latest_minutes(minutes, TREND_ROWS - 1)
 
 
 def track_rolling_features(
@@ -67,22 +40,11 @@ def track_rolling_features(
 ) -> list[Stage]:
     """Append trailing means and deviations to ``rolling_features`` as minutes close.
 
-    Python sees only closed minutes: at most one row per merchant and minute that a batch spans.
+    Only one frame of minutes per merchant is remembered, and a backlog is worked off by day.
     """
-    features = (
-        follow_table(store, "closed_minutes")
-        .select(*SERIES, "minute_ts", *_REMEMBERED)
-        .groupBy(*SERIES)
-        .applyInPandasWithState(
-            _extend_frames,
-            STORE_SCHEMAS["rolling_features"],
-            "counts ARRAY<DOUBLE>",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
     return [
-        *close_minutes(counts, store, settings), into_table(features, store, "rolling_features")
+        *close_minutes(counts, store, settings),
+        fold_table(store, "closed_minutes", "rolling_features", _extend_frames),
     ]
 
 
