@@ -87,6 +87,17 @@ def test_each_file_is_appended_once(store_of):
     assert outcomes == [(1, "loaded", None), (2, "loaded", None), (3, "rejected", 4)]
 
 
+@pytest.mark.parametrize("stopped_at", ["loaded_files", "status_counts"])
+def test_a_file_is_appended_once_despite_a_stop(store_of, stopped_at):
+    store = store_of(landing_files=[upload(1)])
+    with stop_while_writing(stopped_at):
+        ingest.load_new_files(store, ("status",))
+    add_rows(store.data_dir, "landing_files", [upload(2)])
+    ingest.load_new_files(store, ("status",))
+
+    assert rows_of(store.read("status_counts"), "file_id") == [(1,), (1,), (2,), (2,)]
+
+
 def test_baselines_learned_from_files_score_requests_only_when_asked_for(store_of):
     asked = [(1, 7, at(0), '{"denied": 5}'), (2, 7, at(0), '{"denied": 50}'), (3, 8, at(0), "{}")]
     history = [count(8, 0, "denied", 1)]
