@@ -37,6 +37,11 @@ def test_composite_density_follows_its_formula():
         f"<div><h1>Site</h1></div>{LINKS}<div><h2>Title</h2>{PARAGRAPHS}</div><h3>More</h3>",
         f"{LINKS}<div class='post'><header><h1>Title</h1></header>{PARAGRAPHS}</div>",
         f"{LINKS}<div><h1>Title</h1>{PARAGRAPHS}</div><div><h3>Replies</h3>{COMMENT * 12}</div>",
+        f"{LINKS}<div><header><h1>Title</h1></header>{PARAGRAPHS}</div>",
+        f"<form><div><h2>Title</h2>{PARAGRAPHS}</div>{LINKS}</form>",
+        f"<div class='content-sidebar-wrap'><div><h2>Title</h2>{PARAGRAPHS}</div>{LINKS}</div>",
+        f"<div><h1>Title</h1><div><a href='/shop'>Buy now</a></div>{PARAGRAPHS}</div>",
+        f"<div><h1>Title</h1>{PARAGRAPHS}<h2>2 Comments</h2><div>{PARAGRAPHS * 2}</div></div>",
     ],
 )
 def test_an_article_is_found_in_unmarked_layouts(page):
@@ -58,6 +63,21 @@ def test_marked_furniture_goes_even_where_it_is_longer_than_the_article():
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize("opening", ["article", "main", "div role='main'"])
+def test_a_brief_marked_article_beats_longer_unmarked_text(opening):
+    page = f"<{opening}><h1>Title</h1><p>Brief.</p></{opening.split()[0]}><div>{PARAGRAPHS}</div>"
+    assert main_text(page) == "Title\nBrief."
+
+
+def test_a_section_about_comments_is_prose():
+    page = f"<article><h1>Title</h1><h2>Comments</h2>{PARAGRAPHS}</article>"
+    assert main_text(page) == "\n".join(["Title", "Comments", *STORY])
+
+
+def test_a_page_of_only_furniture_has_no_text():
+    assert main_text(f"<nav>{LINKS}</nav><form><h2>Sign up</h2>{PARAGRAPHS}</form>") == ""
+
+
 def test_a_form_around_the_whole_page_is_no_furniture():
     assert main_text(f"<form>{LINKS}<div><h1>Title</h1>{PARAGRAPHS}</div></form>") == ARTICLE
 

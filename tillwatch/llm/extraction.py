@@ -5,9 +5,10 @@ whose children's densities have the largest sum is the heart of the article, and
 on the path from the body to it is the threshold that any further content must reach.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Container, Iterator
-from itertools import takewhile
+from itertools import chain, pairwise, takewhile, zip_longest
 from math import e, log
 
 import pyarrow as pa
@@ -22,6 +23,12 @@ REGION_SHARE = 0.5
 # A block inside the article is a menu if it has several links that hold this share of its text.
 MENU_LINK_SHARE = 0.8
 BYLINE_CHARS = 60
+# Headings that announce comments or teasers, in English, German, French and Spanish.
+_APPENDIX_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader )?comments?|replies|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|kommentare|commentaires|comentarios)(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 
 def composite_density(node: Node, page_link_share: float) -> float:
@@ -57,19 +64,58 @@ def _records(parent: Node) -> list[Node]:
     return [node for alike in by_shape.values() if len(alike) > 1 for node in alike]
 
 
-def _without_furniture(nodes: list[Node]) -> list[Node]:
+def _appendices(parent: Node) -> Iterator[Node]:
+    """Headings such as "3 Comments" with the boxes under them. Over paragraphs they are prose."""
+    announced = False
+    for node, following in zip_longest(parent.children, parent.children[1:]):
+        if node.tag in HEADINGS:
+            over_box = following and following.tag not in ("", "p", "pre") and node.tag != "h1"
+            text = "".join(run.text for run in node.children)
+            announced = over_box and _APPENDIX_HEADING.fullmatch(text)
+        announced = announced and node.tag != "p"
+        if announced:
+            yield node
+
+
+def _is_main(node: Node) -> bool:
+    return node.tag == "main" or node.role == "main"
+
+
+def _ancestors(nodes: list[Node]) -> set[Node]:
+    found = set()
+    for node in nodes:
+        while (node := node.parent) and node not in found:
+            found.add(node)
+    return found
+
+
+def _wrappers(nodes: list[Node], around_title: set[Node]) -> set[Node]:
+    """What encloses the title. Failing one, forms and column layouts around the first heading."""
+    if around_title:
+        return around_title
+    around = _ancestors([node for node in nodes if node.tag in HEADINGS][:1])
+    return {
+        node
+        for node in around
+        if (node.tag == "form" or "sidebar" in node.names) and any(map(_is_menu, node.children))
+    }
+
+
+def _without_furniture(nodes: list[Node], around_title: set[Node]) -> list[Node]:
     """The nodes outside furniture. A form or layout box around the whole article is none."""
-    body, around_title = nodes[0], set()
-    for node in nodes[:0:-1]:
-        if node.tag in ("h1", "main") or node in around_title:
-            around_title.add(node.parent)
-            if 2 * (node.chars - node.link_chars) > body.chars - body.link_chars:
-                node.furniture &= node.tag not in ("article", "div", "form", "main", "section")
+    body = nodes[0]
+    for node in _wrappers(nodes, around_title):
+        if 2 * (node.chars - node.link_chars) > body.chars - body.link_chars:
+            node.furniture &= node.tag not in ("article", "div", "form", "main", "section")
+        # A header right above the paragraphs of its box is the article's, not the site's.
+        for header, following in pairwise(node.children if node is not body else ()):
+            if (header.tag, following.tag) == ("header", "p") and not header.link_tags:
+                header.furniture &= header not in around_title
     for node in nodes:
         node.furniture |= bool(node.parent and node.parent.furniture)
-        if node.link_tags > 1 and not node.furniture:
-            for record in _records(node):
-                record.furniture |= record not in around_title
+        if len(node.children) > 1 and not node.furniture:
+            for extra in chain(_appendices(node), _records(node) if node.link_tags > 1 else ()):
+                extra.furniture |= extra not in around_title
     return [node for node in nodes if not node.furniture]
 
 
@@ -111,13 +157,22 @@ def _companions(path: list[Node]) -> Iterator[Node]:
             return
 
 
-def _content_roots(body: Node, densities: _Densities) -> set[Node]:
-    path = [densities.best[body]]
+def _heart(nodes: list[Node], around_title: set[Node], densities: _Densities) -> Node:
+    """The node with the largest density sum, within what the page marks as its main part if any."""
+    marked = [
+        densities.best[node]
+        for node in nodes
+        if node.chars and (_is_main(node) or (node.tag == "article" and node in around_title))
+    ]
+    return max(marked, key=densities.sums.get, default=densities.best[nodes[0]])
+
+
+def _content_roots(heart: Node, densities: _Densities) -> set[Node]:
+    path = [heart]
     while path[-1].parent:
         path.append(path[-1].parent)
-    heart = path[0]
     # Where the page itself marks the article around the heart, nothing outside it is content.
-    scope = next((node for node in path if node.tag in ("article", "main")), body)
+    scope = next((node for node in path if node.tag == "article" or _is_main(node)), path[-1])
     roots = {scope if scope.tag == "article" else heart}
     threshold = min(densities.own[node] for node in path)
     waiting = [scope]
@@ -132,6 +187,8 @@ def _content_roots(body: Node, densities: _Densities) -> set[Node]:
 
 
 def _is_menu(node: Node) -> bool:
+    if node.tag == "div" and node.tags == node.link_tags == 1:
+        return node.link_chars == node.chars
     is_list = node.tag not in ("", "p", "article", "main", "body") and node.link_tags > 1
     return is_list and node.link_chars >= MENU_LINK_SHARE * node.chars
 
@@ -140,8 +197,10 @@ def main_text(html: str | None) -> str:
     """One page's article, a block to a line."""
     nodes = parse(html or "")
     _add_up(nodes)
-    nodes = _without_furniture(nodes)
-    roots = _content_roots(nodes[0], _Densities(nodes))
+    around_title = _ancestors([node for node in nodes if node.tag == "h1" or _is_main(node)])
+    nodes = _without_furniture(nodes, around_title)
+    densities = _Densities(nodes)
+    roots = _content_roots(_heart(nodes, around_title, densities), densities)
     content = set()
     for node in nodes:
         if (node in roots or node.parent in content) and not _is_menu(node):

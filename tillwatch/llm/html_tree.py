@@ -59,7 +59,7 @@ class Node:
     def __init__(self, tag: str, parent: "Node | None", names: str = "", text: str = ""):
         self.tag, self.parent, self.names, self.text = tag, parent, names, text
         self.children: list[Node] = []
-        self.furniture = False
+        self.role, self.furniture = "", False
         self.chars = len(text)
         self.link_chars = self.tags = self.link_tags = 0
         if parent:
@@ -75,10 +75,12 @@ def _words_in(names: str) -> set[str]:
     return {word.lower() for word in _NAME_WORD.findall(names)}
 
 
-def _names_and_hiding(attributes: str) -> tuple[str, bool]:
+def _marks(attributes: str) -> tuple[str, str, bool]:
+    """An element's names, its role, and whether it is hidden."""
     found = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(found[name] for name in ("class", "id", "role") if name in found)
-    return names, "hidden" in found or bool(_HIDING_STYLE.search(found.get("style", "")))
+    hidden = "hidden" in found or bool(_HIDING_STYLE.search(found.get("style", "")))
+    return names, found.get("role", ""), hidden
 
 
 class _TreeBuilder:
@@ -119,14 +121,14 @@ class _TreeBuilder:
         return tag in FURNITURE_TAGS or (is_header and not in_article)
 
     def start(self, tag: str, attributes: str) -> None:
-        names, hidden = _names_and_hiding(attributes) if attributes else ("", False)
+        names, role, hidden = _marks(attributes) if attributes else ("", "", False)
         if tag in BLOCKS:
             self.end_run()
             while (current := self.stack[-1][1].tag) == "p" or current in IMPLIED_ENDS.get(tag, ()):
                 self.end(current)
             _, parent, unseen = self.stack[-1]
             block = Node(tag, parent, names)
-            block.furniture = self.is_furniture(tag, names)
+            block.role, block.furniture = role, self.is_furniture(tag, names)
             self.nodes.append(block)
         else:
             if tag == "a":
