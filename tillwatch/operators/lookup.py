@@ -38,7 +38,7 @@ def skew_join(
     facts are copied to each part. ``how`` is ``inner`` or any left-sided join.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+    typed_keys = [F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys]
     slot = F.pmod(F.xxhash64(*typed_keys), F.lit(partitions * SLOTS_PER_PARTITION))
     counts = rows.select(slot.alias("slot")).rollup("slot").count()
     fullest = dict(counts.orderBy(F.desc("count"), "slot").limit(2 * partitions + 1).collect())
