@@ -24,16 +24,21 @@ def text_bytes() -> Column:
 
 def text_key() -> Column:
     """A ``key`` for a document that still joins where ``doc_id`` is null or reused."""
-    return F.struct("doc_id", F.hash("text").alias("version")).alias("key")
+    return F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key")
 
 
 def merged_spans(found: DataFrame) -> DataFrame:
-    """Each ``key``'s rows of ``start`` and exclusive ``end`` as an array of maximal ``spans``."""
+    """Each ``key``'s rows of ``start`` and exclusive ``end`` as an array of maximal ``spans``.
+
+    Equal rows collapse before the shuffle, so a key brings at most what one text can hold.
+    """
     ordered = Window.partitionBy("key").orderBy("start", "end")
     reach = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reach.isNull() | (F.col("start") > reach), F.col("start"))
     return (
-        found.withColumn("opening", opening)
+        found.select("key", "start", "end")
+        .distinct()
+        .withColumn("opening", opening)
         .withColumn("start", F.max("opening").over(ordered))
         .groupBy("key", "start")
         .agg(F.max("end").alias("end"))
