@@ -27,7 +27,7 @@ from tillwatch.llm.texts import (
     text_key,
     type_of,
 )
-from tillwatch.operators.lookup import Lookup
+from tillwatch.operators.lookup import Lookup, skew_join
 from tillwatch.session import checkpoint
 
 WINDOW_WORDS = 10
@@ -157,7 +157,8 @@ def find_contamination(
     )
     found = merged_spans(shared).join(item_ids, "key")
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")]
-    return scanned.join(found, "key", "left").select("key.doc_id", "n_words", *lists)
+    judged = skew_join(scanned.select("key", "n_words"), found, ["key"], "left")
+    return judged.select("key.doc_id", "n_words", *lists)
 
 
 def drop_contaminated(
