@@ -10,7 +10,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.operators.lookup import Lookup
+from tillwatch.operators.lookup import Lookup, skew_join
 from tillwatch.session import checkpoint
 
 # One pass over the sources tries every exponent that this many halvings could ask about.
@@ -144,4 +144,4 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataF
     draws = _draws(sizes, source_weights(sizes, settings), settings.seed)
     draws = draws.withColumn("n_tokens", F.expr("tokens div copies")).select("key", *added)
     rows = docs.drop(*added).select(key.alias("key"), F.struct("*").alias("row"))
-    return rows.join(draws, "key").select("row.*", *added)
+    return skew_join(rows, draws, ["key"]).select("row.*", *added)
