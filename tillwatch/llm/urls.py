@@ -194,17 +194,17 @@ def judge_urls(
     Each row gives one row, also a repeated one or one without an id. A URL that is null or lacks
     ``://`` has an empty host and path and is allowed. Other columns are ignored.
     """
-    url = F.col("page.url")
-    rows = pages.select(F.struct("page_id", "url").alias("page"))
+    url = F.col("url")
+    rows = pages.select("page_id", "url")
     best = F.min(F.struct((-F.col("confidence")).alias("rank"), "pattern", "confidence"))
-    matches = _matches(rows.select("page", once(url_tokens(url)).alias("tokens")), mined_rules)
+    matches = _matches(rows.select("url", once(url_tokens(url)).alias("tokens")), mined_rules)
+    matched = Lookup(matches.groupBy("url").agg(best.alias("mined")), ["url"])
     mined_verdict = F.when(F.col("mined").isNull(), "allow").otherwise("block")
     return (
-        rows.join(matches.groupBy("page").agg(best.alias("mined")), "page", "left")
+        matched.attach(rows)
         .withColumns({"host": url_host(url), "path": url_path(url)})
         .withColumn("site", _site_rule(F.col("host"), F.col("path"), site_rules))
         .withColumn("verdict", F.coalesce("site.verdict", mined_verdict))
-        .select(
-            "page.*", "host", "path", "site.rule", "verdict", "mined.pattern", "mined.confidence"
-        )
+        .select("page_id", "url", "host", "path", "site.rule", "verdict", "mined.*")
+        .drop("rank")
     )
