@@ -228,7 +228,10 @@ def _repeated_ranges(texts: DataFrame, grams: Sequence[int], settings: RepeatSet
     facts = ["digest", "copied", "anchor", "length"]
     wanted = distinct.groupBy("key").agg(F.collect_list(F.struct("start", *facts)).alias("pieces"))
     pieces = (
-        texts.join(wanted, "key")
+        Lookup(distinct.select("key").distinct(), ["key"])
+        .attach(texts, "left_semi")
+        .dropDuplicates(["key"])
+        .join(wanted, "key")
         .select("text", F.inline("pieces"))
         .selectExpr(*facts, "substring(text, start + 1, length) AS text")
     )
@@ -285,7 +288,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     texts = docs.select(text_key(), text_bytes())
     removed = merged_spans(_repeated_ranges(texts, grams, settings))
     return (
-        texts.join(removed, "key", "left")
+        skew_join(texts, removed, ["key"], "left")
         .withColumn("removed", F.coalesce("spans", F.array()))
         .select(
             "key.doc_id",
