@@ -37,6 +37,17 @@ def test_recall_against_brute_force_across_shards_and_blocks(spark, clusters):
     assert measure_recall(found, queries, vectors, settings) == pytest.approx(recall)
 
 
+def test_results_do_not_depend_on_how_rows_are_dealt(spark):
+    points = np.random.default_rng(5).normal(size=(300, 8)).tolist()
+    vectors = table(spark, LAYOUT, enumerate(points * 3))
+
+    def found(**sizes):
+        queries = vectors.where("vec_id % 30 = 0")
+        return in_any_order(nearest_neighbours(queries, vectors, SearchSettings(**sizes)).collect())
+
+    assert found(shard_values=80, stripe_values=700, block_values=120) == found()
+
+
 def test_probes_start_at_home_and_pass_over_most_rows():
     units = unit_rows(np.random.default_rng(0).normal(size=(3000, 16)))
     family = HashFamily(dimensions=16, tables=4, projections=10, width=1.5, probes=60)

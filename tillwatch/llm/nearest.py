@@ -1,17 +1,18 @@
 """Approximate nearest neighbours by cosine, through multiprobe p-stable hashing.
 
 On unit vectors the largest cosine is the smallest Euclidean distance, so those are what is hashed.
-Rows are dealt into shards by id, never by bucket, so that a crowd of equal vectors cannot overload
-a task. A task indexes one shard and probes it with one block of queries; it merges the candidates
-of all tables, ranks them by their exact cosine, and passes on only the best.
+Rows are dealt into stripes by id, never by bucket, so that a crowd of equal vectors cannot overload
+a task. A task gets one stripe and one block of queries. It indexes the stripe a shard at a time,
+merges the candidates of all tables, ranks them by their exact cosine, and passes on only the best.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.probing import PERTURBATIONS_PER_TABLE, HashFamily, HashTables
@@ -28,8 +29,10 @@ class SearchSettings:
     """How many ``neighbours`` to find, and with how much effort.
 
     The true neighbours of ``trial_queries`` hashed rows are found among all rows by brute force.
-    The index then takes the fewest probes that find ``target_recall`` of them. A task holds about
-    ``shard_values`` components of rows and ``block_values`` components of queries.
+    The index then takes the fewest probes that find ``target_recall`` of them. A task receives up
+    to about ``stripe_values`` components of rows and ``block_values`` of queries, and unpacks
+    ``shard_values`` of each at a time. These three change only the cost: each side is copied once
+    for every part of the other, so equal sizes shuffle the least.
     """
 
     neighbours: int = 5
@@ -37,7 +40,8 @@ class SearchSettings:
     target_recall: float = 0.98
     trial_queries: int = 256
     shard_values: int = 2**20
-    block_values: int = 2**22
+    stripe_values: int = 2**23
+    block_values: int = 2**23
 
 
 class _Vectors:
@@ -68,8 +72,7 @@ def _extent(vectors: DataFrame) -> tuple[int, int]:
     return count, dimensions or 1
 
 
-def _best_in_shard(queries: _Vectors, shard: _Vectors, family: HashFamily | None, count: int):
-    tables = family and HashTables(family, shard.units)
+def _best_in_shard(queries: _Vectors, shard: _Vectors, tables: HashTables | None, count: int):
     found = {name: [] for name in _FOUND.names}
     each_query = zip(queries.ids, queries.values, queries.norms, queries.units)
     for query_id, values, norm, unit in each_query:
@@ -86,41 +89,72 @@ def _best_in_shard(queries: _Vectors, shard: _Vectors, family: HashFamily | None
     return pa.table(found, _FOUND)
 
 
+def _best_of_each_query(found: pa.Table, count: int) -> pa.Table:
+    order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    found = found.sort_by(order)
+    ids = found["query_id"].to_numpy()
+    return found.filter(np.arange(len(ids)) - np.searchsorted(ids, ids) < count)
+
+
+def _best_in_stripe(
+    block: pa.Table,
+    stripe: pa.Table,
+    dimensions: int,
+    family: HashFamily | None,
+    settings: SearchSettings,
+) -> pa.Table:
+    def unpacked(rows: pa.Table) -> Iterator[_Vectors]:
+        step = ceil(settings.shard_values / dimensions)
+        return (_Vectors(rows.slice(at, step), dimensions) for at in range(0, len(rows), step))
+
+    best, count = _FOUND.empty_table(), settings.neighbours
+    for shard in unpacked(stripe):
+        tables = family and HashTables(family, shard.units)
+        found = (_best_in_shard(queries, shard, tables, count) for queries in unpacked(block))
+        best = _best_of_each_query(pa.concat_tables([best, *found]), count)
+    return best
+
+
 class _Corpus:
-    """The usable rows, measured so that they can be dealt into shards of a bounded size."""
+    """The usable rows, measured so that they can be dealt into stripes of a bounded size."""
 
     def __init__(self, vectors: DataFrame, dimensions: int, settings: SearchSettings):
         self.rows, self.settings = _usable(vectors), settings
         self.count, own_dimensions = _extent(self.rows)
         self.dimensions = max(dimensions, own_dimensions)
 
+    def _stripes(self, blocks: int) -> int:
+        """As few as fit in memory, but enough to give each partition a task of whole shards."""
+        values = self.count * self.dimensions
+        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        busy = min(partitions / blocks, values / self.settings.shard_values)
+        return ceil(max(values / self.settings.stripe_values, busy, 1))
+
     def search(self, queries: DataFrame, query_count: int, family: HashFamily | None) -> DataFrame:
         """The best rows for each query among its candidates, or among all without a family."""
-        dimensions, count = self.dimensions, self.settings.neighbours
-        shards = ceil(self.count * dimensions / self.settings.shard_values) or 1
-        blocks = ceil(query_count * dimensions / self.settings.block_values) or 1
+        dimensions, settings = self.dimensions, self.settings
+        blocks = ceil(query_count * dimensions / settings.block_values) or 1
+        stripes = self._stripes(blocks)
 
-        def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
+        def dealt(rows: DataFrame, by: Column, own: str, parts: int, other: str, copies: int):
             return (
-                rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(parts)))
+                rows.withColumn(own, F.pmod(by, F.lit(parts)))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-                .groupBy("shard", "block")
+                .groupBy("stripe", "block")
             )
 
-        def searched(block: pa.Table, shard: pa.Table) -> pa.Table:
-            if not (len(block) and len(shard)):
-                return _FOUND.empty_table()
-            return _best_in_shard(
-                _Vectors(block, dimensions), _Vectors(shard, dimensions), family, count
-            )
+        def searched(block: pa.Table, stripe: pa.Table) -> pa.Table:
+            return _best_in_stripe(block, stripe, dimensions, family, settings)
 
+        # Rows may repeat an id. Their partition separates them, and is the same in a retried task.
+        row_hash = F.hash("vec_id", F.spark_partition_id())
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
-            dealt(queries, "block", blocks, "shard", shards)
-            .cogroup(dealt(self.rows, "shard", shards, "block", blocks))
+            dealt(queries, F.hash("vec_id"), "block", blocks, "stripe", stripes)
+            .cogroup(dealt(self.rows, row_hash, "stripe", stripes, "block", blocks))
             .applyInArrow(searched, "query_id long, vec_id long, score double")
             .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= count)
+            .where(F.col("rank") <= settings.neighbours)
         )
 
     def tuned_family(self) -> HashFamily:
