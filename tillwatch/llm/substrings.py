@@ -39,7 +39,7 @@ from tillwatch.llm.texts import (
     text_key,
     type_of,
 )
-from tillwatch.operators.lookup import Lookup, skew_join
+from tillwatch.operators.lookup import MIN_ROWS_PER_SALT, Lookup, skew_join
 from tillwatch.session import checkpoint, shared_folder
 
 MIN_HOT_BYTES = 2**17
@@ -218,7 +218,9 @@ def _hot_anchors(distinct: DataFrame, shard_bytes: int) -> Lookup:
     return Lookup(loads.where(F.col("load") > most).select("anchor"), ["anchor"])
 
 
-def _repeated_ranges(texts: DataFrame, grams: Sequence[int], settings: RepeatSettings) -> DataFrame:
+def _repeated_ranges(
+    texts: DataFrame, grams: Sequence[int], settings: RepeatSettings, reused_keys: bool = False
+) -> DataFrame:
     """Rows of ``key``, ``start`` and ``end`` that together cover all repeated windows."""
     gram, *longer_grams = grams
     occurrences = checkpoint(_pieces_with_shared_anchors(texts, settings.min_bytes, gram))
@@ -228,9 +230,7 @@ def _repeated_ranges(texts: DataFrame, grams: Sequence[int], settings: RepeatSet
     facts = ["digest", "copied", "anchor", "length"]
     wanted = distinct.groupBy("key").agg(F.collect_list(F.struct("start", *facts)).alias("pieces"))
     pieces = (
-        Lookup(distinct.select("key").distinct(), ["key"])
-        .attach(texts, "left_semi")
-        .dropDuplicates(["key"])
+        (texts.dropDuplicates(["key"]) if reused_keys else texts)
         .join(wanted, "key")
         .select("text", F.inline("pieces"))
         .selectExpr(*facts, "substring(text, start + 1, length) AS text")
@@ -286,9 +286,11 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     width = settings.min_bytes
     grams = sorted({width // 6 + 1, width - width // 12, width})
     texts = docs.select(text_key(), text_bytes())
-    removed = merged_spans(_repeated_ranges(texts, grams, settings))
+    # Unless an id is used by many rows, both joins of the texts share one unsalted shuffle.
+    reused = not docs.groupBy("doc_id").count().where(F.col("count") > MIN_ROWS_PER_SALT).isEmpty()
+    spans = merged_spans(_repeated_ranges(texts, grams, settings, reused))
     return (
-        skew_join(texts, removed, ["key"], "left")
+        (skew_join(texts, spans, ["key"], "left") if reused else texts.join(spans, "key", "left"))
         .withColumn("removed", F.coalesce("spans", F.array()))
         .select(
             "key.doc_id",
