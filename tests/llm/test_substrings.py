@@ -105,6 +105,17 @@ def test_a_passage_in_most_documents_is_spread_over_shards_without_loss(spark):
     assert removed(spark, rows, min_bytes=36, shard_bytes=300) == brute_force(rows, 36)
 
 
+def test_near_copies_whose_shared_stretches_are_about_the_minimum(spark):
+    rows = []
+    for n in range(250):
+        text, stretch = prose(n, 500).replace("ñé", "y"), 360 + n % 60
+        edited = "#".join(text[at : at + stretch] for at in range(0, len(text), stretch + 1))
+        rows += [(2 * n, text), (2 * n + 1, edited)]
+    found = removed(spark, rows)
+    assert found == brute_force(rows, 400)
+    assert all(bool(spans) == (doc_id // 2 % 60 >= 40) for doc_id, _, spans, _ in found)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_text(spark, rows):
     assert removed(spark, rows) == brute_force(rows, 400)

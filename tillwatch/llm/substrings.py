@@ -5,8 +5,9 @@ windows have equal anchors, so sharding by anchor brings all copies of a window
 
 1. Texts are cut into pieces, each holding adjacent windows with one anchor.
 2. A piece whose anchor occurs nowhere else cannot repeat and never moves. Equal pieces move once.
-3. Each shard is sorted by ``induced_sort``. A window repeats if its suffix shares enough with a
-   neighbour in the suffix array, or stands in a piece that came more than once.
+3. Within a shard, anchors of longer k-grams rule out the pieces that match no other and not
+   themselves. The rest is sorted by ``induced_sort``. A window repeats if its suffix shares enough
+   with a neighbour in the suffix array, or stands in a piece that came more than once.
 4. The pieces of an anchor too common for one shard are cut again with longer k-grams, at last with
    whole windows, which spreads them over many shards.
 """
@@ -150,6 +151,26 @@ def _pieces_with_shared_anchors(texts: DataFrame, width: int, gram: int) -> Data
     return answered.select("digest", "key", "start", "length", "anchor")
 
 
+def _long_gram(width: int) -> int:
+    return width - width // 12
+
+
+def _able_to_match(batches: Batches, width: int) -> Batches:
+    """Of pieces sorted by anchor, all in which a window could equal another that is among them.
+
+    Equal windows agree in the anchor of any k-gram length. A chunk's first and last anchor may go
+    on in another chunk, so their pieces always stay.
+    """
+    for rows, pieces in chunks(batches):
+        anchors, bounds = rows["anchor"].to_numpy(), offsets_of(rows["length"].to_numpy())
+        runs = _runs_of_windows(b"".join(pieces), bounds, width, _long_gram(width))
+        starts, _, finer, twice = map(np.concatenate, zip(*runs))
+        shared = starts[twice | _occurs_twice(finer, finer)]
+        stays = (anchors == anchors[0]) | (anchors == anchors[-1])
+        stays[np.searchsorted(bounds, shared, "right") - 1] = True
+        yield rows.filter(pa.array(stays))
+
+
 def _numbered_shards(batches: Batches, shard_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Pieces sorted by anchor, in slices with a shard number that changes only between anchors."""
     offset, shard, anchor = 0, 0, None
@@ -165,7 +186,7 @@ def _numbered_shards(batches: Batches, shard_bytes: int) -> Iterator[tuple[int,
 
 
 def _repeats_in_shard(shard: Iterable[pa.RecordBatch], width: int, space: Workspace) -> Batches:
-    """The ``start`` and ``end`` of what repeats in each piece, by ``digest``."""
+    """The ``start`` and ``end`` of what repeats in each piece without a copy, by ``digest``."""
     directory = []
 
     def symbols() -> Iterator[np.ndarray]:
@@ -190,7 +211,7 @@ def _repeats_in_shard(shard: Iterable[pa.RecordBatch], width: int, space: Worksp
         # A match that starts too near the end of a piece has run on through a separator.
         layout = np.column_stack([lengths - width + 1, np.full(len(rows), width)]).ravel()
         is_window = np.repeat(np.tile([True, False], len(rows)), layout)
-        marked = (repeated[base : base + bounds[-1]] | np.repeat(copied, lengths + 1)) & is_window
+        marked = repeated[base : base + bounds[-1]] & ~np.repeat(copied, lengths + 1) & is_window
         firsts, ends = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
         piece = np.searchsorted(bounds, firsts, "right") - 1
         spans = {"start": firsts - bounds[piece], "end": ends - bounds[piece] + width - 1}
@@ -200,7 +221,8 @@ def _repeats_in_shard(shard: Iterable[pa.RecordBatch], width: int, space: Worksp
 
 def _sorted_for_repeats(pieces: DataFrame, settings: RepeatSettings) -> DataFrame:
     def search(batches: Batches) -> Batches:
-        for _, shard in groupby(_numbered_shards(batches, settings.shard_bytes), itemgetter(0)):
+        matchable = _able_to_match(batches, settings.min_bytes)
+        for _, shard in groupby(_numbered_shards(matchable, settings.shard_bytes), itemgetter(0)):
             slices = map(itemgetter(1), shard)
             yield from _repeats_in_shard(slices, settings.min_bytes, settings.workspace)
 
@@ -209,6 +231,10 @@ def _sorted_for_repeats(pieces: DataFrame, settings: RepeatSettings) -> DataFram
     return dealt.mapInArrow(search, "digest binary, start long, end long")
 
 
+def _copied_whole(pieces: DataFrame) -> DataFrame:
+    return pieces.where("copied").selectExpr("digest", "0 AS start", "length AS end")
+
+
 def _hot_anchors(distinct: DataFrame, shard_bytes: int) -> Lookup:
     """The anchors whose pieces exceed a shard, or a partition's share of all pieces."""
     partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -241,11 +267,14 @@ def _repeated_ranges(
         recut = _repeated_ranges(
             crowded.selectExpr("digest AS key", "text"), longer_grams, settings
         )
-        copied = crowded.where("copied").selectExpr("digest", "0", "length")
-        found = _sorted_for_repeats(hot.attach(pieces, "left_anti"), settings)
-        found = found.union(merged_spans(recut.union(copied)).select("key", F.inline("spans")))
+        in_crowded = merged_spans(recut.union(_copied_whole(crowded)))
+        found = (
+            _sorted_for_repeats(hot.attach(pieces, "left_anti"), settings)
+            .union(_copied_whole(hot.attach(distinct, "left_anti")))
+            .union(in_crowded.select("key", F.inline("spans")))
+        )
     else:
-        found = _sorted_for_repeats(pieces, settings)
+        found = _sorted_for_repeats(pieces, settings).union(_copied_whole(distinct))
     places = occurrences.selectExpr("digest", "key", "start AS offset")
     return skew_join(places, found, ["digest"], spread_by=F.struct("key", "offset")).selectExpr(
         "key", "offset + start AS start", "offset + end AS end"
@@ -284,7 +313,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
         folder = _mounted_shared_folder(docs.sparkSession)
         settings = replace(settings, workspace=replace(settings.workspace, folder=folder))
     width = settings.min_bytes
-    grams = sorted({width // 6 + 1, width - width // 12, width})
+    grams = sorted({width // 6 + 1, _long_gram(width), width})
     texts = docs.select(text_key(), text_bytes())
     # Unless an id is used by many rows, both joins of the texts share one unsalted shuffle.
     reused = not docs.groupBy("doc_id").count().where(F.col("count") > MIN_ROWS_PER_SALT).isEmpty()
