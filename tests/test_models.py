@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same, pandas_of, rank_correlation, rows_of, run_sql
@@ -166,6 +167,15 @@ def test_models_averaged_over_shards_stay_good_and_ignore_the_order_of_their_inp
     assert errors.mean() < brute_force.linear_reconstruction_error(minutes)
 
 
+def test_every_core_trains_on_as_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD_ROWS", 40)
+    cores = spark.sparkContext.defaultParallelism
+    matrix = np.ones((4 * cores * 40, 2))
+    shards = Shards(as_rows(spark, matrix), ["id"], *matrix.shape, seed=0)
+    loads = shards.packed.groupBy(F.spark_partition_id()).count().collect()
+    assert [count for _, count in loads] == [4] * cores
+
+
 def test_the_autoencoder_generalises_to_rows_that_it_never_saw(spark, minutes):
     training, unseen = minutes[::2], minutes[1::2]
     model = Autoencoder.fit(Shards(as_rows(spark, training), ["id"], *training.shape, seed=42))

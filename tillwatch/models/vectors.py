@@ -14,6 +14,7 @@ from tillwatch.session import checkpoint
 
 SHARD_ROWS = 8192
 MIN_SHARDS = 4
+MAX_SHARDS_PER_TASK = 128
 TILE_ROWS = 96
 SUMMED_TOGETHER = 2**14
 
@@ -105,11 +106,15 @@ class Shards:
             return pa.table({"matrix": [matrix.astype(np.float32).tobytes()]})
 
         count = max(math.ceil(size / SHARD_ROWS), MIN_SHARDS)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(count, cores), math.ceil(count / MAX_SHARDS_PER_TASK))
         self.size = size
         self.width = width
         self.packed = checkpoint(
             rows.select(lottery(keys, seed).alias("ticket"), "features")
-            .withColumn("shard", F.pmod("ticket", F.lit(count)))
+            .withColumn("shard", F.pmod("ticket", F.lit(count)).cast("int"))
+            # Every training step waits for the fullest task, so shards are dealt in turn.
+            .repartitionById(tasks, "shard")
             .groupBy("shard")
             .applyInArrow(pack, "matrix binary")
         )
