@@ -1,7 +1,8 @@
 """Filtering URLs by site rules and by association rules mined from labels, without Python tasks.
 
-FP-growth finds the token combinations that are frequent among unwanted URLs. Those with enough
-support and confidence become rules, which an inverted index matches against any number of URLs.
+FP-growth finds the short token combinations that are frequent among unwanted URLs, and these grow a
+token at a time. Those with enough support and confidence become rules, which an inverted index
+matches against any number of URLs.
 """
 
 from collections.abc import Sequence
@@ -31,16 +32,17 @@ class SiteRule(NamedTuple):
 class MiningSettings:
     """Which token combinations become rules.
 
-    A rule has up to ``rule_tokens`` tokens. It must match ``min_support`` of the unwanted URLs, and
-    at least ``min_count`` of them, and ``min_confidence`` of the labelled URLs that it matches must
-    be unwanted. FP-growth lists every subset of what is frequent, so a long URL reaches it as
-    overlapping baskets of up to ``basket_tokens`` tokens, a number that changes only the cost.
+    A rule has any number of tokens. It must match ``min_support`` of the unwanted URLs, and at
+    least ``min_count`` of them, and ``min_confidence`` of the labelled URLs that it matches must be
+    unwanted. FP-growth supplies the combinations of up to ``seed_tokens``, from which longer ones
+    grow. It lists every subset of what is frequent, so a long URL reaches it as overlapping baskets
+    of up to ``basket_tokens`` tokens. These two numbers change only the cost.
     """
 
     min_support: float = 0.002
     min_count: int = 10
     min_confidence: float = 0.8
-    rule_tokens: int = 3
+    seed_tokens: int = 3
     basket_tokens: int = 10
 
 
@@ -107,14 +109,14 @@ def _frequent_tokens(examples: DataFrame, least: int, min_confidence: float) ->
 
 
 def _covering_baskets(urls: DataFrame, settings: MiningSettings) -> DataFrame:
-    """Baskets of ``items``, such that any ``rule_tokens`` of a URL's ``tokens`` meet in one.
+    """Baskets of ``items``, such that any ``seed_tokens`` of a URL's ``tokens`` meet in one.
 
     The tokens are cut into runs, and each choice of that many runs is a basket.
     """
-    run_length = max(settings.basket_tokens // settings.rule_tokens, 1)
-    runs = F.greatest(F.ceil(F.size("tokens") / run_length), F.lit(settings.rule_tokens))
+    run_length = max(settings.basket_tokens // settings.seed_tokens, 1)
+    runs = F.greatest(F.ceil(F.size("tokens") / run_length), F.lit(settings.seed_tokens))
     baskets = urls.withColumns({"run": F.lit(-1), "items": F.array().cast("array<string>")})
-    for to_choose in range(settings.rule_tokens, 0, -1):
+    for to_choose in range(settings.seed_tokens, 0, -1):
         later_runs = F.sequence(F.col("run") + 1, runs.cast("int") - to_choose)
         chosen = F.slice("tokens", F.col("run") * run_length + 1, run_length)
         baskets = baskets.withColumn("run", F.explode(later_runs))
@@ -122,21 +124,83 @@ def _covering_baskets(urls: DataFrame, settings: MiningSettings) -> DataFrame:
     return baskets.select("items")
 
 
-def _candidate_patterns(examples: DataFrame, least: int, settings: MiningSettings) -> DataFrame:
-    """The ``pattern`` and ``rarest`` token of every combination that could be a shortest rule."""
-    frequent = _frequent_tokens(examples, least, settings.min_confidence)
-    unwanted = examples.where("unwanted").select("example", F.explode("tokens").alias("token"))
-    items = frequent.attach(unwanted, "inner")
-    tokens = F.sort_array(F.collect_list("token")).alias("tokens")
-    combined = _covering_baskets(items.where("NOT alone").groupBy("example").agg(tokens), settings)
-    baskets = checkpoint(combined.union(items.where("alone").select(F.array("token"))))
+def _seed_patterns(baskets: DataFrame, frequent: Lookup, least: int, longest: int) -> DataFrame:
+    """Each short ``pattern`` that may be frequent, its ``rarest`` token and that one's ``seen``."""
     miner = FPGrowth(minSupport=(least - 0.5) / max(baskets.count(), least))
-    itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= settings.rule_tokens)
+    itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= longest)
     members = itemsets.select(
         F.array_join(F.sort_array("items"), " ").alias("pattern"), F.explode("items").alias("token")
     )
-    rarest = F.min(F.struct("seen", "token"))["token"].alias("rarest")
-    return frequent.attach(members, "inner").groupBy("pattern").agg(rarest)
+    rarest = F.min(F.struct("seen", F.col("token").alias("rarest"))).alias("key")
+    patterns = frequent.attach(members, "inner").groupBy("pattern").agg(rarest)
+    return patterns.select("pattern", "key.*")
+
+
+def _longer_patterns(urls: DataFrame, growing: DataFrame, least: int) -> DataFrame:
+    """The patterns in ``least`` of the ``urls`` that, less any one token, are among ``growing``.
+
+    ``wanted_before`` is the fewest wanted URLs that one of those shorter patterns matches.
+    """
+    members = F.split("pattern", " ")
+    later = F.filter("tokens", lambda token: token > F.substring_index("pattern", " ", -1))
+    supported = (
+        _matches(urls, growing.select("pattern", "rarest"))
+        .select("pattern", F.explode(later).alias("token"))
+        .groupBy(F.concat_ws(" ", "pattern", "token").alias("pattern"))
+        .count()
+        .where(F.col("count") >= least)
+    )
+    shorter = F.transform(members, lambda token: F.array_join(F.array_remove(members, token), " "))
+    known = Lookup(growing.withColumnRenamed("pattern", "shorter"), ["shorter"])
+    return (
+        known.attach(supported.select("pattern", F.explode(shorter).alias("shorter")), "inner")
+        .groupBy("pattern")
+        .agg(
+            F.count("*").alias("subsets"),
+            F.min(F.struct("seen", "rarest")).alias("key"),
+            F.min("wanted").alias("wanted_before"),
+        )
+        .where(F.col("subsets") == F.size(members))
+        .select("pattern", "key.*", "wanted_before")
+    )
+
+
+def _measured(examples: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Add each pattern's ``support``, the ``wanted`` examples it matches, and ``confidence``."""
+    support = F.count_if("unwanted")
+    matches = _matches(examples, patterns).groupBy(*patterns.columns)
+    return matches.agg(
+        support.alias("support"),
+        (F.count("*") - support).alias("wanted"),
+        (support / F.count("*")).alias("confidence"),
+    )
+
+
+def _shortest_rules(
+    examples: DataFrame, frequent: Lookup, least: int, settings: MiningSettings
+) -> DataFrame:
+    """Every combination of ``frequent`` tokens that is a rule and contains no other."""
+    unwanted = examples.where("unwanted").select("example", F.explode("tokens").alias("token"))
+    items = frequent.attach(unwanted, "inner")
+    tokens = F.sort_array(F.collect_list("token")).alias("tokens")
+    urls = checkpoint(items.where("NOT alone").groupBy("example").agg(tokens))
+    single = items.where("alone").select(F.array("token"))
+    baskets = checkpoint(_covering_baskets(urls, settings).union(single))
+    seeds = _seed_patterns(baskets, frequent, least, settings.seed_tokens)
+    seeds = checkpoint(_measured(examples, seeds).where(F.col("support") >= least))
+
+    members, confident = F.split("pattern", " "), F.col("confidence") >= settings.min_confidence
+    as_urls = seeds.select(F.col("pattern").alias("longer"), members.alias("tokens"))
+    redundant = _matches(as_urls, seeds.where(confident)).where("longer != pattern")
+    found = checkpoint(seeds.join(redundant.selectExpr("longer AS pattern"), "pattern", "anti"))
+    rules = found.where(confident)
+    growing = found.where(~confident & (F.size(members) == settings.seed_tokens))
+    while not growing.isEmpty():
+        longer = _measured(examples, _longer_patterns(urls, growing, least))
+        # A token that keeps out no wanted URL raises the confidence of no longer pattern either.
+        found = checkpoint(longer.where("wanted < wanted_before").drop("wanted_before"))
+        rules, growing = rules.unionByName(found.where(confident)), found.where(~confident)
+    return rules.select("pattern", "rarest", "support", "confidence")
 
 
 def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame:
@@ -145,7 +209,7 @@ def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSetting
     Returns each rule's ``pattern`` (its sorted tokens, joined by spaces), the ``rarest`` of them,
     its ``support`` in rows and its ``confidence``. A rule that contains another blocks nothing new
     and is pruned. Labels cannot tell apart tokens that occur in exactly the same rows, so only the
-    first of them by name enters a combination. Every other rule is found, however long the URLs.
+    first of them by name enters a combination. Every other rule is found, whatever its length.
 
     Rows with a null label are ignored, and repeated rows count each time. Without unwanted rows
     there are no rules.
@@ -157,18 +221,8 @@ def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSetting
     ).withColumn("example", F.monotonically_increasing_id())
     unwanted = examples.where("unwanted").count()
     least = max(settings.min_count, ceil(settings.min_support * unwanted), 1)
-    support = F.count_if("unwanted")
-    rules = checkpoint(
-        _matches(examples, _candidate_patterns(examples, least, settings))
-        .groupBy("pattern", "rarest")
-        .agg(support.alias("support"), (support / F.count("*")).alias("confidence"))
-        .where((F.col("support") >= least) & (F.col("confidence") >= settings.min_confidence))
-    )
-    as_urls = rules.select(
-        F.col("pattern").alias("longer"), F.split("pattern", " ").alias("tokens")
-    )
-    redundant = _matches(as_urls, rules).where("longer != pattern")
-    return rules.join(redundant.select(F.col("longer").alias("pattern")), "pattern", "left_anti")
+    frequent = _frequent_tokens(examples, least, settings.min_confidence)
+    return _shortest_rules(examples, frequent, least, settings)
 
 
 def _site_rule(host: Column, path: Column, site_rules: Sequence[SiteRule]) -> Column:
