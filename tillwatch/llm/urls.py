@@ -86,14 +86,15 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return postings.where(F.when(F.expr("needed & held = needed"), missing == 0))
 
 
-def _frequent_tokens(examples: DataFrame, least: int, min_confidence: float) -> Lookup:
-    """Each ``token`` with enough support, how often it is ``seen``, and if it is a rule ``alone``.
+def _frequent_tokens(examples: DataFrame, least: int, min_confidence: float) -> DataFrame:
+    """Each frequent token as ``twin``, how often it is ``seen``, and if it is a rule ``alone``.
 
-    Of the others, one stands for all that occur in exactly the same examples.
+    Of the others, one ``token`` stands for all that occur in exactly the same examples, and ``kin``
+    counts those. A rule stands only for itself.
     """
-    return Lookup(
-        examples.select(F.explode("tokens").alias("token"), "example", "unwanted")
-        .groupBy("token")
+    supported = checkpoint(
+        examples.select(F.explode("tokens").alias("twin"), "example", "unwanted")
+        .groupBy("twin")
         .agg(
             F.count("*").alias("seen"),
             F.count_if("unwanted").alias("support"),
@@ -101,11 +102,11 @@ def _frequent_tokens(examples: DataFrame, least: int, min_confidence: float) ->
         )
         .where(F.col("support") >= least)
         .withColumn("alone", F.col("support") / F.col("seen") >= min_confidence)
-        .groupBy("seen", "holders", "alone", F.when(F.col("alone"), F.col("token")))
-        .agg(F.min("token").alias("token"))
-        .select("token", "seen", "alone"),
-        ["token"],
+        .withColumn("rule", F.when(F.col("alone"), F.col("twin")).otherwise(""))
     )
+    same = ["seen", "holders", "rule"]
+    first = supported.groupBy(same).agg(F.min("twin").alias("token"), F.count("*").alias("kin"))
+    return checkpoint(supported.join(first, same).select("twin", "token", "kin", "seen", "alone"))
 
 
 def _covering_baskets(urls: DataFrame, settings: MiningSettings) -> DataFrame:
@@ -209,7 +210,8 @@ def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSetting
     Returns each rule's ``pattern`` (its sorted tokens, joined by spaces), the ``rarest`` of them,
     its ``support`` in rows and its ``confidence``. A rule that contains another blocks nothing new
     and is pruned. Labels cannot tell apart tokens that occur in exactly the same rows, so only the
-    first of them by name enters a combination. Every other rule is found, whatever its length.
+    first of them by name enters a combination, and the rule's ``twins`` pair each ``twin`` with the
+    ``token`` that stands for it. In that form every rule is found, whatever its length.
 
     Rows with a null label are ignored, and repeated rows count each time. Without unwanted rows
     there are no rules.
@@ -222,7 +224,37 @@ def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSetting
     unwanted = examples.where("unwanted").count()
     least = max(settings.min_count, ceil(settings.min_support * unwanted), 1)
     frequent = _frequent_tokens(examples, least, settings.min_confidence)
-    return _shortest_rules(examples, frequent, least, settings)
+    standing = Lookup(frequent.where("twin = token").select("token", "seen", "alone"), ["token"])
+    rules = _shortest_rules(examples, standing, least, settings)
+    members = rules.select("pattern", F.explode(F.split("pattern", " ")).alias("token"))
+    pairs = Lookup(frequent.where("kin > 1").select("twin", "token"), ["token"])
+    twins = F.sort_array(F.collect_list(F.when(~F.isnull("twin"), F.struct("twin", "token"))))
+    listed = pairs.attach(members).groupBy("pattern").agg(twins.alias("twins"))
+    return checkpoint(rules.join(listed, "pattern"))
+
+
+def _rule_matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """``urls`` beside each rule that they satisfy, with its ``pattern`` in their own ``tokens``."""
+    if "twins" not in rules.columns:
+        return _matches(urls, rules)
+    twins, rules = Lookup(rules.select(F.inline("twins")).distinct(), ["twin"]), rules.drop("twins")
+    if not twins.size:
+        return _matches(urls, rules)
+    pairs = F.array_join(F.collect_list(F.concat_ws("=", "token", "twin")), " ")
+    held = (
+        twins.attach(urls.select("url", F.explode("tokens").alias("twin")), "inner")
+        .groupBy("url", "token")
+        .agg(F.min("twin").alias("twin"))
+        .groupBy("url")
+        .agg(pairs.alias("pairs"))
+    )
+    own = F.str_to_map("pairs", F.lit(" "), F.lit("="))
+    tokens = F.coalesce(F.array_union("tokens", F.map_keys("own")), "tokens")
+    mapped = Lookup(held, ["url"]).attach(urls).withColumn("own", own).withColumn("tokens", tokens)
+    spelled = F.transform(
+        F.split("pattern", " "), lambda token: F.coalesce(F.try_element_at("own", token), token)
+    )
+    return _matches(mapped, rules).withColumn("pattern", F.array_join(F.sort_array(spelled), " "))
 
 
 def _site_rule(host: Column, path: Column, site_rules: Sequence[SiteRule]) -> Column:
@@ -243,7 +275,8 @@ def judge_urls(
     The longest site rule that fits decides, and of equally long ones a blocking one. Where none
     fits, a URL is blocked if it satisfies a mined rule. Also returns ``host``, ``path``, the site
     ``rule``, and the ``pattern`` and ``confidence`` of the most confident mined rule, the first by
-    name on a tie.
+    name on a tie. If the rules list ``twins``, each of those serves in place of its token, and the
+    pattern names the URL's own.
 
     Each row gives one row, also a repeated one or one without an id. A URL that is null or lacks
     ``://`` has an empty host and path and is allowed. Other columns are ignored.
@@ -251,7 +284,7 @@ def judge_urls(
     url = F.col("url")
     rows = pages.select("page_id", "url")
     best = F.min(F.struct((-F.col("confidence")).alias("rank"), "pattern", "confidence"))
-    matches = _matches(rows.select("url", once(url_tokens(url)).alias("tokens")), mined_rules)
+    matches = _rule_matches(rows.select("url", once(url_tokens(url)).alias("tokens")), mined_rules)
     matched = Lookup(matches.groupBy("url").agg(best.alias("mined")), ["url"])
     mined_verdict = F.when(F.col("mined").isNull(), "allow").otherwise("block")
     return (
