@@ -1,5 +1,7 @@
 """The wording of common public licences and of the notices that refer to them, by SPDX id."""
 
+from importlib.resources import files
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -95,6 +97,9 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_UNLICENSE_LINK = "For more information, please refer to <http://unlicense.org/>"
+
 RESERVATION = "All rights reserved."
 
 TEXTS = (
@@ -149,3 +154,22 @@ NOTICE_PARTS = (
     ("licensed under", "released under", "distributed under", "available under"),
     ("", "a", "the", "the terms of the"),
 )
+
+
+def licence_files() -> list[tuple[str, str]]:
+    """The SPDX id and whole text of each packaged licence, with and without its optional ending."""
+    whole = {
+        file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+        for file in (files(__package__) / "licence_files").iterdir()
+        if file.name.endswith(".txt")
+    }
+    forms = {
+        *whole.items(),
+        # This version only adds permissions to the GPL, whose text often follows it.
+        ("LGPL-3.0", f"{whole['LGPL-3.0']}\n{whole['GPL-3.0']}"),
+        ("Unlicense", f"{whole['Unlicense']}\n{_UNLICENSE_LINK}"),
+    }
+    for licence, text in whole.items():
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        forms |= {(licence, terms), (licence, terms + end)}
+    return sorted(forms)

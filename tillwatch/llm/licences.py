@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.evaluation import once
-from tillwatch.llm.licence_texts import LICENCES, NOTICE_PARTS, RESERVATION, TEXTS
+from tillwatch.llm.licence_texts import LICENCES, NOTICE_PARTS, RESERVATION, TEXTS, licence_files
 from tillwatch.operators.lookup import Lookup
 
 TERMS = ("permissive", "copyleft", "restricted")
@@ -101,6 +101,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
         entries.append(
             (licence, [*titles, *(f"{title} {RESERVATION}" for title in titles)], [text])
         )
+    entries += [(licence, ["", f"{RESERVATION}\n"], [text]) for licence, text in licence_files()]
     return _wordings(spark, entries)
 
 
