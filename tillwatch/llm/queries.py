@@ -10,8 +10,11 @@ from tillwatch.llm import (
     licences,
     mixing,
     nearest,
+    negatives,
+    packing,
     pii,
     quality,
+    resampling,
     substrings,
     urls,
 )
@@ -140,3 +143,27 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is in the tenth drawn."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, of) for of in ("documents", "benchmark"))
+    return resampling.score_importance(docs, benchmark).drop("n_words")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 2048 tokens, and its checksum."""
+    settings = packing.Packing("byte_bpe_50k.json")
+    pieces = packing.cut_pieces(read_corpus_table(spark, data_dir, "documents"), settings)
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.place_pieces(summed, settings.capacity)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every embedding whose id is divisible by 50.
+
+    Every seventh row counts under the next of the ten labels, as label noise.
+    """
+    label = F.expr("IF(vec_id % 7 = 0, (label + 1L) % 10, label)")
+    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("label", label)
+    return negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
