@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+import os
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -13,8 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tillwatch.sources.folders import Folder
 from tillwatch.sources.schemas import INPUT_SCHEMAS
-from tillwatch.sources.store import Table
 
 MONDAY = datetime(2026, 3, 2)
 DAY = 24 * 60
@@ -136,16 +137,34 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_while_writing(table_name: str):
-    """Expect the block to die after writing a table's files, just before they are committed."""
-    commit = Table.new_batch
+    """Expect the block to die after writing a table's files, just before they are put in place."""
+    staged = Folder.staged
 
     @contextmanager
-    def failing(table, *arguments):
-        with commit(table, *arguments) as path:
+    def failing(folder, *arguments):
+        with staged(folder, *arguments) as path:
             yield path
-            if table.folder.path.endswith(f"/{table_name}"):
+            if folder.path.endswith(f"/{table_name}"):
                 raise Stopped(f"stopped at {table_name}")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped at"):
-        patch.setattr(Table, "new_batch", failing)
+        patch.setattr(Folder, "staged", failing)
         yield
+
+
+def spoil_rows(folder, pattern: str = "**") -> None:
+    """Zero the rows of some Parquet files on purpose, keeping their times and footer statistics."""
+    paths = list(Path(folder).glob(f"{pattern}/part-*.parquet"))
+    assert paths
+    for path in paths:
+        status, content = path.stat(), bytearray(path.read_bytes())
+        rows_end = len(content) - 8 - pq.read_metadata(path).serialized_size
+        content[4:rows_end] = bytes(rows_end - 4)
+        path.write_bytes(content)
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
+def final_plan(rows) -> str:
+    """The physical plan by which some rows were computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -3,9 +3,11 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import add_rows, at, rows_of, stop_while_writing, traffic, verdict
 from tillwatch.jobs import alerts, requests
+from tillwatch.operators.alerts import log_id
 from tillwatch.plans.alerts import serve_live_lookups, settle_queued_deliveries
 from tillwatch.settings import AlertSettings
 
@@ -32,7 +34,9 @@ def in_outbox(store) -> list:
     return rows_of(store.read("outbox"), "anomaly_id", "channel")
 
 
-@pytest.mark.parametrize("table", ["deliveries", "outbox", "notification_log", "handled_alerts"])
+@pytest.mark.parametrize(
+    "table", ["deliveries", "outbox", "notification_log", "handled_alerts", "pending_alerts"]
+)
 def test_dispatch_survives_a_stop_at_any_write(store_of, table):
     store = store_of(
         hybrid_verdicts=VERDICTS,
@@ -49,7 +53,10 @@ def test_dispatch_survives_a_stop_at_any_write(store_of, table):
         (1, "email", "error", "mailbox full"),
         (4, "email", "sent", None),
     ]
-    assert rows_of(store.read("notification_log"), "id") == [(70,), (71,), (72,)]
+    log = store.read("notification_log")
+    assert log.where(F.col("id") == log_id("delivery_key", "step")).count() == 2
+    assert len(set(rows_of(log, "id"))) == 3
+    assert store.table("pending_alerts").batches() and store.read("pending_alerts").isEmpty()
     assert notified(store) == [at(10), at(10), at(10), at(1), None]
 
 
@@ -168,7 +175,8 @@ def test_queued_messages_are_settled_once_by_their_last_receipt(spark, store_of)
         (3, "email", "error", 2, "mailbox full", at(9)),
         (4, " email", "queued", None, None, None),
     ]
-    assert rows_of(settled, "log_id") == [(None,), (None,), (71,), (72,)]
+    log_ids = [id for (id,) in rows_of(settled, "log_id")]
+    assert log_ids[:2] == [None, None] and 70 < log_ids[2] < log_ids[3]
 
     with stop_while_writing("notification_log"):
         alerts.settle_outbox(store)

@@ -4,16 +4,11 @@ import re
 
 import pytest
 
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, final_plan, run_sql
 from tillwatch.operators import lookup, rolling
 from tillwatch.plans import counts, features, ingest, rules, verdicts
 
 
-def final_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def test_a_look_up_pushes_its_filters_down_and_shuffles_nothing(spark, sample_dir):
     plan = final_plan(counts.filter_status_counts(spark, sample_dir))
     assert "EqualTo(status,denied)" in plan

@@ -24,16 +24,17 @@ from tests.support import (
 from tillwatch.jobs import hybrid, model_versions, monitor
 from tillwatch.models.hybrid import HybridModel
 from tillwatch.models.storage import NotFittedError
-from tillwatch.operators.features import HYBRID_FEATURES, with_fresh_frames
+from tillwatch.operators.features import with_fresh_frames
 from tillwatch.plans import detection, features
 from tillwatch.plans.counts import HYBRID_MARKS
 from tillwatch.plans.rules import STATUS_ZSCORE_RULES_SQL
 from tillwatch.settings import HybridSettings
+from tillwatch.sources.landing import history_counts
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import stream_table
 from tillwatch.streaming.detection import detect_hybrid
 from tillwatch.streaming.stages import drain
-from tillwatch.vocabulary import MANDATORY_RULES, RISK_STATUSES
+from tillwatch.vocabulary import HYBRID_FEATURES, MANDATORY_RULES, RISK_STATUSES
 
 KEY = ("merchant_id", "ts")
 SIGNALS = (*KEY, "mandatory_count", "z_component", "triggered_rules")
@@ -162,7 +163,7 @@ def test_a_spike_is_stored_once_with_its_details_despite_a_stop(store_of):
     idle_report = hybrid.run_cycle(store)
 
     assert (report["verdicts"], report["critical"], idle_report["verdicts"]) == (1, 1, 0)
-    assert len(store.table("hybrid_verdicts").history()) == 1
+    assert len(store.table("hybrid_verdicts").batches()) == 1
     old, new = store.read("hybrid_verdicts").orderBy("id").collect()
     assert stored.items() <= old.asDict().items()
     assert (new.id, new.ts, new.evaluated_at, new.notified_at) == (42, at(200), at(300), None)
@@ -205,11 +206,12 @@ def test_history_files_give_the_model_of_the_same_counts(store_of, tmp_path):
     upload = (1, 1, "history.csv", "status", at(50), "\n".join([*lines, "?"]))
     store = store_of(landing_files=[upload], status_counts=rows)
 
-    from_files = hybrid.fit_from_files(store, store.read("landing_files"), str(tmp_path / "model"))
+    counts = history_counts(store.read("landing_files"))
+    from_files = hybrid.fit_and_save(store, counts, str(tmp_path / "model"))
     rescored = hybrid.score_with_saved_model(store, str(tmp_path / "model"))
 
     assert rows_of(store.read("history_summary"), "verdicts", "critical") == [(41, 1)]
-    assert not store.table("status_counts").history() and store.read("status_baselines").isEmpty()
+    assert not store.table("status_counts").batches() and store.read("status_baselines").isEmpty()
     assert rows_of(from_files) == rows_of(hybrid.detect_history(store))
     assert rows_of(from_files) == rows_of(rescored.drop("outcome"))
 

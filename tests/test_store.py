@@ -4,12 +4,14 @@ import os
 from decimal import Decimal
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 
 from tests.support import DAY, add_rows, at, count, frame, rows_of, stop_while_writing, verdict
 from tillwatch import session
 from tillwatch.jobs import checkout, ingest, minute_totals, requests
 from tillwatch.sources import landing
+from tillwatch.sources.follower import Follower
 from tillwatch.sources.store import Store
 
 STATUS_FILE = "timestamp,status,count\n2026-03-09 10:00:00,denied,4\n2026-03-09 10:01:00,denied,6\n"
@@ -34,7 +36,8 @@ def test_a_table_grows_from_its_input_and_is_replaced_without_deleting(spark, st
     table.compact()
     table.append(rows(97), "second")
     assert rows_of(table.read(), "tx_count") == [(1,), (2,), (3,)]
-    assert [batch.label for batch in table.superseded()] == ["first", "second"]
+    assert [batch.label for batch in table.appends()] == ["first", "second"]
+    assert len(table.batches()) == 1
 
     files = set(tmp_path.rglob("*"))
     table.replace(rows(4))
@@ -43,6 +46,39 @@ def test_a_table_grows_from_its_input_and_is_replaced_without_deleting(spark, st
     assert files < set(tmp_path.rglob("*"))
 
 
+def test_a_table_is_plain_parquet_partitioned_by_day(spark, tmp_path):
+    table = Store(spark, tmp_path / "a store, spaced").table("status_counts")
+    rows = [count(1, 0, "denied", 1), count(1, 2 * DAY - 1, "denied", 2), (1, None, "x", 3, at(0))]
+    for batch in (rows, rows[:1], []):
+        table.append(frame(spark, "status_counts", batch))
+
+    files = f"{table.folder.path}/{table.version()}/*/day=2026-*/*.parquet"
+    totals = duckdb.sql(f"SELECT day, sum(tx_count) FROM '{files}' GROUP BY 1 ORDER BY 1")
+    assert totals.fetchall() == [(at(0).date(), 2), (at(DAY).date(), 2)]
+    assert len(table.batches()) == 2 and os.listdir(table.folder.path) == [str(table.version())]
+    assert rows_of(table.on_days([at(DAY).date()]), "tx_count") == [(2,)]
+    assert rows_of(table.between(at(DAY + 5), None), "tx_count") == [(2,), (3,)]
+
+
+def test_a_revised_day_hides_its_earlier_rows_also_after_compaction(spark, tmp_path):
+    table = Store(spark, tmp_path).table("day_edges")
+    for merchant, minutes in enumerate([(0, DAY), (DAY, 2 * DAY)]):
+        table.append(frame(spark, "status_counts", [count(merchant, n, "", 1) for n in minutes]))
+    table.compact()
+    table.append(frame(spark, "status_counts", [count(2, 2 * DAY, "", 1)]))
+
+    assert rows_of(table.read(), "merchant_id", "ts") == [(n, at(n * DAY)) for n in range(3)]
+
+
+def test_of_two_replacements_of_one_version_only_the_first_succeeds(spark, tmp_path):
+    table = Store(spark, tmp_path).table("anything")
+    seen = table.version()
+    table.replace(spark.range(1), over=seen)
+    with pytest.raises(FileExistsError):
+        table.replace(spark.range(2), over=seen)
+    assert table.read().count() == 1
+
+
 def test_unknown_tables_and_unsafe_labels_are_errors(spark, tmp_path):
     table = Store(spark, tmp_path).table("anything")
     with pytest.raises(FileNotFoundError):
@@ -144,7 +180,9 @@ def test_a_file_of_many_splits_loads_in_order_or_is_rejected_whole(spark, store_
         (7, "de,nied", n, n) for n in range(2, 3000)
     ]
     good.write_text(STATUS_FILE)
-    ingest.reload_from_paths(store, {"status": [str(good)]})
+    with pytest.raises(ValueError, match="merchant"):
+        ingest.reload_from_paths(store, {"status": [str(good)]}, merchant_id=None)
+    ingest.reload_from_paths(store, {"status": [str(good)]}, merchant_id=7)
     assert rows_of(store.read("status_counts"), "tx_count") == [(4,), (6,)]
 
 
@@ -170,25 +208,26 @@ def test_checkout_files_are_concluded_once_despite_a_stop_at_any_stage(store_of)
     assert store.read("sheet_anomalies").count() == 8
 
 
-def test_changes_are_new_batches_and_files_or_else_the_whole_table(spark, store_of):
+def test_a_follower_gets_new_files_once_and_starts_afresh_after_a_reload(spark, store_of):
     store = store_of(status_counts=[count(1, 0, "denied", 1)])
     table = store.table("status_counts")
 
-    def unread() -> list | None:
-        with store.unread("status_counts", "tester") as rows:
-            return rows and [tx_count for (tx_count,) in rows_of(rows, "tx_count")]
+    def counts_in(new, _label: str) -> list[int]:
+        return [tx_count for (tx_count,) in rows_of(new["status_counts"], "tx_count")]
+
+    def follow(handle=counts_in) -> list:
+        return Follower(store, "tester", ["status_counts"]).drain(handle)
 
-    assert [unread(), unread()] == [[1], None]
+    assert [follow(), follow()] == [[[1]], []]
     table.append(frame(spark, "status_counts", [count(1, 0, "denied", 2)]))
     add_rows(store.data_dir, "status_counts", [count(1, 0, "denied", 3)])
-    with stop_while_writing("status_counts"):
-        unread()
-    assert unread() == [2, 3]
+    with pytest.raises(Exception, match="division by zero"):
+        follow(lambda *_: 1 / 0)
     add_rows(store.data_dir, "status_counts", [count(1, 0, "denied", 4)])
-    os.utime(f"{table.base}/part-3.parquet", (0, 0))
-    assert unread() == [1, 2, 3, 4]
+    os.utime(f"{table.base}/part-3.parquet", (1, 1))
+    assert follow() == [[2, 3], [4]]
     table.replace(frame(spark, "status_counts", [count(1, 0, "denied", 5)]))
-    assert [unread(), unread()] == [[5], None]
+    assert [follow(), follow()] == [[[5]], []]
 
 
 def test_a_batch_rewrites_only_the_minutes_that_it_touches(store_of):
@@ -204,4 +243,4 @@ def test_a_batch_rewrites_only_the_minutes_that_it_touches(store_of):
         totals = minute_totals.merge_daily_arrivals(store)
 
     assert rows_of(totals, "minute_ts", "denied", "batches") == [(at(0), 7, 2), (at(1), 3, 1)]
-    assert rows_of(table.read(table.history()[-1:]), "minute_ts") == [(at(0),)]
+    assert rows_of(table.scan([table.batches()[-1].path]), "minute_ts") == [(at(0),)]

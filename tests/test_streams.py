@@ -1,9 +1,13 @@
 """What streams emit and when, across batch boundaries, stops and restarts."""
 
 import time
+from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 from itertools import permutations
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from tests.support import (
@@ -38,6 +42,11 @@ def deliver(store, job, **tables) -> None:
     drain(job)
 
 
+def state_of(store, stage: str):
+    """What Spark's state store holds for a stage."""
+    return store.spark.read.format("statestore").load(store.path(f"progress/{stage}"))
+
+
 def wait_for_rows(query, store, table: str, rows: int) -> None:
     for _ in range(240):
         if store.read(table).count() >= rows or query.awaitTermination(0.5):
@@ -81,14 +90,16 @@ def test_a_minute_waits_for_the_slower_of_two_streams(store_of, ahead, behind):
     job = minutes.match_auth_rates(*(feed(store, name) for name in TWO_FEEDS), store)
 
     add_rows(store.data_dir, ahead, TWO_FEEDS[ahead])
-    [query] = start(job, interval_seconds=0)
+    queries = start(job, interval_seconds=0.2)
     try:
-        query.processAllAvailable()
+        for query in queries:
+            query.processAllAvailable()
         assert store.read("minute_rates").isEmpty()
         add_rows(store.data_dir, behind, TWO_FEEDS[behind])
-        wait_for_rows(query, store, "minute_rates", 1)
+        wait_for_rows(queries[-1], store, "minute_rates", 1)
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
     assert rows_of(store.read("minute_rates")) == [MATCHED_MINUTE]
 
 
@@ -111,7 +122,7 @@ def test_a_row_delivered_out_of_order_is_counted_or_set_aside(store_of, disorder
 
     deliver(store, job, status_counts=[count(1, 0, "denied", 1), count(2, 12, "denied", 7)])
     declare_complete(store, at(60))
-    with stop_while_writing("closed_minutes_sums"):
+    with stop_while_writing("closed_through"):
         deliver(store, job, status_counts=[count(1, 0, "denied", 100, delay=10.5)])
     drain(job)
 
@@ -130,7 +141,7 @@ def test_trailing_frames_survive_a_restart(store_of):
     assert averages == [(at(0), 2.0), (at(DAY), 4.0)]
 
 
-@pytest.mark.parametrize("stopped_at", ["rolling_features", "rolling_features_memory"])
+@pytest.mark.parametrize("stopped_at", ["rolling_features", "closed_minutes"])
 def test_a_backlog_of_days_leaves_one_frame_to_remember_despite_a_stop(store_of, stopped_at):
     store = store_of()
     job = minutes.track_rolling_features(feed(store, "status_counts"), store)
@@ -146,7 +157,72 @@ def test_a_backlog_of_days_leaves_one_frame_to_remember_despite_a_stop(store_of,
         (at(60 * hour), (max(hour - 59, 0) + hour) / 2, (max(hour - 29, 0) + hour) / 2)
         for hour in range(100)
     ]
-    assert store.read("open/rolling_features_memory").count() == 59
+    [(remembered,)] = rows_of(state_of(store, "rolling_features"), "value.groupState.minutes")
+    assert len(np.frombuffer(remembered, "<i8").reshape(-1, 5)) == 59
+
+
+def test_open_minutes_are_in_the_state_store_until_the_watermark_closes_them(store_of):
+    store = store_of()
+    job = minutes.close_minutes(feed(store, "status_counts"), store)
+    ancient = (2, datetime(1900, 1, 1, 0, 0, 59, 500), "denied", 7, datetime(1900, 1, 1, 0, 11))
+
+    deliver(store, job, status_counts=[ancient, *(count(1, n, "denied", n) for n in range(30))])
+
+    open_minutes = state_of(store, "closed_minutes").where("key.merchant_id IS NOT NULL")
+    assert open_minutes.count() == 11
+    assert rows_of(store.read("closed_minutes"), "minute_ts", "denied") == [
+        (datetime(1900, 1, 1), 7),
+        *((at(n), n) for n in range(19)),
+    ]
+
+
+def test_every_row_of_shuffled_deliveries_is_counted_or_set_aside_once(store_of):
+    store, random = store_of(), np.random.default_rng(0)
+    job = minutes.close_minutes(feed(store, "status_counts"), store, StreamSettings(45, 20))
+    rows = [count(1, n / 6, "denied", 1, delay=int(random.integers(0, 12)) / 6) for n in range(120)]
+
+    for first in range(3):
+        deliver(store, job, status_counts=rows[first : 80 + 20 * first : 3])
+    declare_complete(store, at(DAY))
+    drain(job)
+
+    set_aside = pandas_of(store.read("late_counts"), "ts")
+    assert set(set_aside.reason) == {"late", "out_of_order"}
+    closed = rows_of(store.read("closed_minutes"), "minute_ts", "denied")
+    delivered = [row for first in range(3) for row in rows[first : 80 + 20 * first : 3]]
+    assert len(closed) == len(dict(closed))
+    assert Counter(dict(closed)) + Counter(set_aside.ts.dt.floor("min")) == Counter(
+        ts.replace(second=0, microsecond=0) for _, ts, *_ in delivered
+    )
+
+
+def test_one_closed_minute_writes_the_state_of_one_merchant(store_of):
+    store = store_of()
+    closing, extending = minutes.track_rolling_features(feed(store, "status_counts"), store)
+    many = [count(merchant, 0, "denied", 1) for merchant in range(50)]
+    deliver(store, [closing, extending], status_counts=[*many, count(7, 60, "denied", 3)])
+
+    deliver(store, [closing], status_counts=[count(7, 120, "denied", 1)])
+    query = extending.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 50)
+    assert rows_of(store.read("rolling_features"), "rolling_denied_30m")[-2:] == [(1.0,), (2.0,)]
+
+
+def test_a_frame_is_recalled_from_chunks_in_any_order():
+    state = SimpleNamespace(exists=False)
+    state.update = lambda value: vars(state).update(exists=True, get=value)
+    columns = ["second", "denied", "failed", "reversed", "total_count"]
+    shuffled = np.random.default_rng(0).permutation(500).reshape(10, 50)
+
+    def recalled(chunks) -> list[int]:
+        frames = (pd.DataFrame(dict.fromkeys(columns, chunk)) for chunk in chunks)
+        [earlier] = minutes.recall_frame((1,), frames, state)
+        return earlier.denied.tolist()
+
+    assert [recalled(shuffled), recalled([[500]])] == [[], list(range(441, 500))]
 
 
 def test_a_terminal_that_fell_silent_alarms_as_soon_as_its_busy_hour_has_closed(store_of):

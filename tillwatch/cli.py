@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from functools import partial
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from tillwatch.jobs import (
     checkout,
     dashboards,
     drill,
+    drop_folder,
     ensemble,
     hybrid,
     ingest,
@@ -103,10 +105,11 @@ def _settings(kind: type, options: Options):
 
 
 def _load(store: Store, options: Options) -> DataFrame | None:
-    if options.drop_folder:
-        ingest.receive_files(store, options.drop_folder)
     ingest.quarantine_bad_lines(store)
-    return ingest.reload_inputs(store) if options.replace else ingest.load_new_files(store)
+    report = ingest.reload_inputs(store) if options.replace else ingest.load_new_files(store)
+    if options.drop_folder:
+        drop_folder.load(store, landing.dropped_files(store.spark, options.drop_folder))
+    return report
 
 
 def _load_paths(store: Store, options: Options) -> DataFrame:
@@ -117,8 +120,11 @@ def _load_paths(store: Store, options: Options) -> DataFrame:
 
 
 def _fit_from_files(store: Store, options: Options, settings: HybridSettings) -> DataFrame:
-    dropped = options.drop_folder and landing.read_drop_folder(store.spark, options.drop_folder)
-    hybrid.fit_from_files(store, dropped or store.read("landing_files"), options.model, settings)
+    if options.drop_folder:
+        counts = landing.dropped_history_counts(store.spark, options.drop_folder)
+    else:
+        counts = landing.history_counts(store.read("landing_files"))
+    hybrid.fit_and_save(store, counts, options.model, settings)
     store.read("history_summary").show()
     return store.read("history_top_criticals").orderBy("place")
 
@@ -161,7 +167,19 @@ def _refresh(store: Store, options: Options) -> None:
 def _compact(store: Store, options: Options) -> dict:
     table = store.table(options.table)
     table.compact()
-    return {"superseded": [batch.path for batch in table.superseded()]}
+    return {"superseded": [f"{table.folder.path}/{old}" for old in table.versions()[:-1]]}
+
+
+def _run_stages(job: Sequence[stages.Stage], options: Options, interval: float = 10) -> None:
+    if options.once:
+        return stages.drain(job)
+    for query in cycle(stages.start(job, options.interval or interval)):
+        if query.awaitTermination(1):
+            return
+
+
+def _watch(store: Store, options: Options) -> None:
+    _run_stages(intake.watch_drop_folder(options.drop_folder, store), options)
 
 
 def _stream(store: Store, options: Options, *_: object) -> None:
@@ -169,11 +187,7 @@ def _stream(store: Store, options: Options, *_: object) -> None:
     feeds = [stream_table(store.spark, options.data, table) for table in tables]
     target = Store(store.spark, store.root) if options.job in _KEEP_OWN_HISTORY else store
     job = build(*feeds, target, *(_settings(kind, options) for kind in kinds))
-    if options.once:
-        stages.drain(job)
-    else:
-        stages.start(job, options.interval or workers.INTERVAL_SECONDS.get(options.job, 10))
-        store.spark.streams.awaitAnyTermination()
+    _run_stages(job, options, workers.INTERVAL_SECONDS.get(options.job, 10))
 
 
 def _run_workers(store: Store, options: Options, *settings: object) -> None:
@@ -202,7 +216,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("load", "load the waiting CSV files and quarantine their bad lines", _load)
     sub.add_argument("--replace", action="store_true", help="replace the input tables' contents")
-    sub.add_argument("--drop-folder", help="first take in layout=*/merchant_id=*/*.csv from here")
+    sub.add_argument("--drop-folder", help="also take in layout=*/merchant_id=*/*.csv from here")
     sub = command("load-paths", "replace input tables by plain CSV files of any size", _load_paths)
     for layout in landing.LAYOUTS:
         sub.add_argument(f"--{layout}", nargs="+", metavar="PATH", help=f"{layout} files")
@@ -264,10 +278,13 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument(f"--{name}-interval", type=float, default=seconds, metavar="SECONDS")
 
     of_streams = (*detectors_and_alerts, CheckoutSettings, StreamSettings)
-    sub = command("stream", "run a streaming job", _stream, *of_streams)
-    sub.add_argument("job", choices=STREAMS)
-    sub.add_argument("--interval", type=float, metavar="SECONDS", help="pause between batches")
-    sub.add_argument("--once", action="store_true", help="catch up and stop")
+    stream = command("stream", "run a streaming job", _stream, *of_streams)
+    stream.add_argument("job", choices=STREAMS)
+    watch = command("watch", "load the files of a drop folder as they land", _watch)
+    watch.add_argument("drop_folder", help="holds layout=*/merchant_id=*/*.csv")
+    for sub in (stream, watch):
+        sub.add_argument("--interval", type=float, metavar="SECONDS", help="pause between batches")
+        sub.add_argument("--once", action="store_true", help="catch up and stop")
     sub = command(
         "heartbeat",
         "let streams close what is due although their feeds are silent",

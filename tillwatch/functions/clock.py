@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def utc_now() -> datetime:
@@ -36,6 +37,11 @@ def epoch_seconds(time: str) -> Column:
     return F.expr(f"CAST(({time}) - {EPOCH} AS BIGINT)")
 
 
+def seconds_since_year_one(time: str) -> Column:
+    """Whole seconds on a clock that is never negative, as a watermark, which starts at 0, needs."""
+    return F.expr(f"CAST(({time}) - {YEAR_ONE} AS BIGINT)")
+
+
 def as_instant(time: str) -> Column:
     """``time`` read as UTC, to the second. Watermarks need a timestamp with a zone."""
     return F.timestamp_seconds(epoch_seconds(time))

@@ -80,5 +80,5 @@ def refresh_checkout_report(
     """Write the anomalous hours in a folder per day, sorted so that one sheet is a short read."""
     report = checkout.anomalous_hours(store.read("checkout_hours"), settings)
     ordered = report.orderBy("business_day", "terminal_id", "hour_label")
-    store.table("checkout_report").replace(ordered, partition_by=["business_day"])
+    store.table("checkout_report").replace(ordered)
     return store.read("checkout_report")

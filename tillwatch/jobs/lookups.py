@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tillwatch.jobs import pending
 from tillwatch.operators import alerts, delivery_reports, verdict_reports, volume_reports
 from tillwatch.operators.volume_reports import Bound
 from tillwatch.sources.schemas import INPUT_SCHEMAS
 from tillwatch.sources.store import Store
 
 
-def _public(store: Store, name: str) -> DataFrame:
-    """A table without the columns that jobs add for their own use."""
-    return store.read(name).select(StructType.fromDDL(INPUT_SCHEMAS[name]).names)
+def _public(store: Store, name: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """The days of a table in a range of time, without the columns that jobs add for their own use."""
+    rows = store.table(name).between(start, end)
+    return rows.select(StructType.fromDDL(INPUT_SCHEMAS[name]).names)
 
 
 def search(
@@ -23,13 +25,13 @@ def search(
     limit: int = 100,
 ) -> DataFrame:
     """The highest-scoring hybrid verdicts, optionally of one level and range of time."""
-    verdicts = _public(store, "hybrid_verdicts")
+    verdicts = store.with_notified(_public(store, "hybrid_verdicts", start, end), start, end)
     return verdict_reports.search(verdicts, level, start, end, only_anomalies, limit)
 
 
 def queue(store: Store, min_level: str = "WARNING", limit: int = 50) -> DataFrame:
     """The most urgent anomalies that nobody has been told about."""
-    return alerts.most_urgent(store.read("hybrid_verdicts"), min_level, limit)
+    return alerts.most_urgent(pending.current(store), min_level, limit)
 
 
 def stats(store: Store) -> DataFrame:
@@ -56,7 +58,8 @@ def counts(
     limit: int = 500,
 ) -> DataFrame:
     """The newest raw counts, optionally of one status and range of time."""
-    return volume_reports.newest_counts(_public(store, "status_counts"), status, start, end, limit)
+    rows = _public(store, "status_counts", start, end)
+    return volume_reports.newest_counts(rows, status, start, end, limit)
 
 
 def statuses(store: Store) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import moment
 from tillwatch.operators.pivots import status_sums, with_minute
 from tillwatch.session import checkpoint
-from tillwatch.sources.store import Store, Table
+from tillwatch.sources.partitioned import Table
+from tillwatch.sources.store import Store
 from tillwatch.vocabulary import MINUTE_COUNTS, SERIES
 
 _KEY = [*SERIES, "minute_ts"]

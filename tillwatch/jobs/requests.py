@@ -58,7 +58,7 @@ def alert_at_once(
     """Put each anomalous request in ``request_outbox`` once per channel, and return that table."""
     outbox = store.table("request_outbox")
     waiting = _distinct_requests(store)
-    if outbox.history():
+    if outbox.batches():
         waiting = waiting.join(outbox.read(), "request_id", "left_anti")
     answers = requests.answered(waiting, baselines_of(store, saved_baselines), settings)
     outbox.append(requests.fanned_out(answers, channels))

@@ -1,13 +1,14 @@
 """Views of the platform's minutes for ad-hoc SQL, which follow the count store.
 
-A view made from a DataFrame remembers the files that it first saw. These are kept as SQL text, so
-every query lists the store's commits again and shows what any process has finished writing.
+A view made from a DataFrame remembers the files that it first saw. These are SQL text over the
+counts' entry in Spark's catalogue, which every write keeps current. A reload by another application
+shows if the two share a metastore.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.rolling import TREND_COLUMNS, TREND_ROWS
-from tillwatch.sources.store import COMMITS, Store, Table
+from tillwatch.sources.store import Store
 from tillwatch.vocabulary import RISK_STATUSES, STATUSES
 
 PIVOT_VIEW = "monitoring_minute_pivot"
@@ -16,38 +17,11 @@ ROLLUPS_VIEW = "monitoring_minute_with_rollups"
 _BLOCK_ROWS = 4096
 
 
-def _source(file_format: str, path: str) -> str:
-    return f"{file_format}.`{path.replace('`', '``')}`"
-
-
-def _current_counts(table: Table) -> str:
-    """SQL for the rows of the batches that are committed and not superseded."""
-    commits = f"""(
-        SELECT collect_list(struct(
-            substr(value, 7) AS name,
-            try_cast(regexp_extract(value, '^batch=([0-9]+)') AS INT) AS number,
-            try_cast(regexp_extract(value, '_over([0-9]+)-') AS INT) AS start,
-            try_cast(regexp_extract(value, '_over[0-9]+-([0-9]+)_') AS INT) AS stop)) AS commits
-        FROM {_source("text", f"{table.folder.path}/{COMMITS}")})"""
-
-    def in_use(number: str) -> str:
-        return f"NOT exists(commits, over -> over.start <= {number} AND {number} < over.stop)"
-
-    names = f"SELECT filter(commits, own -> {in_use('own.number')}).name FROM {commits}"
-    written = f"{_source('parquet', table.folder.path)} WHERE array_contains(({names}), batch)"
-    inputs = [
-        f"{_source('parquet', batch.path)} WHERE (SELECT {in_use('0')} FROM {commits})"
-        for batch in table.current()
-        if batch.number == 0
-    ]
-    return " UNION ALL ".join(f"SELECT ts, status, tx_count FROM {of}" for of in [written, *inputs])
-
-
 def _pivot(counts: str) -> str:
     sums = (f"coalesce(sum(IF(status = '{name}', tx_count, 0)), 0) AS {name}" for name in STATUSES)
     return f"""
         SELECT minute_ts, {", ".join(sums)}, coalesce(sum(tx_count), 0) AS total_count
-        FROM (SELECT window(ts, '1 minute').start AS minute_ts, status, tx_count FROM ({counts}))
+        FROM (SELECT window(ts, '1 minute').start AS minute_ts, status, tx_count FROM {counts})
         GROUP BY minute_ts"""
 
 
@@ -74,11 +48,8 @@ def _rollups() -> str:
 
 def publish(store: Store) -> None:
     """Name the platform-wide minute pivot and its trailing averages in this session."""
-    table = store.table("status_counts")
-    # SQL cannot read folders that do not exist yet. This empty batch is never committed.
-    table.folder.make(COMMITS)
-    table.read([]).write.parquet(f"{table.folder.path}/batch=empty", mode="ignore")
-    queries = {PIVOT_VIEW: _pivot(_current_counts(table)), ROLLUPS_VIEW: _rollups()}
+    counts = store.table("status_counts").register()
+    queries = {PIVOT_VIEW: _pivot(counts), ROLLUPS_VIEW: _rollups()}
     for name, query in queries.items():
         store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
 

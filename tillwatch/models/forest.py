@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.models.vectors import as_matrix, drawn, lottery, scores, uniform
+from tillwatch.models.vectors import as_matrix, lottery, scores, uniform
 
 DRAW_SIZE = 256
 
@@ -110,21 +110,23 @@ def _mean_paths(trees: Sequence[tuple[_Split | int, np.ndarray]], rows: np.ndarr
     return total / len(trees)
 
 
-def _candidate_chance(size: int) -> float:
-    """How likely a row is to be offered to a tree. Twice the draw is certain to be enough."""
+def _ticket_limit(size: int) -> float:
+    """The ticket that about twice a tree's draw stays under, which is certain to be enough."""
     return min(2 * DRAW_SIZE / max(size, 1), 1.0)
 
 
-def _first_tree(keys: Sequence[str], size: int, seed: int) -> Column:
-    """The first tree that a row is offered to: a geometric skip over those that pass it by."""
-    if (chance := _candidate_chance(size)) == 1:
-        return F.lit(0)
-    return F.floor(F.log(uniform(lottery(keys, seed))) / math.log1p(-chance))
+def _lowest_ticket(keys: Sequence[str], trees: int, seed: int) -> Column:
+    """The least of a row's uniform tickets, one for each tree, drawn without the others."""
+    return -F.expm1(F.log(uniform(lottery(keys, seed))) / trees)
 
 
 def is_offered(keys: Sequence[str], size: int, trees: int, seed: int) -> Column:
-    """Whether any tree's own draw falls on a row. A fit needs no features for the others."""
-    return _first_tree(keys, size, seed) < trees
+    """Whether a row may be in any tree's draw from ``size`` rows. A fit needs no others.
+
+    Tickets depend on nothing but the row's key, so a row that is not offered never will be as the
+    rows grow in number. That lets the offered ones serve as a reservoir.
+    """
+    return _lowest_ticket(keys, trees, seed) <= _ticket_limit(size)
 
 
 @dataclass(frozen=True)
@@ -146,22 +148,25 @@ class IsolationForest:
     ) -> "IsolationForest":
         """Grow the trees in parallel, each on its own draw from the ``size`` rows.
 
-        Every row is offered to every tree independently, with a chance that gives a tree about
-        twice its draw, and the tree takes the lowest tickets.
+        Every row holds an independent ticket for every tree, and a tree draws the lowest ones.
+        Of the rows, only those that are ``is_offered`` need to be given.
         """
         if size == 0:
             return cls(tuple(names), NODE_SCHEMA.empty_table())
-        first, pair = F.col("first_tree"), [*keys, "tree_no"]
+        lowest = F.col("lowest_ticket")
+        other = lowest + (1 - lowest) * uniform(lottery([*keys, "tree_no"], seed))
+        ticket = F.when(F.col("tree_no") == F.col("best_tree"), lowest).otherwise(other)
         candidates = (
             rows.where(is_offered(keys, size, trees, seed))
             .select(
-                *keys, "features", _first_tree(keys, size, seed).cast("int").alias("first_tree")
-            )
-            .withColumn("tree_no", F.explode(F.sequence(first, F.lit(trees - 1))))
-            .where(
-                (F.col("tree_no") == first) | drawn(lottery(pair, seed), _candidate_chance(size))
+                *keys,
+                "features",
+                _lowest_ticket(keys, trees, seed).alias("lowest_ticket"),
+                F.pmod(lottery(keys, seed + 1), F.lit(trees)).alias("best_tree"),
             )
-            .select("tree_no", lottery(pair, seed + 1).alias("ticket"), "features")
+            .withColumn("tree_no", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+            .select("tree_no", ticket.alias("ticket"), "features")
+            .where(F.col("ticket") <= _ticket_limit(size))
         )
         nodes = candidates.groupBy("tree_no").applyInArrow(
             lambda tree_rows: _grow_tree(names, seed, tree_rows), _NODE_DDL

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import NOISE
@@ -10,21 +10,24 @@ from tillwatch.operators.lookup import Lookup
 from tillwatch.vocabulary import SERIES
 
 
-def fit_scaling(rows: DataFrame, names: Sequence[str]) -> Lookup:
-    """Per merchant: ``samples``, and each feature's ``mean_`` and population ``deviation_``.
+def feature_moments(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """``samples``, ``mean`` and population ``deviation`` per key and ``position`` of a feature.
 
     Features are aggregated one per row. Side by side they would need more buffers than Spark
     compiles code for.
     """
-    per_feature = (
-        rows.selectExpr(*SERIES, f"posexplode(array({', '.join(names)})) AS (position, value)")
-        .groupBy(*SERIES, "position")
+    return (
+        rows.selectExpr(*keys, f"posexplode(array({', '.join(names)})) AS (position, value)")
+        .groupBy(*keys, "position")
         .agg(
             F.count("*").alias("samples"),
             F.expr("IF(min(value) = max(value), min(value), avg(value)) AS mean"),
             F.expr("IF(min(value) = max(value), 0D, stddev_pop(value)) AS deviation"),
         )
     )
+
+
+def _side_by_side(per_feature: DataFrame, names: Sequence[str]) -> Lookup:
     # One item per feature.
     in_order = F.expr("sort_array(collect_list(struct(position, mean, deviation)))")
     columns = [
@@ -37,12 +40,39 @@ def fit_scaling(rows: DataFrame, names: Sequence[str]) -> Lookup:
         .agg(F.max("samples").alias("samples"), in_order.alias("figures"))
         .selectExpr(*SERIES, "samples", *columns)
     )
-    return Lookup(learned, SERIES)
+    return Lookup(learned, SERIES, training_rows=F.sum("samples"))
+
+
+def fit_scaling(rows: DataFrame, names: Sequence[str]) -> Lookup:
+    """Per merchant: ``samples``, and each feature's ``mean_`` and population ``deviation_``."""
+    return _side_by_side(feature_moments(rows, SERIES, names), names)
+
+
+def pooled_scaling(parts: DataFrame, names: Sequence[str]) -> Lookup:
+    """What ``fit_scaling`` learns from rows, given only the ``feature_moments`` of their days.
+
+    Deviations are taken from the pooled mean, so large counts lose no precision.
+    """
+    feature = Window.partitionBy(*SERIES, "position")
+    lowest, highest = F.min("mean").over(feature), F.max("mean").over(feature)
+    weighted = F.sum(F.expr("mean * samples")).over(feature) / F.sum("samples").over(feature)
+    scatter = "sum(samples * (pow(deviation, 2) + pow(mean - centre, 2)))"
+    per_feature = (
+        parts.repartition(*SERIES)
+        .withColumn("centre", F.when(lowest == highest, lowest).otherwise(weighted))
+        .groupBy(*SERIES, "position")
+        .agg(
+            F.sum("samples").alias("samples"),
+            F.max("centre").alias("mean"),
+            F.expr(f"sqrt({scatter} / sum(samples)) AS deviation"),
+        )
+    )
+    return _side_by_side(per_feature, names)
 
 
 def training_rows(scaling: Lookup) -> int:
-    """How many rows the scaling was learned from."""
-    return scaling.table.select(F.sum("samples")).first()[0] or 0
+    """How many rows a scaling has just been learned from."""
+    return scaling.figures["training_rows"] or 0
 
 
 def standardized(names: Sequence[str], unseen: bool = False) -> Column:

@@ -210,13 +210,23 @@ def next_steps(steps: DataFrame, receipts: DataFrame, settings: AlertSettings) -
     )
 
 
+def log_id(*key: str) -> Column:
+    """The id of the log entry on an attempt: a hash of its key, so no rerun gives it another.
+
+    It lies from 2^62 up, clear of the counted ids in an inherited log.
+    """
+    return (F.shiftrightunsigned(F.xxhash64(*key), 2) + 2**62).alias("id")
+
+
 def log_entries(steps: DataFrame) -> DataFrame:
     """The finished attempts among delivery steps, in the layout of the notification log."""
     finished = steps.where("outcome IN ('sent', 'error', 'unknown_channel', 'not_configured')")
     return finished.selectExpr(
+        "delivery_key",
+        "step",
         "anomaly_id",
         "coalesce(channel, '') AS channel",
         "IF(outcome = 'sent', 'sent', 'error') AS status",
         "handled_at AS sent_at",
         "IF(outcome IN ('sent', 'error'), error_message, outcome) AS error_message",
-    )
+    ).withColumn("id", log_id("delivery_key", "step"))

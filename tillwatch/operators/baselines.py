@@ -75,6 +75,13 @@ def status_baselines(counts: DataFrame) -> DataFrame:
     return moments.join(extremes, list(BASELINE_KEY))
 
 
+def latest_revisions(stored: DataFrame) -> DataFrame:
+    """Of the stored baselines of each merchant and status, the one with the highest revision."""
+    latest = F.expr("max(struct(revision, samples, mean, std, q99)) AS latest")
+    merged = stored.groupBy(*BASELINE_KEY).agg(latest)
+    return merged.select(*BASELINE_KEY, "latest.*").drop("revision")
+
+
 def typical_and_extreme(counts: DataFrame) -> DataFrame:
     """The observed values nearest the median and the 99th percentile, read off the histogram."""
     histogram = value_histogram(counts)

@@ -1,6 +1,6 @@
 """The feature tables that the two detectors learn from."""
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,17 +11,10 @@ from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.ordered import measured_slices, with_trailing
 from tillwatch.operators.pivots import auth_profile, minute_pivot
 from tillwatch.session import checkpoint
-from tillwatch.vocabulary import MINUTE_COUNTS, RISK_STATUSES, SERIES, STATUSES
+from tillwatch.vocabulary import HYBRID_FEATURES, MINUTE_COUNTS, RISK_STATUSES, SERIES, STATUSES
 
 FEATURE_ROWS = 30
 
-HYBRID_FEATURES = (
-    *STATUSES,
-    *(f"{status}_ratio" for status in STATUSES),
-    *(f"{status}_rolling_{kind}" for status in RISK_STATUSES for kind in ("mean", "std")),
-    "approval_rate",
-)
-
 # Ensemble features beside the counts that they are computed from.
 RATES = {
     "denial_rate": "denied",
@@ -61,21 +54,29 @@ def _risk_frames(frame_rows: int, window: WindowSpec) -> dict[str, Column]:
     return columns
 
 
-def hybrid_features(means: DataFrame, frame_rows: int = FEATURE_ROWS) -> DataFrame:
-    """The 21 hybrid features for each row of a checkpointed ``mean_pivot_with_total``."""
+def with_hybrid_features(means: DataFrame, frame_rows: int, slices: Sequence[str]) -> DataFrame:
+    """Add the hybrid features, and ``opens_day`` for rows whose own day cannot fill their frame."""
 
     def ratio(part: str, whole: str) -> Column:
         return F.expr(f"{part} / IF(abs({whole}) < {NOISE}, 1, {whole})")
 
+    def frames(window: WindowSpec) -> dict[str, Column]:
+        first_day = F.to_date(F.lag("ts", frame_rows - 1).over(window))
+        opens_day = ~first_day.eqNullSafe(F.to_date("ts"))
+        return {**_risk_frames(frame_rows, window), "opens_day": opens_day}
+
     ratios = {f"{status}_ratio": ratio(status, "total_mean") for status in STATUSES}
-    slices = measured_slices(means, SERIES, "ts")
-    return (
-        with_trailing(means, SERIES, "ts", frame_rows, partial(_risk_frames, frame_rows), slices)
-        .withColumns({**ratios, "approval_rate": ratio("approved", "approved + denied")})
-        .selectExpr(*SERIES, "ts", *HYBRID_FEATURES)
+    return with_trailing(means, SERIES, "ts", frame_rows, frames, slices).withColumns(
+        {**ratios, "approval_rate": ratio("approved", "approved + denied")}
     )
 
 
+def hybrid_features(means: DataFrame, frame_rows: int = FEATURE_ROWS) -> DataFrame:
+    """The 21 hybrid features for each row of a checkpointed ``mean_pivot_with_total``."""
+    features = with_hybrid_features(means, frame_rows, measured_slices(means, SERIES, "ts"))
+    return features.selectExpr(*SERIES, "ts", *HYBRID_FEATURES)
+
+
 def with_fresh_frames(features: DataFrame, frame_rows: int = FEATURE_ROWS) -> DataFrame:
     """The latest rows of ``hybrid_features``, as they would be had nothing come before them.
 
@@ -112,11 +113,14 @@ def trailing_features(window: WindowSpec) -> dict[str, Column]:
 
 def ensemble_features(counts: DataFrame, auth_counts: DataFrame) -> DataFrame:
     """The 23 ensemble features for each minute in which a merchant has status counts."""
+    return features_of_minutes(minute_pivot(counts), auth_profile(auth_counts))
+
+
+def features_of_minutes(pivot: DataFrame, profile: DataFrame) -> DataFrame:
+    """The ``ensemble_features`` that follow from a ``minute_pivot`` and an ``auth_profile``."""
     key = [*SERIES, "minute_ts"]
     # Both sides leave their aggregation partitioned by this key, so the join needs no shuffle.
-    minutes = minute_pivot(counts).join(
-        auth_profile(auth_counts).select(*key, *AUTH_FEATURES).hint("merge"), key, "left"
-    )
+    minutes = pivot.join(profile.select(*key, *AUTH_FEATURES).hint("merge"), key, "left")
     rates = {name: share(count, "total_count") for name, count in RATES.items()}
     return (
         with_trailing(minutes, SERIES, "minute_ts", FEATURE_ROWS, trailing_features)

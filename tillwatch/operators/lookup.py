@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tillwatch.session import checkpoint
+from tillwatch.session import measured
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 SLOTS_PER_PARTITION = 64
@@ -58,16 +58,19 @@ class Lookup:
     """A table that is computed and measured once, and then joined by its size.
 
     A small table is broadcast, and a larger one goes through ``skew_join``. Pass ``skewed=False``
-    where no key can be hot, which saves the pass that looks for one.
+    where no key can be hot, which saves the pass that looks for one. Any further named aggregates
+    are worked out on the way, as ``figures``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], skewed: bool = True):
-        self.table = checkpoint(table)
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], skewed: bool = True, **figures: Column
+    ):
+        row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in table.schema)
+        total_bytes = F.expr(f"coalesce(sum(16L + {row_bytes}), 0)")
+        self.table, self.figures = measured(table, size=F.count("*"), bytes=total_bytes, **figures)
+        self.size, self.bytes = self.figures["size"], self.figures["bytes"]
         self.keys = list(keys)
         self.skewed = skewed
-        row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in table.schema)
-        measures = self.table.selectExpr("count(*)", f"coalesce(sum(16L + {row_bytes}), 0)")
-        [(self.size, self.bytes)] = measures.collect()
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table to ``rows``; ``how`` is ``inner`` or any left-sided join."""

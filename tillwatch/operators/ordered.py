@@ -23,18 +23,42 @@ def day_slices(time: str) -> list[str]:
     return [f"unix_date(to_date({time}))"]
 
 
-def measured_slices(rows: DataFrame, keys: Sequence[str], time: str) -> list[str]:
-    """Slices, finest first, for distinct timestamps of any density.
+def time_slices(time: str, fullest_day: int) -> list[str]:
+    """Slices, finest first, for a series with up to so many distinct timestamps a day.
 
     Days will do unless one is crowded. A second cannot hold over a million distinct times.
     """
     [day] = day_slices(time)
-    if rows.groupBy(*keys, F.expr(day)).count().where(f"count > {MAX_SLICE_ROWS}").isEmpty():
+    if fullest_day <= MAX_SLICE_ROWS:
         return [day]
     hour = f"{day} * 24L + hour({time})"
     return [f"({hour}) * 3600 + minute({time}) * 60 + second({time})", hour, day]
 
 
+def measured_slices(rows: DataFrame, keys: Sequence[str], time: str) -> list[str]:
+    """The ``time_slices`` for distinct timestamps of any density."""
+    days = rows.groupBy(*keys, F.expr(*day_slices(time))).count()
+    return time_slices(time, days.select(F.max("count")).first()[0] or 0)
+
+
+def days_within_reach(days: DataFrame, keys: Sequence[str], frame_rows: int) -> DataFrame:
+    """The ``chosen`` days of each series, and the others that share a trailing frame with one.
+
+    ``days`` has a row for each ``day`` of a series, with its number of ``samples``. A day ``follows``
+    if the frames of its first rows reach back into a chosen day.
+    """
+    forward, backward = (Window.partitionBy(*keys).orderBy(by) for by in ("day", F.desc("day")))
+    upto, before = F.col("_upto"), F.col("_upto") - F.col("samples")
+    rows_since = before - F.max(F.when(F.col("chosen"), upto)).over(forward)
+    rows_until = F.min(F.when(F.col("chosen"), before)).over(backward) - upto
+    return (
+        days.withColumn("_upto", F.sum("samples").over(forward))
+        .withColumns({"follows": rows_since < frame_rows - 1, "_leads": rows_until < frame_rows - 1})
+        .where("chosen OR follows OR _leads")
+        .drop("_upto", "_leads")
+    )
+
+
 def with_trailing(
     rows: DataFrame,
     keys: Sequence[str],

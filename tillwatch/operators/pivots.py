@@ -13,9 +13,11 @@ from tillwatch.functions.clock import period_start
 from tillwatch.functions.numbers import share
 from tillwatch.operators.lookup import Lookup
 from tillwatch.session import checkpoint
-from tillwatch.vocabulary import SERIES, STATUSES, WATCHED_AUTH_CODES
+from tillwatch.vocabulary import MINUTE_COUNTS, SERIES, STATUSES, WATCHED_AUTH_CODES
 
 _COMPLETE = "ts IS NOT NULL AND status IS NOT NULL AND tx_count IS NOT NULL"
+_CODE_BITS = ("low_codes", "high_codes")
+_AUTH_TOTALS = ("total_auth", *(f"auth_{code}" for code in WATCHED_AUTH_CODES))
 
 
 def count_sum(condition: str = "true") -> Column:
@@ -39,6 +41,11 @@ def minute_pivot(counts: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     return with_minute(counts).groupBy(*keys, "minute_ts").agg(*status_sums())
 
 
+def merged_minutes(parts: DataFrame) -> DataFrame:
+    """The ``minute_pivot`` of several batches of counts together, from that of each."""
+    return parts.groupBy(*SERIES, "minute_ts").agg(*(F.sum(of).alias(of) for of in MINUTE_COUNTS))
+
+
 def with_auth_rates(profile: DataFrame) -> DataFrame:
     """Add each watched code's share of the minute's authorisations."""
     return profile.withColumns(
@@ -46,35 +53,58 @@ def with_auth_rates(profile: DataFrame) -> DataFrame:
     )
 
 
-def auth_profile(auth_counts: DataFrame) -> DataFrame:
-    """Per merchant and minute: how many codes occur, their total, and the watched codes.
+def with_code_number(auth_counts: DataFrame) -> DataFrame:
+    """Add the ``number`` of a code with two digits, as nearly all have, or else ``other_code``."""
+    two_digits = F.expr(f"auth_code IN {tuple(f'{number:02}' for number in range(100))}")
+    return auth_counts.withColumn(
+        "number", F.when(two_digits, F.col("auth_code").try_cast("int"))
+    ).withColumn("other_code", F.expr("IF(number IS NULL, auth_code, NULL)"))
+
 
-    Nearly all codes have two digits. Those are ticked off as bits, so that only the rare others
-    need a row of their own in the shuffle to be counted as distinct.
+def auth_aggregates() -> list[Column]:
+    """Aggregates: the total, the watched codes, and the numbered codes ticked off as bits.
+
+    So only the rare other codes need a row of their own in a shuffle to be counted as distinct.
     """
-    two_digits = F.expr(f"auth_code IN {tuple(f'{number:02}' for number in range(100))}")
-    sums = {
-        "total_auth": count_sum(),
-        **{f"auth_{code}": count_sum(f"auth_code = '{code}'") for code in WATCHED_AUTH_CODES},
-    }
-    ticked = " + ".join(
-        f"bit_count(bit_or(IF(number DIV 50 = {half}, shiftleft(1L, number % 50), 0)))"
-        for half in (0, 1)
+    return [
+        *(
+            F.expr(f"bit_or(IF(number DIV 50 = {half}, shiftleft(1L, number % 50), 0)) AS {name}")
+            for half, name in enumerate(_CODE_BITS)
+        ),
+        count_sum().alias("total_auth"),
+        *(count_sum(f"auth_code = '{code}'").alias(f"auth_{code}") for code in WATCHED_AUTH_CODES),
+    ]
+
+
+def auth_sums(auth_counts: DataFrame) -> DataFrame:
+    """The ``auth_aggregates`` per merchant, minute and ``other_code``."""
+    coded = with_code_number(with_minute(auth_counts))
+    return coded.groupBy(*SERIES, "minute_ts", "other_code").agg(*auth_aggregates())
+
+
+def merged_auth_sums(parts: DataFrame) -> DataFrame:
+    """The ``auth_sums`` of several batches of counts together, from those of each."""
+    return parts.groupBy(*SERIES, "minute_ts", "other_code").agg(
+        *(F.bit_or(name).alias(name) for name in _CODE_BITS),
+        *(F.sum(name).alias(name) for name in _AUTH_TOTALS),
     )
-    profile = (
-        with_minute(auth_counts)
-        .withColumn("number", F.when(two_digits, F.col("auth_code").try_cast("int")))
-        .groupBy(*SERIES, "minute_ts", F.expr("IF(number IS NULL, auth_code, NULL) AS other_code"))
-        .agg(F.expr(ticked).alias("ticked"), *(total.alias(name) for name, total in sums.items()))
-        .groupBy(*SERIES, "minute_ts")
-        .agg(
-            F.expr("sum(ticked) + count(other_code) AS distinct_auth_codes"),
-            *(F.sum(name).alias(name) for name in sums),
-        )
+
+
+def profile_of_sums(sums: DataFrame) -> DataFrame:
+    """The ``auth_profile`` that follows from ``auth_sums``."""
+    ticked = " + ".join(f"bit_count({name})" for name in _CODE_BITS)
+    profile = sums.groupBy(*SERIES, "minute_ts").agg(
+        F.expr(f"sum({ticked}) + count(other_code) AS distinct_auth_codes"),
+        *(F.sum(name).alias(name) for name in _AUTH_TOTALS),
     )
     return with_auth_rates(profile)
 
 
+def auth_profile(auth_counts: DataFrame) -> DataFrame:
+    """Per merchant and minute: how many codes occur, their total, and the watched codes."""
+    return profile_of_sums(auth_sums(auth_counts))
+
+
 def complete_rows(counts: DataFrame) -> DataFrame:
     """The rows that the hybrid detector can use: those with a time, a status and a count."""
     return counts.where(_COMPLETE)
@@ -142,9 +172,42 @@ def filled_status_means(counts: DataFrame) -> DataFrame:
     return of_known.union(of_others).fillna(0.0, ["mean_count"])
 
 
-def mean_pivot_with_total(counts: DataFrame) -> DataFrame:
-    """``mean_pivot`` and ``total_mean``, the sum of the means of all statuses, known or not."""
+def _with_total(means: DataFrame) -> DataFrame:
     filled = (F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in (*STATUSES, "other_mean"))
     total = f"{' + '.join(STATUSES)} + other_mean AS total_mean"
-    means = timestamp_means(counts).groupBy(*SERIES, "ts").agg(*filled)
-    return means.selectExpr(*SERIES, "ts", *STATUSES, total)
+    return means.groupBy(*SERIES, "ts").agg(*filled).selectExpr(*SERIES, "ts", *STATUSES, total)
+
+
+def mean_pivot_with_total(counts: DataFrame) -> DataFrame:
+    """``mean_pivot`` and ``total_mean``, the sum of the means of all statuses, known or not."""
+    return _with_total(timestamp_means(counts))
+
+
+def timestamp_sums(counts: DataFrame) -> DataFrame:
+    """The sum and the number of reports behind every mean, which add up over batches of counts.
+
+    The known statuses of a timestamp share the row with a null ``other_status``.
+    """
+    kinds = {status: f"status = '{status}'" for status in STATUSES}
+    kinds["other"] = f"status NOT IN {STATUSES}"
+    return (
+        complete_rows(counts)
+        .groupBy(*SERIES, "ts", F.expr(f"IF({kinds['other']}, status, NULL) AS other_status"))
+        .agg(
+            *(count_sum(is_kind).alias(f"{kind}_sum") for kind, is_kind in kinds.items()),
+            *(F.expr(f"count_if({is_kind}) AS {kind}_reports") for kind, is_kind in kinds.items()),
+        )
+    )
+
+
+def means_of_sums(sums: DataFrame) -> DataFrame:
+    """The means per timestamp and ``other_status``, from any number of ``timestamp_sums``."""
+    kinds = {**{status: status for status in STATUSES}, "other": "other_mean"}
+    return sums.groupBy(*SERIES, "ts", "other_status").agg(
+        *(F.expr(f"try_divide(sum({of}_sum), sum({of}_reports)) {to}") for of, to in kinds.items())
+    )
+
+
+def mean_pivot_of_sums(sums: DataFrame) -> DataFrame:
+    """The ``mean_pivot_with_total`` that follows from ``timestamp_sums``."""
+    return _with_total(means_of_sums(sums))

@@ -1,5 +1,6 @@
 """Alerts: their texts, their dispatch and what became of them."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import moment
 from tillwatch.functions.messages import ADVICE_SENTENCES, rule_list
 from tillwatch.jobs import alerts as alert_jobs
-from tillwatch.jobs import lookups
+from tillwatch.jobs import lookups, pending
 from tillwatch.operators import alerts, delivery_reports
 from tillwatch.plans.sql_parts import first_rows, json_object
 from tillwatch.plans.verdicts import search_anomalies
@@ -266,10 +267,32 @@ def settle_queued_deliveries(
     )
 
 
-def _what_operators_see(store: Store, stage: str, now: str) -> DataFrame:
-    def ids(listed: DataFrame) -> Column:
-        return listed.selectExpr("sort_array(collect_list(struct(place, id))).id").scalar()
+def _ids_in_order(listed: DataFrame) -> Column:
+    return listed.selectExpr("sort_array(collect_list(struct(place, id))).id").scalar()
+
 
+def queue_after_batch(store: Store, pending_before: DataFrame, day: date | None) -> DataFrame:
+    """One row on how a day's batch changed the pending alerts, with the queue and a search."""
+    hits = search_anomalies(store.spark, store.data_dir, store_dir=store.root).selectExpr(
+        "sort_array(collect_list(struct(place, id, notified_at IS NULL AS unhandled)))"
+    )
+    return (
+        pending.turnover(pending_before, pending.current(store))
+        .select(
+            F.lit(day).cast("date").alias("batch_day"),
+            "*",
+            _ids_in_order(lookups.queue(store)).alias("queue_ids"),
+            hits.scalar().alias("hits"),
+        )
+        .selectExpr(
+            "* EXCEPT (hits)",
+            "hits.id AS search_ids",
+            "bigint(size(filter(hits, hit -> hit.unhandled))) AS search_unhandled",
+        )
+    )
+
+
+def _what_operators_see(store: Store, stage: str, now: str) -> DataFrame:
     def count(rows: DataFrame) -> Column:
         return rows.selectExpr("count(*)").scalar()
 
@@ -279,8 +302,8 @@ def _what_operators_see(store: Store, stage: str, now: str) -> DataFrame:
         F.lit(stage).alias("stage"),
         "notified_count",
         "pending_notifications",
-        ids(lookups.queue(store)).alias("queue_ids"),
-        ids(hits.where("notified_at IS NULL")).alias("unnotified_hits"),
+        _ids_in_order(lookups.queue(store)).alias("queue_ids"),
+        _ids_in_order(hits.where("notified_at IS NULL")).alias("unnotified_hits"),
         count(lookups.history(store).where(F.col("sent_at") == moment(now))).alias("history_new"),
         count(attempts).alias("attempts"),
         count(attempts.where("status = 'error'")).alias("failed_attempts"),

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lets a catalogue table show the files that other applications have added.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # Workers repeat the same few hundred stages every cycle; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -59,6 +61,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """The ``checkpoint`` of some rows, and aggregates over them that the same job works out."""
+    observation = Observation()
+    observed = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+    return checkpoint(observed), observation.get
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     steps = [inheritable_thread_target(spark)(step) for step in steps]

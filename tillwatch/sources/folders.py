@@ -1,15 +1,16 @@
 """The few file operations that Spark has no Python API for, on any Hadoop file system."""
 
-from contextlib import closing
-from typing import NamedTuple
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
-class DataFile(NamedTuple):
-    modified: int
-    path: str
-    size: int
+def literal_path(path: str) -> str:
+    """A pattern that matches only this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
 class Folder:
@@ -17,8 +18,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._java = spark._jvm
-        self._new_path = self._java.org.apache.hadoop.fs.Path
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
@@ -27,33 +28,35 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def children(self, name: str = "") -> list[str]:
-        """The names in a subfolder, if it exists."""
-        listed = self._files.listStatus(self._at(name)) if self.exists(name) else []
-        return sorted(status.getPath().getName() for status in listed)
-
-    def data_files(self) -> list[DataFile]:
-        """The files that Spark would read here, oldest first."""
-        found, waiting = [], [self._at("")] if self.exists() else []
-        while waiting:
-            for status in self._files.listStatus(waiting.pop()):
-                path = status.getPath()
-                if path.getName().startswith((".", "_")):
-                    continue
-                if status.isDirectory():
-                    waiting.append(path)
-                else:
-                    found.append(DataFile(status.getModificationTime(), str(path), status.getLen()))
-        return sorted(found)
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, in order."""
+        found = self._files.globStatus(self._new_path(f"{literal_path(self.path)}/{pattern}"))
+        if not found:
+            return []
+        # One text for all, since fetching each name from the JVM would take a call of its own.
+        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        addresses, depth = re.split(r",(?=[\w+.-]+:/)", listed[1:-1]), pattern.count("/") + 1
+        return sorted("/".join(address.split("/")[-depth:]) for address in addresses)
 
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._at(name))
 
-    def write(self, name: str, text: str) -> None:
-        """Create a small file, which must not exist yet."""
-        with closing(self._files.create(self._at(name), False)) as file:
-            file.writeBytes(text)
-
     def move(self, name: str, new_name: str) -> None:
-        if not self._files.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+        """Rename a file or folder, unless the new name is taken."""
+        moved = not self.exists(new_name) and self._files.rename(self._at(name), self._at(new_name))
+        # If a folder took the name just in between, Hadoop has moved this one into it.
+        if not moved or self.exists(f"{new_name}/{name.rpartition('/')[2]}"):
+            failure = FileExistsError if self.exists(new_name) else OSError
+            raise failure(f"could not move {name} to {new_name} in {self.path}")
+
+    @contextmanager
+    def staged(self, name: str, keep_empty: bool = True) -> Iterator[str]:
+        """Yield a new hidden folder, and give it that name in one step if the block succeeds."""
+        hidden = f"_staged-{uuid.uuid4().hex}"
+        yield f"{self.path}/{hidden}"
+        if keep_empty or self.matching(f"{hidden}/*"):
+            self.make(name.rpartition("/")[0])
+            self.move(hidden, name)
+        else:
+            self._files.delete(self._at(hidden), False)

@@ -1,5 +1,7 @@
 """Declared schemas, so that no read has to infer one and a table without files still has one."""
 
+from tillwatch.vocabulary import HYBRID_FEATURES, STATUSES
+
 _STATUS_SUMS = """approved BIGINT, denied BIGINT, failed BIGINT, reversed BIGINT,
     backend_reversed BIGINT, refunded BIGINT, total_count BIGINT"""
 
@@ -16,6 +18,14 @@ _DELIVERY_STEP = f"""{_MESSAGE}, step INT, command_id BIGINT, channel_no INT, ou
 
 _FILE_ORIGIN = "file_id BIGINT, line_no BIGINT, file_name STRING"
 
+_TIME = "merchant_id BIGINT, ts TIMESTAMP_NTZ"
+_MINUTE = "merchant_id BIGINT, minute_ts TIMESTAMP_NTZ"
+
+
+def _each(template: str, names: tuple[str, ...]) -> str:
+    return ", ".join(template.format(name) for name in names)
+
+
 # The tables that the platform provides.
 INPUT_SCHEMAS = {
     "status_counts": """merchant_id BIGINT, ts TIMESTAMP_NTZ, status STRING, tx_count INT,
@@ -56,7 +66,7 @@ _ADDED_COLUMNS = {
     "daily_operations": f"merchant_id BIGINT, {_FILE_ORIGIN}",
     "hybrid_verdicts": "mandatory_count INT, z_component DECIMAL(6, 3)",
     "ensemble_verdicts": "origin STRING, hybrid_id BIGINT, from_old_layout BOOLEAN",
-    "notification_log": "message_id BIGINT",
+    "notification_log": "message_id BIGINT, delivery_key STRING, step INT",
 }
 
 # The tables of a store. Any other table, such as a dashboard card, takes the schema of its rows.
@@ -65,22 +75,46 @@ STORE_SCHEMAS = {
     **{name: f"{INPUT_SCHEMAS[name]}, {added}" for name, added in _ADDED_COLUMNS.items()},
     "loaded_files": """file_id BIGINT, merchant_id BIGINT, file_name STRING, layout STRING,
         outcome STRING, first_bad_line INT""",
+    "dropped_files": """file_id BIGINT, path STRING, merchant_id BIGINT, file_name STRING,
+        layout STRING, received_at TIMESTAMP_NTZ, outcome STRING, first_bad_line BIGINT,
+        bad_line_text STRING""",
+    "pending_alerts": f"""id BIGINT, {_TIME}, is_anomaly BOOLEAN, anomaly_score DECIMAL(6, 3),
+        alert_level STRING, triggered_rules STRING, counts STRING, notified_at TIMESTAMP_NTZ""",
     "deliveries": _DELIVERY_STEP,
     "open_deliveries": _DELIVERY_STEP,
     "outbox": f"{_MESSAGE}, queued_at TIMESTAMP_NTZ",
     "settled_messages": """message_id BIGINT, anomaly_id BIGINT, channel STRING, outcome STRING,
         receipt_id BIGINT, error_message STRING, sent_at TIMESTAMP_NTZ""",
-    "handled_alerts": "anomaly_id BIGINT, handled_at TIMESTAMP_NTZ, write_no BIGINT",
-    "acknowledgements": """command_id BIGINT, anomaly_id BIGINT, handled_at TIMESTAMP_NTZ,
+    "handled_alerts": """anomaly_id BIGINT, ts TIMESTAMP_NTZ, handled_at TIMESTAMP_NTZ,
         write_no BIGINT""",
-    "marks": "merchant_id BIGINT, ts TIMESTAMP_NTZ",
-    "times": "merchant_id BIGINT, ts TIMESTAMP_NTZ",
-    "minute_marks": "merchant_id BIGINT, minute_ts TIMESTAMP_NTZ",
+    "acknowledgements": """command_id BIGINT, anomaly_id BIGINT, ts TIMESTAMP_NTZ,
+        handled_at TIMESTAMP_NTZ, write_no BIGINT""",
+    "marks": f"{_TIME}, id BIGINT",
+    "judged_times": _TIME,
+    "timestamp_sums": f"""{_TIME}, other_status STRING,
+        {_each("{0}_sum BIGINT, {0}_reports BIGINT", (*STATUSES, "other"))}""",
+    "feature_moments": """merchant_id BIGINT, day DATE, opens_day BOOLEAN, position INT,
+        samples BIGINT, mean DOUBLE, deviation DOUBLE""",
+    "day_edges": f"{_TIME}, {_each('{} DOUBLE', (*STATUSES, 'total_mean'))}",
+    "reservoir": f"{_TIME}, day DATE, opens_day BOOLEAN, {_each('{} DOUBLE', HYBRID_FEATURES)}",
+    "minute_sums": f"{_MINUTE}, {_STATUS_SUMS}",
+    "auth_sums": f"""{_MINUTE}, other_code STRING, low_codes BIGINT, high_codes BIGINT,
+        total_auth BIGINT, auth_51 BIGINT, auth_59 BIGINT""",
+    "minute_days": """merchant_id BIGINT, day DATE, last_minute TIMESTAMP_NTZ, minutes BINARY,
+        samples BIGINT""",
     "command_errors": """command_id BIGINT, requested_at TIMESTAMP_NTZ, anomaly_id BIGINT,
         reason STRING""",
     "minute_totals": f"""merchant_id BIGINT, minute_ts TIMESTAMP_NTZ, {_STATUS_SUMS},
         batches INT, last_received_at TIMESTAMP_NTZ, minute_day DATE""",
-    "closed_minutes": f"merchant_id BIGINT, minute_ts TIMESTAMP_NTZ, {_STATUS_SUMS}",
+    "closed_minutes": f"{_MINUTE}, {_STATUS_SUMS}",
+    "closed_status_minutes": f"{_MINUTE}, total_count BIGINT, denial_rate DOUBLE",
+    "closed_auth_minutes": f"""{_MINUTE}, distinct_auth_codes BIGINT, auth_51_rate DOUBLE,
+        auth_59_rate DOUBLE""",
+    "closed_through": "deadline BIGINT",
+    "late_counts": f"{INPUT_SCHEMAS['status_counts']}, reason STRING",
+    "unmatched_counts": f"{INPUT_SCHEMAS['status_counts']}, reason STRING",
+    "unmatched_auth_counts": f"{INPUT_SCHEMAS['auth_code_counts']}, reason STRING",
+    "late_sales": f"{INPUT_SCHEMAS['terminal_sales']}, reason STRING",
     "rolling_features": """merchant_id BIGINT, minute_ts TIMESTAMP_NTZ,
         denied_rolling_avg_60m DOUBLE, failed_rolling_avg_60m DOUBLE,
         reversed_rolling_avg_60m DOUBLE, rolling_denied_30m DOUBLE, rolling_failed_30m DOUBLE,
@@ -95,7 +129,7 @@ STORE_SCHEMAS = {
     "daily_moments": """merchant_id BIGINT, day DATE, status STRING, revision BIGINT,
         weight BIGINT, value DOUBLE, scatter DOUBLE""",
     "status_baselines": """merchant_id BIGINT, status STRING, samples BIGINT, mean DOUBLE,
-        std DOUBLE, q99 DOUBLE""",
+        std DOUBLE, q99 DOUBLE, revision BIGINT""",
     "answers": """request_id BIGINT, merchant_id BIGINT, ts_text STRING,
         triggered_rules ARRAY<STRING>, anomaly_score DECIMAL(6, 3), alert_level STRING,
         is_anomaly BOOLEAN""",
@@ -117,3 +151,43 @@ STORE_SCHEMAS = {
         top_spike_pct DECIMAL(16, 1), outages BIGINT, missed_sales DECIMAL(20, 2),
         longest_outage_start INT, longest_outage_hours INT""",
 }
+
+# The tables that are partitioned by day, and the column that dates their rows.
+DATED_BY = {
+    "status_counts": "ts",
+    "auth_code_counts": "ts",
+    "hybrid_verdicts": "ts",
+    "ensemble_verdicts": "ts",
+    "handled_alerts": "ts",
+    "acknowledgements": "ts",
+    "judged_times": "ts",
+    "timestamp_sums": "ts",
+    "day_edges": "ts",
+    "minute_sums": "minute_ts",
+    "auth_sums": "minute_ts",
+    "feature_moments": "day",
+    "reservoir": "day",
+    "minute_days": "day",
+    "status_tallies": "day",
+    "deliveries": "handled_at",
+    "notification_log": "sent_at",
+    "settled_messages": "sent_at",
+    "command_errors": "requested_at",
+    "checkout_report": "business_day",
+}
+
+# Those in which a write revises whole days.
+REVISED = ("feature_moments", "day_edges", "reservoir", "minute_days")
+
+# Those whose writes come out of a shuffle, with rows of many days in every task.
+SCATTERED = (
+    *REVISED,
+    "hybrid_verdicts",
+    "ensemble_verdicts",
+    "handled_alerts",
+    "acknowledgements",
+    "timestamp_sums",
+    "minute_sums",
+    "auth_sums",
+    "status_tallies",
+)

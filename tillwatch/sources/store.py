@@ -1,230 +1,20 @@
-"""The store: the Parquet tables that jobs write.
+"""The store: the tables that jobs write, by name, under one root folder."""
 
-Each write goes to a new ``batch=`` folder, which counts once its name is listed in the table's
-``_commits``. So readers never see half a write, and a write with a label that was used before is
-skipped, which is what makes restarts safe. Nothing is overwritten or deleted; a batch instead
-names the batches that it supersedes. A table has one writer at a time.
-"""
-
-import re
-import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from functools import partial
-from hashlib import sha256
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwatch.operators.alerts import with_handled, with_settled
-from tillwatch.operators.ordered import numbered
+from tillwatch.operators.baselines import latest_revisions
+from tillwatch.operators.volume_reports import Bound
 from tillwatch.session import fresh_folder, run_together
-from tillwatch.sources.folders import Folder
-from tillwatch.sources.schemas import INPUT_SCHEMAS, STORE_SCHEMAS
+from tillwatch.sources.partitioned import CataloguedTable, RevisedTable, Table
+from tillwatch.sources.schemas import DATED_BY, INPUT_SCHEMAS, REVISED, SCATTERED, STORE_SCHEMAS
 from tillwatch.sources.tables import table_path
 
-COMMITS = "_commits"
-PUBLISHED = "published"
-_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-_LABEL = re.compile(r"[A-Za-z0-9-]+")
-_BATCH = re.compile(r"batch=(?P<number>\d+)_(?P<label>.+)_over(?P<start>\d+)-(?P<stop>\d+)_\w+")
-
-
-class Batch(NamedTuple):
-    """One committed write. Number 0 is the input table that a stored table starts as."""
-
-    number: int
-    label: str
-    supersedes: range
-    path: str
-
-
-class Changes(NamedTuple):
-    """The ``rows`` that a table gained, or None, and the ``position`` to ask from next time.
-
-    If the table was rewritten meanwhile, the rows are the ``whole`` of it.
-    """
-
-    rows: DataFrame | None
-    position: str
-    whole: bool
-
-
-class Table:
-    """A table of the store."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str | None = None, base: str | None = None
-    ):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.schema = schema and StructType.fromDDL(schema)
-        self.base = base
-
-    def history(self) -> list[Batch]:
-        """Every committed write, oldest first."""
-        names = filter(None, map(_BATCH.fullmatch, self.folder.children(COMMITS)))
-        return [
-            Batch(
-                int(name["number"]),
-                name["label"],
-                range(int(name["start"]), int(name["stop"])),
-                f"{self.folder.path}/{name.string}",
-            )
-            for name in names
-        ]
-
-    def current(self) -> list[Batch]:
-        """The batches that make up the table now."""
-        batches = self.history()
-        if self.base and Folder(self.spark, self.base).exists():
-            batches.insert(0, Batch(0, "base", range(0), self.base))
-        retired = [batch.supersedes for batch in reversed(batches) if batch.supersedes]
-        return [batch for batch in batches if not any(batch.number in span for span in retired)]
-
-    def superseded(self) -> list[Batch]:
-        """The written batches that no read uses any more. Their folders can be archived."""
-        in_use = {batch.number for batch in self.current()}
-        return [batch for batch in self.history() if batch.number not in in_use]
-
-    def labels(self) -> set[str]:
-        return {batch.label for batch in self.history()}
-
-    def last_label(self) -> str:
-        return history[-1].label if (history := self.history()) else ""
-
-    def generation(self) -> int:
-        """The number of the last write that replaced the table, or 0."""
-        return max((batch.number for batch in self.history() if 0 in batch.supersedes), default=0)
-
-    def changes(self, since: str = "") -> Changes:
-        """The batches committed and the input files added after a position. No row is read."""
-        batches = self.current()
-        written = [batch for batch in batches if batch.number > 0]
-        files = Folder(self.spark, self.base).data_files() if written != batches else []
-
-        def digest(count: int) -> str:
-            return sha256(repr(files[:count]).encode()).hexdigest()[:12]
-
-        position = f"{written[-1].number if written else 0}-{len(files)}-{digest(len(files))}"
-        last_batch, file_count, seen = (since or "0-0-none").split("-")
-        later = [batch for batch in written if batch.number > int(last_batch)]
-        if seen != digest(int(file_count)) or any(batch.supersedes for batch in later):
-            later, file_count, whole = written, 0, True
-        else:
-            whole = False
-        new_files = [file.path for file in files[int(file_count) :]]
-        if not (whole or later or new_files):
-            return Changes(None, position, whole)
-        rows = self._scan(new_files).union(self.read(later)) if new_files else self.read(later)
-        return Changes(rows, position, whole)
-
-    def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
-        """The table as it is now, or just some of its batches. Later writes do not show."""
-        batches = self.current() if batches is None else batches
-        parts = [self._scan([batch.path]) for batch in batches if batch.number == 0]
-        if written := [batch.path for batch in batches if batch.number > 0]:
-            parts.append(self._scan(written, basePath=self.folder.path))
-        if parts:
-            return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        if self.folder.exists(PUBLISHED):
-            return self._scan([f"{self.folder.path}/{PUBLISHED}"], recursiveFileLookup="true")
-        if self.folder.exists("_spark_metadata"):
-            # Written by Spark's streaming file sink, which keeps its own record of commits.
-            return self._scan([self.folder.path])
-        if not self.schema:
-            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        return self._conform(self.spark.sql("SELECT 1").where("false"))
-
-    def _scan(self, paths: Sequence[str], **options: str) -> DataFrame:
-        reader = self.spark.read.options(**options)
-        if self.schema:
-            return reader.schema(self.schema).parquet(*paths).selectExpr(*self.schema.names)
-        return reader.parquet(*paths).drop("batch")
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the declared columns, with nulls for those that ``rows`` lack."""
-        given = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({field.name if field.name in given else 'NULL'}"
-                f" AS {field.dataType.simpleString()}) AS {field.name}"
-                for field in self.schema
-            )
-        )
-
-    def added(self) -> DataFrame:
-        """The rows that jobs wrote, without those that the table started with."""
-        return self.read([batch for batch in self.current() if batch.number > 0])
-
-    def next_number(self) -> int:
-        return max((batch.number for batch in self.history()), default=0) + 1
-
-    @contextmanager
-    def new_batch(self, label: str | None = None, supersedes: range = range(0)) -> Iterator[str]:
-        """Yield an unused folder, and commit it if the block succeeds."""
-        token = uuid.uuid4().hex[:12]
-        if label and not _LABEL.fullmatch(label):
-            raise ValueError(f"a label has only letters, digits and hyphens, unlike {label!r}")
-        name = (
-            f"batch={self.next_number():09}_{label or token}"
-            f"_over{supersedes.start}-{supersedes.stop}_{token}"
-        )
-        yield f"{self.folder.path}/{name}"
-        self.folder.write(f"{COMMITS}/{name}", name)
-
-    def note(self, label: str) -> None:
-        """Commit nothing but a label, unless it is the last one already."""
-        if label != self.last_label():
-            with self.new_batch(label):
-                pass
-
-    def publish(self, rows: DataFrame, label: str) -> None:
-        """Add rows once per label, by one rename, so that a file stream sees all or none."""
-        if not self.folder.exists(f"{PUBLISHED}/{label}"):
-            staged = f"staged-{uuid.uuid4().hex}"
-            self._conform(rows).write.parquet(f"{self.folder.path}/{staged}")
-            self.folder.make(PUBLISHED)
-            self.folder.move(staged, f"{PUBLISHED}/{label}")
-
-    def append(
-        self,
-        rows: DataFrame,
-        label: str | None = None,
-        supersedes: range = range(0),
-        partition_by: Sequence[str] = (),
-    ) -> None:
-        """Add rows, unless a write with this label has been committed before."""
-        if label and label in self.labels():
-            return
-        with self.new_batch(label, supersedes) as path:
-            conformed = self._conform(rows) if self.schema else rows
-            writer = conformed.write.options(**_NO_SUCCESS_FILE)
-            writer.parquet(path, partitionBy=list(partition_by))
-
-    def replace(
-        self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Make ``rows`` the whole table, in one step."""
-        self.append(rows, label, range(self.next_number()), partition_by)
-
-    def compact(self) -> None:
-        """Fold the written batches into one, so that reads open fewer files."""
-        written = [batch for batch in self.current() if batch.number > 0]
-        if len(written) > 1:
-            self.append(self.read(written), supersedes=range(1, written[-1].number + 1))
-
-    def with_new_ids(self, rows: DataFrame) -> DataFrame:
-        """Give each row an ``id`` above any in the table, reading only the ids that are new."""
-        counter = Table(self.spark, f"{self.folder.path}/_ids")
-        since, _, highest = counter.last_label().rpartition("-")
-        new, position, _ = self.changes(since)
-        latest = None if new is None else new.select(F.max("id")).first()[0]
-        highest = max(int(highest or 0), latest or 0)
-        counter.note(f"{position}-{highest}")
-        return numbered(rows, "id", start=highest + 1)
+_KINDS = {"status_counts": CataloguedTable, **dict.fromkeys(REVISED, RevisedTable)}
+_HANDLINGS = ("handled_alerts", "acknowledgements")
 
 
 class Store:
@@ -252,11 +42,20 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def within(self, name: str) -> "Store":
+        """A store in a subfolder, for the tables that one job keeps for itself."""
+        return Store(self.spark, self.path(name))
+
     def table(self, name: str) -> Table:
         starts_as_input = self.data_dir and name in INPUT_SCHEMAS
-        base = table_path(self.data_dir, name) if starts_as_input else None
-        schema = STORE_SCHEMAS.get(name.rpartition("/")[2])
-        return Table(self.spark, self.path(name), schema, base)
+        return _KINDS.get(name, Table)(
+            self.spark,
+            self.path(name),
+            STORE_SCHEMAS.get(name),
+            table_path(self.data_dir, name) if starts_as_input else None,
+            DATED_BY.get(name),
+            name in SCATTERED,
+        )
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now, with the updates that are recorded beside it applied."""
@@ -265,43 +64,34 @@ class Store:
             return self.with_notified(rows)
         if name == "alert_outbox":
             return with_settled(rows, self.read("settled_messages"))
+        if name == "status_baselines":
+            return latest_revisions(rows)
         return rows
 
-    def handled(self) -> DataFrame:
-        """Every write of a verdict's ``notified_at``, by an alert or an acknowledgement."""
-        acknowledged = self.read("acknowledgements")
-        return self.read("handled_alerts").unionByName(acknowledged, allowMissingColumns=True)
+    def handled(self, start: Bound = None, end: Bound = None) -> DataFrame | None:
+        """The writes of ``notified_at`` that may concern verdicts on a range of time.
 
-    def with_notified(self, verdicts: DataFrame) -> DataFrame:
-        """Hybrid verdicts with ``notified_at`` brought up to date."""
-        written = any(self.table(name).history() for name in ("handled_alerts", "acknowledgements"))
-        return with_handled(verdicts, self.handled()) if written else verdicts
-
-    @contextmanager
-    def unread(self, name: str, reader: str) -> Iterator[DataFrame | None]:
-        """The rows of a table that ``reader`` has not dealt with, or None if there are none.
-
-        They count as dealt with if the block succeeds. After a failure, or a rewrite of the table,
-        they come again, so the block must be safe to repeat.
+        They come from alerts and acknowledgements; None if there has been neither.
         """
-        bookmark = self.table(f"bookmarks/{reader}/{name}")
-        changes = self.table(name).changes(bookmark.last_label())
-        yield changes.rows
-        bookmark.note(changes.position)
+        tables = [table for table in map(self.table, _HANDLINGS) if table.batches()]
+        if not tables:
+            return None
+        rows = self.table("acknowledgements").empty()
+        for table in tables:
+            rows = rows.unionByName(table.between(start, end), allowMissingColumns=True)
+        return rows
 
-    def summary(
-        self, name: str, source: str, condense: Callable[[DataFrame], DataFrame]
+    def with_notified(
+        self, verdicts: DataFrame, start: Bound = None, end: Bound = None
     ) -> DataFrame:
-        """``condense`` of a whole table, kept as the table ``name`` and updated from what is new.
+        """Hybrid verdicts, which may be known to lie in a range, with a current ``notified_at``."""
+        handled = self.handled(start, end)
+        return verdicts if handled is None else with_handled(verdicts, handled)
 
-        Condensing the last result together with the new rows must give the same as starting afresh.
-        """
-        table = self.table(name)
-        new, position, whole = self.table(source).changes(table.last_label().partition("-")[2])
-        if new is not None:
-            rows = new if whole else table.read().union(new.select(table.schema.names))
-            table.replace(condense(rows), f"{table.next_number()}-{position}")
-        return table.read()
+    def append_all(self, contents: Mapping[str, DataFrame], label: str) -> None:
+        """Append to several tables, side by side."""
+        writes = (partial(self.table(name).append, rows, label) for name, rows in contents.items())
+        run_together(self.spark, writes)
 
     def replace_all(self, contents: Mapping[str, DataFrame]) -> None:
         """Replace several tables, side by side."""
@@ -311,11 +101,11 @@ class Store:
     def catch_up(self, name: str, source: str, derive: Callable[[DataFrame], DataFrame]) -> None:
         """Append to a table what ``derive`` makes of each batch of ``source`` that it lacks.
 
-        A job that changes several tables commits its decisions to one source table and lets the
+        A job that changes several tables writes its decisions to one source table and lets the
         others catch up, so that a stop between two writes neither loses nor repeats any.
         """
         target, origin = self.table(name), self.table(source)
-        done, restarted = target.labels(), origin.generation()
-        for batch in origin.history():
-            if batch.number > restarted and not batch.supersedes and batch.label not in done:
-                target.append(derive(origin.read([batch])), batch.label)
+        done = target.labels()
+        for batch in origin.appends():
+            if batch.label not in done:
+                target.append(derive(origin.scan([batch.path])), batch.label)

@@ -5,7 +5,7 @@ A late row changes the average of its timestamp, so the sums behind every averag
 ``daily_moments``; those merchants' baselines are then pooled from one row per day and status.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.baselines import BASELINE_KEY, pooled_moments
@@ -18,6 +18,13 @@ from tillwatch.vocabulary import SERIES
 
 _DAY = [*SERIES, "day"]
 
+# Changed baselines are appended, and after so many batches the outdated ones are left behind.
+BATCHES_PER_REWRITE = 64
+
+
+def _date() -> Column:
+    return F.to_date("ts").alias("day")
+
 
 def _daily_moments(tallies: DataFrame) -> DataFrame:
     """Each day's reported means as a part for pooling; a null status counts its timestamps."""
@@ -55,26 +62,27 @@ def absorb_batch(store: Store, counts: DataFrame, batch_no: int) -> None:
     """Bring ``status_baselines`` up to date with one more batch of counts, once per number."""
     label = f"batch-{batch_no}"
     tallies, moments = store.table("status_tallies"), store.table("daily_moments")
-    arrived = checkpoint(
+    arrived = (
         complete_rows(counts)
-        .groupBy(*SERIES, F.to_date("ts").alias("day"), "ts", "status")
+        .groupBy(*SERIES, _date(), "ts", "status")
         .agg(F.sum("tx_count").alias("total"), F.count("*").alias("reports"))
     )
-    tallies.append(arrived.sortWithinPartitions("day"), label)
-    touched = Lookup(arrived.select(_DAY).distinct(), _DAY)
-    # Naming the days lets the scan skip all others by their Parquet statistics.
-    days = [day for [day] in touched.table.select("day").distinct().collect()]
-    revised = _daily_moments(touched.attach(tallies.read().where(F.col("day").isin(days)), "semi"))
+    written = tallies.append(arrived, label)
+    touched = Lookup(tallies.scan([written.path]).select(*SERIES, _date()).distinct(), _DAY)
+    revised = _daily_moments(touched.attach(tallies.on_days(tallies.days_of(written)), "semi"))
     moments.append(revised.withColumn("revision", F.lit(batch_no)), label)
     merchants = Lookup(touched.table.select(*SERIES).distinct(), SERIES)
-    stored = store.table("status_baselines")
     pooled = _baselines(merchants.attach(moments.read(), "left_semi"))
-    unchanged = merchants.attach(stored.read(), "left_anti")
-    stored.replace(pooled.union(unchanged.select(pooled.columns)) if batch_no else pooled, label)
+    stored, revision = store.table("status_baselines"), F.lit(batch_no).alias("revision")
+    if batch_no % BATCHES_PER_REWRITE:
+        stored.append(pooled.select("*", revision), label)
+    else:
+        others = merchants.attach(store.read("status_baselines"), "left_anti").select(pooled.columns)
+        stored.replace((pooled.union(others) if batch_no else pooled).select("*", revision), label)
 
 
 def track_baselines(counts: DataFrame, store: Store) -> list[Stage]:
-    """Rewrite ``status_baselines`` after each batch. Percentiles are not tracked."""
+    """Update ``status_baselines`` after each batch. Percentiles are not tracked."""
     return [
         for_each_batch(counts, store, "baselines", lambda rows, no: absorb_batch(store, rows, no))
     ]

@@ -1,51 +1,85 @@
-"""Alarms for terminals that pass a normally busy hour without a sale."""
+"""Alarms for terminals that pass a normally busy hour without a sale.
 
-from functools import partial
+Spark's keyed state holds each terminal's last month of hourly sales, with a timer on its next hour
+that is normally busy. So a silent terminal is woken just when it could raise an alarm.
+"""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillwatch.functions.clock import EPOCH, epoch_seconds
+from tillwatch.functions.clock import YEAR_ONE, seconds_since_year_one
 from tillwatch.functions.numbers import exact
 from tillwatch.operators.checkout import MONTH_DAYS
-from tillwatch.operators.lookup import Lookup
+from tillwatch.session import checkpoint
 from tillwatch.settings import CheckoutSettings, StreamSettings
 from tillwatch.sources.store import Store
 from tillwatch.streaming.arrival_clock import Periods
-from tillwatch.streaming.stages import Stage, fold_table
+from tillwatch.streaming.stages import Stage, follow_table, for_each_batch
+
+# On the timers' clock an hour takes a second, which keeps all years within the range of pandas.
+_MILLIS_PER_HOUR = 1000
+
+_MEMORY = "first_hour BIGINT, checked_through BIGINT, hours BINARY"
+_EMPTY_HOUR = "terminal_id BIGINT, hour_no BIGINT, past_sales BIGINT, past_days BIGINT"
 
 
-def _check_hours(closed: DataFrame, settings: CheckoutSettings) -> tuple[DataFrame, DataFrame]:
-    """The alarms of the hours not checked yet, and each terminal's first hour and last month."""
-    hours = closed.withColumn("hour_no", F.floor(epoch_seconds("hour_ts") / 3600))
-    checked, horizon = hours.selectExpr(
-        "coalesce(max(hour_no) FILTER (WHERE NOT is_new), min(hour_no))", "max(hour_no)"
-    ).first()
-    starts = hours.groupBy("terminal_id").agg(F.min("hour_no").alias("first_hour"))
-    hours = Lookup(starts, ["terminal_id"]).attach(hours)
+def _check_terminal(
+    terminal_id: int, chunks: Iterable[pd.DataFrame], state: GroupState, busy_sales: float
+) -> pd.DataFrame:
+    """The terminal's empty hours since its last check that may count as busy once rounded."""
+    first_hour, checked_through, packed = state.get if state.exists else (None, -1, b"")
+    sold = np.frombuffer(packed, "<i8").reshape(-1, 2)
+    # However much a terminal sells, it has at most a row for each hour of the backlog.
+    for chunk in chunks:
+        if len(chunk):
+            sold = np.vstack([sold, chunk[["hour_no", "sales"]].to_numpy("<i8")])
+    hours, sales = sold.T
+    first_hour = int(hours.min()) if first_hour is None else first_hour
+    horizon = max(state.getCurrentWatermarkMs() // _MILLIS_PER_HOUR, int(hours.max()))
 
     # An hour's sales count for itself, and raise expectations for that hour of the following days.
-    soonest = F.expr(f"greatest(floor(({checked} - hour_no) / 24) + 1, 0)")
-    latest = F.expr(f"least(floor(({horizon} - hour_no) / 24), {MONTH_DAYS})")
-    past_days = f"nullif(least(floor(due_hour / 24) - floor(first_hour / 24), {MONTH_DAYS}), 0)"
-    mean = f"CAST(past_sales AS DECIMAL(20, 0)) / int({past_days})"
-    alarms = (
-        hours.where(soonest <= latest)
-        .withColumn("days_on", F.explode(F.sequence(soonest, latest)))
-        .groupBy("terminal_id", "first_hour", F.expr("hour_no + 24 * days_on AS due_hour"))
-        .agg(
-            F.expr("sum(IF(days_on = 0, sales, 0)) AS sales"),
-            F.expr("sum(sales) FILTER (WHERE days_on > 0) AS past_sales"),
+    due, place = np.unique(hours[:, None] + 24 * np.arange(MONTH_DAYS + 1), return_inverse=True)
+    own_sales, past_sales = np.zeros_like(due), np.zeros_like(due)
+    own_sales[place[:, 0]] = sales
+    np.add.at(past_sales, place[:, 1:], sales[:, None])
+    past_days = np.minimum(due // 24 - first_hour // 24, MONTH_DAYS)
+    busy = (past_days > 0) & (past_sales > (busy_sales - 0.01) * past_days)
+
+    remembered = sold[hours > horizon - 24 * MONTH_DAYS]
+    state.update((first_hour, horizon, remembered.tobytes()))
+    if len(coming := due[busy & (due > horizon)]):
+        state.setTimeoutTimestamp(int(coming[0]) * _MILLIS_PER_HOUR - 1)
+    empty = busy & (own_sales == 0) & (due > checked_through) & (due <= horizon)
+    found = {"hour_no": due[empty], "past_sales": past_sales[empty], "past_days": past_days[empty]}
+    return pd.DataFrame({"terminal_id": terminal_id, **found})
+
+
+def _alarms(closed: DataFrame, busy_sales: float) -> DataFrame:
+    def check(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        yield _check_terminal(*key, chunks, state, busy_sales)
+
+    mean = "CAST(past_sales AS DECIMAL(20, 0)) / int(past_days)"
+    return (
+        closed.withColumn("hour_no", F.floor(seconds_since_year_one("hour_ts") / 3600))
+        .withColumn("clock", F.timestamp_millis(F.col("hour_no") * _MILLIS_PER_HOUR))
+        .drop("hour_ts")
+        .withWatermark("clock", "0 seconds")
+        .groupBy("terminal_id")
+        .applyInPandasWithState(
+            check, _EMPTY_HOUR, _MEMORY, "append", GroupStateTimeout.EventTimeTimeout
         )
-        .where("sales = 0")
         .selectExpr(
             "terminal_id",
-            f"{EPOCH} + due_hour * INTERVAL 1 HOUR AS hour_ts",
+            f"{YEAR_ONE} + hour_no * INTERVAL 1 HOUR AS hour_ts",
             f"CAST({mean} AS DECIMAL(20, 2)) AS expected_sales",
         )
-        .where(f"expected_sales > {exact(settings.busy_sales)}")
+        .where(f"expected_sales > {exact(busy_sales)}")
     )
-    return alarms, hours.where(f"hour_no = first_hour OR hour_no > {horizon - 24 * MONTH_DAYS}")
 
 
 def watch_terminals(
@@ -60,10 +94,12 @@ def watch_terminals(
     silent for good keeps raising alarms until its past sales have faded. Uploads that are not
     counted go to ``late_sales``.
     """
+
+    def write(batch: DataFrame, batch_no: int) -> None:
+        if not (raised := checkpoint(batch)).isEmpty():
+            store.table("dropout_alarms").append(raised, f"batch-{batch_no}")
+
     sold = F.expr("coalesce(sum(sale_count), 0) AS sales")
-    hours = Periods("closed_hours", "late_sales", ["terminal_id"], "hour_ts", "1 hour", [sold])
-    check = partial(_check_hours, settings=settings)
-    return [
-        hours.stage({"sales": sales}, store, waits),
-        fold_table(store, "closed_hours", "dropout_alarms", check),
-    ]
+    hours = Periods("closed_hours", "late_sales", ["terminal_id"], "hour_ts", 3600, [sold])
+    alarms = _alarms(follow_table(store, hours.table), settings.busy_sales)
+    return [hours.stage(sales, store, waits), for_each_batch(alarms, store, "dropouts", write)]

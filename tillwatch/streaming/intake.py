@@ -1,27 +1,21 @@
 """Streams whose rows are handled one by one: landed files, scoring requests and verdicts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import as_instant
-from tillwatch.jobs import alerts
+from tillwatch.jobs import alerts, drop_folder
 from tillwatch.operators.alerts import pending
 from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.requests import answered
-from tillwatch.session import checkpoint, run_together
+from tillwatch.session import checkpoint
 from tillwatch.settings import AlertSettings, HybridSettings
 from tillwatch.sources import landing
+from tillwatch.sources.follower import stream_files
 from tillwatch.sources.store import Store
 from tillwatch.streaming.stages import Stage, for_each_batch
 
 
-def _append_all(store: Store, contents: dict[str, DataFrame], label: str) -> None:
-    writes = (partial(store.table(name).append, rows, label) for name, rows in contents.items())
-    run_together(store.spark, writes)
-
-
 def load_files(
     files: DataFrame, store: Store, layouts: tuple[str, ...] = ("status", "auth")
 ) -> list[Stage]:
@@ -30,11 +24,24 @@ def load_files(
     def load(batch: DataFrame, batch_no: int) -> None:
         tables, faulty = landing.sift({name: landing.checked_rows(batch, name) for name in layouts})
         tables["rejected_files"] = faulty.attach(batch, "inner")
-        _append_all(store, tables, f"files-{batch_no}")
+        store.append_all(tables, f"files-{batch_no}")
 
     return [for_each_batch(files.where(F.col("layout").isin(*layouts)), store, "files", load)]
 
 
+def watch_drop_folder(folder: str, store: Store) -> list[Stage]:
+    """Load the files of a drop folder as they land; see ``jobs.drop_folder``.
+
+    A file must appear whole and under a new name, as it does when it is renamed into place.
+    """
+
+    def load(files: DataFrame, _batch_no: int) -> None:
+        drop_folder.load(store, files)
+
+    files = landing.described(stream_files(store.spark, folder, pathGlobFilter="*.csv"))
+    return [for_each_batch(files, store, "drop_folder", load)]
+
+
 def answer_requests(
     requests: DataFrame,
     store: Store,
@@ -54,7 +61,7 @@ def answer_requests(
             *batch.columns, "coalesce(reject_reason, outcome) AS reason"
         )
         tables = {"answers": answers.where("outcome = 'scored'"), "unanswered_requests": unanswered}
-        _append_all(store, tables, f"requests-{batch_no}")
+        store.append_all(tables, f"requests-{batch_no}")
 
     if remember_for:
         timed = requests.withColumn("arrived", as_instant("received_at"))

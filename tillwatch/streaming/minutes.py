@@ -1,38 +1,57 @@
 """Live minute totals, their trailing statistics and their authorisation rates."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tillwatch.functions.clock import YEAR_ONE, seconds_since_year_one
 from tillwatch.functions.numbers import share
-from tillwatch.operators.features import TRAILING_DEVIATIONS, trailing_features
+from tillwatch.operators import pivots
+from tillwatch.operators.features import AUTH_FEATURES, trailing_features
 from tillwatch.operators.ordered import with_trailing
-from tillwatch.operators.pivots import count_sum, status_sums, with_auth_rates
-from tillwatch.operators.rolling import TREND_ROWS, latest_minutes, trend_averages
+from tillwatch.operators.rolling import TREND_ROWS, trend_averages
+from tillwatch.session import checkpoint, measured
 from tillwatch.settings import StreamSettings
 from tillwatch.sources.store import Store
 from tillwatch.streaming.arrival_clock import Periods
-from tillwatch.streaming.stages import Stage, fold_table
-from tillwatch.vocabulary import SERIES, WATCHED_AUTH_CODES
+from tillwatch.streaming.stages import Stage, follow_table, for_each_batch
+from tillwatch.vocabulary import SERIES, TREND_STATUSES
+
+# What a frame needs to know of a minute.
+_FRAME_COLUMNS = ["second", *TREND_STATUSES, "total_count"]
 
 
 def close_minutes(
     counts: DataFrame, store: Store, settings: StreamSettings = StreamSettings()
 ) -> list[Stage]:
     """Write each minute's totals to ``closed_minutes``, and other rows to ``late_counts``."""
-    minutes = Periods(
-        "closed_minutes", "late_counts", SERIES, "minute_ts", "1 minute", status_sums()
-    )
-    return [minutes.stage({"status": counts}, store, settings)]
+    sums = pivots.status_sums()
+    minutes = Periods("closed_minutes", "late_counts", SERIES, "minute_ts", 60, sums)
+    return [minutes.stage(counts, store, settings)]
+
 
+def recall_frame(
+    key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Yield the minutes that lead into a merchant's new ones, and remember those for next time.
 
-def _extend_frames(minutes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Trailing statistics of the newly closed minutes, and the rows that later frames reach."""
+    Chunks may come in any order, and only one of them and a frame are held at a time.
+    """
+    [packed] = state.get if state.exists else [b""]
+    latest = earlier = np.frombuffer(packed, "<i8").reshape(-1, len(_FRAME_COLUMNS))
+    for chunk in chunks:
+        minutes = np.vstack([latest, chunk[_FRAME_COLUMNS].to_numpy("<i8")])
+        latest = minutes[np.argsort(minutes[:, 0])[1 - TREND_ROWS :]]
+    state.update((latest.tobytes(),))
+    yield pd.DataFrame({**dict(zip(SERIES, key)), **dict(zip(_FRAME_COLUMNS, earlier.T))})
 
-    def statistics(window: WindowSpec) -> dict[str, Column]:
-        return trend_averages(window) | trailing_features(window)
 
-    features = with_trailing(minutes, SERIES, "minute_ts", TREND_ROWS, statistics).where("is_new")
-    return features.fillna(0.0, list(TRAILING_DEVIATIONS)), latest_minutes(minutes, TREND_ROWS - 1)
+def _statistics(window: WindowSpec) -> dict[str, Column]:
+    return trend_averages(window) | trailing_features(window)
 
 
 def track_rolling_features(
@@ -40,26 +59,35 @@ def track_rolling_features(
 ) -> list[Stage]:
     """Append trailing means and deviations to ``rolling_features`` as minutes close.
 
-    Only one frame of minutes per merchant is remembered, and a backlog is worked off by day.
+    Spark's keyed state holds one frame of minutes per merchant, and a batch touches only the
+    merchants in it. The frames themselves are windows by day, so a backlog is spread over all tasks.
     """
-    return [
-        *close_minutes(counts, store, settings),
-        fold_table(store, "closed_minutes", "rolling_features", _extend_frames),
-    ]
+    closed = follow_table(store, "closed_minutes")
+    new = closed.withColumn("second", seconds_since_year_one("minute_ts"))
+    new = new.select(*SERIES, *_FRAME_COLUMNS)
+    earlier = new.groupBy(*SERIES).applyInPandasWithState(
+        recall_frame, new.schema, "minutes BINARY", "append", GroupStateTimeout.NoTimeout
+    )
+    both = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
 
+    def extend(batch: DataFrame, batch_no: int) -> None:
+        dated = batch.withColumn("minute_ts", F.expr(f"{YEAR_ONE} + second * INTERVAL 1 SECOND"))
+        minutes, found = measured(dated, minutes=F.count("*"))
+        if found["minutes"]:
+            features = with_trailing(minutes, SERIES, "minute_ts", TREND_ROWS, _statistics)
+            store.table("rolling_features").append(features.where("is_new"), f"batch-{batch_no}")
+
+    extending = for_each_batch(both, store, "rolling_features", extend)
+    return [*close_minutes(counts, store, settings), extending]
 
-def _rates(per_code: DataFrame) -> DataFrame:
-    minutes = per_code.groupBy(*SERIES, "minute_ts").agg(
-        F.expr("bool_or(feed = 'status') AS has_status"),
-        F.expr("bool_or(feed = 'auth') AS has_auth"),
-        count_sum("feed = 'status'").alias("total_count"),
-        F.sum("denied").alias("denied"),
-        F.count("auth_code").alias("distinct_auth_codes"),
-        count_sum("feed = 'auth'").alias("total_auth"),
-        *(count_sum(f"auth_code = '{code}'").alias(f"auth_{code}") for code in WATCHED_AUTH_CODES),
-    )
-    rates = with_auth_rates(minutes.where("has_status"))
-    return rates.withColumn("denial_rate", share("denied", "total_count"))
+
+def _joinable(store: Store, table: str) -> DataFrame:
+    """A feed's closed minutes and ticks, with a watermark that says how far it is complete."""
+    ended = F.timestamp_seconds(seconds_since_year_one("minute_ts") + 60)
+    # A null key would have the ticks filtered out before they reach the watermark.
+    series = F.concat_ws("/", *SERIES)
+    keyed = follow_table(store, table).withColumns({"series": series, "ended": ended})
+    return keyed.withWatermark("ended", "0 seconds")
 
 
 def match_auth_rates(
@@ -70,12 +98,40 @@ def match_auth_rates(
 ) -> list[Stage]:
     """Write each minute's denial rate beside its authorisation rates to ``minute_rates``.
 
-    The slower feed's clock decides when a minute closes. Rows that are not counted go to
-    ``unmatched_counts``.
+    Each feed closes its minutes by its own clock, and a join of the two streams pairs them as soon
+    as both have. A minute without authorisations comes out once both feeds have passed it, which
+    after a restart takes one more closed minute or a heartbeat from each. Rows that are not counted
+    go to ``unmatched_counts`` and ``unmatched_auth_counts``.
     """
-    sums = [count_sum().alias("tx_count"), count_sum("status = 'denied'").alias("denied")]
-    keys = [*SERIES, "feed", "auth_code"]
-    minutes = Periods(
-        "minute_rates", "unmatched_counts", keys, "minute_ts", "1 minute", sums, _rates
+    statuses = Periods(
+        "closed_status_minutes",
+        "unmatched_counts",
+        SERIES,
+        "minute_ts",
+        60,
+        pivots.status_sums(),
+        lambda closed: closed.withColumn("denial_rate", share("denied", "total_count")),
+    )
+    codes = Periods(
+        "closed_auth_minutes",
+        "unmatched_auth_counts",
+        [*SERIES, "other_code"],
+        "minute_ts",
+        60,
+        pivots.auth_aggregates(),
+        pivots.profile_of_sums,
     )
-    return [minutes.stage({"status": counts, "auth": auth_counts}, store, settings)]
+    profiles = _joinable(store, codes.table).select("series", "ended", *AUTH_FEATURES)
+    paired = _joinable(store, statuses.table).join(profiles, ["series", "ended"], "left")
+
+    def write(batch: DataFrame, batch_no: int) -> None:
+        minutes = checkpoint(batch.dropna(subset=list(SERIES)))
+        if not minutes.isEmpty():
+            rates = minutes.withColumn("has_auth", F.isnotnull("distinct_auth_codes"))
+            store.table("minute_rates").append(rates.fillna(0), f"batch-{batch_no}")
+
+    return [
+        statuses.stage(counts, store, settings),
+        codes.stage(pivots.with_code_number(auth_counts), store, settings),
+        for_each_batch(paired, store, "minute_rates", write),
+    ]

@@ -10,6 +10,14 @@ SCORED_STATUSES = ("approved", *RISK_STATUSES)
 TREND_STATUSES = ("denied", "failed", "reversed")
 MINUTE_COUNTS = (*STATUSES, "total_count")
 
+# What the hybrid detector's forest learns from.
+HYBRID_FEATURES = (
+    *STATUSES,
+    *(f"{status}_ratio" for status in STATUSES),
+    *(f"{status}_rolling_{kind}" for status in RISK_STATUSES for kind in ("mean", "std")),
+    "approval_rate",
+)
+
 # Authorisation codes with a meaning of their own: insufficient funds and suspected fraud.
 WATCHED_AUTH_CODES = ("51", "59")
 
