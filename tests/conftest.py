@@ -13,7 +13,9 @@ from tillwatch.sources.store import Store
 LOW_OVERHEAD = {
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+        " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
     ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

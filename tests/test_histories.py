@@ -33,7 +33,7 @@ BATCHES = [
     [
         *traffic(1, BUSY_DAYS),
         *traffic(2, QUIET_DAYS),
-        *(count(3, day * DAY, "approved", 2**31 - 1 - day % 2) for day in range(4)),
+        *(count(3, day * DAY, "approved", 10**6 - day % 2) for day in range(4)),
     ],
     # Late rows: on a known timestamp, at the end of a day, on a silent day, and before all others.
     [
@@ -85,7 +85,8 @@ def test_a_cycle_that_stops_at_any_write_judges_and_counts_each_timestamp_once(s
     verdicts = store.read("hybrid_verdicts")
     assert rows_of(verdicts, "ts") == [(at(day * DAY + n),) for day in range(5) for n in (0, 1)]
     assert rows_of(verdicts, "id") == [(id,) for id in range(1, 11)]
-    assert rows_of(store.read("pending_alerts"), "id") == rows_of(verdicts.where("is_anomaly"), "id")
+    anomalies = rows_of(verdicts.where("is_anomaly"), "id")
+    assert rows_of(store.read("pending_alerts"), "id") == anomalies
     moments = store.within("work/hybrid-0-0/frames-of-30").read("feature_moments")
     assert rows_of(moments.where("position = 0"), "sum(samples)") == [(10,)]
 

@@ -1,8 +1,8 @@
 """Loading plain CSV files of any size from a folder that senders drop them into.
 
-A file lies anywhere below ``layout=<layout>/merchant_id=<id>/``. It is read line by line, in splits,
-and loads whole or not at all. Its outcome goes to ``dropped_files`` before its rows go to the table
-of its layout, so a run that stops in between, or within a file, is completed by the next.
+A file lies anywhere below ``layout=<layout>/merchant_id=<id>/``. It is read line by line, in
+splits, and loads whole or not at all. Its outcome goes to ``dropped_files`` before its rows go to
+the table of its layout, so a run that stops in between, or within a file, is completed by the next.
 """
 
 from functools import partial, reduce
@@ -98,4 +98,5 @@ def count_file_report(store: Store) -> DataFrame:
         )
     )
     files = store.read(OUTCOMES).where("layout IN ('status', 'auth')")
-    return files.join(totals, "file_id", "left").fillna(0, ["rows_loaded", "labels", "control_total"])
+    reported = files.join(totals, "file_id", "left")
+    return reported.fillna(0, ["rows_loaded", "labels", "control_total"])

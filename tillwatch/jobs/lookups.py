@@ -11,7 +11,7 @@ from tillwatch.sources.store import Store
 
 
 def _public(store: Store, name: str, start: Bound = None, end: Bound = None) -> DataFrame:
-    """The days of a table in a range of time, without the columns that jobs add for their own use."""
+    """A table's days in a range of time, without the columns that jobs add for their own use."""
     rows = store.table(name).between(start, end)
     return rows.select(StructType.fromDDL(INPUT_SCHEMAS[name]).names)
 

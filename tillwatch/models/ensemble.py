@@ -98,6 +98,14 @@ class TrainingSet:
     def fit_autoencoder(self, shards: Shards) -> Autoencoder:
         return Autoencoder.fit(shards, self.settings.max_passes, self.settings.seed)
 
+    def fit_svm_and_autoencoder(self) -> list:
+        """The same two models, with one pass over the shards for a step of both."""
+        shards, settings = self.shards(), self.settings
+        return shards.train(
+            OneClassSvm.fitting(shards, settings.contamination, settings.landmarks, settings.seed),
+            Autoencoder.fitting(shards, settings.max_passes, settings.seed),
+        )
+
     def platform_lof(self, cell_rows: int = CELL_ROWS) -> DataFrame:
         """Each minute's approximate ``lof`` among the minutes of all merchants."""
         everyone = numbered(self.points.select(*MINUTE, "features"), "id", MINUTE)
@@ -153,14 +161,8 @@ class EnsembleModel:
         if training.size == 0:
             raise NotFittedError("there are no minutes to learn from")
         spark = training.points.sparkSession
-
-        def fit_on_shards() -> list:
-            shards = training.shards()
-            fits = (training.fit_svm, training.fit_autoencoder)
-            return run_together(spark, (partial(fit, shards) for fit in fits))
-
         (svm, autoencoder), forest, (lof, points) = run_together(
-            spark, [fit_on_shards, training.fit_forest, training.fit_lof]
+            spark, [training.fit_svm_and_autoencoder, training.fit_forest, training.fit_lof]
         )
         members = Members(forest, lof, svm, autoencoder)
         raw_scores = checkpoint(members.raw_scores(points))

@@ -1,7 +1,8 @@
 """Feature vectors between Spark and NumPy: scoring by Arrow batch and training by shard."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,11 @@ MAX_SHARDS_PER_TASK = 128
 TILE_ROWS = 96
 SUMMED_TOGETHER = 2**14
 
+# A term adds a vector up over the rows of one shard.
+type Term = Callable[[np.ndarray], np.ndarray]
+# A fitting yields a term for each step, is sent that term's mean, and at last returns its model.
+type Fitting[Model] = Generator[Term, np.ndarray, Model]
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a matrix."""
@@ -75,21 +81,28 @@ def drawn(ticket: Column, chance: Column | float) -> Column:
     return F.shiftrightunsigned(ticket, 11) < F.lit(chance) * float(2**53)
 
 
-def sum_over(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """Add up one vector of fixed length per Arrow batch. Only the total leaves the cluster."""
+def sums_over(
+    rows: DataFrame, terms: Callable[[pa.RecordBatch], Iterable[Sequence[np.ndarray]]]
+) -> list[np.ndarray]:
+    """Add up the tuples of vectors that Arrow batches give. Only the totals leave the cluster."""
 
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for values in map(term, batches):
-            total = values if total is None else total + values
-        if total is not None:
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: Sequence[np.ndarray] = ()
+        for vectors in chain.from_iterable(map(terms, batches)):
+            totals = list(map(np.add, totals, vectors)) if totals else vectors
+        for term, total in enumerate(totals):
             parts = np.array_split(total.astype(float), len(total) // SUMMED_TOGETHER + 1)
-            yield pa.record_batch({"part": np.arange(len(parts)), "values": parts})
+            numbers = np.arange(len(parts))
+            yield pa.record_batch({"term": [term] * len(parts), "part": numbers, "values": parts})
 
     summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("values")))).alias("values")
-    partial_sums = rows.mapInArrow(partial_sum, "part long, values array<double>")
-    totals = partial_sums.groupBy("part").agg(summed).toArrow()
-    return totals.sort_by("part")["values"].combine_chunks().flatten().to_numpy()
+    partial = rows.mapInArrow(partial_sums, "term long, part long, values array<double>")
+    totals = partial.groupBy("term", "part").agg(summed).toArrow().sort_by("part")
+    owners = totals["term"].to_numpy()
+    return [
+        totals["values"].filter(owners == term).combine_chunks().flatten().to_numpy()
+        for term in np.unique(owners)
+    ]
 
 
 class Shards:
@@ -118,15 +131,32 @@ class Shards:
             .groupBy("shard")
             .applyInArrow(pack, "matrix binary")
         )
-        moments = self.mean(lambda matrix: np.append(matrix.sum(axis=0), matrix.T @ matrix))
+        [moments] = self.means(lambda matrix: np.append(matrix.sum(axis=0), matrix.T @ matrix))
         self.centre = moments[:width]
         self.covariance = moments[width:].reshape(width, width) - np.outer(self.centre, self.centre)
 
-    def mean(self, total_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The mean per training row of a vector that ``total_of`` adds up over one shard."""
+    def means(self, *terms: Term) -> list[np.ndarray]:
+        """The mean per training row of each term, all from one pass over the shards."""
         width = self.width
-        total = sum_over(self.packed, lambda batch: sum(map(total_of, _unpack(batch, width))))
-        return (total / self.size).astype(np.float32).astype(float)
+
+        def totals(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+            return ([term(shard) for term in terms] for shard in _unpack(batch, width))
+
+        means = (total / self.size for total in sums_over(self.packed, totals))
+        return [mean.astype(np.float32).astype(float) for mean in means]
+
+    def train(self, *fittings: Fitting) -> list:
+        """The models of several fittings, whose steps share their passes over the shards."""
+        models, answers = {}, dict.fromkeys(fittings)
+        while answers:
+            asked = {}
+            for fitting, answer in answers.items():
+                try:
+                    asked[fitting] = fitting.send(answer)
+                except StopIteration as finished:
+                    models[fitting] = finished.value
+            answers = dict(zip(asked, self.means(*asked.values()))) if asked else {}
+        return [models[fitting] for fitting in fittings]
 
     def rows_from(self, task: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
         """The rows that ``task`` makes of each shard."""

@@ -44,16 +44,17 @@ def measured_slices(rows: DataFrame, keys: Sequence[str], time: str) -> list[str
 def days_within_reach(days: DataFrame, keys: Sequence[str], frame_rows: int) -> DataFrame:
     """The ``chosen`` days of each series, and the others that share a trailing frame with one.
 
-    ``days`` has a row for each ``day`` of a series, with its number of ``samples``. A day ``follows``
-    if the frames of its first rows reach back into a chosen day.
+    ``days`` has a row for each ``day`` of a series, with its number of ``samples``. A day
+    ``follows`` if the frames of its first rows reach back into a chosen day.
     """
     forward, backward = (Window.partitionBy(*keys).orderBy(by) for by in ("day", F.desc("day")))
     upto, before = F.col("_upto"), F.col("_upto") - F.col("samples")
+    reach = frame_rows - 1
     rows_since = before - F.max(F.when(F.col("chosen"), upto)).over(forward)
     rows_until = F.min(F.when(F.col("chosen"), before)).over(backward) - upto
     return (
         days.withColumn("_upto", F.sum("samples").over(forward))
-        .withColumns({"follows": rows_since < frame_rows - 1, "_leads": rows_until < frame_rows - 1})
+        .withColumns({"follows": rows_since < reach, "_leads": rows_until < reach})
         .where("chosen OR follows OR _leads")
         .drop("_upto", "_leads")
     )

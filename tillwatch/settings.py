@@ -41,7 +41,7 @@ class EnsembleSettings:
 
     ``landmarks`` is the width of the support vector machine's kernel feature map. ``cell_visits``
     is how many cells the approximate neighbour search across merchants looks into for each minute.
-    More of either is slower and closer to the exact result.
+    More of either is slower and closer to the exact result; ``cell_visits`` of 0 searches exactly.
     """
 
     trees: int = 200
@@ -65,7 +65,7 @@ class EnsembleSettings:
             min(self.trees, self.neighbours, self.max_passes, self.refit_every) >= 1,
             "trees, neighbours, max_passes and refit_every must be positive",
         )
-        _require(min(self.landmarks, self.cell_visits) >= 1, "too few landmarks or cell_visits")
+        _require(self.landmarks >= 1 and self.cell_visits >= 0, "too few landmarks or cell_visits")
 
 
 @dataclass(frozen=True)

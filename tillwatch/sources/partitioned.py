@@ -254,7 +254,7 @@ class Table:
 
 
 class RevisedTable(Table):
-    """A dated table in which a batch takes the place of all earlier rows of the days that it has."""
+    """A dated table in which a batch takes the place of all earlier rows of its days."""
 
     def _folders(self, version: Version) -> list[str]:
         names = self.folder.matching(f"{version}/batch=*/{self._day}=*")

@@ -77,8 +77,9 @@ def absorb_batch(store: Store, counts: DataFrame, batch_no: int) -> None:
     if batch_no % BATCHES_PER_REWRITE:
         stored.append(pooled.select("*", revision), label)
     else:
-        others = merchants.attach(store.read("status_baselines"), "left_anti").select(pooled.columns)
-        stored.replace((pooled.union(others) if batch_no else pooled).select("*", revision), label)
+        others = merchants.attach(store.read("status_baselines"), "left_anti")
+        current = pooled.union(others.select(pooled.columns)) if batch_no else pooled
+        stored.replace(current.select("*", revision), label)
 
 
 def track_baselines(counts: DataFrame, store: Store) -> list[Stage]:

@@ -60,7 +60,8 @@ def track_rolling_features(
     """Append trailing means and deviations to ``rolling_features`` as minutes close.
 
     Spark's keyed state holds one frame of minutes per merchant, and a batch touches only the
-    merchants in it. The frames themselves are windows by day, so a backlog is spread over all tasks.
+    merchants in it. The frames themselves are windows by day, so a backlog is spread over all
+    tasks.
     """
     closed = follow_table(store, "closed_minutes")
     new = closed.withColumn("second", seconds_since_year_one("minute_ts"))
