@@ -1,15 +1,19 @@
+import random
 import re
+import time
+import timeit
 from html import unescape
 from math import e, log
+from xml.etree import ElementTree
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import in_any_order, prose, sample_rows, table, with_clashing_columns
-from tillwatch.llm import queries
-from tillwatch.llm.extraction import composite_density, extract_main_text, main_text
-from tillwatch.llm.html_tree import Node
+from tillwatch.llm import extraction, queries
+from tillwatch.llm.extraction import Densities, composite_density, extract_main_text, main_text
+from tillwatch.llm.html_tree import Node, parse
 
 STORY = [prose(seed, 60) for seed in range(4)]
 PARAGRAPHS = "".join(f"<p>{paragraph}</p>" for paragraph in STORY)
@@ -42,6 +46,8 @@ def test_composite_density_follows_its_formula():
         f"<div class='content-sidebar-wrap'><div><h2>Title</h2>{PARAGRAPHS}</div>{LINKS}</div>",
         f"<div><h1>Title</h1><div><a href='/shop'>Buy now</a></div>{PARAGRAPHS}</div>",
         f"<div><h1>Title</h1>{PARAGRAPHS}<h2>2 Comments</h2><div>{PARAGRAPHS * 2}</div></div>",
+        f"<nav>{LINKS}</nav><div class='post comments-open'><h2>Title</h2>{PARAGRAPHS}</div>",
+        f"<h1>Title</h1><div class='entry-content share-enabled'>{PARAGRAPHS}</div>",
     ],
 )
 def test_an_article_is_found_in_unmarked_layouts(page):
@@ -64,9 +70,83 @@ def test_marked_furniture_goes_even_where_it_is_longer_than_the_article():
 
 
 @pytest.mark.parametrize("opening", ["article", "main", "div role='main'"])
-def test_a_brief_marked_article_beats_longer_unmarked_text(opening):
-    page = f"<{opening}><h1>Title</h1><p>Brief.</p></{opening.split()[0]}><div>{PARAGRAPHS}</div>"
-    assert main_text(page) == "Title\nBrief."
+def test_a_marked_article_beats_unmarked_text_unless_that_is_far_denser(opening):
+    def page(body: str) -> str:
+        marked = f"<{opening}><h1>Title</h1>{body}</{opening.split()[0]}>"
+        return f"{marked}<div>{PARAGRAPHS}<p>{STORY[0]}</p></div>"
+
+    assert main_text(page(PARAGRAPHS)) == ARTICLE
+    assert main_text(page("<p>Brief.</p>")).endswith("\n".join([*STORY, STORY[0]]))
+
+
+SHARES = 'The <span class="share-price">42 dollars</span> beat the <a class="related" href=/>record'
+ITEMS = "".join(f"<li><h3><a href=/>Item</a></h3><p>{paragraph}</p></li>" for paragraph in STORY)
+
+
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize(
+    ("markup", "blocks"),
+    [
+        (f"<p>{SHARES}</a>.</p>", ["The 42 dollars beat the record."]),
+        ('<section id="social-history"><p>Then.</p></section>', ["Then."]),
+        ('<section id="cookies"><h2>Cookies</h2><p>Bake.</p></section>', ["Cookies", "Bake."]),
+        (f'<div class="related-work">{PARAGRAPHS}</div>', STORY),
+        (f"<ul>{ITEMS}</ul>", [block for paragraph in STORY for block in ("Item", paragraph)]),
+        ('<div class="share">Tell a friend</div>', []),
+    ],
+    ids=["sentence", "topic", "recipe", "dense box", "list", "thin box"],
+)
+def test_a_name_or_shape_alone_removes_no_prose(box, markup, blocks):
+    page = f"<nav>{LINKS}</nav><{box}><h1>Title</h1>{PARAGRAPHS}{markup}</{box}>"
+    assert main_text(page) == "\n".join([ARTICLE, *blocks])
+
+
+def test_the_heart_is_the_node_with_the_largest_density_sum():
+    def random_markup(depth: int) -> str:
+        if depth == 0 or chance.random() < 0.3:
+            link = f"<a href='/'>{'y' * chance.randint(1, 40)}</a>" * chance.randint(0, 1)
+            return f"<p>{'x' * chance.randint(1, 300)}{link}</p>"
+        children = "".join(random_markup(depth - 1) for _ in range(chance.randint(1, 4)))
+        return f"<section>{children}</section>"
+
+    def text_of(element) -> str:
+        return "".join(element.itertext())
+
+    def density(element, page) -> float:
+        linked, page_linked = (sum(len(a.text) for a in it.iter("a")) for it in (element, page))
+        chars, tags = len(text_of(element)), len(list(element.iter())) - 1 or 1
+        links, share = len(list(element.iter("a"))) or 1, page_linked / len(text_of(page))
+        base = log(chars / (chars - linked) * (linked or 1) + share * chars + e)
+        return chars / tags * log(chars / (linked or 1) * tags / links) / log(base)
+
+    chance = random.Random(0)
+    for _ in range(100):
+        html = f"<body>{random_markup(4)}{random_markup(3)}</body>"
+        page = ElementTree.fromstring(html)
+        sums = [sum(density(it, page) for it in box) for box in (page, *page.iter("section"))]
+        nodes = parse(html)
+        boxes = [node for node in nodes if node.tag in ("body", "section")]
+        assert Densities(nodes).heart is boxes[sums.index(max(sums))]
+
+
+def test_without_densities_the_article_is_not_found(monkeypatch):
+    page = f"<div>{'<div>Opening hours</div>' * 50}</div><article>{PARAGRAPHS}</article>"
+    assert main_text(page) == "\n".join(STORY)
+    monkeypatch.setattr(extraction, "composite_density", lambda *_: 1.0)
+    assert STORY[0] not in main_text(page)
+
+
+def test_sample_pages_need_no_article_element(sample_dir):
+    for (html,) in sample_rows(sample_dir, "pages", "html"):
+        assert main_text(html.replace("article>", "div>")) == main_text(html)
+
+
+def test_time_grows_only_in_proportion_to_the_depth():
+    def seconds(depth: int) -> float:
+        page = "<div>" * depth + f"<h2>Title</h2>{PARAGRAPHS}"
+        return min(timeit.repeat(lambda: main_text(page), timer=time.process_time, number=1))
+
+    assert seconds(16_000) < 24 * seconds(2000)
 
 
 def test_a_section_about_comments_is_prose():

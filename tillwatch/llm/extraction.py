@@ -2,33 +2,26 @@
 
 Every node gets a density: its characters per tag, weighted down by its share of links. The node
 whose children's densities have the largest sum is the heart of the article, and the lowest density
-on the path from the body to it is the threshold that any further content must reach.
+on the path from the body to it is the threshold that any further content must reach. What the page
+says about its parts enters only as a factor on their densities; see ``html_hints``.
 """
 
-import re
-from collections import defaultdict
-from collections.abc import Container, Iterator
-from itertools import chain, pairwise, takewhile, zip_longest
+from collections.abc import Iterator
+from itertools import takewhile
 from math import e, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.html_hints import density_factors, is_main, is_menu
 from tillwatch.llm.html_tree import HEADINGS, Node, parse
 
 PROSE = frozenset("blockquote dl figure header hgroup ol p pre section table ul".split())
 # A region away from the heart is content if its density sum has this share of the heart's.
 REGION_SHARE = 0.5
-# A block inside the article is a menu if it has several links that hold this share of its text.
-MENU_LINK_SHARE = 0.8
-BYLINE_CHARS = 60
-# Headings that announce comments or teasers, in English, German, French and Spanish.
-_APPENDIX_HEADING = re.compile(
-    r"(?:\d+ )?(?:(?:reader )?comments?|replies|leave a (?:comment|reply)"
-    r"|related (?:articles|posts|stories)|kommentare|commentaires|comentarios)(?: \(\d+\))?:?",
-    re.IGNORECASE,
-)
+# Inside the content, a box that was made lighter stays if it has this share of the heart's density.
+INSET_SHARE = 0.1
 
 
 def composite_density(node: Node, page_link_share: float) -> float:
@@ -41,170 +34,84 @@ def composite_density(node: Node, page_link_share: float) -> float:
     return node.chars / tags * log(node.chars / link_chars * tags / (node.link_tags or 1), base)
 
 
-def _add_up(nodes: list[Node]) -> None:
-    for node in nodes[:0:-1]:
-        parent = node.parent
-        parent.chars += node.chars
-        parent.link_chars += node.link_chars
-        parent.tags += node.tags + bool(node.tag)
-        parent.link_tags += node.link_tags
-
-
-def _has_byline(node: Node) -> bool:
-    ends = node.children[0], node.children[-1]
-    return any(end.link_tags and end.chars <= BYLINE_CHARS for end in ends)
-
-
-def _records(parent: Node) -> list[Node]:
-    """Children of one repeated shape that open or close with a short link: comments or teasers."""
-    by_shape = defaultdict(list)
-    for node in parent.children:
-        if node.tag in ("article", "div", "li") and len(node.children) > 1 and _has_byline(node):
-            by_shape[node.tag, *((child.tag, child.names) for child in node.children)].append(node)
-    return [node for alike in by_shape.values() if len(alike) > 1 for node in alike]
-
-
-def _appendices(parent: Node) -> Iterator[Node]:
-    """Headings such as "3 Comments" with the boxes under them. Over paragraphs they are prose."""
-    announced = False
-    for node, following in zip_longest(parent.children, parent.children[1:]):
-        if node.tag in HEADINGS:
-            over_box = following and following.tag not in ("", "p", "pre") and node.tag != "h1"
-            text = "".join(run.text for run in node.children)
-            announced = over_box and _APPENDIX_HEADING.fullmatch(text)
-        announced = announced and node.tag != "p"
-        if announced:
-            yield node
-
-
-def _is_main(node: Node) -> bool:
-    return node.tag == "main" or node.role == "main"
-
-
-def _ancestors(nodes: list[Node]) -> set[Node]:
-    found = set()
-    for node in nodes:
-        while (node := node.parent) and node not in found:
-            found.add(node)
-    return found
-
-
-def _wrappers(nodes: list[Node], around_title: set[Node]) -> set[Node]:
-    """What encloses the title. Failing one, forms and column layouts around the first heading."""
-    if around_title:
-        return around_title
-    around = _ancestors([node for node in nodes if node.tag in HEADINGS][:1])
-    return {
-        node
-        for node in around
-        if (node.tag == "form" or "sidebar" in node.names) and any(map(_is_menu, node.children))
-    }
-
-
-def _without_furniture(nodes: list[Node], around_title: set[Node]) -> list[Node]:
-    """The nodes outside furniture. A form or layout box around the whole article is none."""
-    body = nodes[0]
-    for node in _wrappers(nodes, around_title):
-        if 2 * (node.chars - node.link_chars) > body.chars - body.link_chars:
-            node.furniture &= node.tag not in ("article", "div", "form", "main", "section")
-        # A header right above the paragraphs of its box is the article's, not the site's.
-        for header, following in pairwise(node.children if node is not body else ()):
-            if (header.tag, following.tag) == ("header", "p") and not header.link_tags:
-                header.furniture &= header not in around_title
-    for node in nodes:
-        node.furniture |= bool(node.parent and node.parent.furniture)
-        if len(node.children) > 1 and not node.furniture:
-            for extra in chain(_appendices(node), _records(node) if node.link_tags > 1 else ()):
-                extra.furniture |= extra not in around_title
-    return [node for node in nodes if not node.furniture]
-
-
-class _Densities:
-    """Each node's density, the sum of its children's, and the largest such sum below it."""
+class Densities:
+    """Each node's density, the sum of its children's, and the node below with the largest sum."""
 
     def __init__(self, nodes: list[Node]):
         link_share = nodes[0].link_chars / (nodes[0].chars or 1)
-        self.own = {node: composite_density(node, link_share) for node in nodes}
+        self.factors = density_factors(nodes)
+        self.own = {
+            node: factor and factor * composite_density(node, link_share)
+            for node, factor in self.factors.items()
+        }
         self.sums = dict.fromkeys(nodes, 0.0)
         self.best = {node: node for node in nodes}
         for node in reversed(nodes):
             if node.tags > node.link_tags:
-                children = [child for child in node.children if not child.furniture]
-                self.sums[node] = sum(self.own[child] for child in children)
-                rivals = [node, *(self.best[child] for child in children)]
+                self.sums[node] = sum(self.own[child] for child in node.children)
+                rivals = [node, *(self.best[child] for child in node.children)]
                 self.best[node] = max(rivals, key=self.sums.get)
+        self.heart = self.best[nodes[0]]
 
+    def is_too_thin(self, node: Node) -> bool:
+        """Whether a node is an inset, such as an advert, that is far thinner than the heart."""
+        is_inset = node.parent and self.factors[node] < self.factors[node.parent]
+        return bool(is_inset) and self.own[node] <= INSET_SHARE * self.own[self.heart]
 
-def _opens_with(node: Node, tags: Container[str]) -> bool:
-    while node.tag not in tags and node.children:
-        node = node.children[0]
-    return node.tag in tags
+
+def _opening_with_title(nodes: list[Node]) -> set[Node]:
+    found = set()
+    for node in reversed(nodes):
+        if node.tag == "h1" or (node.children and node.children[0] in found):
+            found.add(node)
+    return found
 
 
-def _companions(path: list[Node]) -> Iterator[Node]:
+def _companions(path: list[Node], titled: set[Node]) -> Iterator[Node]:
     """The title and paragraphs beside the heart, which may be too brief to be dense."""
-    for node in path:
+    if article := next((node for node in path if node.tag == "article"), None):
+        yield article
+        return
+    for node in takewhile(lambda it: it.parent and not is_main(it), path):
         siblings, in_body = node.parent.children, node.parent.parent is None
         for sibling in siblings:
             twin = node.names and (sibling.tag, sibling.names) == (node.tag, node.names)
             if sibling is not node and (twin or (sibling.tag in PROSE and not in_body)):
                 yield sibling
         # Further up than a menu, a heading names the site and not the article.
-        if not _opens_with(node, ["h1"]):
-            before = takewhile(lambda it: not _is_menu(it), siblings[: siblings.index(node)][::-1])
-            yield from (it for it in before if it.tag in HEADINGS or _opens_with(it, ["h1"]))
+        if node not in titled:
+            before = takewhile(lambda it: not is_menu(it), siblings[: siblings.index(node)][::-1])
+            yield from (it for it in before if it.tag in HEADINGS or it in titled)
         if node.tag == "div" and len(siblings) > 1:
             return
 
 
-def _heart(nodes: list[Node], around_title: set[Node], densities: _Densities) -> Node:
-    """The node with the largest density sum, within what the page marks as its main part if any."""
-    marked = [
-        densities.best[node]
-        for node in nodes
-        if node.chars and (_is_main(node) or (node.tag == "article" and node in around_title))
-    ]
-    return max(marked, key=densities.sums.get, default=densities.best[nodes[0]])
-
-
-def _content_roots(heart: Node, densities: _Densities) -> set[Node]:
-    path = [heart]
+def _content_roots(nodes: list[Node], densities: Densities) -> set[Node]:
+    """The heart, its companions, and the best of every other region that reaches the threshold."""
+    path = [densities.heart]
     while path[-1].parent:
         path.append(path[-1].parent)
-    # Where the page itself marks the article around the heart, nothing outside it is content.
-    scope = next((node for node in path if node.tag == "article" or _is_main(node)), path[-1])
-    roots = {scope if scope.tag == "article" else heart}
     threshold = min(densities.own[node] for node in path)
-    waiting = [scope]
+    least_sum = REGION_SHARE * densities.sums[densities.heart]
+    roots, waiting = {densities.heart}, [nodes[0]]
     while waiting:
         node = waiting.pop()
-        if node in roots or node.furniture or densities.own[node] < threshold:
-            continue
-        if densities.sums[densities.best[node]] >= REGION_SHARE * densities.sums[heart]:
-            roots.add(densities.best[node])
-        waiting.extend(node.children)
-    return roots.union(_companions(path[: path.index(scope)]))
-
-
-def _is_menu(node: Node) -> bool:
-    if node.tag == "div" and node.tags == node.link_tags == 1:
-        return node.link_chars == node.chars
-    is_list = node.tag not in ("", "p", "article", "main", "body") and node.link_tags > 1
-    return is_list and node.link_chars >= MENU_LINK_SHARE * node.chars
+        if node not in roots and densities.own[node] >= threshold:
+            if densities.sums[densities.best[node]] >= least_sum:
+                roots.add(densities.best[node])
+            waiting.extend(node.children)
+    return roots.union(_companions(path, _opening_with_title(nodes)))
 
 
 def main_text(html: str | None) -> str:
     """One page's article, a block to a line."""
     nodes = parse(html or "")
-    _add_up(nodes)
-    around_title = _ancestors([node for node in nodes if node.tag == "h1" or _is_main(node)])
-    nodes = _without_furniture(nodes, around_title)
-    densities = _Densities(nodes)
-    roots = _content_roots(_heart(nodes, around_title, densities), densities)
-    content = set()
+    densities = Densities(nodes)
+    roots, content = _content_roots(nodes, densities), set()
     for node in nodes:
-        if (node in roots or node.parent in content) and not _is_menu(node):
-            content.add(node)
+        if node in roots or node.parent in content:
+            if not (is_menu(node) or densities.is_too_thin(node)):
+                content.add(node)
     return "\n".join(node.text for node in nodes if node.text and node in content)
 
 
@@ -212,13 +119,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with the article in each ``html`` as ``text``. Nothing is shuffled.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by line feeds. Elements whose tag, role, class or id marks them as menus, headers,
-    footers, sidebars, notices, adverts, forms or comments count towards the densities around them
-    but are never content.
+    joined by line feeds. Elements whose tag or role declares them menus, site headers, footers,
+    sidebars, dialogs or forms are never content. Notices, adverts and comments go by their lowered
+    density, and no part of a sentence is ever dropped for its class.
 
     Each row gives one row, also a repeated one. Null or empty HTML, or a page without an article,
-    gives an empty text. Pages of any length are read whole. Of equal density sums the outer, then
-    the earlier, wins. Other columns are kept, but one called ``text`` is replaced.
+    gives an empty text. Pages of any length and depth are read whole, in linear time. Of equal
+    density sums the outer, then the earlier, wins. Other columns are kept, but one called ``text``
+    is replaced.
     """
 
     @F.arrow_udf("string")

@@ -25,19 +25,6 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# What marks page furniture: elements, and words in a class, id or role.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner
-    breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
-    cookies copyright dialog disqus foot footer gdpr login masthead menu menubar modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-ARTICLE_WORDS = frozenset("article content entry post section story".split())
-# A name with one of these describes a state or topic, as "has-sidebar" and "tag-cookies" do.
-QUALIFIERS = frozenset("category has no tag with without".split())
-
 _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
@@ -49,17 +36,16 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Node:
-    """A block element, or a run of text if ``tag`` is empty. Counts leave out its own tag."""
+    """A block element, or a run of text if ``tag`` is empty. Counts cover all below it."""
 
     def __init__(self, tag: str, parent: "Node | None", names: str = "", text: str = ""):
         self.tag, self.parent, self.names, self.text = tag, parent, names, text
         self.children: list[Node] = []
-        self.role, self.furniture = "", False
+        self.role = ""
         self.chars = len(text)
         self.link_chars = self.tags = self.link_tags = 0
         if parent:
@@ -71,10 +57,6 @@ def _decoded(text: str) -> str:
     return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
 
 
-def _words_in(names: str) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(names)}
-
-
 def _marks(attributes: str) -> tuple[str, str, bool]:
     """An element's names, its role, and whether it is hidden."""
     found = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
@@ -105,21 +87,6 @@ class _TreeBuilder:
             self.nodes.append(leaf)
         self.run, self.run_link_chars, self.run_links = [], 0, 0
 
-    def is_furniture(self, tag: str, names: str) -> bool:
-        in_article = self.open["article"] or self.open["main"]
-        is_header = tag == "header"
-        if not (tag in HEADINGS or self.open["pre"] or self.open["code"]):
-            for name in names.split():
-                words = _words_in(name)
-                if not words & QUALIFIERS:
-                    if words & FURNITURE_WORDS:
-                        return True
-                    is_header = is_header or "header" in words
-                    in_article = in_article or words & ARTICLE_WORDS
-        if is_header and not in_article:
-            in_article = _words_in(self.stack[-1][1].names) & ARTICLE_WORDS
-        return tag in FURNITURE_TAGS or (is_header and not in_article)
-
     def start(self, tag: str, attributes: str) -> None:
         names, role, hidden = _marks(attributes) if attributes else ("", "", False)
         if tag in BLOCKS:
@@ -128,7 +95,7 @@ class _TreeBuilder:
                 self.end(current)
             _, parent, unseen = self.stack[-1]
             block = Node(tag, parent, names)
-            block.role, block.furniture = role, self.is_furniture(tag, names)
+            block.role = role
             self.nodes.append(block)
         else:
             if tag == "a":
@@ -138,7 +105,7 @@ class _TreeBuilder:
             elif attributes.endswith("/"):
                 return
             _, block, unseen = self.stack[-1]
-            hidden = hidden or tag in NOT_PROSE or bool(names and self.is_furniture(tag, names))
+            hidden = hidden or tag in NOT_PROSE
             self.run_links += tag == "a"
         self.stack.append((tag, block, unseen or hidden))
         self.open[tag] += 1
@@ -176,4 +143,10 @@ def parse(html: str) -> list[Node]:
             tree.start(tag, attributes)
     tree.add_text(html[position:])
     tree.end_run()
+    for node in tree.nodes[:0:-1]:
+        parent = node.parent
+        parent.chars += node.chars
+        parent.link_chars += node.link_chars
+        parent.tags += node.tags + bool(node.tag)
+        parent.link_tags += node.link_tags
     return tree.nodes
