@@ -1,10 +1,12 @@
 """Recognising licences by the digest of their canonical wording, in Spark expressions alone.
 
-Case, punctuation, spacing, list markers, copyright lines and equivalent spellings do not change
-the canonical form; any other word does. A mention of a licence in running text is thus no match.
+Case, punctuation, spacing, list markers, copyright statements, holders' names and equivalent
+spellings do not change the canonical form; any other word does. A mention of a licence in running
+text is thus no match. A licence inside a longer text is found by the digests of all its sentences.
 """
 
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions.evaluation import once
 from tillwatch.llm.licence_texts import LICENCES, NOTICE_PARTS, RESERVATION, TEXTS, licence_files
 from tillwatch.operators.lookup import Lookup
+from tillwatch.session import checkpoint
 
+RESERVED = "LicenseRef-All-Rights-Reserved"
 TERMS = ("permissive", "copyleft", "restricted")
 
 # Spellings that mean the same in a licence, as stems: the variant, and what it becomes.
@@ -39,21 +43,63 @@ EQUIVALENTS = {
     "wilful": "willful",
 }
 
-_COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|[©<\[{]|[0-9]{4})|©|c\)[ \t]*+[0-9]{4})[^\n]*+"
+# The words before and after each place where a licence names its holder.
+HOLDER_PLACES = (
+    ("neither the name of", "nor the names"),
+    ("is provided by", "as is"),
+    ("as is and", "disclaims all"),
+    ("in no event shall", "be liable"),
+)
+
+# A wording of so many letters and digits is a licence's text, and not just a notice that names it.
+MIN_TEXT_LENGTH = 150
+# A sentence is looked up by so many of its last characters, as others may have run into its start.
+_ENDING_LENGTH = 12
+_TEXT = ["doc_id", "digest"]
+
+# A copyright statement ends with its line, or where a grant or a reservation starts.
+_STATEMENT_END = (
+    r"(?=\n|\z|\b(?i:all rights|permission|redistribution|licen[cs]ed|released|distributed|spdx"
+    r"|this (?:file|program|project|software|source|work))\b)"
+)
+_LINE_START = r"\n[^\p{L}\p{N}\n©]*+"
+_COPYRIGHT_MARK = r"(?:copyright[ \t:]*+(?:\(c\)|[©<\[{]|[0-9]{4})|©|c\)[ \t]*+[0-9]{4})"
 _LIST_MARKER = r"(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]++(?=[^\s0-9])"
-_LINE_OPENING = rf"\n[^\p{{L}}\p{{N}}\n©]*+(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
+_LINE_OPENING = rf"{_LINE_START}(?:{_COPYRIGHT_MARK}[^\n]*?{_STATEMENT_END}|{_LIST_MARKER})"
+# Without a year or a sign, only a capitalised name tells a statement from a wrapped sentence.
+_NAME = r"(?: by)?(?: the)?(?: +\p{Lu}\S*+(?: (?:of the|of|and|&))?){1,8}?"
+_UNMARKED_STATEMENT = rf"{_LINE_START}Copyright:?{_NAME}[ \t\r*/]*+{_STATEMENT_END}"
 
 
-def canonical_lines(text: Column) -> Column:
-    """Only the letters, digits and line feeds of a text, in lower case and standard spelling."""
-    lines = F.regexp_replace(F.lower(F.concat_ws("", F.lit("\n"), text)), _LINE_OPENING, "\n")
+def _without_holders(text: Column) -> Column:
+    anonymous = text
+    for before, after in HOLDER_PLACES:
+        pattern = rf"(?s)({before})\W.{{1,160}}?\W(?={after}\b)".replace(" ", r"\W+")
+        anonymous = F.regexp_replace(anonymous, pattern, "$1 ")
+    return F.when(text.contains("warrant"), anonymous).otherwise(text)
+
+
+def _with_canonical_lines(rows: DataFrame, *kept: str) -> DataFrame:
+    """Some columns, and as ``lines`` the letters, digits, full stops and line feeds of ``text``."""
+    text = F.regexp_replace(F.concat_ws("", F.lit("\n"), "text"), _UNMARKED_STATEMENT, "\n")
+    lowered = once(F.regexp_replace(F.lower(text), _LINE_OPENING, "\n"))
+    lines = _without_holders(F.col("lowered"))
     for variant, standard in EQUIVALENTS.items():
         lines = F.replace(lines, F.lit(variant), F.lit(standard))
-    return F.regexp_replace(lines, r"[^a-z\p{L}\p{N}\n]++", "")
+    canonical = once(F.regexp_replace(lines, r"[^a-z.\p{L}\p{N}\n]++", ""))
+    return rows.select(*kept, lowered.alias("lowered")).select(*kept, canonical.alias("lines"))
+
+
+def _without(lines: Column, *characters: str) -> Column:
+    return reduce(F.replace, map(F.lit, characters), lines)
 
 
 def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n")), 256)
+    return F.sha2(_without(lines, "\n", "."), 256)
+
+
+def _sentences(lines: Column) -> Column:
+    return F.array_remove(F.split(_without(lines, "\n"), r"\."), "")
 
 
 def _citations(licence: str) -> list[str]:
@@ -105,35 +151,74 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return _wordings(spark, entries)
 
 
+def _matching_parts(texts: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Each text with any ``licence`` and ``terms`` of its ``whole``, paragraphs and lines."""
+    known = wordings.select(_digest(F.col("lines")).alias("part"), "licence", "terms").distinct()
+    lines = _without(F.col("lines"), ".")
+    paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n")).otherwise(F.array())
+    parts = F.transform(F.array_remove(F.concat(paragraphs, F.split(lines, "\n")), ""), _digest)
+    digests = texts.select(*_TEXT, parts.alias("parts")).select(
+        *_TEXT, F.explode(F.array_union(F.array("digest"), "parts")).alias("part")
+    )
+    matched = Lookup(known, ["part"]).attach(digests)
+    return matched.selectExpr(*_TEXT, "licence", "terms", "part = digest AS whole")
+
+
+def _contained_texts(texts: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Each text with the licences of which it holds all sentences, one after another."""
+    lines, sentence = F.col("lines"), F.col("sentence")
+    ending = F.xxhash64(F.right(sentence, F.lit(_ENDING_LENGTH))).alias("ending")
+    known = (
+        wordings.where(F.length(_without(lines, "\n", ".")) >= MIN_TEXT_LENGTH)
+        .select("licence", "terms", _sentences(lines).alias("sentences"))
+        .distinct()
+        .select("*", F.posexplode("sentences").alias("place", "sentence"))
+        .select(
+            "licence",
+            "terms",
+            F.xxhash64("sentences").alias("wording"),
+            F.size("sentences").alias("needed"),
+            "place",
+            ending,
+            F.length(sentence).alias("length"),
+            F.sha2(sentence, 256).alias("expected"),
+        )
+    )
+    held = texts.select(*_TEXT, F.posexplode(_sentences(lines)).alias("at", "sentence"))
+    return (
+        Lookup(known, ["ending"])
+        .attach(held.select("*", ending), "inner")
+        .where("place = 0 OR length(sentence) = length")
+        .where("sha2(right(sentence, length), 256) = expected")
+        .groupBy(*_TEXT, "licence", "terms", "wording", "needed", F.expr("at - place"))
+        .agg(F.count_distinct("place").alias("found"))
+        .where("found = needed")
+        .selectExpr(*_TEXT, "licence", "terms", "false AS whole")
+    )
+
+
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """Look up each entire ``text``, and each entire paragraph and line, among known licences.
+    """Look up each entire ``text``, paragraph, line and run of sentences among known licences.
 
     ``catalogue`` has the columns of ``known_licences`` and may be of any size. Returns ``doc_id``,
     the ``digest`` of the canonical text, the ``licence`` that the text as a whole is (else null),
     the sorted ``licences`` of the whole or else of its parts, and the strictest of their ``terms``.
+    "All rights reserved" counts only where no licence grants any.
 
     Rows with the same id, null included, and the same canonical text give one row. A null or empty
     text matches nothing, and catalogue rows without a licence or without words are ignored. If two
     licences share a wording, both are listed and ``licence`` is the first by name. Texts of any
-    length are read whole, other columns are ignored, and only digests are shuffled.
+    length are read whole, and other columns are ignored. Only digests are shuffled, unless the
+    catalogue is too large to broadcast.
     """
     catalogue = known_licences(docs.sparkSession) if catalogue is None else catalogue
-    known = (
-        catalogue.select("licence", "terms", once(canonical_lines(F.col("text"))).alias("lines"))
-        .where(F.col("licence").isNotNull() & F.col("lines").rlike("[^\n]"))
-        .select(_digest(F.col("lines")).alias("part"), "licence", "terms")
-        .distinct()
-    )
-    lines = F.col("lines")
-    paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n")).otherwise(F.array())
-    parts = F.transform(F.array_remove(F.concat(paragraphs, F.split(lines, "\n")), ""), _digest)
-    digests = (
-        docs.select("doc_id", once(canonical_lines(F.col("text"))).alias("lines"))
-        .select("doc_id", _digest(lines).alias("digest"), parts.alias("parts"))
-        .select(
-            "doc_id", "digest", F.explode(F.array_union(F.array("digest"), "parts")).alias("part")
+    wordings = checkpoint(
+        _with_canonical_lines(catalogue, "licence", "terms").where(
+            F.isnotnull("licence") & F.col("lines").rlike("[^\n.]")
         )
     )
+    digest = once(_digest(F.col("lines")))
+    texts = _with_canonical_lines(docs, "doc_id").withColumn("digest", digest)
     ranking = F.lit(list(TERMS))
 
     def findings(counted: Column) -> Column:
@@ -141,11 +226,17 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         names = F.sort_array(F.collect_set(F.when(counted, F.col("licence"))))
         return F.struct(names.alias("licences"), F.get(ranking, strictness - 1).alias("terms"))
 
-    matched = Lookup(known, ["part"]).attach(digests)
-    found = matched.groupBy("doc_id", "digest").agg(
-        findings(F.col("part") == F.col("digest")).alias("whole"),
-        findings(F.lit(True)).alias("any"),
+    found = (
+        _matching_parts(texts, wordings)
+        .where("whole OR licence IS NOT NULL")
+        .union(_contained_texts(texts, wordings))
+        .groupBy(_TEXT)
+        .agg(
+            findings(F.col("whole")).alias("whole"),
+            findings(F.col("licence") != RESERVED).alias("granted"),
+            findings(F.lit(True)).alias("any"),
+        )
     )
-    licence = F.get("whole.licences", 0)
-    deciding = F.when(licence.isNull(), F.col("any")).otherwise(F.col("whole"))
-    return found.select("doc_id", "digest", licence.alias("licence"), F.inline(F.array(deciding)))
+    ranked = [F.when(F.size(f"{kind}.licences") > 0, F.col(kind)) for kind in ("whole", "granted")]
+    deciding = F.inline(F.array(F.coalesce(*ranked, "any")))
+    return found.select(*_TEXT, F.get("whole.licences", 0).alias("licence"), deciding)
