@@ -106,3 +106,17 @@ def test_sample_documents_match_brute_force(spark, sample_dir):
     assert in_any_order(
         queries.personal_data(spark, sample_dir).collect()
     ) == in_any_order(expected)
+
+
+def test_secrets_need_both_randomness_and_a_telling_word(spark):
+    # All keys are made up for the test.
+    key = "q7ZtR2mWx9LkB4vNc8HsY3dPf6JgU1aE5oTiK0bX"
+    texts = {
+        f'API_TOKEN = "{key}"': 'API_TOKEN = "<SECRET>"',
+        f"Authorization: Bearer {key[:26]}+/==": "Authorization: Bearer <SECRET>",
+        f"The parcel {key} is late.": None,
+        'token = "a1a1a1a1a1a1a1a1a1a1a1a1"': None,
+        "Key 7: Kraftfahrzeughaftpflichtversicherung": None,
+    }
+    masked = mask_personal_data(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert [row.text for row in masked.collect()] == [new or old for old, new in texts.items()]

@@ -8,7 +8,8 @@ from tillwatch.llm import queries
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN = labelled(range(120))
 LEAK, ORIGINAL = prose(500, 14), prose(501, 200)
-# The address is made up for the test.
+# The address and the token are made up for the test.
+TOKEN = "q7ZtR2mWx9LkB4vNc8HsY3dPf6JgU1aE5oTiK0bX"
 PLANTED = {
     200: ORIGINAL,
     201: ORIGINAL,
@@ -18,6 +19,7 @@ PLANTED = {
     205: None,
     206: "",
     207: "\n".join(prose(seed, 40) for seed in range(600, 1600)),
+    208: f'{prose(505, 90)} Set token = "{TOKEN}" now.',
     None: prose(504, 60),
 }
 
@@ -26,6 +28,7 @@ PLANTED = {
 def data_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     texts = [row[:2] for row in CLEAN] + list(PLANTED.items())
+    texts += [(doc_id, PLANTED[doc_id]) for doc_id in (203, 204, 205)]
     tables = {
         "documents": table(spark, DOCUMENTS, [(*row, None, None, None) for row in texts]),
         "labels": table(spark, "doc_id long, quality int", [row[::2] for row in CLEAN]),
@@ -41,11 +44,23 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, data_dir):
     expected = {doc_id: text for doc_id, text, good in CLEAN if good}
     expected |= {doc_id: PLANTED[doc_id] for doc_id in (200, 207, None)}
     expected[204] = PLANTED[204].replace("ann@example.org", "<EMAIL>")
+    expected[208] = PLANTED[208].replace(TOKEN, "<SECRET>")
     assert {row.doc_id: row.text for row in mix} == expected
     assert len(mix) == len(expected)
     assert all(row.n_chars == len(row.text) and row.score == "extra" for row in mix)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [("quality", [203, 204]), ("decontamination", [204, 205]), ("personal_data", [203, 204, 205])],
+)
+def test_copies_of_a_row_share_their_fate(spark, data_dir, name, kept):
+    docs = queries.read_corpus_table(spark, data_dir, "documents")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    repeated = result.where("doc_id BETWEEN 203 AND 205").collect()
+    assert sorted(row.doc_id for row in repeated) == sorted(2 * kept)
+
+
 def test_an_empty_table_passes_through_with_its_columns(spark, data_dir):
     docs = table(spark, DOCUMENTS, [])
     for name, stage in corpus_pipeline.STAGES:

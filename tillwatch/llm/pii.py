@@ -15,6 +15,9 @@ CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.35
 CONTEXT_PENALTY = 0.2
 MIN_SCORE = 0.5
+# Bits per character from which a string of several kinds of character looks drawn at random.
+MIN_SECRET_ENTROPY = 3.0
+_MIXED_CHARACTERS = "[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]{2}"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -92,6 +95,15 @@ def _is_ssn(match: Column) -> Column:
     return ~match.rlike("^(000|666|9)|-00-|-0000")
 
 
+def _looks_random(match: Column) -> Column:
+    def with_entropy(total: Column, character: Column) -> Column:
+        share = 1 - F.length(F.replace(match, character)) / F.length(match)
+        return total - share * F.log2(share)
+
+    entropy = F.aggregate(F.array_distinct(_characters(match)), F.lit(0.0), with_entropy)
+    return match.rlike(_MIXED_CHARACTERS) & (entropy >= MIN_SECRET_ENTROPY)
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data.
@@ -188,6 +200,15 @@ RECOGNIZERS = (
         score=0.3,
         supporting=_PHONE_WORDS,
     ),
+    Recognizer(
+        "secret",
+        r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}",
+        cue="[0-9]|[A-Z]{2}",
+        score=0.3,
+        supporting="apikey auth authorization bearer credentials key passwd password secret token",
+        opposing="checksum commit digest fingerprint public",
+        validator=_looks_random,
+    ),
 )
 
 
