@@ -23,11 +23,13 @@ class MixSettings:
     """What a mix aims for.
 
     Weights are flattened until their entropy is ``target_entropy`` times that of equal weights, but
-    only as far as no source is read more than ``max_epochs`` times. A corpus that is even enough
-    keeps its shares. ``token_budget`` is the length of the mix, by default that of the corpus.
+    at least until the share ``min_flattening`` of the corpus's own shortfall from that of equal
+    weights is made up, and only as far as no source is read more than ``max_epochs`` times.
+    ``token_budget`` is the length of the mix, by default that of the corpus.
     """
 
     target_entropy: float = 0.95
+    min_flattening: float = 0.0
     max_epochs: float = 4.0
     token_budget: int | None = None
     seed: int = 0
@@ -69,12 +71,14 @@ def source_weights(sizes: DataFrame, settings: MixSettings = MixSettings()) -> D
             F.sum("tokens").alias("tokens"), F.count("*").alias("documents")
         )
     )
-    count, tokens = sources.agg(F.count("*"), F.sum("tokens")).first()
+    totals = sources.agg(F.count("*"), F.sum("tokens"), F.expr("sum(tokens * ln(tokens))"))
+    count, tokens, weighted_logs = totals.first()
     budget = (tokens or 0) if settings.token_budget is None else settings.token_budget
     if count and budget > tokens * settings.max_epochs:
         raise ValueError(f"{tokens} tokens cannot fill {budget} in {settings.max_epochs} epochs")
     sources = sources.withColumn("share", F.col("tokens") / (tokens or 1))
-    entropy = settings.target_entropy * log(count or 1)
+    even, own = (log(count), log(tokens) - weighted_logs / tokens) if count else (0.0, 0.0)
+    entropy = max(settings.target_entropy * even, own + settings.min_flattening * (even - own))
     exponent, normaliser = _bisect_exponent(sources, entropy, budget, settings.max_epochs)
     weight = F.pow("share", exponent) / normaliser
     quota = F.round(weight * budget).cast("long")

@@ -31,6 +31,9 @@ SITE_RULES = (
     urls.SiteRule("block", "net", "/fr/"),
 )
 
+# However even the sources are already, three quarters of their unevenness is taken away.
+TRAINING_MIX = mixing.MixSettings(min_flattening=0.75)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings``."""
@@ -68,7 +71,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training mix as long as the corpus, in which no source dominates."""
-    return mixing.mix_sources(read_corpus_table(spark, data_dir, "documents"))
+    return mixing.mix_sources(read_corpus_table(spark, data_dir, "documents"), TRAINING_MIX)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
