@@ -128,3 +128,10 @@ def test_sample_documents_match_brute_force(spark, sample_dir):
         for doc_id, size, spans, kept in brute_force(rows, 400)
     ]
     assert in_any_order(queries.repeated_substrings(spark, sample_dir).collect()) == expected
+
+
+def test_without_a_folder_a_task_fails_before_it_outgrows_its_bound():
+    with SpillingQueue(Workspace(unspilled_bytes=64)) as queue:
+        queue.push(0, np.arange(8))
+        with pytest.raises(MemoryError, match="Workspace.folder"):
+            queue.push(0, np.arange(1))

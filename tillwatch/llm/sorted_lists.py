@@ -1,8 +1,8 @@
 """The threshold algorithm (Fagin, Lotem and Naor, 2001) over one shard of integer vectors.
 
 Every dimension keeps the rows in a sorted list. An anchor walks each list from the end that suits
-its own sign there, and scores every row that it meets in full. No row that is still unseen can score
-above the *threshold*, the anchor's product with the values that the walks have reached.
+its own sign there, and scores every row that it meets in full. No row that is still unseen can
+score above the *threshold*, the anchor's product with the values that the walks have reached.
 """
 
 from collections.abc import Sequence

@@ -16,15 +16,19 @@ class Workspace:
     """Where a task spills, and how much an array or a queue may hold before it does.
 
     Files in ``folder`` have no name, so they vanish with the task, however it ends. Without a
-    folder, everything stays in memory. Work is done on ``block`` tuples at a time.
+    folder, an array or a queue may grow to ``unspilled_bytes``, beyond which the task fails rather
+    than exhaust its executor. Work is done on ``block`` tuples at a time.
     """
 
     folder: str | None = None
     memory_bytes: int = 2**24
     block: int = 2**15
+    unspilled_bytes: int = 2**28
 
     def holds(self, size: int) -> bool:
         """Whether so many bytes stay in memory."""
+        if self.folder is None and size > self.unspilled_bytes:
+            raise MemoryError(f"{size} bytes have to spill: name a mounted Workspace.folder")
         return self.folder is None or size <= self.memory_bytes
 
     def new_file(self):
