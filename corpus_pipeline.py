@@ -9,36 +9,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import decontamination, jaccard, mixing, pii, quality
-from tillwatch.llm.queries import quality_model, read_corpus_table
+from tillwatch.llm.queries import TRAINING_MIX, quality_model, read_corpus_table
 from tillwatch.session import fresh_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality model rejects, as it does null and blank texts."""
+    """Drop what the quality model rejects, as it does null and blank texts.
+
+    Texts of any length are scored whole, and a repeated row stays or goes with all its copies.
+    """
     return quality.drop_low_quality(docs, quality_model(docs, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of documents linked by a Jaccard index of 0.8 on five-word shingles.
 
-    Blank texts and rows without an id stay, and a row that is repeated stays once.
+    Blank texts and rows without an id stay, and a row that is repeated stays once. Texts of any
+    length are compared whole.
     """
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with the benchmark. Blank texts stay."""
+    """Drop documents that share ten consecutive words with the benchmark, anywhere in their text.
+
+    Null and blank texts stay, and a repeated row stays or goes with all its copies.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and recount ``n_chars``, which is null for a null text."""
+    """Replace personal data and secrets by tags, in texts of any length, and recount ``n_chars``.
+
+    Each row gives one row, also a repeated one. A null text and its ``n_chars`` stay null.
+    """
     return pii.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that no source dominates; see ``mixing.mix_sources`` for the columns."""
-    return mixing.mix_sources(docs)
+    return mixing.mix_sources(docs, TRAINING_MIX)
 
 
 STAGES = [
