@@ -60,6 +60,14 @@ def test_a_table_is_plain_parquet_partitioned_by_day(spark, tmp_path):
     assert rows_of(table.between(at(DAY + 5), None), "tx_count") == [(2,), (3,)]
 
 
+def test_one_query_can_compare_a_table_before_and_after_an_append(spark, tmp_path):
+    table, states = Store(spark, tmp_path).table("anything"), []
+    for _ in range(2):
+        table.append(spark.range(1))
+        states.append(table.read().groupBy("id").count())
+    assert rows_of(states[0].union(states[1]), "count") == [(1,), (2,)]
+
+
 def test_a_revised_day_hides_its_earlier_rows_also_after_compaction(spark, tmp_path):
     table = Store(spark, tmp_path).table("day_edges")
     for merchant, minutes in enumerate([(0, DAY), (DAY, 2 * DAY)]):
@@ -221,7 +229,7 @@ def test_a_follower_gets_new_files_once_and_starts_afresh_after_a_reload(spark,
     assert [follow(), follow()] == [[[1]], []]
     table.append(frame(spark, "status_counts", [count(1, 0, "denied", 2)]))
     add_rows(store.data_dir, "status_counts", [count(1, 0, "denied", 3)])
-    with pytest.raises(Exception, match="division by zero"):
+    with pytest.raises(ZeroDivisionError):
         follow(lambda *_: 1 / 0)
     add_rows(store.data_dir, "status_counts", [count(1, 0, "denied", 4)])
     os.utime(f"{table.base}/part-3.parquet", (1, 1))

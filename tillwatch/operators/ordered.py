@@ -45,7 +45,8 @@ def days_within_reach(days: DataFrame, keys: Sequence[str], frame_rows: int) ->
     """The ``chosen`` days of each series, and the others that share a trailing frame with one.
 
     ``days`` has a row for each ``day`` of a series, with its number of ``samples``. A day
-    ``follows`` if the frames of its first rows reach back into a chosen day.
+    ``follows`` if the frames of its first rows reach back into a chosen day, and ``leads`` if a
+    chosen day's frames reach back into it.
     """
     forward, backward = (Window.partitionBy(*keys).orderBy(by) for by in ("day", F.desc("day")))
     upto, before = F.col("_upto"), F.col("_upto") - F.col("samples")
@@ -54,9 +55,9 @@ def days_within_reach(days: DataFrame, keys: Sequence[str], frame_rows: int) ->
     rows_until = F.min(F.when(F.col("chosen"), before)).over(backward) - upto
     return (
         days.withColumn("_upto", F.sum("samples").over(forward))
-        .withColumns({"follows": rows_since < reach, "_leads": rows_until < reach})
-        .where("chosen OR follows OR _leads")
-        .drop("_upto", "_leads")
+        .withColumns({"follows": rows_since < reach, "leads": rows_until < reach})
+        .where("chosen OR follows OR leads")
+        .drop("_upto")
     )
 
 

@@ -157,7 +157,8 @@ class Table:
         return self._read(self.version(), days=bounded | day.isNull())
 
     def _folders(self, version: Version) -> list[str]:
-        return [str(version)] if self.folder.exists(str(version)) else []
+        # Spark takes two scans of one folder for the same, even if it has grown in between.
+        return self.folder.matching(f"{version}/batch=*")
 
     def _read(
         self, version: Version, with_input: bool = True, days: Column | None = None
