@@ -1,11 +1,14 @@
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import in_any_order, table, with_clashing_columns
+from tests.llm.corpora import in_any_order, sample_rows, table, with_clashing_columns
+from tillwatch.llm import nearest, reranking
 from tillwatch.llm.nearest import SearchSettings, measure_recall, nearest_neighbours
-from tillwatch.llm.probing import HashFamily, HashTables, perturbation_sets
+from tillwatch.llm.probing import HashFamily, perturbation_sets
+from tillwatch.llm.queries import nearest_embeddings
 
 LAYOUT = "vec_id long, embedding array<double>"
 
@@ -15,7 +18,7 @@ def unit_rows(points: np.ndarray) -> np.ndarray:
 
 
 @pytest.mark.parametrize("clusters", [0, 40])
-def test_recall_against_brute_force_across_shards_and_blocks(spark, clusters):
+def test_recall_against_brute_force_across_cells_and_blocks(spark, clusters):
     chance = np.random.default_rng(clusters)
     points = chance.normal(size=(2500, 24))
     if clusters:
@@ -23,7 +26,7 @@ def test_recall_against_brute_force_across_shards_and_blocks(spark, clusters):
     points *= chance.uniform(0.1, 9, (2500, 1))
     vectors = table(spark, LAYOUT, enumerate(points.tolist()))
     queries = vectors.where("vec_id % 25 = 0")
-    settings = SearchSettings(shard_values=24_000, block_values=2000)
+    settings = SearchSettings(cell_values=24_000, block_values=2000)
     found = nearest_neighbours(queries, vectors, settings)
 
     cosines = unit_rows(points) @ unit_rows(points).T - 3 * np.eye(2500)
@@ -37,6 +40,68 @@ def test_recall_against_brute_force_across_shards_and_blocks(spark, clusters):
     assert measure_recall(found, queries, vectors, settings) == pytest.approx(recall)
 
 
+def test_the_ready_made_query_against_brute_force(spark, sample_dir):
+    ids, points = map(np.array, zip(*sample_rows(sample_dir, "embeddings", "vec_id", "embedding")))
+    cosines = unit_rows(points) @ unit_rows(points).T - 3 * np.eye(len(ids))
+    truth = {
+        (ids[query], ids[row]): cosines[query, row]
+        for query in np.flatnonzero(ids % 50 == 0)
+        for row in np.lexsort((ids, -cosines[query]))[:5]
+    }
+    found = nearest_embeddings(spark, sample_dir).collect()
+    right = [row for row in found if (row.query_id, row.vec_id) in truth]
+    assert len(found) == len(truth) and len(right) >= 0.9 * len(truth)
+    assert all(row.score == pytest.approx(truth[row.query_id, row.vec_id]) for row in right)
+
+
+@pytest.fixture
+def tasks(spark, monkeypatch):
+    """Counts the pairs that meet in a bucket, and the tasks that get over 400 rows."""
+    pairs, overfull = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counting(visits, members, *settings):
+        probed, held = visits["buckets"].combine_chunks().flatten(), members["bucket"]
+        pairs.add(int(np.equal.outer(probed.to_numpy(), held.to_numpy()).sum()))
+        overfull.add(int(max(len(visits), len(members)) > 400))
+        return reranking.best_in_buckets(visits, members, *settings)
+
+    monkeypatch.setattr(nearest, "best_in_buckets", counting)
+    return pairs, overfull
+
+
+def test_a_query_meets_little_more_than_its_own_cluster(spark, tasks):
+    chance = np.random.default_rng(3)
+    points = np.repeat(chance.normal(size=(300, 16)), 20, 0) + chance.normal(0, 0.03, (6000, 16))
+    vectors = table(spark, LAYOUT, enumerate(points.tolist()))
+    settings = SearchSettings(trial_queries=16, cell_values=8000)
+    found = nearest_neighbours(vectors.where("vec_id % 10 = 0"), vectors, settings).collect()
+
+    assert len(found) == 3000 and all(row.vec_id // 20 == row.query_id // 20 for row in found)
+    assert 16 * 6000 < tasks[0].value < 0.06 * 600 * 6000
+
+
+def test_a_crowded_bucket_and_its_visitors_are_split(spark, tasks):
+    chance = np.random.default_rng(4)
+    points = np.vstack([1 + chance.normal(0, 1e-4, (900, 8)), chance.normal(size=(300, 8))])
+    vectors = table(spark, LAYOUT, enumerate(points.tolist()))
+    settings = SearchSettings(cell_values=800, block_values=2400)
+    found = nearest_neighbours(vectors.where("vec_id < 900"), vectors, settings).toPandas()
+
+    cosines = unit_rows(points) @ unit_rows(points).T - 3 * np.eye(1200)
+    true_five = np.argsort(-cosines[:900])[:, :5].ravel()
+    assert (found.sort_values(["query_id", "rank"]).vec_id == true_five).mean() > 0.99
+    assert tasks[0].value and not tasks[1].value
+
+
+def test_a_task_ranks_only_probed_buckets_and_each_row_once(monkeypatch):
+    monkeypatch.setattr(reranking, "STEP_VALUES", 1)
+    visits = {"vec_id": [1, 9], "embedding": [[1.0, 0.0], [0.0, 1.0]], "buckets": [[7, 5], [4]]}
+    embeddings = [[1.0, 0.0], [3.0, 4.0], [0.0, 2.0], [3.0, 4.0], [2.0, 0.0], [-1.0]]
+    members = {"bucket": [5, 5, 7, 7, 6, 5], "vec_id": [1, 2, 3, 2, 4, 5], "embedding": embeddings}
+    found = reranking.best_in_buckets(pa.table(visits), pa.table(members), 2, 2)
+    assert found.to_pydict() == {"query_id": [1, 1], "vec_id": [2, 3], "score": [0.6, 0.0]}
+
+
 def test_results_do_not_depend_on_how_rows_are_dealt(spark):
     points = np.random.default_rng(5).normal(size=(300, 8)).tolist()
     vectors = table(spark, LAYOUT, enumerate(points * 3))
@@ -45,14 +110,15 @@ def test_results_do_not_depend_on_how_rows_are_dealt(spark):
         queries = vectors.where("vec_id % 30 = 0")
         return in_any_order(nearest_neighbours(queries, vectors, SearchSettings(**sizes)).collect())
 
-    assert found(shard_values=80, stripe_values=700, block_values=120) == found()
+    assert found(cell_values=80, block_values=120) == found()
 
 
 def test_probes_start_at_home_and_pass_over_most_rows():
     units = unit_rows(np.random.default_rng(0).normal(size=(3000, 16)))
     family = HashFamily(dimensions=16, tables=4, projections=10, width=1.5, probes=60)
     assert set(family.probe_sequence(units[0])[:4]) == set(family.buckets(units)[:, 0])
-    candidates = HashTables(family, units).candidates(units[0])
+    probed = np.isin(family.buckets(units), family.probe_sequence(units[0]))
+    candidates = np.flatnonzero(probed.any(axis=0))
     assert 0 in candidates and len(candidates) < 300
     assert len({tuple(row) for row in perturbation_sets(3, 1000)}) == 3**3
 
@@ -60,7 +126,7 @@ def test_probes_start_at_home_and_pass_over_most_rows():
 def test_ties_in_a_crowd_of_equal_vectors_go_to_the_smallest_ids(spark):
     vectors = table(spark, LAYOUT, [(n, [0.3, -0.7, 0.11]) for n in range(600)])
     found = nearest_neighbours(
-        vectors.where("vec_id = 2"), vectors, SearchSettings(shard_values=500)
+        vectors.where("vec_id = 2"), vectors, SearchSettings(cell_values=500)
     )
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [0, 1, 3, 4, 5]
 

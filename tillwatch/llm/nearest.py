@@ -1,12 +1,12 @@
 """Approximate nearest neighbours by cosine, through multiprobe p-stable hashing.
 
 On unit vectors the largest cosine is the smallest Euclidean distance, so those are what is hashed.
-Rows are dealt into stripes by id, never by bucket, so that a crowd of equal vectors cannot overload
-a task. A task gets one stripe and one block of queries. It indexes the stripe a shard at a time,
-merges the candidates of all tables, ranks them by their exact cosine, and passes on only the best.
+The search is a join on the bucket. A row goes to its bucket in each table. A query works out its
+probes once, and goes to those of them that hold any row. Small buckets share a *cell*, to which a
+query travels only once, and a crowded bucket is split over several. Each task ranks its candidates
+by their exact cosine and passes on only the best, which are then merged across tables.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import ceil
 
@@ -15,13 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.probing import PERTURBATIONS_PER_TABLE, HashFamily, HashTables
-from tillwatch.session import checkpoint
+from tillwatch.llm.probing import PERTURBATIONS_PER_TABLE, HashFamily
+from tillwatch.llm.reranking import Vectors, best_in_buckets
+from tillwatch.llm.texts import list_array
+from tillwatch.operators.lookup import Lookup
+from tillwatch.session import checkpoint, measured
 
 # Slots are this many times as wide as the distance within which most true neighbours lie.
 WIDTH_FACTOR = 2.5
 MIN_WIDTH = 0.05
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# A bucket is split where it would fill more than this share of a cell, so that cells come out even.
+MAX_CELL_SHARE = 1 / 4
 
 
 @dataclass(frozen=True)
@@ -29,153 +33,136 @@ class SearchSettings:
     """How many ``neighbours`` to find, and with how much effort.
 
     The true neighbours of ``trial_queries`` hashed rows are found among all rows by brute force.
-    The index then takes the fewest probes that find ``target_recall`` of them. A task receives up
-    to about ``stripe_values`` components of rows and ``block_values`` of queries, and unpacks
-    ``shard_values`` of each at a time. These three change only the cost: each side is copied once
-    for every part of the other, so equal sizes shuffle the least.
+    The index then takes the fewest probes that find ``target_recall`` of them. Each of the
+    ``tables`` shuffles the rows once. A task receives about ``cell_values`` components of rows and
+    up to ``block_values`` of queries; these two change only the cost.
     """
 
     neighbours: int = 5
-    tables: int = 32
+    tables: int = 4
     target_recall: float = 0.98
     trial_queries: int = 256
-    shard_values: int = 2**20
-    stripe_values: int = 2**23
-    block_values: int = 2**23
-
-
-class _Vectors:
-    """Rows of ``vec_id`` and ``embedding`` as a matrix of doubles, in the order of their ids."""
-
-    def __init__(self, table: pa.Table, dimensions: int):
-        table = table.sort_by("vec_id")
-        lists = table["embedding"].combine_chunks()
-        values = np.zeros((len(table), dimensions))
-        present = np.arange(dimensions) < lists.value_lengths().to_numpy()[:, None]
-        values[present] = lists.flatten().to_numpy()
-        self.ids = table["vec_id"].to_numpy()
-        # A power of two changes no cosine, and keeps squares from overflowing or vanishing.
-        self.values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-        self.norms = np.sqrt(np.einsum("ij,ij->i", self.values, self.values))
-        self.units = self.values / self.norms[:, None]
+    cell_values: int = 2**20
+    block_values: int = 2**21
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """The least vector of each id, among those that have a direction."""
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     nonzero = F.exists("embedding", lambda value: value != 0)
-    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    return rows.where(F.col("vec_id").isNotNull() & finite & nonzero)
-
-
-def _extent(vectors: DataFrame) -> tuple[int, int]:
-    count, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    return count, dimensions or 1
-
-
-def _best_in_shard(queries: _Vectors, shard: _Vectors, tables: HashTables | None, count: int):
-    found = {name: [] for name in _FOUND.names}
-    each_query = zip(queries.ids, queries.values, queries.norms, queries.units)
-    for query_id, values, norm, unit in each_query:
-        rows = tables.candidates(unit) if tables else np.arange(len(shard.ids))
-        rows = rows[shard.ids[rows] != query_id]
-        scores = np.einsum("ij,j->i", shard.values[rows], values) / (shard.norms[rows] * norm)
-        close = np.arange(len(rows))
-        if len(rows) > count:
-            close = np.flatnonzero(scores >= np.partition(scores, -count)[-count])
-        best = close[np.argsort(-scores[close], kind="stable")[:count]]
-        found["query_id"].extend([query_id] * len(best))
-        found["vec_id"].extend(shard.ids[rows[best]])
-        found["score"].extend(scores[best])
-    return pa.table(found, _FOUND)
-
-
-def _best_of_each_query(found: pa.Table, count: int) -> pa.Table:
-    order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
-    found = found.sort_by(order)
-    ids = found["query_id"].to_numpy()
-    return found.filter(np.arange(len(ids)) - np.searchsorted(ids, ids) < count)
-
-
-def _best_in_stripe(
-    block: pa.Table,
-    stripe: pa.Table,
-    dimensions: int,
-    family: HashFamily | None,
-    settings: SearchSettings,
-) -> pa.Table:
-    def unpacked(rows: pa.Table) -> Iterator[_Vectors]:
-        step = ceil(settings.shard_values / dimensions)
-        return (_Vectors(rows.slice(at, step), dimensions) for at in range(0, len(rows), step))
-
-    best, count = _FOUND.empty_table(), settings.neighbours
-    for shard in unpacked(stripe):
-        tables = family and HashTables(family, shard.units)
-        found = (_best_in_shard(queries, shard, tables, count) for queries in unpacked(block))
-        best = _best_of_each_query(pa.concat_tables([best, *found]), count)
-    return best
+    return (
+        vectors.select(F.col("vec_id").cast("long"), "embedding")
+        .where(F.col("vec_id").isNotNull() & finite & nonzero)
+        .groupBy("vec_id")
+        .agg(F.min("embedding").alias("embedding"))
+    )
+
+
+def _first_copies(rows: DataFrame, most: int) -> DataFrame:
+    """So many of each crowd of equal vectors. Spark applies that limit before it shuffles."""
+    copies = Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id")
+    numbered = rows.withColumn("copy_no", F.row_number().over(copies))
+    return numbered.where(F.col("copy_no") <= most).drop("copy_no")
+
+
+def _stored(rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """The checkpoint of some rows, their number and their dimensions."""
+    rows, found = measured(rows, count=F.count("*"), dimensions=F.max(F.size("embedding")))
+    return rows, found["count"], found["dimensions"] or 1
+
+
+def _homes_and_probes(family: HashFamily | None) -> tuple[Column, Column]:
+    """The buckets that a row lies in, and those that a query visits. No family has one for all."""
+    if family is None:
+        return F.expr("array(0L)"), F.expr("array(0L)")
+
+    @F.arrow_udf("array<long>")
+    def homes(embeddings: pa.Array) -> pa.Array:
+        keys = family.buckets(Vectors(embeddings, family.dimensions).units).T
+        return list_array([family.tables] * len(keys), keys.astype(np.int64).ravel())
+
+    @F.arrow_udf("array<long>")
+    def probes(embeddings: pa.Array) -> pa.Array:
+        sequences = map(family.probe_sequence, Vectors(embeddings, family.dimensions).units)
+        return pa.array([keys.astype(np.int64) for keys in sequences], pa.list_(pa.int64()))
+
+    return F.array_distinct(homes("embedding")), F.array_distinct(probes("embedding"))
+
+
+def _each_of(parts: str) -> Column:
+    return F.explode(F.expr(f"sequence(0L, {parts} - 1)"))
+
+
+def _one_of(parts: str) -> Column:
+    return F.expr(f"pmod(xxhash64(vec_id), coalesce({parts}, 1))")
 
 
 class _Corpus:
-    """The usable rows, measured so that they can be dealt into stripes of a bounded size."""
+    """The rows that can be found at all: of equal vectors, only those with the smallest ids."""
 
     def __init__(self, vectors: DataFrame, dimensions: int, settings: SearchSettings):
-        self.rows, self.settings = _usable(vectors), settings
-        self.count, own_dimensions = _extent(self.rows)
-        self.dimensions = max(dimensions, own_dimensions)
-
-    def _stripes(self, blocks: int) -> int:
-        """As few as fit in memory, but enough to give each partition a task of whole shards."""
-        values = self.count * self.dimensions
-        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        busy = min(partitions / blocks, values / self.settings.shard_values)
-        return ceil(max(values / self.settings.stripe_values, busy, 1))
-
-    def search(self, queries: DataFrame, query_count: int, family: HashFamily | None) -> DataFrame:
-        """The best rows for each query among its candidates, or among all without a family."""
-        dimensions, settings = self.dimensions, self.settings
-        blocks = ceil(query_count * dimensions / settings.block_values) or 1
-        stripes = self._stripes(blocks)
-
-        def dealt(rows: DataFrame, by: Column, own: str, parts: int, other: str, copies: int):
-            return (
-                rows.withColumn(own, F.pmod(by, F.lit(parts)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-                .groupBy("stripe", "block")
-            )
-
-        def searched(block: pa.Table, stripe: pa.Table) -> pa.Table:
-            return _best_in_stripe(block, stripe, dimensions, family, settings)
-
-        # Rows may repeat an id. Their partition separates them, and is the same in a retried task.
-        row_hash = F.hash("vec_id", F.spark_partition_id())
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            dealt(queries, F.hash("vec_id"), "block", blocks, "stripe", stripes)
-            .cogroup(dealt(self.rows, row_hash, "stripe", stripes, "block", blocks))
-            .applyInArrow(searched, "query_id long, vec_id long, score double")
-            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= settings.neighbours)
+        findable = _first_copies(_usable(vectors), settings.neighbours + 1)
+        self.rows, self.count, own_dimensions = _stored(findable)
+        self.dimensions, self.settings = max(dimensions, own_dimensions), settings
+
+    def _in_cells(self, queries: DataFrame, family: HashFamily | None) -> list[DataFrame]:
+        """Each query's ``buckets`` per ``cell`` that it visits, and the members of all cells."""
+        homes, probes = _homes_and_probes(family)
+        cell_rows = ceil(self.settings.cell_values / self.dimensions)
+        cells = self.count * (family.tables if family else 1) // cell_rows + 1
+        cell = F.pmod(F.hash("bucket") + F.col("part"), F.lit(cells)).alias("cell")
+
+        postings = self.rows.withColumn("bucket", F.explode(homes))
+        parts = F.ceil(F.count("*") / ceil(MAX_CELL_SHARE * cell_rows)).alias("parts")
+        occupied = Lookup(postings.groupBy("bucket").agg(parts), ["bucket"])
+        crowded = Lookup(occupied.table.where("parts > 1"), ["bucket"])
+        members = crowded.attach(postings).withColumn("part", _one_of("parts"))
+        visits = (
+            occupied.attach(queries.select("vec_id", F.explode(probes).alias("bucket")), "inner")
+            .withColumn("part", _each_of("parts"))
+            .groupBy("vec_id", cell)
+            .agg(F.collect_set("bucket").alias("buckets"))
+        )
+        return [checkpoint(visits), members.select(cell, "bucket", "vec_id", "embedding")]
+
+    def search(self, queries: DataFrame, family: HashFamily | None) -> DataFrame:
+        """The best rows for each query in the buckets that it probes, or of all without a family."""
+        dimensions, count = self.dimensions, self.settings.neighbours
+        visits, members = self._in_cells(queries, family)
+        blocks = F.ceil(F.count("*") * dimensions / self.settings.block_values).alias("blocks")
+        loads = Lookup(visits.groupBy("cell").agg(blocks), ["cell"])
+        visits = loads.attach(visits.join(queries, "vec_id")).withColumn("block", _one_of("blocks"))
+        members = loads.attach(members, "inner").withColumn("block", _each_of("blocks"))
+        # Both sides stem from ``loads``; fresh column names keep them apart.
+        sides = [side.toDF(*side.columns).groupBy("cell", "block") for side in (visits, members)]
+        found = sides[0].cogroup(sides[1]).applyInArrow(
+            lambda visitors, rows: best_in_buckets(visitors, rows, dimensions, count),
+            "query_id long, vec_id long, score double",
         )
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        # A row that several tables find ties with itself.
+        rank = F.dense_rank().over(nearest_first)
+        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+        return ranked.where(F.col("rank") <= count).distinct()
 
     def tuned_family(self) -> HashFamily:
         """The finest tables, with the fewest probes, that reach the target on the trial queries."""
         settings = self.settings
-        drawn = self.rows.orderBy(F.xxhash64("vec_id")).limit(settings.trial_queries)
-        trials = checkpoint(_one_per_id(drawn))
-        truth = checkpoint(self.search(trials, settings.trial_queries, None))
+        trials = checkpoint(self.rows.orderBy(F.xxhash64("vec_id")).limit(settings.trial_queries))
+        truth = checkpoint(self.search(trials, None))
         pairs = truth.toArrow()
         most = settings.tables * PERTURBATIONS_PER_TABLE
         if not len(pairs):
             return HashFamily(self.dimensions, settings.tables, 1, 2.0, most)
         involved = truth.select(F.explode(F.array("query_id", "vec_id")).alias("vec_id"))
-        known = _one_per_id(self.rows.join(F.broadcast(involved), "vec_id", "left_semi"))
-        known = _Vectors(known.toArrow(), self.dimensions)
-        asking, wanted = (np.searchsorted(known.ids, pairs[id]) for id in ("query_id", "vec_id"))
+        known = self.rows.join(F.broadcast(involved), "vec_id", "semi").toArrow().sort_by("vec_id")
+        units = Vectors(known["embedding"].combine_chunks(), self.dimensions).units
+        asking, wanted = np.searchsorted(known["vec_id"], [pairs["query_id"], pairs["vec_id"]])
         distances = np.sqrt(np.maximum(2 - 2 * pairs["score"].to_numpy(), 0))
         width = max(WIDTH_FACTOR * np.quantile(distances, settings.target_recall), MIN_WIDTH)
         for projections in range(self.count.bit_length(), 0, -1):
             family = HashFamily(self.dimensions, settings.tables, projections, float(width), most)
-            needed = _probes_needed(family, known.units, asking, wanted)
+            needed = _probes_needed(family, units, asking, wanted)
             probes = np.quantile(needed, settings.target_recall, method="higher")
             if probes <= most:
                 break
@@ -194,14 +181,10 @@ def _probes_needed(family: HashFamily, units: np.ndarray, asking: np.ndarray, wa
     return needed
 
 
-def _one_per_id(vectors: DataFrame) -> DataFrame:
-    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-
-
 def nearest_neighbours(
     queries: DataFrame, vectors: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """For each query, the nearest ``vectors`` found other than those with its own id.
+    """For each query, the nearest ``vectors`` found other than that with its own id.
 
     Both tables have a whole-number ``vec_id`` and an ``embedding``; other columns are ignored.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine of the original
@@ -209,18 +192,18 @@ def nearest_neighbours(
     buckets hold too few rows is answered by brute force, so ranks lack only where rows do.
 
     A row takes no part if its id is null, or its vector is null, empty, zero or has a null or
-    non-finite component. Shorter vectors are padded with zeros. A repeated query id is answered
-    once, for its least vector, whereas repeated rows of ``vectors`` each take a rank.
+    non-finite component. Shorter vectors are padded with zeros. Rows of either table that share an
+    id count once, with their least vector. An empty table gives no rows.
     """
-    queries = checkpoint(_one_per_id(_usable(queries)))
-    query_count, dimensions = _extent(queries)
+    queries, query_count, dimensions = _stored(_usable(queries))
     corpus = _Corpus(vectors, dimensions, settings)
-    found = checkpoint(corpus.search(queries, query_count, corpus.tuned_family()))
-    answered = found.where(F.col("rank") == settings.neighbours).select("query_id")
-    if not (missing := query_count - answered.count()):
+    is_last = F.col("rank") == settings.neighbours
+    found, full = measured(corpus.search(queries, corpus.tuned_family()), lists=F.count_if(is_last))
+    if full["lists"] == query_count:
         return found
+    answered = found.where(is_last).select("query_id")
     short = queries.join(answered.toDF("vec_id"), "vec_id", "left_anti")
-    return found.join(answered, "query_id", "left_semi").union(corpus.search(short, missing, None))
+    return found.join(answered, "query_id", "left_semi").union(corpus.search(short, None))
 
 
 def measure_recall(
@@ -230,9 +213,8 @@ def measure_recall(
     settings: SearchSettings = SearchSettings(),
 ) -> float | None:
     """The share of the queries' brute-force neighbours that is in ``found``; None without any."""
-    queries = _one_per_id(_usable(queries))
-    query_count, dimensions = _extent(queries)
-    truth = _Corpus(vectors, dimensions, settings).search(queries, query_count, None)
+    queries, _, dimensions = _stored(_usable(queries))
+    truth = _Corpus(vectors, dimensions, settings).search(queries, None)
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
     compared = truth.join(hits, ["query_id", "vec_id"], "left")
     return compared.agg(F.try_divide(F.count("hit"), F.count("*"))).first()[0]

@@ -6,8 +6,6 @@ from functools import cached_property
 
 import numpy as np
 
-from tillwatch.llm.texts import ranges, run_starts
-
 PERTURBATIONS_PER_TABLE = 256
 
 
@@ -78,25 +76,3 @@ class HashFamily:
         keys = (home + np.take_along_axis(steps, nearest, 1) @ self._perturbations).ravel()
         best = np.argpartition(scores, min(self.probes, len(scores)) - 1)[: self.probes]
         return keys[best[np.argsort(scores[best])]]
-
-
-class HashTables:
-    """The buckets of one shard of unit vectors."""
-
-    def __init__(self, family: HashFamily, units: np.ndarray):
-        self.family, self.size = family, len(units)
-        keys = family.buckets(units).ravel()
-        order = np.argsort(keys)
-        firsts = np.flatnonzero(run_starts(keys[order]))
-        self._keys = np.append(keys[order[firsts]], np.inf)
-        self._edges = np.append(firsts, len(keys))
-        self._rows = order % self.size
-
-    def candidates(self, unit: np.ndarray) -> np.ndarray:
-        """The rows in any probed bucket of any table, in ascending order."""
-        wanted = np.sort(self.family.probe_sequence(unit))
-        at = np.searchsorted(self._keys, wanted)
-        at = at[self._keys[at] == wanted]
-        seen = np.zeros(self.size, dtype=bool)
-        seen[self._rows[ranges(self._edges[at], self._edges[at + 1] - self._edges[at])]] = True
-        return np.flatnonzero(seen)
