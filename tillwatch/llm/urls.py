@@ -1,12 +1,17 @@
 """Filtering URLs by site rules and by association rules mined from labels, without Python tasks.
 
-FP-growth finds the short token combinations that are frequent among unwanted URLs, and these grow a
-token at a time. Those with enough support and confidence become rules, which an inverted index
-matches against any number of URLs.
+Each unwanted URL is a basket of tokens, and FP-growth lists the frequent combinations of any
+length. Those with enough confidence become rules, which an inverted index matches against any
+number of URLs.
+
+FP-growth lists every subset of what is frequent, so it would never get past many long URLs that are
+alike. Those are first *projected*: the URLs that hold a token, the *stem*, are cut down to their
+more common tokens and mined under that stem. A stem that is a rule already is not pursued.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
@@ -17,7 +22,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.evaluation import once
 from tillwatch.operators.lookup import Lookup
-from tillwatch.session import checkpoint
+from tillwatch.session import checkpoint, measured
+
+# A prefix tree is as deep as its longest basket, and Spark walks it by recursion.
+MAX_TREE_DEPTH = 64
 
 
 class SiteRule(NamedTuple):
@@ -34,16 +42,14 @@ class MiningSettings:
 
     A rule has any number of tokens. It must match ``min_support`` of the unwanted URLs, and at
     least ``min_count`` of them, and ``min_confidence`` of the labelled URLs that it matches must be
-    unwanted. FP-growth supplies the combinations of up to ``seed_tokens``, from which longer ones
-    grow. It lists every subset of what is frequent, so a long URL reaches it as overlapping baskets
-    of up to ``basket_tokens`` tokens. These two numbers change only the cost.
+    unwanted. URLs are projected where a frequent combination could have over ``basket_tokens``
+    tokens, which changes only the cost.
     """
 
     min_support: float = 0.002
     min_count: int = 10
     min_confidence: float = 0.8
-    seed_tokens: int = 3
-    basket_tokens: int = 10
+    basket_tokens: int = 14
 
 
 def url_host(url: Column) -> Column:
@@ -109,64 +115,55 @@ def _frequent_tokens(examples: DataFrame, least: int, min_confidence: float) ->
     return checkpoint(supported.join(first, same).select("twin", "token", "kin", "seen", "alone"))
 
 
-def _covering_baskets(urls: DataFrame, settings: MiningSettings) -> DataFrame:
-    """Baskets of ``items``, such that any ``seed_tokens`` of a URL's ``tokens`` meet in one.
+def _pattern_of(tokens: Column) -> Column:
+    return F.array_join(F.sort_array(tokens), " ").alias("pattern")
 
-    The tokens are cut into runs, and each choice of that many runs is a basket.
-    """
-    run_length = max(settings.basket_tokens // settings.seed_tokens, 1)
-    runs = F.greatest(F.ceil(F.size("tokens") / run_length), F.lit(settings.seed_tokens))
-    baskets = urls.withColumns({"run": F.lit(-1), "items": F.array().cast("array<string>")})
-    for to_choose in range(settings.seed_tokens, 0, -1):
-        later_runs = F.sequence(F.col("run") + 1, runs.cast("int") - to_choose)
-        chosen = F.slice("tokens", F.col("run") * run_length + 1, run_length)
-        baskets = baskets.withColumn("run", F.explode(later_runs))
-        baskets = baskets.withColumn("items", F.concat("items", chosen))
-    return baskets.select("items")
-
-
-def _seed_patterns(baskets: DataFrame, frequent: Lookup, least: int, longest: int) -> DataFrame:
-    """Each short ``pattern`` that may be frequent, its ``rarest`` token and that one's ``seen``."""
-    miner = FPGrowth(minSupport=(least - 0.5) / max(baskets.count(), least))
-    itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= longest)
-    members = itemsets.select(
-        F.array_join(F.sort_array("items"), " ").alias("pattern"), F.explode("items").alias("token")
-    )
-    rarest = F.min(F.struct("seen", F.col("token").alias("rarest"))).alias("key")
-    patterns = frequent.attach(members, "inner").groupBy("pattern").agg(rarest)
-    return patterns.select("pattern", "key.*")
+
+def _with_long_stems(projections: DataFrame, least: int, basket_tokens: int) -> DataFrame:
+    """Add whether the baskets of a ``stem`` are ``too_long`` to list all their frequent subsets."""
+    size = F.size("tokens")
+    too_long = (F.count_if(size > basket_tokens) >= least) | (F.max(size) > MAX_TREE_DEPTH)
+    stems = projections.groupBy("stem").agg(too_long.alias("too_long"))
+    return Lookup(stems, ["stem"]).attach(projections)
 
 
-def _longer_patterns(urls: DataFrame, growing: DataFrame, least: int) -> DataFrame:
-    """The patterns in ``least`` of the ``urls`` that, less any one token, are among ``growing``.
+def _frequent_patterns(projections: DataFrame, frequent: Lookup, least: int) -> DataFrame:
+    """Each ``pattern`` that FP-growth finds under any stem, with its ``rarest`` token.
 
-    ``wanted_before`` is the fewest wanted URLs that one of those shorter patterns matches.
+    An item is a token together with its stem, so one run mines all projections apart. Those that
+    are too long yield only their frequent tokens, the stems of the next projections.
     """
-    members = F.split("pattern", " ")
-    later = F.filter("tokens", lambda token: token > F.substring_index("pattern", " ", -1))
-    supported = (
-        _matches(urls, growing.select("pattern", "rarest"))
-        .select("pattern", F.explode(later).alias("token"))
-        .groupBy(F.concat_ws(" ", "pattern", "token").alias("pattern"))
-        .count()
-        .where(F.col("count") >= least)
+    items = F.transform("tokens", lambda token: F.trim(F.concat_ws(" ", "stem", token)))
+    singly = F.transform(items, lambda item: F.array(item))
+    each = F.explode(F.when(F.col("too_long"), singly).otherwise(F.array(items)))
+    baskets, found = measured(projections.select(each.alias("items")), size=F.count("*"))
+    miner = FPGrowth(
+        minSupport=(least - 0.5) / max(found["size"], least),
+        numPartitions=baskets.sparkSession.sparkContext.defaultParallelism,
     )
-    shorter = F.transform(members, lambda token: F.array_join(F.array_remove(members, token), " "))
-    known = Lookup(growing.withColumnRenamed("pattern", "shorter"), ["shorter"])
+    tokens = F.array_distinct(F.split(F.array_join("items", " "), " "))
+    itemsets = miner.fit(baskets).freqItemsets
+    members = itemsets.select(_pattern_of(tokens), tokens.alias("tokens"))
+    members = frequent.attach(members.select("pattern", F.explode("tokens").alias("token")))
+    return members.groupBy("pattern").agg(F.min(F.struct("seen", "token")).token.alias("rarest"))
+
+
+def _projected(projections: DataFrame, stems: DataFrame) -> DataFrame:
+    """Move each token that makes one of the ``stems`` into the stem, and keep those after it."""
+    longer = F.split(F.trim(F.concat_ws(" ", "stem", "token")), " ")
+    steps = projections.select("*", F.posexplode("tokens").alias("at", "token"))
+    steps = steps.select(_pattern_of(longer), "at", "tokens", "stem_wanted")
     return (
-        known.attach(supported.select("pattern", F.explode(shorter).alias("shorter")), "inner")
-        .groupBy("pattern")
-        .agg(
-            F.count("*").alias("subsets"),
-            F.min(F.struct("seen", "rarest")).alias("key"),
-            F.min("wanted").alias("wanted_before"),
-        )
-        .where(F.col("subsets") == F.size(members))
-        .select("pattern", "key.*", "wanted_before")
+        Lookup(stems.select("pattern", "wanted"), ["pattern"])
+        .attach(steps, "inner")
+        # A token that keeps out no wanted URL raises the confidence of no longer pattern either.
+        .where("at + 1 < size(tokens) AND wanted < stem_wanted")
+        .selectExpr("pattern", "slice(tokens, at + 2, size(tokens))", "wanted")
+        .toDF("stem", "tokens", "stem_wanted")
     )
 
 
-def _measured(examples: DataFrame, patterns: DataFrame) -> DataFrame:
+def _with_confidence(examples: DataFrame, patterns: DataFrame) -> DataFrame:
     """Add each pattern's ``support``, the ``wanted`` examples it matches, and ``confidence``."""
     support = F.count_if("unwanted")
     matches = _matches(examples, patterns).groupBy(*patterns.columns)
@@ -177,31 +174,47 @@ def _measured(examples: DataFrame, patterns: DataFrame) -> DataFrame:
     )
 
 
+def _holding_no_other(patterns: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``patterns`` that contain none of the ``rules``, except maybe themselves."""
+    as_urls = patterns.selectExpr("pattern AS longer", "split(pattern, ' ') AS tokens")
+    holders = _matches(as_urls, rules.select("pattern", "rarest")).where("longer != pattern")
+    return patterns.join(holders.selectExpr("longer AS pattern").distinct(), "pattern", "anti")
+
+
+def _shortest(rules: DataFrame) -> DataFrame:
+    """The rules that contain no other. An equi-join first drops those that add a token to one."""
+    members = F.split("pattern", " ")
+    shorter = F.transform(members, lambda token: F.array_join(F.array_remove(members, token), " "))
+    cut = rules.where(F.size(members) > 1).select("pattern", F.explode(shorter).alias("shorter"))
+    extensions = cut.join(rules.selectExpr("pattern AS shorter"), "shorter", "semi")
+    others = checkpoint(rules.join(extensions, "pattern", "anti"))
+    return checkpoint(_holding_no_other(others, others))
+
+
+def _baskets(examples: DataFrame, frequent: Lookup) -> DataFrame:
+    """The frequent ``tokens`` of each unwanted URL, rarest first. One that is a rule goes alone."""
+    unwanted = examples.where("unwanted").select("example", F.explode("tokens").alias("token"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("seen", "token"))).token.alias("tokens")
+    items = frequent.attach(unwanted, "inner")
+    return items.groupBy("example", F.expr("IF(alone, token, '')")).agg(by_rarity).select("tokens")
+
+
 def _shortest_rules(
-    examples: DataFrame, frequent: Lookup, least: int, settings: MiningSettings
+    examples: DataFrame, wanted: int, frequent: Lookup, least: int, settings: MiningSettings
 ) -> DataFrame:
     """Every combination of ``frequent`` tokens that is a rule and contains no other."""
-    unwanted = examples.where("unwanted").select("example", F.explode("tokens").alias("token"))
-    items = frequent.attach(unwanted, "inner")
-    tokens = F.sort_array(F.collect_list("token")).alias("tokens")
-    urls = checkpoint(items.where("NOT alone").groupBy("example").agg(tokens))
-    single = items.where("alone").select(F.array("token"))
-    baskets = checkpoint(_covering_baskets(urls, settings).union(single))
-    seeds = _seed_patterns(baskets, frequent, least, settings.seed_tokens)
-    seeds = checkpoint(_measured(examples, seeds).where(F.col("support") >= least))
-
-    members, confident = F.split("pattern", " "), F.col("confidence") >= settings.min_confidence
-    as_urls = seeds.select(F.col("pattern").alias("longer"), members.alias("tokens"))
-    redundant = _matches(as_urls, seeds.where(confident)).where("longer != pattern")
-    found = checkpoint(seeds.join(redundant.selectExpr("longer AS pattern"), "pattern", "anti"))
-    rules = found.where(confident)
-    growing = found.where(~confident & (F.size(members) == settings.seed_tokens))
-    while not growing.isEmpty():
-        longer = _measured(examples, _longer_patterns(urls, growing, least))
-        # A token that keeps out no wanted URL raises the confidence of no longer pattern either.
-        found = checkpoint(longer.where("wanted < wanted_before").drop("wanted_before"))
-        rules, growing = rules.unionByName(found.where(confident)), found.where(~confident)
-    return rules.select("pattern", "rarest", "support", "confidence")
+    unprojected = ["'' AS stem", "tokens", f"{wanted}L AS stem_wanted"]
+    projections = checkpoint(_baskets(examples, frequent).selectExpr(*unprojected))
+    confident, rules = F.col("confidence") >= settings.min_confidence, None
+    for stem_tokens in count(1):
+        projections = _with_long_stems(projections, least, settings.basket_tokens)
+        patterns = _frequent_patterns(projections, frequent, least)
+        found = checkpoint(_with_confidence(examples, patterns))
+        rules = _shortest((found if rules is None else found.unionByName(rules)).where(confident))
+        if (unfinished := projections.where("too_long")).isEmpty():
+            return rules.select("pattern", "rarest", "support", "confidence")
+        stems = found.where(~confident & (F.size(F.split("pattern", " ")) == stem_tokens))
+        projections = checkpoint(_projected(unfinished, _holding_no_other(stems, rules)))
 
 
 def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame:
@@ -214,18 +227,20 @@ def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSetting
     ``token`` that stands for it. In that form every rule is found, whatever its length.
 
     Rows with a null label are ignored, and repeated rows count each time. Without unwanted rows
-    there are no rules.
+    there are no rules. URLs of any length take part whole. The work follows the number of frequent
+    combinations that are not yet rules, which doubles with each token that many URLs of both labels
+    share; where that is too much, raise the support.
     """
     examples = checkpoint(
         labelled.where(F.col("unwanted").isNotNull()).select(
             url_tokens(F.col("url")).alias("tokens"), "unwanted"
         )
     ).withColumn("example", F.monotonically_increasing_id())
-    unwanted = examples.where("unwanted").count()
+    unwanted, wanted = examples.selectExpr("count_if(unwanted)", "count_if(NOT unwanted)").first()
     least = max(settings.min_count, ceil(settings.min_support * unwanted), 1)
     frequent = _frequent_tokens(examples, least, settings.min_confidence)
     standing = Lookup(frequent.where("twin = token").select("token", "seen", "alone"), ["token"])
-    rules = _shortest_rules(examples, standing, least, settings)
+    rules = _shortest_rules(examples, wanted, standing, least, settings)
     members = rules.select("pattern", F.explode(F.split("pattern", " ")).alias("token"))
     pairs = Lookup(frequent.where("kin > 1").select("twin", "token"), ["token"])
     twins = F.sort_array(F.collect_list(F.when(~F.isnull("twin"), F.struct("twin", "token"))))
