@@ -1,6 +1,6 @@
 """The forest, the support vector machine and the autoencoder against independent fits."""
 
-from types import SimpleNamespace
+from types import MethodType, SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -137,8 +137,9 @@ def test_many_rows_are_bounded_by_the_same_method_with_the_landmarks_asked_for(
 def test_the_autoencoder_trains_while_the_held_out_error_falls_at_all(errors, kept):
     averages = (np.array([error, number]) for number, error in enumerate(errors, 1))
     shards = SimpleNamespace(
-        width=8, centre=np.zeros(8), covariance=np.eye(8), mean=lambda _: next(averages)
+        width=8, centre=np.zeros(8), covariance=np.eye(8), means=lambda _: [next(averages)]
     )
+    shards.train = MethodType(Shards.train, shards)
     assert Autoencoder.fit(shards).parameters.tolist() == [kept]
 
 
