@@ -155,7 +155,8 @@ def test_models_averaged_over_shards_stay_good_and_ignore_the_order_of_their_inp
     monkeypatch.setattr(vectors, "SHARD_ROWS", 600)
     rows, twice = as_rows(spark, minutes), as_rows(spark, np.vstack([minutes, minutes]))
     outcomes = []
-    for layout in (rows, rows.repartition(5)):
+    for layout, direct_sums in ((rows, 16), (rows.repartition(5), 0)):
+        monkeypatch.setattr(vectors, "MAX_DIRECT_SUMS", direct_sums)
         shards = Shards(layout, ["id"], *minutes.shape, seed=42)
         assert shards.packed.count() == 5
         models = (OneClassSvm.fit(shards), Autoencoder.fit(shards))

@@ -1,6 +1,7 @@
 """Feature vectors between Spark and NumPy: scoring by Arrow batch and training by shard."""
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from itertools import chain
 
@@ -18,6 +19,8 @@ MIN_SHARDS = 4
 MAX_SHARDS_PER_TASK = 128
 TILE_ROWS = 96
 SUMMED_TOGETHER = 2**14
+# The sums of up to so many tasks, two megabytes each at the defaults, need no shuffle to add up.
+MAX_DIRECT_SUMS = 16
 
 # A term adds a vector up over the rows of one shard.
 type Term = Callable[[np.ndarray], np.ndarray]
@@ -82,9 +85,12 @@ def drawn(ticket: Column, chance: Column | float) -> Column:
 
 
 def sums_over(
-    rows: DataFrame, terms: Callable[[pa.RecordBatch], Iterable[Sequence[np.ndarray]]]
+    rows: DataFrame, tasks: int, terms: Callable[[pa.RecordBatch], Iterable[Sequence[np.ndarray]]]
 ) -> list[np.ndarray]:
-    """Add up the tuples of vectors that Arrow batches give. Only the totals leave the cluster."""
+    """Add up the tuples of vectors that Arrow batches give, in so many ``tasks``.
+
+    What leaves the cluster is at most ``MAX_DIRECT_SUMS`` times the size of the totals.
+    """
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: Sequence[np.ndarray] = ()
@@ -95,14 +101,14 @@ def sums_over(
             numbers = np.arange(len(parts))
             yield pa.record_batch({"term": [term] * len(parts), "part": numbers, "values": parts})
 
-    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("values")))).alias("values")
-    partial = rows.mapInArrow(partial_sums, "term long, part long, values array<double>")
-    totals = partial.groupBy("term", "part").agg(summed).toArrow().sort_by("part")
-    owners = totals["term"].to_numpy()
-    return [
-        totals["values"].filter(owners == term).combine_chunks().flatten().to_numpy()
-        for term in np.unique(owners)
-    ]
+    sums = rows.mapInArrow(partial_sums, "term long, part long, values array<double>")
+    if tasks > MAX_DIRECT_SUMS:
+        summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("values"))))
+        sums = sums.groupBy("term", "part").agg(summed.alias("values"))
+    totals: dict[int, list[np.ndarray]] = defaultdict(list)
+    for (term, _), summands in sums.toArrow().to_pandas().groupby(["term", "part"])["values"]:
+        totals[term].append(sum(summands))
+    return list(map(np.concatenate, totals.values()))
 
 
 class Shards:
@@ -120,14 +126,14 @@ class Shards:
 
         count = max(math.ceil(size / SHARD_ROWS), MIN_SHARDS)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(count, cores), math.ceil(count / MAX_SHARDS_PER_TASK))
+        self.tasks = max(min(count, cores), math.ceil(count / MAX_SHARDS_PER_TASK))
         self.size = size
         self.width = width
         self.packed = checkpoint(
             rows.select(lottery(keys, seed).alias("ticket"), "features")
             .withColumn("shard", F.pmod("ticket", F.lit(count)).cast("int"))
             # Every training step waits for the fullest task, so shards are dealt in turn.
-            .repartitionById(tasks, "shard")
+            .repartitionById(self.tasks, "shard")
             .groupBy("shard")
             .applyInArrow(pack, "matrix binary")
         )
@@ -142,7 +148,7 @@ class Shards:
         def totals(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
             return ([term(shard) for term in terms] for shard in _unpack(batch, width))
 
-        means = (total / self.size for total in sums_over(self.packed, totals))
+        means = (total / self.size for total in sums_over(self.packed, self.tasks, totals))
         return [mean.astype(np.float32).astype(float) for mean in means]
 
     def train(self, *fittings: Fitting) -> list:
