@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.sorted_lists import HIGHEST, LOWEST, ScoreWindow, SortedLists
@@ -20,6 +20,8 @@ from tillwatch.session import checkpoint
 
 # Fewer rows than this are not worth a task of their own.
 MIN_SHARD_ROWS = 2048
+# Beyond this, a task works through several tiles.
+MAX_TASKS = 2**20
 
 
 @dataclass(frozen=True)
@@ -99,14 +101,18 @@ class _Tiling(NamedTuple):
     blocks: int
     scale: int
 
-    def _dealt(self, rows: DataFrame, own: str, other: str) -> DataFrame:
+    def _dealt(self, rows: DataFrame, own: str, other: str) -> GroupedData:
         parts = {"shard": self.shards, "block": self.blocks}
+        tasks = min(self.shards * self.blocks, MAX_TASKS)
         return (
             rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts[own])).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))))
             .withColumn("tile", F.col("block").cast("long") * self.shards + F.col("shard"))
+            .withColumn("task", (F.col("tile") % tasks).cast("int"))
             .drop(own, other)
-            .repartition(min(self.shards * self.blocks, 2**20), "tile")
+            # Tiles are dealt in turn, since hashing would leave some tasks idle and double others.
+            .repartitionById(tasks, "task")
+            .groupBy("task", "tile")
         )
 
     def best(self, searches: DataFrame, alike: bool, k: int) -> DataFrame:
@@ -114,8 +120,7 @@ class _Tiling(NamedTuple):
         scale, id_type = self.scale, self.rows.schema["vec_id"].dataType.simpleString()
         hits = (
             self._dealt(searches, "block", "shard")
-            .groupBy("tile")
-            .cogroup(self._dealt(self.rows, "shard", "block").groupBy("tile"))
+            .cogroup(self._dealt(self.rows, "shard", "block"))
             .applyInArrow(
                 lambda anchors, rows: _search_tile(anchors, rows, alike, k, scale),
                 f"anchor_id {id_type}, window long, found_id {id_type}, score long",
