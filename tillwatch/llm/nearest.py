@@ -126,7 +126,7 @@ class _Corpus:
         return [checkpoint(visits), members.select(cell, "bucket", "vec_id", "embedding")]
 
     def search(self, queries: DataFrame, family: HashFamily | None) -> DataFrame:
-        """The best rows for each query in the buckets that it probes, or of all without a family."""
+        """Each query's best rows in the buckets that it probes, or of all without a family."""
         dimensions, count = self.dimensions, self.settings.neighbours
         visits, members = self._in_cells(queries, family)
         blocks = F.ceil(F.count("*") * dimensions / self.settings.block_values).alias("blocks")
