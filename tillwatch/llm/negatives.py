@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.sorted_lists import HIGHEST, LOWEST, ScoreWindow, SortedLists
+from tillwatch.llm.sorted_lists import HIGHEST, LOWEST, Hits, Searches, SortedLists
 from tillwatch.session import checkpoint
 
 # Fewer rows than this are not worth a task of their own.
@@ -63,32 +63,42 @@ def _quantised(tables: list[pa.Table], scale: int) -> Iterator[np.ndarray]:
             yield np.array(exact, object).reshape(values.shape)
 
 
+def _window_ends(windows: pa.ListArray) -> Iterator[np.ndarray]:
+    """The matrices of low and of high ends, filled up to one width with windows that are empty."""
+    lengths = windows.value_lengths().to_numpy()
+    given = np.arange(lengths.max()) < lengths[:, None]
+    for end, filler in (("low", HIGHEST), ("high", LOWEST)):
+        ends = np.full(given.shape, filler)
+        ends[given] = windows.flatten().field(end).to_numpy()
+        yield ends
+
+
+def _hits_in_tile(asked: pa.Table, rows: pa.Table, alike: bool, k: int, scale: int) -> Hits:
+    anchors, vectors = _quantised([asked, rows], scale)
+    key = "vec_id" if alike else "label"
+    ends = _window_ends(asked["windows"].combine_chunks())
+    searches, keys = Searches(anchors, asked[key].to_numpy(), *ends), rows[key].to_numpy()
+    if not alike:
+        return SortedLists(vectors, keys).search(searches, k)
+    labels, anchor_labels, found = rows["label"].to_numpy(), asked["label"].to_numpy(), []
+    for label in np.intersect1d(labels, anchor_labels):
+        members, askers = np.flatnonzero(labels == label), np.flatnonzero(anchor_labels == label)
+        hits = SortedLists(vectors[members], keys[members]).search(searches.take(askers), k)
+        found.append(hits._replace(anchors=askers[hits.anchors], rows=members[hits.rows]))
+    return Hits.joined(found)
+
+
 def _search_tile(searches: pa.Table, rows: pa.Table, alike: bool, k: int, scale: int) -> pa.Table:
     """The best ``k`` of ``rows`` in each window of each search, of the anchor's label or not."""
-    rows = rows.sort_by("vec_id")
-    hits: list[tuple[int, int, int, int]] = []
+    rows, hits = rows.sort_by("vec_id"), Hits.joined([])
     if len(searches) and len(rows):
-        anchors, vectors = _quantised([searches, rows], scale)
-        ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
-        anchor_ids, anchor_labels = searches["vec_id"].to_numpy(), searches["label"].to_numpy()
-        windows = searches["windows"].to_pylist()
-        members, lists = np.arange(len(rows)), None if alike else SortedLists(vectors)
-        for label in np.unique(anchor_labels):
-            of_label = labels == label
-            if alike:
-                members, lists = np.flatnonzero(of_label), SortedLists(vectors[of_label])
-            for at in np.flatnonzero(anchor_labels == label):
-                barred = ids[members] == anchor_ids[at] if alike else of_label
-                wanted = [ScoreWindow(**window) for window in windows[at]]
-                for number, found in enumerate(lists.search(anchors[at], wanted, k, barred)):
-                    hits += [(at, number, members[row], score) for row, score in zip(*found)]
-    anchor, window, row, score = np.array(hits, np.int64).reshape(-1, 4).T
+        hits = _hits_in_tile(searches, rows, alike, k, scale)
     return pa.table(
         {
-            "anchor_id": searches["vec_id"].take(anchor),
-            "window": window,
-            "found_id": rows["vec_id"].take(row),
-            "score": score,
+            "anchor_id": searches["vec_id"].take(hits.anchors),
+            "window": hits.windows,
+            "found_id": rows["vec_id"].take(hits.rows),
+            "score": hits.scores,
         }
     )
 

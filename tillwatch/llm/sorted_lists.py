@@ -1,91 +1,140 @@
 """The threshold algorithm (Fagin, Lotem and Naor, 2001) over one shard of integer vectors.
 
 Every dimension keeps the rows in a sorted list. An anchor walks each list from the end that suits
-its own sign there, and scores every row that it meets in full. No row that is still unseen can
-score above the *threshold*, the anchor's product with the values that the walks have reached.
+its own sign there, and every row that it meets is scored in full. No row that is still unseen can
+score above the *threshold*, the anchor's product with the values that its walks have reached.
+
+A party of anchors walks in step, so that a row which any of them meets is fetched only once and
+scored for all. Each anchor has its own threshold, and leaves the party as soon as that allows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
-FIRST_DEPTH = 8
+# The scores of so many anchors and rows fit a processor's cache.
+PARTY_ANCHORS, FETCHED_ROWS = 128, 1024
+
+
+class Searches(NamedTuple):
+    """A row for each anchor. The columns of ``lows`` and ``highs`` are its windows, ends included.
 
+    An anchor never finds a row that has its own key.
+    """
 
-class ScoreWindow(NamedTuple):
-    """The scores from ``low`` to ``high``, both included."""
+    anchors: np.ndarray
+    keys: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
 
-    low: int
-    high: int
+    def take(self, at: np.ndarray | slice) -> "Searches":
+        return Searches(*(column[at] for column in self))
 
 
 class Hits(NamedTuple):
-    """Rows and their scores, best first and ties to the earlier row."""
+    """Rows that lie in a window of an anchor, with their scores."""
 
+    anchors: np.ndarray
+    windows: np.ndarray
     rows: np.ndarray
     scores: np.ndarray
 
-    def merged(self, rows: np.ndarray, scores: np.ndarray, window: ScoreWindow, k: int) -> "Hits":
-        """The best ``k`` of these hits and of the further rows that lie in the window."""
-        inside = (scores >= self.bar(window, k)) & (scores <= window.high)
-        if not inside.any():
-            return self
-        rows, scores = np.append(self.rows, rows[inside]), np.append(self.scores, scores[inside])
-        best = np.lexsort((rows, ~scores))[:k]
-        return Hits(rows[best], scores[best])
-
-    def bar(self, window: ScoreWindow, k: int) -> int:
-        """The least score with which a row could still be among the best ``k``."""
-        return int(self.scores[-1]) if len(self.scores) == k else window.low
-
-
-def _products(vectors: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    products = vectors @ anchor
-    return products.clip(LOWEST, HIGHEST).astype(np.int64) if anchor.dtype == object else products
+    @classmethod
+    def joined(cls, parts: Iterable["Hits"]) -> "Hits":
+        return cls(*map(np.concatenate, zip(np.empty((4, 0), np.int64), *parts)))
+
+    def take(self, at: np.ndarray) -> "Hits":
+        return Hits(*(column[at] for column in self))
+
+
+class _Leaders:
+    """The best ``k`` hits so far in each window, and its *bar*: the least score that may join."""
+
+    def __init__(self, searches: Searches, row_keys: np.ndarray, k: int):
+        self._searches, self._row_keys, self._k = searches, row_keys, k
+        self._bars = searches.lows.copy()
+        self._open = searches.lows <= searches.highs
+        self.hits = Hits.joined([])
+
+    def unsettled(self, anchors: np.ndarray, thresholds: np.ndarray | int) -> np.ndarray:
+        """Those of the anchors that have a window whose bar is not above their threshold."""
+        self._open[anchors] &= thresholds >= self._bars[anchors]
+        return anchors[self._open[anchors].any(axis=1)]
+
+    def offer(self, anchors: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the matrix of ``scores`` of some anchors with some new rows."""
+        bars, highs = self._bars[anchors], self._searches.highs[anchors]
+        least = bars.min(axis=1, where=self._open[anchors], initial=HIGHEST, keepdims=True)
+        near = np.flatnonzero((scores >= least) & (scores <= highs.max(axis=1, keepdims=True)))
+        (at, column), scores = np.divmod(near, len(rows)), scores.take(near)[:, None]
+        allowed = self._searches.keys[anchors[at]] != self._row_keys[rows[column]]
+        pair, window = np.nonzero(allowed[:, None] & (scores >= bars[at]) & (scores <= highs[at]))
+        if len(pair):
+            self._admit(Hits(anchors[at[pair]], window, rows[column[pair]], scores[pair, 0]))
+
+    def _admit(self, new: Hits) -> None:
+        hits = Hits.joined([self.hits, new])
+        window = hits.anchors * self._bars.shape[1] + hits.windows
+        order = np.lexsort((hits.rows, ~hits.scores, window))
+        rank = np.arange(1, len(order) + 1) - np.searchsorted(window[order], window[order])
+        self.hits, last = hits.take(order[rank <= self._k]), hits.take(order[rank == self._k])
+        self._bars[last.anchors, last.windows] = last.scores
+
+
+def _products(anchors: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Each anchor's exact inner product with each vector, or the nearest that fits 64 bits."""
+    largest = [int(np.abs(side).max(initial=1)) for side in (anchors, vectors)]
+    bound = largest[0] * largest[1] * anchors.shape[1]
+    # Doubles hold every integer up to 2**53 exactly, and are multiplied much faster.
+    kind = np.float64 if bound <= 2**53 else np.int64 if bound <= HIGHEST else object
+    products = anchors.astype(kind) @ vectors.astype(kind).T
+    return (products.clip(LOWEST, HIGHEST) if kind is object else products).astype(np.int64)
 
 
 class SortedLists:
     """The rows of a matrix of 64-bit or Python integers, sorted by each of its columns."""
 
-    def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
+    def __init__(self, vectors: np.ndarray, keys: np.ndarray):
+        self._vectors, self._keys = vectors, keys
         ascending = np.argsort(vectors.T, axis=1).astype(np.int32)
         # List ``d`` rises in dimension ``d``, and list ``d`` + the number of dimensions falls.
         self._lists = np.concatenate([ascending, ascending[:, ::-1]])
-        self._largest = int(np.abs(vectors).max(initial=0))
+        self._dimensions = np.tile(np.arange(vectors.shape[1]), 2)
         self.random_accesses = 0
 
-    def search(
-        self, anchor: np.ndarray, windows: Sequence[ScoreWindow], k: int, barred: np.ndarray
-    ) -> list[Hits]:
-        """For each window, its ``k`` best rows that are not ``barred``.
+    def search(self, searches: Searches, k: int) -> Hits:
+        """The ``k`` best rows of each window, best first and ties to the earlier row.
 
         A window is settled once the threshold lies strictly below its bar, since an unseen row that
         ties could still win. Scores beyond 64 bits count as the nearest that fits.
         """
-        may_overflow = self._largest * sum(map(abs, anchor.tolist())) > HIGHEST
-        if may_overflow or self.vectors.dtype == object:
-            anchor = anchor.astype(object)
+        found = []
+        for first in range(0, len(searches.anchors), PARTY_ANCHORS):
+            hits = self._walk(searches.take(slice(first, first + PARTY_ANCHORS)), k)
+            found.append(hits._replace(anchors=first + hits.anchors))
+        return Hits.joined(found)
+
+    def _walk(self, party: Searches, k: int) -> Hits:
+        weights = np.hstack([np.minimum(party.anchors, 0), np.maximum(party.anchors, 0)])
+        walks = weights != 0
         # An anchor of zeros scores all rows alike, so any one list will do for it.
-        dimensions = np.flatnonzero(anchor) if anchor.any() else np.zeros(1, int)
-        lists = dimensions + len(anchor) * (anchor[dimensions] > 0)
-        found = [Hits(np.empty(0, np.int64), np.empty(0, np.int64))] * len(windows)
-        unsettled = [at for at, window in enumerate(windows) if window.low <= window.high]
-        unseen, depth = ~barred, 0
-        while unsettled and unseen.any():
-            reached = self._lists[lists, depth : max(2 * depth, FIRST_DEPTH)]
+        walks[~walks.any(axis=1), 0] = True
+        leaders = _Leaders(party, self._keys, k)
+        walking = leaders.unsettled(np.arange(len(walks)), HIGHEST)
+        unseen, depth = np.ones(len(self._vectors), bool), 0
+        while len(walking) and unseen.any():
+            reached = self._lists[walks[walking].any(axis=0), depth : 2 * depth + 1]
             depth += reached.shape[1]
             met = np.zeros_like(unseen)
             met[reached] = True
-            rows = np.flatnonzero(met & unseen)
-            unseen[rows] = False
-            self.random_accesses += len(rows)
-            scores = _products(self.vectors[rows], anchor)
-            for at in unsettled:
-                found[at] = found[at].merged(rows, scores, windows[at], k)
-            frontier = self.vectors[reached[:, -1], dimensions]
-            [threshold] = _products(frontier[None], anchor[dimensions])
-            unsettled = [at for at in unsettled if threshold >= found[at].bar(windows[at], k)]
-        return found
+            new = np.flatnonzero(met & unseen)
+            unseen[new] = False
+            self.random_accesses += len(new) * len(walking)
+            for first in range(0, len(new), FETCHED_ROWS):
+                rows = new[first : first + FETCHED_ROWS]
+                leaders.offer(walking, rows, _products(party.anchors[walking], self._vectors[rows]))
+            frontier = self._vectors[self._lists[:, depth - 1], self._dimensions]
+            walking = leaders.unsettled(walking, _products(weights[walking], frontier[None]))
+        return leaders.hits
