@@ -163,10 +163,6 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard negatives for every embedding whose id is divisible by 50.
-
-    Every seventh row counts under the next of the ten labels, as label noise.
-    """
-    label = F.expr("IF(vec_id % 7 = 0, (label + 1L) % 10, label)")
-    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("label", label)
+    """Hard negatives for every embedding whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
     return negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
