@@ -11,7 +11,12 @@ from tillwatch.functions.clock import epoch_seconds
 from tillwatch.functions.numbers import unit_scale
 from tillwatch.models.autoencoder import Autoencoder
 from tillwatch.models.forest import IsolationForest
-from tillwatch.models.lof import CELL_ROWS, LocalOutlierFactor, approximate_factors
+from tillwatch.models.lof import (
+    CELL_ROWS,
+    LocalOutlierFactor,
+    approximate_factors,
+    neighbour_recall,
+)
 from tillwatch.models.neighbours import Level, NeighbourIndex
 from tillwatch.models.scaling import fit_scaling, standardized, training_rows
 from tillwatch.models.storage import (
@@ -23,7 +28,7 @@ from tillwatch.models.storage import (
     save_parts,
 )
 from tillwatch.models.svm import OneClassSvm
-from tillwatch.models.vectors import Shards
+from tillwatch.models.vectors import Shards, drawn, lottery
 from tillwatch.operators.features import ENSEMBLE_FEATURES
 from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.ordered import numbered
@@ -106,13 +111,21 @@ class TrainingSet:
             Autoencoder.fitting(shards, settings.max_passes, settings.seed),
         )
 
+    def _as_one_group(self) -> DataFrame:
+        everyone = numbered(self.points.select(*MINUTE, "features"), "id", MINUTE)
+        return everyone.withColumn("group", F.lit(0).cast("bigint"))
+
     def platform_lof(self, cell_rows: int = CELL_ROWS) -> DataFrame:
         """Each minute's approximate ``lof`` among the minutes of all merchants."""
-        everyone = numbered(self.points.select(*MINUTE, "features"), "id", MINUTE)
-        pooled = everyone.withColumn("group", F.lit(0).cast("bigint"))
-        settings = self.settings
+        pooled, settings = self._as_one_group(), self.settings
         return approximate_factors(pooled, settings.neighbours, settings.cell_visits, cell_rows)
 
+    def platform_recall(self, audited_minutes: int = 5000) -> float:
+        """The share of true neighbours that ``platform_lof`` finds, for about so many minutes."""
+        pooled, settings = self._as_one_group(), self.settings
+        audited = drawn(lottery(MINUTE, settings.seed), audited_minutes / max(self.size, 1))
+        return neighbour_recall(pooled, audited, settings.neighbours, settings.cell_visits)
+
 
 @dataclass(frozen=True)
 class Members:
