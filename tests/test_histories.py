@@ -58,7 +58,8 @@ def test_refits_from_summaries_equal_a_fit_to_all_rows(spark, tmp_path, monkeypa
         history.absorb(frame(spark, "status_counts", rows), f"batch-{number}")
         refit = Refit(history, history.unsummarised())
         model = refit.model()
-        refit.save_rows(model)
+        refit.save_edges()
+        refit.save_reservoir(model)
         refit.finish()
 
     counts = frame(spark, "status_counts", sum(BATCHES, []))
@@ -77,6 +78,8 @@ def test_a_cycle_that_stops_at_any_write_judges_and_counts_each_timestamp_once(s
     stops = ["timestamp_sums", "reservoir", "marks", "feature_moments", "pending_alerts"]
     for day, table in enumerate(stops):
         add_rows(store.data_dir, "status_counts", traffic(1, [day * DAY, day * DAY + 1]))
+        if table == "pending_alerts":
+            add_rows(store.data_dir, "status_counts", [count(1, day * DAY, "denied", 9000)])
         with stop_while_writing(table):
             hybrid.run_cycle(store, settings)
 
@@ -86,7 +89,7 @@ def test_a_cycle_that_stops_at_any_write_judges_and_counts_each_timestamp_once(s
     assert rows_of(verdicts, "ts") == [(at(day * DAY + n),) for day in range(5) for n in (0, 1)]
     assert rows_of(verdicts, "id") == [(id,) for id in range(1, 11)]
     anomalies = rows_of(verdicts.where("is_anomaly"), "id")
-    assert rows_of(store.read("pending_alerts"), "id") == anomalies
+    assert rows_of(store.read("pending_alerts"), "id") == anomalies != []
     moments = store.within("work/hybrid-0-0/frames-of-30").read("feature_moments")
     assert rows_of(moments.where("position = 0"), "sum(samples)") == [(10,)]
 

@@ -54,7 +54,9 @@ def _risk_frames(frame_rows: int, window: WindowSpec) -> dict[str, Column]:
     return columns
 
 
-def with_hybrid_features(means: DataFrame, frame_rows: int, slices: Sequence[str]) -> DataFrame:
+def with_hybrid_features(
+    means: DataFrame, frame_rows: int, slices: Sequence[str], days: int | None = None
+) -> DataFrame:
     """Add the hybrid features, and ``opens_day`` for rows whose own day cannot fill their frame."""
 
     def ratio(part: str, whole: str) -> Column:
@@ -66,7 +68,7 @@ def with_hybrid_features(means: DataFrame, frame_rows: int, slices: Sequence[str
         return {**_risk_frames(frame_rows, window), "opens_day": opens_day}
 
     ratios = {f"{status}_ratio": ratio(status, "total_mean") for status in STATUSES}
-    return with_trailing(means, SERIES, "ts", frame_rows, frames, slices).withColumns(
+    return with_trailing(means, SERIES, "ts", frame_rows, frames, slices, days).withColumns(
         {**ratios, "approval_rate": ratio("approved", "approved + denied")}
     )
 
@@ -116,14 +118,14 @@ def ensemble_features(counts: DataFrame, auth_counts: DataFrame) -> DataFrame:
     return features_of_minutes(minute_pivot(counts), auth_profile(auth_counts))
 
 
-def features_of_minutes(pivot: DataFrame, profile: DataFrame) -> DataFrame:
-    """The ``ensemble_features`` that follow from a ``minute_pivot`` and an ``auth_profile``."""
+def features_of_minutes(pivot: DataFrame, profile: DataFrame, days: int | None = None) -> DataFrame:
+    """The ``ensemble_features`` of a ``minute_pivot`` and an ``auth_profile`` of so many days."""
     key = [*SERIES, "minute_ts"]
     # Both sides leave their aggregation partitioned by this key, so the join needs no shuffle.
     minutes = pivot.join(profile.select(*key, *AUTH_FEATURES).hint("merge"), key, "left")
     rates = {name: share(count, "total_count") for name, count in RATES.items()}
     return (
-        with_trailing(minutes, SERIES, "minute_ts", FEATURE_ROWS, trailing_features)
+        with_trailing(minutes, SERIES, "minute_ts", FEATURE_ROWS, trailing_features, days=days)
         .withColumns({**rates, **_time_of_week()})
         .selectExpr(*key, *(f"coalesce(double({name}), 0) AS {name}" for name in ENSEMBLE_FEATURES))
     )

@@ -68,18 +68,22 @@ def with_trailing(
     frame_rows: int,
     columns: Callable[[WindowSpec], dict[str, Column]],
     slices: Sequence[str] | None = None,
+    days: int | None = None,
 ) -> DataFrame:
     """Add window ``columns`` that look back over at most ``frame_rows`` rows of the series.
 
     ``columns`` receives the ordered window and sets its own frames. A row deep enough in its
     slice is finished there. Only the first and last ``frame_rows - 1`` rows of each slice move on
     to the next coarser one, where the first rows find their predecessors however far back. The
-    last ``slices`` must be numbers, and are gathered into seasons before the series is.
+    last ``slices`` must be numbers, and are gathered into seasons before the series is, unless the
+    rows are known to lie on no more ``days`` than one season has.
     """
     finished = []
     carried = rows.withColumn("_open", F.lit(True))
     slices = slices or day_slices(time)
-    for slice_of in [*slices, f"({slices[-1]}) DIV {DAYS_PER_SEASON}"]:
+    if days is None or days > DAYS_PER_SEASON:
+        slices = [*slices, f"({slices[-1]}) DIV {DAYS_PER_SEASON}"]
+    for slice_of in slices:
         window = Window.partitionBy(*keys, "_slice").orderBy(time)
         marked = carried.withColumn("_slice", F.expr(slice_of)).withColumns(
             {
