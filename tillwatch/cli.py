@@ -244,6 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
     job("hybrid-cycle", "refit, and judge new timestamps", hybrid.run_cycle, HybridSettings)
     job("ensemble-history", "fit the ensemble", ensemble.detect_history, EnsembleSettings)
     job("ensemble-cycle", "judge new minutes and close gaps", ensemble.run_cycle, EnsembleSettings)
+    job("audit-neighbours", "measure neighbour recall", ensemble.audit_neighbours, EnsembleSettings)
     job("migrate", "bring stored ensemble verdicts to the current layout", ensemble.migrate)
     sub = command("evaluate", "answer the scoring requests", _evaluate, HybridSettings)
     sub.add_argument("--alert-on", nargs="+", metavar="CHANNEL", help="alert on anomalies at once")
