@@ -11,8 +11,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, in_any_order, prose, sample_rows, with_clashing_columns
-from tillwatch.llm import queries
-from tillwatch.llm.configurations import Knapsack, filled, fractional_cover, plan_sequences
+from tillwatch.llm import configurations, queries
+from tillwatch.llm.configurations import (
+    Knapsack,
+    bounded_plan,
+    filled,
+    fractional_cover,
+    plan_sequences,
+)
 from tillwatch.llm.packing import Packing, cut_pieces, pack_sequences, place_pieces
 from tillwatch.llm.token_ids import read_tokenizer, shared_encoder
 
@@ -45,6 +51,36 @@ def held(uses: dict, capacity: int) -> np.ndarray:
     return pieces
 
 
+def awkward_demand(seed: int) -> np.ndarray:
+    """Many pieces of a dozen lengths, few of which add up to the capacity of 100."""
+    random, demand = np.random.default_rng(seed), np.zeros(101, np.int64)
+    demand[random.choice(np.arange(15, 70), 12, replace=False)] = random.integers(10**3, 10**5, 12)
+    return demand
+
+
+def fitting(lengths: list[int], room: int) -> list[list[int]]:
+    """Every choice of how many copies of each length go into the room."""
+    if not lengths:
+        return [[]]
+    counts = range(room // lengths[0] + 1)
+    return [[n, *rest] for n in counts for rest in fitting(lengths[1:], room - n * lengths[0])]
+
+
+def optimum_by_simplex(demand: np.ndarray) -> float:
+    """The least fractional number of sequences, with all configurations written out."""
+    lengths = np.flatnonzero(demand)
+    columns, basis = np.array(fitting(lengths.tolist(), len(demand) - 1)), np.eye(len(lengths))
+    while True:
+        uses = np.linalg.solve(basis, demand[lengths])
+        worth = columns @ np.linalg.solve(basis.T, np.ones(len(lengths)))
+        if worth.max() <= 1 + 1e-9:
+            return uses.sum()
+        entering = columns[worth.argmax()]
+        change = np.linalg.solve(basis, entering)
+        falling = np.flatnonzero(change > 1e-9)
+        basis[:, falling[(uses[falling] / change[falling]).argmin()]] = entering
+
+
 @pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json"])
 def test_odd_texts_get_the_ids_of_their_tokenizer(name):
     definition = read_tokenizer(name)
@@ -97,6 +133,30 @@ def test_the_plan_is_optimal_where_best_fit_decreasing_needs_eleven_ninths():
     assert plan_sequences(demand).total() == 9000
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_the_plan_and_its_bound_close_in_on_the_optimum_of_the_whole_program(seed):
+    demand = awkward_demand(seed)
+    sequences, lower_bound = bounded_plan(demand)
+    optimum = optimum_by_simplex(demand)
+    assert 0.999 * optimum <= lower_bound <= np.ceil(optimum)
+    assert sequences.total() <= 1.0002 * optimum
+    assert (held(sequences, 100) == demand).all()
+
+
+def test_prices_that_stand_still_need_more_sequences(monkeypatch):
+    demands = [awkward_demand(seed) for seed in range(3)]
+    corrected = sum(plan_sequences(demand).total() for demand in demands)
+    monkeypatch.setattr(configurations, "PRICE_RATE", 0)
+    monkeypatch.setattr(configurations, "MAX_PHASES", 10)
+    assert sum(plan_sequences(demand).total() for demand in demands) > 1.005 * corrected
+
+
+def test_pieces_of_about_a_quarter_sequence_get_a_plan_that_is_proven_final():
+    lengths = np.random.default_rng(0).normal(70, 8, 500_000).astype(int)
+    plan = bounded_plan(np.bincount(lengths, minlength=257))
+    assert plan.is_final and plan.lower_bound > 1.02 * lengths.sum() / 256
+
+
 def test_a_natural_histogram_is_packed_to_within_a_sequence_of_its_tokens():
     lengths = np.random.default_rng(0).lognormal(4.5, 1, 20_000).astype(int) % 256 + 1
     plan = plan_sequences(np.bincount(lengths, minlength=257))

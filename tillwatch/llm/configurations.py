@@ -4,15 +4,23 @@ A *configuration* is a multiset of lengths that fits into one sequence. The prog
 to use each, so that every length's demand is covered by the fewest sequences (Gilmore and Gomory,
 1961). It is solved by multiplicative weights (Plotkin, Shmoys and Tardos, 1995): every length has a
 price that decays as its demand is covered, and a knapsack finds the configurations worth most at
-those prices. The work depends on the sequence length only, not on how many pieces there are.
+those prices. Any prices also prove a lower bound on the number of sequences (Farley, 1990), so they
+are corrected until the rounded plan meets their bound. The work depends on the sequence length
+only, not on how many pieces there are.
 """
 
+import logging
 import math
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 # Pairs of a length and its number of copies, longest first.
 Configuration = tuple[tuple[int, int], ...]
 
@@ -25,6 +33,17 @@ STEEPNESS = 1.1
 # A knapsack table serves for as long as its configurations are worth this share of the best.
 GOOD_ENOUGH = 0.995
 
+# A plan is final once it is within one sequence and this share of the lower bound.
+TOLERANCE = 1e-4
+# Prices are corrected in up to so many phases of so many updates, with a knapsack after each.
+MAX_PHASES, PHASE_UPDATES = 80, 400
+# How fast prices and uses follow each other. They settle if the product is below 1.
+PRICE_RATE, USE_RATE = 1 / 64, 32.0
+# A weight starts at no less than this share of its natural size, so that it can grow back in time.
+LEAST_WEIGHT = 1e-3
+# A configuration is given up when its use has sunk to this share of such a start.
+UNUSED = 0.02
+
 
 def _configuration(copies: Counter[int]) -> Configuration:
     return tuple(sorted(copies.items(), reverse=True))
@@ -115,22 +134,78 @@ def fractional_cover(demand: np.ndarray) -> dict[Configuration, float]:
     return uses
 
 
-def _rounded(uses: dict[Configuration, float], stock: np.ndarray) -> Counter[Configuration]:
+def _balanced(
+    demand: np.ndarray, uses: Mapping[Configuration, float], prices: np.ndarray
+) -> tuple[dict[Configuration, float], np.ndarray]:
+    """The mean uses and prices of a phase of multiplicative updates among these configurations.
+
+    A configuration is used more while it is worth over one sequence, and a length gets dearer while
+    its demand is not covered. Prices answer to the cover that is expected next, without which the
+    two would circle the optimum (Rakhlin and Sridharan, 2013).
+    """
+    entries = [(at, *entry) for at, configuration in enumerate(uses) for entry in configuration]
+    owners, lengths, copies = map(np.array, zip(*entries))
+    shares, amounts = copies / demand[lengths], np.fromiter(uses.values(), float)
+    covered = np.bincount(lengths, shares * amounts[owners], len(demand))
+    all_amounts, all_prices = np.zeros_like(amounts), np.zeros_like(prices)
+    for _ in range(PHASE_UPDATES):
+        worth = np.bincount(owners, copies * prices[lengths])
+        amounts *= np.exp(np.clip(USE_RATE * (worth - 1), -1, 1))
+        before, covered = covered, np.bincount(lengths, shares * amounts[owners], len(demand))
+        prices = prices * np.exp(np.clip(PRICE_RATE * (1 - 2 * covered + before), -1, 1))
+        all_amounts += amounts
+        all_prices += prices
+    return dict(zip(uses, (all_amounts / PHASE_UPDATES).tolist())), all_prices / PHASE_UPDATES
+
+
+def corrected_covers(
+    demand: np.ndarray, uses: Mapping[Configuration, float]
+) -> Iterator[tuple[dict[Configuration, float], float]]:
+    """Uses that approach the program's optimum from the given ones, each with a bound on it.
+
+    After each phase, the configurations that are no longer used make way for those that the
+    knapsack finds to be worth more than a sequence.
+    """
+    prices = by_size = np.where(demand > 0, np.linspace(0, 1, len(demand)), 0.0)
+
+    def least_use(configuration: Configuration) -> float:
+        return LEAST_WEIGHT * min(demand[length] / copies for length, copies in configuration)
+
+    while True:
+        uses, prices = _balanced(demand, uses, np.maximum(prices, LEAST_WEIGHT * by_size))
+        knapsack = Knapsack(prices, demand)
+        yield uses, float(demand @ prices / knapsack.worth.max())
+        gainful = np.flatnonzero(knapsack.worth >= min(1, knapsack.worth.max())).tolist()
+        kept = [held for held, use in uses.items() if use >= UNUSED * least_use(held)]
+        uses = {
+            held: max(uses.get(held, 0), least_use(held))
+            for held in [*kept, *map(knapsack.opened_by, gainful)]
+        }
+
+
+def _rounded(uses: Mapping[Configuration, float], stock: np.ndarray) -> Counter[Configuration]:
     """Whole uses, whose pieces are taken out of ``stock``.
 
-    Every use is rounded down, and then fractions of a half or more are rounded up, largest first,
-    while their pieces last.
+    Every use is rounded down, and goes on without a length that has run out. Then fractions of a
+    half or more are rounded up, largest first, while their pieces last.
     """
     whole: Counter[Configuration] = Counter()
 
-    def take(configuration: Configuration, wanted: int) -> None:
+    def take(configuration: Configuration, wanted: int) -> int:
         times = min(wanted, *(int(stock[length]) // copies for length, copies in configuration))
         for length, copies in configuration:
             stock[length] -= times * copies
         whole[configuration] += times
+        return times
+
+    def in_stock(configuration: Configuration) -> Configuration:
+        left = ((length, min(copies, int(stock[length]))) for length, copies in configuration)
+        return tuple((length, copies) for length, copies in left if copies)
 
     for configuration, use in uses.items():
-        take(configuration, int(use))
+        wanted = int(use)
+        while wanted and (available := in_stock(configuration)):
+            wanted -= take(available, wanted)
     for configuration, use in sorted(uses.items(), key=lambda item: -(item[1] % 1)):
         if use % 1 >= 0.5:
             take(configuration, 1)
@@ -162,10 +237,42 @@ def _best_fit(plan: Counter[Configuration], stock: np.ndarray) -> Counter[Config
     return completed
 
 
-def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
-    """How many sequences get each configuration, so that every piece has exactly one place.
+class Plan(NamedTuple):
+    """How many ``sequences`` get each configuration, and a number that no plan can get below."""
+
+    sequences: Counter[Configuration]
+    lower_bound: int
+
+    @property
+    def is_final(self) -> bool:
+        return self.sequences.total() <= 1 + (1 + TOLERANCE) * self.lower_bound
+
+
+def bounded_plan(demand: np.ndarray) -> Plan:
+    """The best plan that is found before one is final or ``MAX_PHASES`` have passed.
 
     ``demand[length]`` counts the pieces of each length from 0, which has none, to the capacity.
+    Every piece has exactly one place, however the search ends.
     """
-    stock = demand.copy()
-    return _best_fit(_rounded(fractional_cover(demand), stock), stock)
+
+    def whole(uses: Mapping[Configuration, float]) -> Counter[Configuration]:
+        stock = demand.copy()
+        return _best_fit(_rounded(uses, stock), stock)
+
+    tokens = sum(length * pieces for length, pieces in enumerate(demand.tolist()))
+    first = fractional_cover(demand)
+    plan = Plan(whole(first), -(-tokens // (len(demand) - 1)))
+    phases = islice(corrected_covers(demand, first), MAX_PHASES)
+    while not plan.is_final and (phase := next(phases, None)):
+        uses, bound = phase
+        # The margin keeps rounding errors from lifting the bound over a whole number.
+        proven = max(plan.lower_bound, math.ceil(bound * (1 - 1e-9)))
+        plan = Plan(min(plan.sequences, whole(uses), key=Counter.total), proven)
+    return plan
+
+
+def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
+    """The sequences of the ``bounded_plan``. How close they come to the fewest is logged."""
+    sequences, lower_bound = bounded_plan(demand)
+    log.info("planned %d sequences; at least %d are needed", sequences.total(), lower_bound)
+    return sequences

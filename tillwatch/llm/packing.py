@@ -114,7 +114,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give the rows of ``cut_pieces`` a ``sequence_id`` and an ``offset``, both gapless from 0.
 
     Other columns are kept, so drop ``ids`` first if only the layout is wanted. Pieces of one length
-    take their slots in order of ``doc_id`` and ``piece``. No pieces give no rows.
+    take their slots in order of ``doc_id`` and ``piece``. No pieces give no rows. The number of
+    sequences is logged beside a proven lower bound.
     """
     rows = pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
     # ``copy`` tells repeated rows apart, so that a crowd of them is sorted by many tasks.
