@@ -21,10 +21,11 @@ from tillwatch.models import forest
 from tillwatch.models.hybrid import HybridModel
 from tillwatch.operators import ordered
 from tillwatch.operators.features import ensemble_features, hybrid_features
-from tillwatch.operators.pivots import mean_pivot_with_total
+from tillwatch.operators.pivots import mean_pivot_with_total, minute_pivot
 from tillwatch.operators.progress import marks
 from tillwatch.session import checkpoint
 from tillwatch.settings import HybridSettings
+from tillwatch.sources import partitioned
 from tillwatch.sources.store import Store
 
 BUSY_DAYS = [day * DAY + minute for day in (0, 1, 2, 5) for minute in range(70)]
@@ -73,6 +74,38 @@ def test_refits_from_summaries_equal_a_fit_to_all_rows(spark, tmp_path, monkeypa
     assert history.unsummarised() == []
 
 
+def test_folded_summaries_shed_rows_and_still_give_the_fit_to_all(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(forest, "DRAW_SIZE", 16)
+    monkeypatch.setattr(partitioned, "FEW_BATCHES", 2)
+    settings = HybridSettings(trees=3)
+    history = History(Store(spark, tmp_path), settings)
+    batches = [traffic(1, range(day * DAY, day * DAY + 200)) for day in range(3)] + [BATCHES[1]]
+
+    def refitted(number: int) -> HybridModel:
+        history.absorb(frame(spark, "status_counts", batches[number]), f"batch-{number}")
+        [batch] = history.unsummarised()
+        refit = Refit(history, [batch])
+        refit.save_edges()
+        refit.save_reservoir(model := refit.model())
+        refit.finish()
+        return model
+
+    *_, model = map(refitted, range(3))
+    reservoir = history.summaries.table("reservoir")
+    before = reservoir.read().count()
+    with stop_while_writing("reservoir"):
+        history.tidy(model)
+    history.tidy(model)
+
+    assert reservoir.read().count() < 0.75 * before
+    assert len(history.sums.batches()) == len(reservoir.batches()) == 1
+    assert history.unsummarised() == []
+    means = checkpoint(mean_pivot_with_total(frame(spark, "status_counts", sum(batches, []))))
+    model, expected = refitted(3), HybridModel.fit(checkpoint(hybrid_features(means)), settings)
+    assert_same(model.merchants.table.toArrow(), expected.merchants.table.toArrow())
+    assert_same(model.forest.nodes, expected.forest.nodes)
+
+
 def test_a_cycle_that_stops_at_any_write_judges_and_counts_each_timestamp_once(store_of):
     store, settings = store_of(), HybridSettings(trees=2)
     stops = ["timestamp_sums", "reservoir", "marks", "feature_moments", "pending_alerts"]
@@ -139,3 +172,23 @@ def test_minute_sums_give_the_features_of_the_raw_counts(spark, tmp_path):
     new = minute_history.new_features(own, reached, also=everything.where(gap))
     wanted = f"{gap} OR merchant_id = 4 OR minute_ts > '{at(7 * DAY + 4)}'"
     assert_same(new.toArrow(), everything.where(wanted).toArrow())
+
+
+def test_minute_sums_fold_into_a_row_per_minute_and_ignore_a_replay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "FEW_BATCHES", 2)
+    own, codes = Store(spark, tmp_path), [count(1, 0, code, 3) for code in ("51", "odd")]
+    counts = frame(spark, "status_counts", BATCHES[0])
+    auth_counts = frame(spark, "auth_code_counts", codes)
+    for label in ("first", "second"):
+        minute_history.absorb(own, counts, auth_counts, label)
+    with stop_while_writing("minute_days"):
+        minute_history.absorb(own, counts, auth_counts, "third")
+    for _ in range(2):
+        minute_history.absorb(own, counts, auth_counts, "third")
+
+    thrice = frame(spark, "status_counts", 3 * BATCHES[0])
+    assert_same(own.read("minute_sums").toArrow(), minute_pivot(thrice).toArrow())
+    for name in ("minute_sums", "auth_sums", "minute_days"):
+        assert len(own.table(name).batches()) == 1
+    expected = ensemble_features(thrice, frame(spark, "auth_code_counts", 3 * codes))
+    assert_same(minute_history.all_features(own).toArrow(), expected.toArrow())

@@ -10,7 +10,7 @@ import pytest
 from tests.support import DAY, add_rows, at, count, frame, rows_of, stop_while_writing, verdict
 from tillwatch import session
 from tillwatch.jobs import checkout, ingest, minute_totals, requests
-from tillwatch.sources import landing
+from tillwatch.sources import landing, partitioned
 from tillwatch.sources.follower import Follower
 from tillwatch.sources.store import Store
 
@@ -78,6 +78,18 @@ def test_a_revised_day_hides_its_earlier_rows_also_after_compaction(spark, tmp_p
     assert rows_of(table.read(), "merchant_id", "ts") == [(n, at(n * DAY)) for n in range(3)]
 
 
+def test_a_table_is_folded_ever_more_rarely_and_loses_no_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "FEW_BATCHES", 2)
+    table, listed = Store(spark, tmp_path).table("anything"), []
+    for number in range(13):
+        table.append(spark.range(number, number + 1, 1, 1))
+        table.tidy()
+        listed.append(len(table.batches()))
+
+    assert listed == [1, 2, 1, 2, 3, 4, 1, 2, 3, 4, 5, 6, 1]
+    assert rows_of(table.read()) == [(number,) for number in range(13)]
+
+
 def test_of_two_replacements_of_one_version_only_the_first_succeeds(spark, tmp_path):
     table = Store(spark, tmp_path).table("anything")
     seen = table.version()

@@ -8,9 +8,10 @@ whose label is there already is skipped, so a job can be run again after a stop.
 been written is overwritten or deleted. A table has one appending job at a time.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import AbstractContextManager
 from datetime import date, datetime
 from functools import cache, reduce
@@ -27,6 +28,9 @@ from tillwatch.sources.folders import Folder, literal_path
 # Matches the appended batches of all versions, but not those that replaced or folded others.
 APPENDED = "version=*/batch=[0-9]*"
 
+# Up to so many batches are never worth folding.
+FEW_BATCHES = 24
+
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _REWRITTEN = "rewritten"
 _LABEL = re.compile(r"[A-Za-z0-9-]+")
@@ -106,9 +110,6 @@ class Table:
         """The labels of all writes so far."""
         return {batch.label for batch in self.batches("version=*")}
 
-    def last_label(self) -> str:
-        return batches[-1].label if (batches := self.batches()) else ""
-
     def next_number(self) -> int:
         return max((batch.number for batch in self.batches()), default=0) + 1
 
@@ -245,6 +246,16 @@ class Table:
         if len(self.batches()) > 1:
             self.rewrite(self.added())
 
+    def tidy(self, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Fold the batches into one, of their condensed rows, once they have become many.
+
+        That is beyond twice the root of the number of all writes. So both the batches that a read
+        lists and the share of a fold that falls to each write grow only with that root.
+        """
+        batches = self.batches()
+        if len(batches) > FEW_BATCHES and len(batches) > 2 * math.isqrt(batches[-1].number):
+            self.rewrite(condense(self.added()))
+
     def _start(self, version: Version, rows: DataFrame, label: str) -> None:
         with self.folder.staged(str(version)) as path:
             self._write(rows, f"{path}/batch=all{self._batch_name(label)}")
