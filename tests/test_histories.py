@@ -11,6 +11,7 @@ from tests.support import (
     count,
     frame,
     rows_of,
+    spoil_rows,
     stop_while_writing,
     traffic,
     verdict,
@@ -74,36 +75,67 @@ def test_refits_from_summaries_equal_a_fit_to_all_rows(spark, tmp_path, monkeypa
     assert history.unsummarised() == []
 
 
-def test_folded_summaries_shed_rows_and_still_give_the_fit_to_all(spark, tmp_path, monkeypatch):
+def refitted(spark, history: History, rows: list[tuple]) -> HybridModel:
+    history.absorb(frame(spark, "status_counts", rows), f"batch-{history.sums.next_number()}")
+    [batch] = history.unsummarised()
+    refit = Refit(history, [batch])
+    refit.save_edges()
+    refit.save_reservoir(model := refit.model())
+    refit.finish()
+    return model
+
+
+def assert_fitted_to(spark, model: HybridModel, rows: list[tuple]) -> None:
+    means = checkpoint(mean_pivot_with_total(frame(spark, "status_counts", rows)))
+    expected = HybridModel.fit(checkpoint(hybrid_features(means)), model.settings)
+    assert_same(model.merchants.table.toArrow(), expected.merchants.table.toArrow())
+    assert_same(model.forest.nodes, expected.forest.nodes)
+
+
+@pytest.fixture
+def folding_history(spark, tmp_path, monkeypatch) -> History:
+    """A history with a small reservoir, which is due to be folded after three refits."""
     monkeypatch.setattr(forest, "DRAW_SIZE", 16)
     monkeypatch.setattr(partitioned, "FEW_BATCHES", 2)
-    settings = HybridSettings(trees=3)
-    history = History(Store(spark, tmp_path), settings)
-    batches = [traffic(1, range(day * DAY, day * DAY + 200)) for day in range(3)] + [BATCHES[1]]
+    return History(Store(spark, tmp_path), HybridSettings(trees=3))
 
-    def refitted(number: int) -> HybridModel:
-        history.absorb(frame(spark, "status_counts", batches[number]), f"batch-{number}")
-        [batch] = history.unsummarised()
-        refit = Refit(history, [batch])
-        refit.save_edges()
-        refit.save_reservoir(model := refit.model())
-        refit.finish()
-        return model
 
-    *_, model = map(refitted, range(3))
-    reservoir = history.summaries.table("reservoir")
+def test_folded_summaries_shed_rows_and_still_give_the_fit_to_all(spark, folding_history):
+    history, reservoir = folding_history, folding_history.summaries.table("reservoir")
+    days = [traffic(1, range(day * DAY, day * DAY + 200)) for day in range(3)]
+    *_, model = (refitted(spark, history, rows) for rows in days)
     before = reservoir.read().count()
-    with stop_while_writing("reservoir"):
+
+    with stop_while_writing("monthly_moments"):
         history.tidy(model)
-    history.tidy(model)
 
     assert reservoir.read().count() < 0.75 * before
     assert len(history.sums.batches()) == len(reservoir.batches()) == 1
     assert history.unsummarised() == []
-    means = checkpoint(mean_pivot_with_total(frame(spark, "status_counts", sum(batches, []))))
-    model, expected = refitted(3), HybridModel.fit(checkpoint(hybrid_features(means)), settings)
-    assert_same(model.merchants.table.toArrow(), expected.merchants.table.toArrow())
-    assert_same(model.forest.nodes, expected.forest.nodes)
+    assert_fitted_to(spark, refitted(spark, history, BATCHES[1]), sum(days, BATCHES[1]))
+
+
+def test_a_refit_reads_the_days_of_a_month_only_once_one_of_them_changes(spark, folding_history):
+    # Days count from 2 March: these lie in March, at the end of April, and in May.
+    history, days = folding_history, (0, 1, 59, 60, 80)
+    batches = [
+        traffic(1, [day * DAY + minute for day in days for minute in range(40)]),
+        [count(3, day * DAY, "approved", 10**6) for day in days],
+        traffic(1, range(91 * DAY, 91 * DAY + 40)),
+        # A late count at the end of April also changes May's first frames.
+        [count(1, 59 * DAY + 39, "denied", 400)],
+        traffic(1, [92 * DAY]),
+    ]
+    for number, rows in enumerate(batches, 1):
+        history.tidy(model := refitted(spark, history, rows))
+        if number == 3:
+            spoil_rows(history.summaries.root, "feature_moments/*/*/day=2026-03-*")
+        if number > 3:
+            assert_fitted_to(spark, model, sum(batches[:number], []))
+
+    _, months = history.moments.parts()
+    pooled = rows_of(months.where("position = 0"), "merchant_id", "string(month)", "samples")
+    assert pooled == [(1, "2026-03-01", 80), (3, "2026-03-01", 2)]
 
 
 def test_a_cycle_that_stops_at_any_write_judges_and_counts_each_timestamp_once(store_of):

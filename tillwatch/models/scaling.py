@@ -48,26 +48,31 @@ def fit_scaling(rows: DataFrame, names: Sequence[str]) -> Lookup:
     return _side_by_side(feature_moments(rows, SERIES, names), names)
 
 
-def pooled_scaling(parts: DataFrame, names: Sequence[str]) -> Lookup:
-    """What ``fit_scaling`` learns from rows, given only the ``feature_moments`` of their days.
+def pooled_moments(parts: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """The ``feature_moments`` per key, and any ``others`` aggregates, from those of finer parts.
 
     Deviations are taken from the pooled mean, so large counts lose no precision.
     """
-    feature = Window.partitionBy(*SERIES, "position")
+    feature = Window.partitionBy(*keys, "position")
     lowest, highest = F.min("mean").over(feature), F.max("mean").over(feature)
     weighted = F.sum(F.expr("mean * samples")).over(feature) / F.sum("samples").over(feature)
     scatter = "sum(samples * (pow(deviation, 2) + pow(mean - centre, 2)))"
-    per_feature = (
-        parts.repartition(*SERIES)
+    return (
+        parts.repartition(*keys)
         .withColumn("centre", F.when(lowest == highest, lowest).otherwise(weighted))
-        .groupBy(*SERIES, "position")
+        .groupBy(*keys, "position")
         .agg(
             F.sum("samples").alias("samples"),
             F.max("centre").alias("mean"),
             F.expr(f"sqrt({scatter} / sum(samples)) AS deviation"),
+            *others,
         )
     )
-    return _side_by_side(per_feature, names)
+
+
+def pooled_scaling(parts: DataFrame, names: Sequence[str]) -> Lookup:
+    """What ``fit_scaling`` learns from rows, given only the moments of their days or months."""
+    return _side_by_side(pooled_moments(parts, SERIES), names)
 
 
 def training_rows(scaling: Lookup) -> int:

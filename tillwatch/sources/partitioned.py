@@ -268,6 +268,11 @@ class Table:
 class RevisedTable(Table):
     """A dated table in which a batch takes the place of all earlier rows of its days."""
 
+    def revised_days(self) -> set[date]:
+        """The days that have been written since the batches were last folded."""
+        names = self.folder.matching(f"{self.version()}/batch=[0-9]*/{self._day}=[^_]*")
+        return {date.fromisoformat(name.rpartition("=")[2]) for name in names}
+
     def _folders(self, version: Version) -> list[str]:
         names = self.folder.matching(f"{version}/batch=*/{self._day}=*")
         oldest_first = sorted(names, key=lambda name: name.replace("batch=all", "batch="))

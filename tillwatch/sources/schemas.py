@@ -95,6 +95,8 @@ STORE_SCHEMAS = {
         {_each("{0}_sum BIGINT, {0}_reports BIGINT", (*STATUSES, "other"))}""",
     "feature_moments": """merchant_id BIGINT, day DATE, opens_day BOOLEAN, position INT,
         samples BIGINT, mean DOUBLE, deviation DOUBLE""",
+    "monthly_moments": """merchant_id BIGINT, month DATE, position INT, samples BIGINT, mean DOUBLE,
+        deviation DOUBLE, days ARRAY<STRUCT<day: DATE, samples: BIGINT>>""",
     "day_edges": f"{_TIME}, {_each('{} DOUBLE', (*STATUSES, 'total_mean'))}",
     "reservoir": f"{_TIME}, day DATE, opens_day BOOLEAN, {_each('{} DOUBLE', HYBRID_FEATURES)}",
     "minute_sums": f"{_MINUTE}, {_STATUS_SUMS}",
