@@ -89,24 +89,27 @@ def _link(nodes: Iterable[dict], names: Sequence[str]) -> tuple[_Split | int, np
     return root, depths + expected_path(sizes)
 
 
+def _leaves_reached(
+    node: _Split | int, columns: Sequence[np.ndarray], all_at_leaf: Sequence[np.ndarray]
+) -> np.ndarray:
+    """Each row's leaf. As a closure this would refer to itself, and so keep its batch alive."""
+    if isinstance(node, int):
+        return all_at_leaf[node]
+    column, threshold, left, right = node
+    goes_right = (columns[column] > threshold).view(np.uint8)
+    # Leaves on the right have the higher numbers, so a maximum picks the side.
+    goes_right *= _leaves_reached(right, columns, all_at_leaf)
+    return np.maximum(goes_right, _leaves_reached(left, columns, all_at_leaf), out=goes_right)
+
+
 def _mean_paths(trees: Sequence[tuple[_Split | int, np.ndarray]], rows: np.ndarray) -> np.ndarray:
     """Test every split on all rows at once, which beats following each row down its own path."""
     columns = list(np.ascontiguousarray(rows.T))
     most_leaves = max(len(path_lengths) for _, path_lengths in trees)
     all_at_leaf = [np.full(len(rows), leaf, np.uint8) for leaf in range(most_leaves)]
-
-    def leaves_reached(node: _Split | int) -> np.ndarray:
-        if isinstance(node, int):
-            return all_at_leaf[node]
-        column, threshold, left, right = node
-        goes_right = (columns[column] > threshold).view(np.uint8)
-        # Leaves on the right have the higher numbers, so a maximum picks the side.
-        goes_right *= leaves_reached(right)
-        return np.maximum(goes_right, leaves_reached(left), out=goes_right)
-
     total = np.zeros(len(rows))
     for root, path_lengths in trees:
-        total += path_lengths.take(leaves_reached(root))
+        total += path_lengths.take(_leaves_reached(root, columns, all_at_leaf))
     return total / len(trees)
 
 
