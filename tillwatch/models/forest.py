@@ -3,7 +3,6 @@
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -113,6 +112,23 @@ def _mean_paths(trees: Sequence[tuple[_Split | int, np.ndarray]], rows: np.ndarr
     return total / len(trees)
 
 
+def _on_ranks(node: _Split | int, cuts: Sequence[np.ndarray], kind: np.dtype) -> _Split | int:
+    """The same tree for ``_ranks``: each threshold becomes its place among its feature's cuts."""
+    if isinstance(node, int):
+        return node
+    place = np.array(cuts[node.column].searchsorted(node.threshold), kind)
+    left, right = (_on_ranks(side, cuts, kind) for side in (node.left, node.right))
+    return _Split(node.column, place, left, right)
+
+
+def _ranks(cuts: Sequence[np.ndarray], kind: np.dtype, rows: np.ndarray) -> np.ndarray:
+    """How many of its feature's cuts each value exceeds: all that a split needs, in fewer bytes."""
+    ranks = np.empty(rows.T.shape, kind)
+    for column, own in enumerate(cuts):
+        ranks[column] = own.searchsorted(np.fmax(rows[:, column], -np.inf))
+    return ranks.T
+
+
 def _ticket_limit(size: int) -> float:
     """The ticket that about twice a tree's draw stays under, which is certain to be enough."""
     return min(2 * DRAW_SIZE / max(size, 1), 1.0)
@@ -186,7 +202,12 @@ class IsolationForest:
         if self.draw_size < 2:
             return F.lit(0.0)
         by_tree = groupby(self.nodes.sort_by("tree_no").to_pylist(), itemgetter("tree_no"))
-        return scores(partial(_mean_paths, [_link(nodes, self.names) for _, nodes in by_tree]))
+        linked = [_link(nodes, self.names) for _, nodes in by_tree]
+        features, thresholds = (self.nodes[name].to_numpy() for name in ("feature", "threshold"))
+        cuts = [np.unique(thresholds[features == name]) for name in self.names]
+        kind = np.min_scalar_type(max(map(len, cuts)))
+        trees = [(_on_ranks(root, cuts, kind), path_lengths) for root, path_lengths in linked]
+        return scores(lambda rows: _mean_paths(trees, _ranks(cuts, kind, rows)))
 
     def score(self, mean_path: Column | None = None) -> Column:
         """The anomaly score between 0 and 1; higher is odder."""
