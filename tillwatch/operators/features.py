@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.functions.frames import trailing_length, trailing_mean
+from tillwatch.functions.frames import trailing_mean
 from tillwatch.functions.numbers import NOISE, denoised, share
 from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.ordered import measured_slices, with_trailing
 from tillwatch.operators.pivots import auth_profile, minute_pivot
+from tillwatch.operators.sliding import Moments
 from tillwatch.session import checkpoint
 from tillwatch.vocabulary import HYBRID_FEATURES, MINUTE_COUNTS, RISK_STATUSES, SERIES, STATUSES
 
@@ -45,13 +46,12 @@ def _deviation(column: str, frame: WindowSpec) -> Column:
     return F.coalesce(F.stddev_samp(column).over(frame), F.lit(0.0))
 
 
-def _risk_frames(frame_rows: int, window: WindowSpec) -> dict[str, Column]:
-    frame, length = window.rowsBetween(1 - frame_rows, 0), trailing_length(window, frame_rows)
-    columns = {}
-    for status in RISK_STATUSES:
-        columns[f"{status}_rolling_mean"] = F.sum(status).over(frame) / length
-        columns[f"{status}_rolling_std"] = _deviation(status, frame)
-    return columns
+def _risk_moments(frame_rows: int) -> Moments:
+    return Moments(
+        frame_rows,
+        deviations={f"{status}_rolling_std": status for status in RISK_STATUSES},
+        means={f"{status}_rolling_mean": status for status in RISK_STATUSES},
+    )
 
 
 def with_hybrid_features(
@@ -64,13 +64,12 @@ def with_hybrid_features(
 
     def frames(window: WindowSpec) -> dict[str, Column]:
         first_day = F.to_date(F.lag("ts", frame_rows - 1).over(window))
-        opens_day = ~first_day.eqNullSafe(F.to_date("ts"))
-        return {**_risk_frames(frame_rows, window), "opens_day": opens_day}
+        return {"opens_day": ~first_day.eqNullSafe(F.to_date("ts"))}
 
+    moments = _risk_moments(frame_rows)
+    framed = with_trailing(means, SERIES, "ts", frame_rows, frames, slices, days, moments)
     ratios = {f"{status}_ratio": ratio(status, "total_mean") for status in STATUSES}
-    return with_trailing(means, SERIES, "ts", frame_rows, frames, slices, days).withColumns(
-        {**ratios, "approval_rate": ratio("approved", "approved + denied")}
-    )
+    return framed.withColumns({**ratios, "approval_rate": ratio("approved", "approved + denied")})
 
 
 def hybrid_features(means: DataFrame, frame_rows: int = FEATURE_ROWS) -> DataFrame:
@@ -87,12 +86,14 @@ def with_fresh_frames(features: DataFrame, frame_rows: int = FEATURE_ROWS) -> Da
     # Spark applies the limit on the rank within each partition, before the shuffle.
     window = Window.partitionBy(*SERIES).orderBy("ts")
     placed = features.withColumn("place", F.row_number().over(window))
+    first_rows = placed.where(F.col("place") <= frame_rows)
+    moments = _risk_moments(frame_rows)
     leading = checkpoint(
-        placed.where(F.col("place") <= frame_rows).withColumns(_risk_frames(frame_rows, window))
+        moments.added_to(first_rows.drop(*moments.means, *moments.deviations), SERIES, "ts")
     )
     full = leading.where(F.col("place") == frame_rows).selectExpr(*SERIES, "ts AS full_from")
     following = Lookup(full, SERIES).attach(features).where("ts > full_from").drop("full_from")
-    return leading.drop("place").unionByName(following)
+    return leading.select(features.columns).unionByName(following)
 
 
 def _time_of_week() -> dict[str, Column]:
