@@ -73,9 +73,12 @@ def track_rolling_features(
 
     def extend(batch: DataFrame, batch_no: int) -> None:
         dated = batch.withColumn("minute_ts", F.expr(f"{YEAR_ONE} + second * INTERVAL 1 SECOND"))
-        minutes, found = measured(dated, minutes=F.count("*"))
-        if found["minutes"]:
-            features = with_trailing(minutes, SERIES, "minute_ts", TREND_ROWS, _statistics)
+        span = F.expr("datediff(to_date(max(minute_ts)), to_date(min(minute_ts))) + 1")
+        minutes, found = measured(dated, days=span)
+        if days := found["days"]:
+            features = with_trailing(
+                minutes, SERIES, "minute_ts", TREND_ROWS, _statistics, days=days
+            )
             store.table("rolling_features").append(features.where("is_new"), f"batch-{batch_no}")
 
     extending = for_each_batch(both, store, "rolling_features", extend)
