@@ -4,7 +4,7 @@ There are two pivots. Reports and the ensemble *sum* counts per minute; the hybr
 *averages* them per exact timestamp. Both shrink each partition before anything is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -172,10 +172,11 @@ def filled_status_means(counts: DataFrame) -> DataFrame:
     return of_known.union(of_others).fillna(0.0, ["mean_count"])
 
 
-def _with_total(means: DataFrame) -> DataFrame:
-    filled = (F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in (*STATUSES, "other_mean"))
+def _with_total(rows: DataFrame, mean_of: Callable[[str], str] = "sum({})".format) -> DataFrame:
+    means = {**{status: mean_of(status) for status in STATUSES}, "other_mean": "sum(other_mean)"}
+    filled = (F.expr(f"coalesce({mean}, 0D) AS {name}") for name, mean in means.items())
     total = f"{' + '.join(STATUSES)} + other_mean AS total_mean"
-    return means.groupBy(*SERIES, "ts").agg(*filled).selectExpr(*SERIES, "ts", *STATUSES, total)
+    return rows.groupBy(*SERIES, "ts").agg(*filled).selectExpr(*SERIES, "ts", *STATUSES, total)
 
 
 def mean_pivot_with_total(counts: DataFrame) -> DataFrame:
@@ -200,14 +201,25 @@ def timestamp_sums(counts: DataFrame) -> DataFrame:
     )
 
 
+def _mean_of_sums(kind: str) -> str:
+    return f"try_divide(sum({kind}_sum), sum({kind}_reports))"
+
+
 def means_of_sums(sums: DataFrame) -> DataFrame:
     """The means per timestamp and ``other_status``, from any number of ``timestamp_sums``."""
     kinds = {**{status: status for status in STATUSES}, "other": "other_mean"}
     return sums.groupBy(*SERIES, "ts", "other_status").agg(
-        *(F.expr(f"try_divide(sum({of}_sum), sum({of}_reports)) {to}") for of, to in kinds.items())
+        *(F.expr(f"{_mean_of_sums(of)} AS {to}") for of, to in kinds.items())
     )
 
 
 def mean_pivot_of_sums(sums: DataFrame) -> DataFrame:
-    """The ``mean_pivot_with_total`` that follows from ``timestamp_sums``."""
-    return _with_total(means_of_sums(sums))
+    """The ``mean_pivot_with_total`` that follows from ``timestamp_sums``.
+
+    Only the rare other statuses are averaged in a shuffle of their own.
+    """
+    others = means_of_sums(sums.where("other_status IS NOT NULL"))
+    both = sums.where("other_status IS NULL").unionByName(
+        others.select(*SERIES, "ts", "other_mean"), allowMissingColumns=True
+    )
+    return _with_total(both, _mean_of_sums)
